@@ -1,0 +1,14 @@
+"""A hint to the optimizer."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that later steps filter on or use many times.
+
+    Catalyst copies a projected expression into every filter that it pushes past the projection, which would parse a
+    payload once per condition. It does not look through a generator.
+    """
+    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(fields)))

@@ -1,0 +1,42 @@
+"""Joins in which one key may hold a large share of all rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALT = "_salt"
+ROWS_PER_SLICE = 50_000
+MAX_HOT_KEYS = 10_000  # bounds the broadcast; any other key holds under 0.01% of the rows
+
+
+def salted(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], counts: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Cut each hot key of `rows` into slices and copy its `lookup` rows to every slice, numbered by column `SALT`.
+
+    Other keys have a single slice and are not copied. `counts`, with `keys` and a `count` of rows, saves a pass.
+    """
+    if counts is None:
+        counts = rows.groupBy(*keys).count()
+    most_slices = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.broadcast(
+        counts.where(F.col("count") > ROWS_PER_SLICE)
+        .orderBy(F.desc("count"), *keys)
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(most_slices)).alias("_slices"))
+    )
+    # Unlike a random number, this salt is the same when a lost task runs again. The partition separates exact copies.
+    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    one_slice = F.when(F.col("_slices").isNull(), 0).otherwise(F.pmod(row_hash, "_slices"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
+    return (
+        rows.join(hot, keys, "left").select(*rows.columns, one_slice.alias(SALT)),
+        lookup.join(hot, keys, "left").select(*lookup.columns, every_slice.alias(SALT)),
+    )
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join that spreads the hot keys of `rows` over many tasks."""
+    rows, lookup = salted(rows, lookup, keys, counts)
+    return rows.join(lookup, [*keys, SALT], how).drop(SALT)
