@@ -1,0 +1,21 @@
+"""The whole daily flow in one run."""
+
+from pyspark.sql import SparkSession
+
+from barflow.plans.warehouse import process_waiting_days
+from barflow.sources.day_table import DayTable
+from barflow.sources.feeds import Feed
+from barflow.streaming.ingest import ingest_envelopes
+
+
+def run_daily_batch(
+    spark: SparkSession, feed: Feed, lake: str, raw_table: str, warehouse: str, feature_table: str, output: str
+) -> DayTable:
+    """Land all unread envelopes, then derive the features of every lake day that is still waiting.
+
+    The stages share nothing but the lake, so a run that stopped between them is completed by the next one.
+    """
+    if feed.poll_every:
+        raise ValueError("The daily run needs a feed that stops once it has caught up.")
+    ingest_envelopes(spark, feed, lake, raw_table, output)
+    return process_waiting_days(spark, lake, warehouse, feature_table)
