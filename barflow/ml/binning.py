@@ -19,6 +19,7 @@ from barflow.schemas import LABEL
 from barflow.sources.scratch import materialize
 
 CUT_ACCURACY = 1000
+CUT_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -63,4 +64,5 @@ def _cell_finder(grid: pa.StructScalar) -> MatrixFunction:
 
 
 def as_cut_matrix(grid: pa.StructScalar) -> np.ndarray:
-    return np.array(grid["cuts"].as_py())
+    """Each feature's cuts, moved just below the data values that they are, so no last bit decides a value's side."""
+    return np.array(grid["cuts"].as_py()) - CUT_MARGIN * np.array(grid["scales"].as_py())[:, None]

@@ -1,5 +1,6 @@
 """Saved models: a Parquet table with one row per scaler and tree ensemble."""
 
+import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -13,6 +14,8 @@ from barflow.operators.sequences import top_per_group
 from barflow.sources import paths
 from barflow.sources.tables import appender, no_rows, read_parquet
 
+log = logging.getLogger(__name__)
+
 POOLED = "all"
 
 SCHEMA = (
@@ -44,16 +47,13 @@ class ModelRegistry:
     def in_service(self) -> DataFrame:
         return top_per_group(self.read(), ["scope"], [F.desc("model_id")], 1, "age").drop("age")
 
-    def find(self, scope: str = POOLED) -> Ensemble | None:
-        """The model in service for one scope, if there is one."""
+    def load(self, scope: str = POOLED) -> Ensemble | None:
+        """The model in service for one scope. Jobs carry on without one, so that real prices are still served."""
         newest = self.versions(scope).orderBy(F.desc("model_id")).limit(1).toArrow()
-        return Ensemble.from_record(newest.to_struct_array()[0]) if newest.num_rows else None
-
-    def load(self, scope: str = POOLED) -> Ensemble:
-        model = self.find(scope)
-        if model is None:
-            raise LookupError(f"{self.path} holds no model for scope {scope!r}.")
-        return model
+        if not newest.num_rows:
+            log.warning("%s holds no model for scope %r, so there will be no predictions", self.path, scope)
+            return None
+        return Ensemble.from_record(newest.to_struct_array()[0])
 
     def publish(self, models: DataFrame) -> DataFrame:
         """Put `models`, one per scope, into service under a new id, and return them as saved."""

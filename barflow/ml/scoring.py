@@ -14,7 +14,7 @@ from barflow.ml.per_key import RecordFunction, apply_per_key
 from barflow.operators.evaluation import root_mean_square
 from barflow.operators.features import lookback_windows
 from barflow.operators.sequences import top_per_group, with_day
-from barflow.schemas import HORIZON_SECONDS
+from barflow.schemas import HORIZON_SECONDS, LOOKBACK
 
 NODE_BYTES = 40
 
@@ -66,9 +66,10 @@ def compare_models(cases: DataFrame, models: DataFrame) -> DataFrame:
     return monthly.withColumn("place", F.row_number().over(ranking))
 
 
-def forecast_ahead(bars: DataFrame, model: Ensemble, steps: int) -> DataFrame:
-    """Forecast `steps` minutes past each day's last bar by feeding the model its own predictions."""
-    width = len(model.centers)
+def forecast_ahead(bars: DataFrame, model: Ensemble | None, steps: int, width: int = LOOKBACK) -> DataFrame:
+    """Forecast `steps` minutes past each day's last bar by feeding the model, if there is one, its own predictions."""
+    if model is None:
+        bars = bars.limit(0)
 
     @F.arrow_udf("array<double>")
     def path(windows: pa.Array) -> pa.Array:

@@ -18,7 +18,7 @@ PREDICTION = "symbol string, ts timestamp_ntz, forecast_ts timestamp_ntz, predic
 
 def score_history(spark: SparkSession, bars: str, models: str, output: str) -> DataFrame:
     """Forecast one minute ahead from every window of history with the model in service. Each run is a new batch."""
-    model = ModelRegistry(spark, models).find()
+    model = ModelRegistry(spark, models).load()
     cases = forecast_cases(read_parquet(spark, bars, schemas.BAR))
     scored = cases.withColumns({"forecast_ts": forecast_time(), "prediction": forecast(model, "closes")})
     return BatchLog(spark, output, PREDICTION).add(scored)

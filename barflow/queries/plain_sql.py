@@ -9,8 +9,11 @@ _SHARED = Path(__file__).with_name("shared")
 
 
 def sql_for(query: Callable) -> str | None:
-    """The statement beside a query, if it has one, with each {{name}} replaced by that shared table expression."""
+    """The statement that lies beside a query, if it has one."""
     statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not statement.exists():
-        return None
-    return re.sub(r"\{\{(\w+)\}\}", lambda use: (_SHARED / f"{use[1]}.sql").read_text().strip(), statement.read_text())
+    return expand(statement.read_text(encoding="utf-8")) if statement.exists() else None
+
+
+def expand(sql: str) -> str:
+    """Replace each {{name}} with the table expressions in shared/name.sql."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda use: (_SHARED / f"{use[1]}.sql").read_text(encoding="utf-8").strip(), sql)

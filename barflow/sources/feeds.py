@@ -1,12 +1,15 @@
 """Message feeds that stream jobs read. Within a symbol, `seq` is the order of arrival."""
 
 from dataclasses import dataclass
+from datetime import datetime
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barflow import schemas
-from barflow.sources.tables import no_rows
+from barflow.functions.times import moment
 
 
 @dataclass(frozen=True)
@@ -51,17 +54,27 @@ class KafkaTopic:
 Feed = FileFeed | KafkaTopic
 
 
+def parse_feed(text: str) -> Feed:
+    """A path or kafka://<servers>/<topic>, optionally with fields such as ?batch_limit=10&poll_every=1+second."""
+    location, _, query = text.partition("?")
+    options = {name: int(value) if name == "batch_limit" else value for name, value in parse_qsl(query)}
+    if location.startswith("kafka://"):
+        return KafkaTopic(*location.removeprefix("kafka://").split("/"), **options)
+    return FileFeed(location, **options)
+
+
 def from_kafka_records(records: DataFrame, schema: str = schemas.MESSAGE) -> DataFrame:
-    """Kafka records as rows of `schema`. Columns that a message lacks are read from its JSON value."""
-    messages = records.select(
-        F.col("offset").alias("seq"),
-        F.col("key").cast("string").alias("symbol"),
-        F.col("value").cast("string").alias("payload"),
-        F.col("timestamp").cast("timestamp_ntz").alias("arrived_at"),
-    )
-    body = F.from_json("payload", schema)
-    wanted = no_rows(records.sparkSession, schema).columns
-    return messages.select(*(name if name in messages.columns else body[name].alias(name) for name in wanted))
+    """Kafka records as rows of `schema`. Columns that a record does not supply are read from its JSON value."""
+    broker_time = moment(datetime(1970, 1, 1)) + F.unix_micros("timestamp") * F.expr("INTERVAL 1 MICROSECOND")
+    supplied = {
+        "seq": F.col("offset"),
+        "symbol": F.col("key").cast("string"),
+        "payload": F.col("value").cast("string"),
+        "arrived_at": broker_time,
+        "written_at": broker_time,
+    }
+    body = F.from_json(supplied["payload"], schema)
+    return records.select(*(supplied.get(name, body[name]).alias(name) for name in StructType.fromDDL(schema).names))
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:

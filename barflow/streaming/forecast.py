@@ -45,7 +45,7 @@ def open_alerts(spark: SparkSession, output: str) -> BatchLog:
 
 def serve_forecasts(spark: SparkSession, feed: Feed, models: str, output: str) -> BatchLog:
     """The live job: upsert every tick into the real series, and its forecast into the predicted one a minute later."""
-    prediction, series = forecast(ModelRegistry(spark, models).find(), "closes"), open_series(spark, output)
+    prediction, series = forecast(ModelRegistry(spark, models).load(), "closes"), open_series(spark, output)
 
     def emit(batch: TickBatch) -> None:
         series.write(last_write_wins(puts_of_forecasts(batch.windows.withColumn("prediction", prediction))), batch.id)
@@ -63,7 +63,7 @@ def record_windows(spark: SparkSession, feed: Feed, output: str) -> BatchLog:
 
 def forecast_in_order(spark: SparkSession, feed: Feed, models: str, output: str) -> BatchLog:
     """Forecast only from ticks that move their symbol's time forward, and set late and repeated ones aside."""
-    prediction, table = forecast(ModelRegistry(spark, models).find(), "closes"), open_forecasts(spark, output)
+    prediction, table = forecast(ModelRegistry(spark, models).load(), "closes"), open_forecasts(spark, output)
 
     def emit(batch: TickBatch) -> None:
         table.write(_forecast_rows(batch.windows, prediction), batch.id)
@@ -86,7 +86,7 @@ def forecast_from_history(
         paths.write_note(spark, f"{output}/start", start.isoformat())
     history = read_parquet(spark, bars, schemas.BAR).where(F.col("ts") < moment(start))
     messages = feed.open(spark).where(F.col("arrived_at") >= moment(start))
-    prediction, table = forecast(ModelRegistry(spark, models).find(), "closes"), open_forecasts(spark, output)
+    prediction, table = forecast(ModelRegistry(spark, models).load(), "closes"), open_forecasts(spark, output)
 
     def emit(batch: TickBatch) -> None:
         table.write(_forecast_rows(batch.windows, prediction), batch.id)
@@ -116,7 +116,7 @@ def train_and_forecast(spark: SparkSession, bars: str, feed: Feed, models: str,
     registry = ModelRegistry(spark, models)
     if registry.versions().isEmpty():
         train_lookback_model(spark, bars, models)
-    return _forecast_full_windows(spark, feed, forecast(registry.find(), "closes"), output)
+    return _forecast_full_windows(spark, feed, forecast(registry.load(), "closes"), output)
 
 
 def forecast_with_external_model(

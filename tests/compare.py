@@ -4,9 +4,11 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from barflow.queries.plain_sql import expand
 from barflow.sources.tables import INPUT_SCHEMAS, table_path
 
 
@@ -20,6 +22,25 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def frame_from_sql(sql: str, folder: str) -> pd.DataFrame:
+    return run_sql(expand(sql), folder).to_pandas()
+
+
+def files_under(folder: Path) -> dict[str, int]:
+    """The data files below a folder, with their modification times."""
+    found = (path.relative_to(folder) for path in folder.rglob("*") if path.is_file())
+    visible = (path for path in found if not any(part.startswith(("_", ".")) for part in path.parts))
+    return {str(path): (folder / path).stat().st_mtime_ns for path in visible}
+
+
+def assert_quantile(estimate: float, values: pd.Series, share: float) -> None:
+    """The estimate's rank among the values is within 0.1% and one row of the wanted one."""
+    slack = 1e-9 * abs(estimate) + 1e-15
+    assert (values < estimate - slack).sum() <= (share + 0.001) * len(values) + 1
+    assert (values <= estimate + slack).sum() >= (share - 0.001) * len(values) - 1
+    assert values.min() - slack <= estimate <= values.max() + slack
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, exact: bool = False) -> None:
     """Equal columns, types and rows. Unless `exact`, doubles may differ by the error of summing in another order."""
     actual, expected = (_sorted(table) for table in (actual, expected))
