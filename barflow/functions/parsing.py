@@ -26,7 +26,8 @@ def is_finite(number: Column | str) -> Column:
 
 
 def finite_or_null(number: Column) -> Column:
-    return F.when(F.abs(number) < float("inf"), number)
+    """The remainder by infinity keeps a finite number and turns any other into NaN, evaluating `number` only once."""
+    return F.nanvl(number % float("inf"), F.lit(None).cast("double"))
 
 
 def parse_time(text: Column | str) -> Column:

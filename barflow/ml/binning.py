@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.ml.per_key import MatrixFunction, RecordFunction, apply_per_key
@@ -31,19 +31,24 @@ class BinnedExamples:
     bins: int
 
 
-def bin_examples(examples: DataFrame, bins: int = 32, scopes: DataFrame | None = None) -> BinnedExamples:
-    """Bin rows of `scope`, input vector `x` and label, each scope on its own. `scopes` may name those wanted."""
+def bin_examples(
+    examples: DataFrame, bins: int = 32, scopes: DataFrame | None = None, shared_cuts: bool = False
+) -> BinnedExamples:
+    """Bin rows of `scope`, input vector `x` and label, each scope on its own. `scopes` may name those wanted.
+
+    With `shared_cuts` the last input's quantiles serve all inputs, which suits the positions of a sliding window.
+    """
     if not 2 <= bins <= 256:
         raise ValueError("A bin number must fit one byte.")
-    per_feature = (
-        examples.select("scope", F.posexplode("x").alias("slot", "value"))
-        .groupBy("scope", "slot")
-        .agg(*center_and_scale("value"), bin_cuts("value", bins, CUT_ACCURACY).alias("cuts"))
-    )
-    slots = F.sort_array(F.collect_list(F.struct("slot", "center", "scale", "cuts")))
-    grids = per_feature.groupBy("scope").agg(
-        slots["center"].alias("centers"), slots["scale"].alias("scales"), slots["cuts"].alias("cuts")
-    )
+
+    def per_slot(vector: Column, *aggregates: Column) -> DataFrame:
+        slots = examples.select("scope", F.posexplode(vector).alias("slot", "value")).groupBy("scope", "slot")
+        return slots.agg(*aggregates).groupBy("scope").agg(F.sort_array(F.collect_list(F.struct("*"))).alias("slots"))
+
+    scalers = per_slot(F.col("x"), *center_and_scale("value"))
+    scalers = scalers.select("scope", F.col("slots.center").alias("centers"), F.col("slots.scale").alias("scales"))
+    cuts = per_slot(F.slice("x", -1, 1) if shared_cuts else F.col("x"), bin_cuts("value", bins, CUT_ACCURACY).alias("cuts"))
+    grids = scalers.join(cuts.select("scope", "slots.cuts"), "scope")
     grids = materialize(grids if scopes is None else grids.join(scopes, "scope", "left_semi"))
     locator, grid_bytes = RecordFunction(_cell_finder, pa.binary()), F.size("cuts") * bins * 8
     located = apply_per_key(examples.select("scope", "x", LABEL), grids, "scope", F.col("x"), locator, "cell", grid_bytes)

@@ -14,13 +14,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barflow import schemas
 from barflow.ml.binning import BinnedExamples, as_cut_matrix
+from barflow.operators.planning import spread_by
 from barflow.sources.scratch import materialize, new_folder
 
 TASK_CELL_BYTES = 8 << 20  # holds every possible cell of four features with 32 bins
@@ -66,12 +67,10 @@ def fit_trees(binned: BinnedExamples, *candidates: Boosting) -> DataFrame:
         nodes = _boost(np.ascontiguousarray(codes.T), weights, cells["total"].to_numpy(), settings)
         return pa.Table.from_pylist([_model(grid, list(nodes), settings, int(weights.sum()))], schema)
 
-    def per_fit(rows: DataFrame):
+    def per_fit(rows: DataFrame) -> GroupedData:
         small = rows.where(~F.col("scope").isin(large))
         tried = small.withColumn("candidate", F.explode(F.lit(list(range(len(candidates))))))
-        # A fixed partition count keeps adaptive execution from merging these small but slow groups into one task.
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return tried.repartition(partitions, "scope", "candidate").groupBy("scope", "candidate")
+        return spread_by(tried, "scope", "candidate").groupBy("scope", "candidate")
 
     in_tasks = per_fit(binned.cells).cogroup(per_fit(binned.grids)).applyInArrow(fit_in_task, FITTED)
     on_cluster = (

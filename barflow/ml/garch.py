@@ -14,45 +14,44 @@ from barflow.operators.market import minute_returns
 from barflow.operators.sequences import packed
 from barflow.operators.smoothing import smooth, with_starting_levels
 
-SCHEMA = (
-    "symbol string, return_count bigint, base_variance double, alpha double, beta double, loss double, "
-    "next_volatility double"
-)
+_CHUNK_RETURNS = 128
 
 
 def fit_garch(bars: DataFrame, grid_steps: int = 20, least_returns: int = 30) -> DataFrame:
     """The multiples of 1 / `grid_steps`, summing to under 1, with the least mean of ln(h) + r**2 / h."""
     grid = np.arange(grid_steps) / grid_steps
-    candidates = [(alpha, beta_no) for beta_no in range(grid_steps) for alpha in grid[: grid_steps - beta_no]]
-
-    def day_scores(squares: np.ndarray, start: np.ndarray, base: float) -> tuple[np.ndarray, np.ndarray]:
-        levels = np.vstack([start, smooth(squares, grid, start)])
-        losses = []
-        for beta_no, beta in enumerate(grid):
-            variances = _variance(grid[: grid_steps - beta_no, None], beta, base, levels[:-1, beta_no])
-            losses.append((np.log(variances) + squares / variances).sum(axis=1))
-        return np.concatenate(losses), levels[-1]
-
-    @F.pandas_udf("losses array<double>, reached array<double>")
+    alpha_nos, beta_nos = np.array([(a, b) for a in range(grid_steps) for b in range(grid_steps - a)]).T
+    gains = grid[alpha_nos] / (1 - grid[beta_nos])
+
+    def day_scores(squares: np.ndarray, start: np.ndarray, base: float) -> tuple[np.ndarray, ...]:
+        levels = np.vstack([start, smooth(squares, grid, start)]) - base
+        losses = np.zeros(len(gains))
+        for first in range(0, len(squares), _CHUNK_RETURNS):
+            chunk = squares[first : first + _CHUNK_RETURNS, None]
+            variances = base + gains * levels[first : first + len(chunk)].take(beta_nos, axis=1)
+            losses += (np.log(variances) + chunk / variances).sum(axis=0)
+        return grid[alpha_nos], grid[beta_nos], losses, base + gains * levels[-1, beta_nos]
+
+    @F.pandas_udf("alpha array<double>, beta array<double>, loss array<double>, variance array<double>")
     def scores(squares: pd.Series, start: pd.Series, base: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(map(day_scores, squares, start, base)), columns=["losses", "reached"])
-
-    def best(days: pd.DataFrame) -> pd.DataFrame:
-        days = days.sort_values("day")
-        last = days.iloc[-1]
-        losses = np.sum(list(days["losses"]), axis=0) / last["value_count"]
-        alpha, beta_no = candidates[losses.argmin()]
-        variance = _variance(alpha, grid[beta_no], last["seed"], last["reached"][beta_no])
-        return pd.DataFrame(
-            [(last["symbol"], last["value_count"], last["seed"], alpha, grid[beta_no], losses.min(), np.sqrt(variance))]
-        )
+        return pd.DataFrame(list(map(day_scores, squares, start, base)), columns=["alpha", "beta", "loss", "variance"])
 
     squares = minute_returns(bars).withColumn("square", F.col("return") * F.col("return")).drop("return")
     days = packed(squares, "ts").select("symbol", "day", F.col("rows.square").alias("values"))
-    fitted = with_starting_levels(days, grid, "mean").where((F.col("value_count") >= least_returns) & (F.col("seed") > 0))
-    scored = fitted.withColumn("scores", scores("values", "start", "seed"))
-    return scored.select("symbol", "day", "seed", "value_count", "scores.*").groupBy("symbol").applyInPandas(best, SCHEMA)
-
-
-def _variance(alpha: np.ndarray | float, beta: float, base: float, level: np.ndarray | float) -> np.ndarray:
-    return base + alpha / (1 - beta) * (level - base)
+    days = with_starting_levels(days, grid, "mean").withColumnsRenamed(
+        {"value_count": "return_count", "seed": "base_variance"}
+    )
+    symbol = ["symbol", "return_count", "base_variance"]
+    candidates = (
+        days.where((F.col("return_count") >= least_returns) & (F.col("base_variance") > 0))
+        .withColumn("scores", scores("values", "start", "base_variance"))
+        .select(*symbol, "day", "scores.*")
+        .select(*symbol, "day", F.inline(F.arrays_zip("alpha", "beta", "loss", "variance")))
+        .groupBy(*symbol, "alpha", "beta")
+        .agg(
+            (F.sum("loss") / F.col("return_count")).alias("loss"),
+            F.sqrt(F.max_by("variance", "day")).alias("next_volatility"),
+        )
+    )
+    best = candidates.groupBy(*symbol).agg(F.min(F.struct("loss", "alpha", "beta", "next_volatility")).alias("best"))
+    return best.select(*symbol, "best.alpha", "best.beta", "best.loss", "best.next_volatility")

@@ -1,6 +1,6 @@
 """Completeness, duplicates and the rules of the keyed tables."""
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +10,14 @@ from barflow.functions.parsing import is_finite
 from barflow.functions.times import midnight_of
 from barflow.operators.skew import salted_join
 from barflow.schemas import VALUES
+from barflow.sources.scratch import materialize
 
 
 class ConstraintError(ValueError):
     """Rows that were about to be loaded break a not-null or unique-key rule."""
 
 
+@cache
 def is_complete() -> Column:
     """Whether a bar has a time and five finite values."""
     return reduce(and_, map(is_finite, VALUES), F.col("ts").isNotNull())
@@ -58,7 +60,7 @@ def constraint_violations(bars: DataFrame) -> DataFrame:
     """Every row that the raw table would refuse, with its `bad_columns` and the `key_rows` that share its key."""
     key = ["symbol", "ts"]
     timed, untimed = bars.where(F.col("ts").isNotNull()), bars.where(F.col("ts").isNull())
-    repeated = timed.where(F.col("symbol").isNotNull()).groupBy(*key).count().where(F.col("count") > 1)
+    repeated = materialize(timed.groupBy(*key).count().where(F.col("count") > 1))
     counted = salted_join(timed, repeated, key, "left", counts=repeated)
     refused = counted.where(F.col("count").isNotNull() | ~is_complete())
     faults = [F.when(F.col("ts").isNull(), "ts"), *(F.when(~is_finite(name), name) for name in VALUES)]

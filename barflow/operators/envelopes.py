@@ -1,5 +1,7 @@
 """Bar envelopes: column-major JSON such as {"timestamp": {"0": "2024-01-05 00:00:00"}, "open": {"0": 12.3}, ...}."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from barflow.functions.arrays import consecutive_runs
 from barflow.functions.lake_paths import lake_path
 from barflow.functions.parsing import finite_or_null, json_object, let, matches, parse_time
 from barflow.functions.times import day_of, time_text
-from barflow.operators.planning import computed_once
+from barflow.operators.planning import computed_once, on_every_core
 from barflow.operators.sequences import max_before
 from barflow.operators.ticks import with_symbol
 from barflow.schemas import VALUES
@@ -21,7 +23,7 @@ def parse_envelopes(messages: DataFrame, values: tuple[str, ...] = VALUES) -> Da
 
     A value that is missing or not valid is null. `bars` itself is null for an unreadable payload.
     """
-    return computed_once(with_symbol(messages), bars=let(_column_maps(values), lambda maps: _transposed(maps, values)))
+    return computed_once(with_symbol(on_every_core(messages, "symbol", "seq")), bars=_bars(values))
 
 
 def envelope_bars(envelopes: DataFrame) -> DataFrame:
@@ -47,14 +49,14 @@ def envelope_manifest(messages: DataFrame) -> DataFrame:
     path = F.when(F.col("last_ts").isNotNull(), lake_path("symbol", day_of("last_ts")))
     spans = materialize(spans.withColumn("lake_path", path))
     # Joining on the winner's own seq spreads evenly, however many envelopes share a path.
-    winners = spans.groupBy("lake_path").agg(F.min("seq").alias("seq")).select("seq", F.lit(True).alias("wins"))
+    winners = spans.groupBy("lake_path").agg(F.min("seq").alias("seq"), F.lit(True).alias("wins"))
     status = (
         F.when(F.col("row_count").isNull(), "unreadable")
         .when(F.col("lake_path").isNull(), "empty")
         .when(F.col("wins"), "landed")
         .otherwise("skipped")
     )
-    return spans.join(winners, "seq", "left").select(
+    return spans.join(winners, ["lake_path", "seq"], "left").select(
         "seq", "symbol", status.alias("status"), "row_count", "first_ts", "last_ts", "lake_path"
     )
 
@@ -100,6 +102,11 @@ def _edge_time(position: int) -> Column:
     return F.try_element_at(F.array_compact("bars.ts"), F.lit(position))
 
 
+@cache
+def _bars(values: tuple[str, ...]) -> Column:
+    return let(_column_maps(values), lambda maps: _transposed(maps, values))
+
+
 def _column_maps(values: tuple[str, ...]) -> Column:
     """The payload's maps. One stray text value fails the typed parse, so such payloads are read again as variants."""
 

@@ -33,9 +33,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     def field(name: str) -> Column:
         return F.when(_fits_header(), F.get("fields", F.array_position("header", name).cast("int") - 1))
 
-    typed = computed_once(split, ts=parse_time(field("timestamp")), **{v: parse_number(field(v)) for v in VALUES})
+    texts = {f"{name}_text": field(name) for name in ("timestamp", *VALUES)}
+    numbers = {name: parse_number(f"{name}_text") for name in VALUES}
+    typed = computed_once(split.withColumns(texts), ts=parse_time("timestamp_text"), **numbers)
     status = F.when(~_fits_header(), "malformed").when(is_complete(), "ok").otherwise("incomplete")
-    return typed.withColumn("status", status).drop("header", "fields")
+    return typed.withColumn("status", status).drop("header", "fields", *texts)
 
 
 def bars_per_file(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""A hint to the optimizer."""
+"""Hints for places where the planner cannot see how much work a row is."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -10,5 +10,22 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies a projected expression into every filter that it pushes past the projection, which would parse a
     payload once per condition. It does not look through a generator.
     """
-    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(fields)))
+    computed = rows.select("*", *(column.alias(f"_{name}") for name, column in columns.items()))
+    fields = ", ".join(f"_{name} AS {name}" for name in columns)
+    return computed.selectExpr("*", f"inline(array(struct({fields})))").drop(*(f"_{name}" for name in columns))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle ahead of heavy work. Adaptive execution would merge partitions that are small only in bytes."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def on_every_core(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out a scan that has fewer splits than the cluster has cores. A large input is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.arrays import last_elements
 from barflow.functions.times import DAY, day_of, epoch_seconds, plus_seconds
-from barflow.operators.planning import computed_once
+from barflow.operators.planning import computed_once, spread_by
 
 ARRIVAL_BLOCK_BITS = 15
 
@@ -49,10 +49,7 @@ def max_before(rows: DataFrame, value: Column, order: list[Column | str], name:
 
 def packed(rows: DataFrame, order: str, block: str = "day") -> DataFrame:
     """One row per symbol and block, with its other columns as `rows`, an array of structs sorted by `order`."""
-    others = [name for name in rows.columns if name not in ("symbol", block, order)]
-    # Collecting shrinks nothing before the shuffle, so plain rows are shuffled first.
-    grouped = _blocked(rows, block).repartition("symbol", block).groupBy("symbol", block)
-    return grouped.agg(F.sort_array(F.collect_list(F.struct(order, *others))).alias("rows"))
+    return _collected(spread_by(_blocked(rows, block), "symbol", block), order, block)
 
 
 def trailing_closes(rows: DataFrame, size: int, order: str = "ts", block: str = "day") -> DataFrame:
@@ -60,15 +57,15 @@ def trailing_closes(rows: DataFrame, size: int, order: str = "ts", block: str =
 
     `closes` is shorter for a symbol's first rows and `next` is null for its last.
     """
-    blocks = packed(rows, order, block)
-    by_block = Window.partitionBy("symbol").orderBy(block)
-    edges = blocks.select(
-        "symbol", block, last_elements("rows.close", size).alias("tail"), F.get("rows", 0).alias("head")
-    ).select(
+    rows = spread_by(_blocked(rows, block), "symbol", block)
+    blocks = _collected(rows, order, block)
+    in_block, by_block = Window.partitionBy("symbol", block).orderBy(order), Window.partitionBy("symbol").orderBy(block)
+    at_edge = F.lag(order).over(in_block).isNull() | F.lead(order, size).over(in_block).isNull()
+    edges = _collected(rows.withColumn("_at_edge", at_edge).where("_at_edge").drop("_at_edge"), order, block).select(
         "symbol",
         block,
-        F.collect_list("tail").over(by_block.rowsBetween(-size, -1)).alias("tails"),
-        F.lead("head").over(by_block).alias("following"),
+        F.collect_list("rows.close").over(by_block.rowsBetween(-size, -1)).alias("tails"),
+        F.lead(F.get("rows", 0)).over(by_block).alias("following"),
     )
     edges = edges.select("symbol", block, "following", last_elements(F.flatten("tails"), size).alias("carried"))
     successors = F.concat(F.slice("rows", 2, F.size("rows")), F.array("following"))
@@ -115,6 +112,11 @@ def top_per_group(rows: DataFrame, keys: list[str], order: list[Column | str], c
     return ranked.where(F.col(rank) <= count)
 
 
+def _collected(rows: DataFrame, order: str, block: str) -> DataFrame:
+    others = [name for name in rows.columns if name not in ("symbol", block, order)]
+    return rows.groupBy("symbol", block).agg(F.sort_array(F.collect_list(F.struct(order, *others))).alias("rows"))
+
+
 def _earlier(keys: list[str], order: list[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.operators.planning import shuffle_partitions
+
 SALT = "_salt"
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 10_000  # at least
+SLICES_PER_PARTITION = 16  # enough for hashing to load all partitions evenly
 MAX_HOT_KEYS = 10_000  # bounds the broadcast; any other key holds under 0.01% of the rows
 
 
@@ -15,15 +18,15 @@ def salted(
 
     Other keys have a single slice and are not copied. `counts`, with `keys` and a `count` of rows, saves a pass.
     """
-    if counts is None:
-        counts = rows.groupBy(*keys).count()
-    most_slices = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.broadcast(
-        counts.where(F.col("count") > ROWS_PER_SLICE)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(most_slices)).alias("_slices"))
-    )
+    spark = rows.sparkSession
+    counts = (rows.groupBy(*keys).count() if counts is None else counts).select(*keys, "count")
+    heaviest = counts.where(F.col("count") > ROWS_PER_SLICE).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
+    if not heaviest.num_rows:
+        return rows.withColumn(SALT, F.lit(0)), lookup.withColumn(SALT, F.lit(0))
+    # Slices grow with the data, so that their number, and with it the copies of `lookup`, follows the partitions.
+    even_share = sum(heaviest["count"].to_pylist()) / (SLICES_PER_PARTITION * shuffle_partitions(spark))
+    slices = F.ceil(F.col("count") / max(even_share, ROWS_PER_SLICE)).alias("_slices")
+    hot = F.broadcast(spark.createDataFrame(heaviest, counts.schema).select(*keys, slices))
     # Unlike a random number, this salt is the same when a lost task runs again. The partition separates exact copies.
     row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
     one_slice = F.when(F.col("_slices").isNull(), 0).otherwise(F.pmod(row_hash, "_slices"))

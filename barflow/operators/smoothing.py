@@ -9,9 +9,11 @@ from typing import Literal
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.operators.planning import spread_by
 from barflow.operators.sequences import packed, with_day
 
 
@@ -37,18 +39,19 @@ def with_starting_levels(days: DataFrame, decays: np.ndarray, seed: Literal["fir
         rows = [(len(day), day[0], day.sum(), smooth(day, decays, 0.0)[-1]) for day in values]
         return pd.DataFrame(rows, columns=["length", "first", "total", "reached"])
 
-    def chained(history: pd.DataFrame) -> pd.DataFrame:
-        history = history.sort_values("day")
-        count = history["length"].sum()
-        origin = history["first"].iloc[0] if seed == "first" else history["total"].sum() / count
+    def chained(history: pa.Table) -> pa.Table:
+        history = history.sort_by("day").combine_chunks()
+        lengths = history["length"].to_numpy()
+        origin = history["first"][0].as_py() if seed == "first" else history["total"].to_numpy().sum() / lengths.sum()
         starts = [np.full(len(decays), origin)]
-        for length, reached in zip(history["length"], history["reached"]):
+        for length, reached in zip(lengths[:-1], history["reached"].to_numpy()):
             starts.append(decays**length * starts[-1] + reached)
-        return history[["symbol", "day"]].assign(start=starts[:-1], seed=origin, value_count=count)
+        facts = {"seed": np.full(len(starts), origin), "value_count": np.full(len(starts), lengths.sum())}
+        return pa.table({"symbol": history["symbol"], "day": history["day"], "start": starts, **facts})
 
     summaries = days.select("symbol", "day", summary("values").alias("summary")).select("symbol", "day", "summary.*")
     schema = "symbol string, day date, start array<double>, seed double, value_count bigint"
-    return days.join(summaries.groupBy("symbol").applyInPandas(chained, schema), ["symbol", "day"])
+    return days.join(spread_by(summaries, "symbol").groupBy("symbol").applyInArrow(chained, schema), ["symbol", "day"])
 
 
 def exponential_averages(bars: DataFrame, spans: Sequence[int] = (6, 32)) -> DataFrame:

@@ -1,5 +1,7 @@
 """Tick messages: {"timestamp": "2024-01-05 09:30:00", "close": 12.345}, keyed by symbol."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +57,12 @@ def _is_valid() -> Column:
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """Adds `tick`: null unless the payload is a JSON object, and with null for a field that is not valid.
+    return computed_once(with_symbol(messages), tick=_tick())
+
+
+@cache
+def _tick() -> Column:
+    """Null unless the payload is a JSON object, and with null for a field that is not valid.
 
     Nearly all messages have one exact spelling. Cutting their fields out by position is several times faster than
     starting a JSON parser, which handles all other spellings.
@@ -72,5 +79,4 @@ def _parsed(messages: DataFrame) -> DataFrame:
         json_object("payload", "timestamp string, close string"),
         lambda body: F.when(body.isNotNull(), tick(parse_time(body["timestamp"]), parse_number(body["close"]))),
     )
-    parsed = F.when(matches("payload", _USUAL_FORM), by_position).otherwise(by_parser)
-    return computed_once(with_symbol(messages), tick=parsed)
+    return F.when(matches("payload", _USUAL_FORM), by_position).otherwise(by_parser)

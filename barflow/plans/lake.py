@@ -7,8 +7,8 @@ from barflow import schemas
 from barflow.operators.lake import bars_across_files, csv_text, parse_lines
 from barflow.operators.sequences import packed, with_day
 from barflow.sources.batch_log import BatchLog
-from barflow.sources.csv_lake import CsvLake, open_lake
-from barflow.sources.day_table import DayTable
+from barflow.sources.csv_lake import CsvLake, open_lake, write_day_files
+from barflow.sources.day_table import DayTable, by_day
 from barflow.sources.scratch import materialize
 from barflow.sources.tables import read_parquet
 
@@ -16,9 +16,8 @@ from barflow.sources.tables import read_parquet
 def export_lake(spark: SparkSession, bars: str, lake: str) -> CsvLake:
     """Write bars as one CSV file per symbol and day, in place of any earlier file for that day."""
     days = packed(with_day(read_parquet(spark, bars, schemas.BAR)), "ts")
-    target = CsvLake(spark, lake)
-    target.write(days.withColumn("text", csv_text("rows")), replace=True)
-    return target
+    write_day_files(days.withColumn("text", csv_text("rows")), lake, replace=True)
+    return CsvLake(spark, lake)
 
 
 def open_quarantine(spark: SparkSession, quarantine: str) -> BatchLog:
@@ -37,5 +36,5 @@ def scan_lake(spark: SparkSession, lake: str, quarantine: str) -> DataFrame:
 def compact_lake(spark: SparkSession, lake: str, output: str) -> DayTable:
     """Convert the lake's many small files into one Parquet table by day, with each bar once."""
     table = DayTable(spark, output, schemas.COMPACTED_BAR)
-    table.overwrite_days(bars_across_files(open_lake(spark, lake).lines()))
+    table.overwrite_days(by_day(bars_across_files(open_lake(spark, lake).lines())))
     return table

@@ -7,15 +7,16 @@ from barflow import schemas
 from barflow.operators.cleaning import changed_bars, clean_bars, newest_deliveries, require_loadable
 from barflow.operators.sequences import with_day
 from barflow.operators.skew import salted_join
-from barflow.sources.day_table import BAR_KEY, DayTable
+from barflow.sources.day_table import BAR_KEY, DayTable, by_day
 from barflow.sources.keyed import KeyedTable, open_keyed
 from barflow.sources.scratch import materialize
 from barflow.sources.tables import read_parquet
 
 
 def only_new(table: KeyedTable, rows: DataFrame) -> DataFrame:
-    """The rows whose key `table` lacks. Only the keys of the days concerned are read."""
-    return rows.join(table.stored_beside(rows).select(BAR_KEY), BAR_KEY, "left_anti")
+    """Of rows arranged `by_day`, those whose key `table` lacks. Only the keys of the days concerned are read."""
+    days = table.days_touched_by(rows)
+    return by_day(rows.join(table.read(days).select(BAR_KEY), BAR_KEY, "left_anti")) if days else rows
 
 
 def load_new_rows(table: KeyedTable, rows: DataFrame) -> None:
@@ -27,16 +28,17 @@ def load_new_rows(table: KeyedTable, rows: DataFrame) -> None:
 def import_bars(spark: SparkSession, bars: str, raw_table: str) -> KeyedTable:
     """Start a raw table from a Parquet export of bars that are already complete and unique."""
     table = open_keyed(spark, raw_table, schemas.RAW_ROW)
-    table.append(only_new(table, _as_raw_rows(read_parquet(spark, bars, schemas.BAR))))
+    table.append(only_new(table, by_day(_as_raw_rows(read_parquet(spark, bars, schemas.BAR)))))
     return table
 
 
 def append_bars(spark: SparkSession, deliveries: str, raw_table: str) -> DataFrame:
     """Add the valid delivered bars whose symbol and time the raw table lacks, and return them."""
-    table = open_keyed(spark, raw_table, schemas.RAW_ROW)
-    new = materialize(only_new(table, _as_raw_rows(clean_bars(read_parquet(spark, deliveries, schemas.BAR)))))
+    table, delivered = open_keyed(spark, raw_table, schemas.RAW_ROW), read_parquet(spark, deliveries, schemas.BAR)
+    stored = table.read(table.days_touched_by(with_day(delivered)))
+    new = materialize(_as_raw_rows(clean_bars(delivered).join(stored, ["symbol", "ts"], "left_anti")))
     require_loadable(new, BAR_KEY, nullable=("seq",))
-    table.append(new)
+    table.append(by_day(new))
     return new
 
 
@@ -47,8 +49,8 @@ def merge_corrections(spark: SparkSession, deliveries: str, raw_table: str) -> D
     """
     table = DayTable(spark, raw_table, schemas.RAW_ROW)
     delivered = read_parquet(spark, deliveries, schemas.DELIVERED_BAR)
-    incoming = _as_raw_rows(newest_deliveries(delivered))
-    changes = materialize(changed_bars(incoming, table.stored_beside(with_day(delivered))))
+    stored = table.read(table.days_touched_by(with_day(delivered)))
+    changes = materialize(_as_raw_rows(changed_bars(newest_deliveries(delivered), stored)))
     table.replace(changes, scope=changes.select(BAR_KEY))
     return changes
 
@@ -57,14 +59,15 @@ def land_deliveries(spark: SparkSession, deliveries: str, landing: str) -> DayTa
     """Land each symbol's day exactly as its first delivery brought it; later deliveries never change it."""
     table, day_key = DayTable(spark, landing, schemas.LANDED_BAR), ["symbol", "day"]
     rows = with_day(read_parquet(spark, deliveries, schemas.DELIVERED_BAR).where(F.col("ts").isNotNull()))
-    stored = table.stored_beside(rows)
+    stored_days = table.days_touched_by(rows)
+    stored = table.read(stored_days)
     offered = rows.groupBy(*day_key).agg(F.min("landed_at").alias("first"), F.count("*").alias("count"))
     taken = stored.groupBy(*day_key).agg(F.min("landed_at").alias("owner"))
     owners = materialize(offered.join(taken, day_key, "left"))
-    winners = salted_join(rows, owners, day_key, counts=owners).where(F.col("landed_at") == F.coalesce("owner", "first"))
-    new = winners.select(table.columns)
+    owned = salted_join(rows, owners, day_key, counts=owners).where(F.col("landed_at") == F.coalesce("owner", "first"))
     # Subtracting what is stored, instead of skipping its days, also completes a day whose landing was cut short.
-    table.append(new.exceptAll(stored) if table.days() else new)
+    new = owned.select(table.columns).exceptAll(stored) if stored_days else owned
+    table.append(by_day(new, F.spark_partition_id(), "ts", "close"))
     return table
 
 

@@ -80,7 +80,7 @@ def retrain_per_symbol(
     """Fit a model for each symbol that has enough examples, on its own price range, under the symbol as scope."""
     examples = materialize(random_split(assemble(_features(spark, bars), F.col("symbol"))))
     eligible = examples.groupBy("scope").count().where(F.col("count") >= least_examples)
-    saved = _train(examples, ModelRegistry(spark, models), boosting, eligible)
+    saved = _train(examples, ModelRegistry(spark, models), boosting, scopes=eligible)
     return _scored(examples, saved, "rmse", how="inner")
 
 
@@ -139,7 +139,8 @@ def train_lookback_model(
     examples = windows.withColumnRenamed("closes", "x").withColumns(
         {"scope": F.lit(POOLED), "split": F.when(held_out, TEST).otherwise(TRAIN)}
     )
-    return with_predictions(examples, _train(examples, ModelRegistry(spark, models), boosting)).drop("x")
+    saved = _train(examples, ModelRegistry(spark, models), boosting, shared_cuts=True)
+    return with_predictions(examples, saved).drop("x")
 
 
 def feature_importance(features: DataFrame, boosting: Boosting = DEFAULTS) -> DataFrame:
@@ -163,11 +164,9 @@ def assemble(features: DataFrame, scope: Column) -> DataFrame:
     return features.select("symbol", "ts", "close", F.array(*FEATURES).alias("x"), LABEL, scope.alias("scope"))
 
 
-def _train(
-    examples: DataFrame, registry: ModelRegistry, boosting: Boosting, scopes: DataFrame | None = None
-) -> DataFrame:
+def _train(examples: DataFrame, registry: ModelRegistry, boosting: Boosting, **binning) -> DataFrame:
     """Fits on the training rows, measures on the test rows, and publishes whatever the error."""
-    fitted = fit_trees(bin_examples(_part(examples, TRAIN), scopes=scopes), boosting)
+    fitted = fit_trees(bin_examples(_part(examples, TRAIN), **binning), boosting)
     errors = with_predictions(_part(examples, TEST), fitted).groupBy("scope").agg(_rmse())
     saved = registry.publish(fitted.join(errors, "scope", "left"))
     if log.isEnabledFor(logging.INFO):

@@ -14,7 +14,7 @@ from barflow.operators.sequences import with_day
 from barflow.plans.loading import load_new_rows
 from barflow.sources.batch_log import BatchLog
 from barflow.sources.csv_lake import Lake, open_lake
-from barflow.sources.day_table import DayTable, days_in
+from barflow.sources.day_table import DayTable, by_day, days_in
 from barflow.sources.keyed import open_keyed
 from barflow.sources.scratch import cached, materialize
 from barflow.sources.tables import read_parquet
@@ -37,7 +37,8 @@ def build_features(
     bars = read_parquet(spark, deliveries, schemas.DELIVERED_BAR)
     if landed_before:
         bars = bars.where(F.col("landed_at") < moment(landed_before))
-    return _store(clean_bars(bars), with_day(bars).select(SYMBOL_DAY).distinct(), warehouse, feature_table)
+    processed = with_day(bars).select(SYMBOL_DAY).distinct()
+    return _store(with_day(clean_bars(bars)), processed, warehouse, feature_table)
 
 
 def days_landed_since(bars: DataFrame, since: datetime) -> DataFrame:
@@ -97,7 +98,7 @@ def _process_files(source: Lake, files: DataFrame, warehouse: str, feature_table
 def _store(bars: DataFrame, processed: DataFrame, warehouse: str, feature_table: str | None) -> DayTable:
     spark = bars.sparkSession
     table = open_warehouse(spark, warehouse)
-    features = feature_rows(bars).select(table.columns)
+    features = feature_rows(by_day(bars)).select(table.columns)
     if feature_table is None:
         table.replace(features, processed)
         return table

@@ -9,7 +9,8 @@ def build_session(
     name: str = "barflow", local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Use the cluster that spark-submit names or, given `local_cores`, this machine."""
-    builder = SparkSession.builder.appName(name)
+    # Recording a Python call site for every column expression slows the planning of every micro-batch.
+    builder = SparkSession.builder.appName(name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(
             map={

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from barflow.sources import paths
 from barflow.sources.tables import no_rows
@@ -28,7 +29,7 @@ class BatchLog:
 
     @cached_property
     def columns(self) -> list[str]:
-        return no_rows(self.spark, self.schema).columns
+        return StructType.fromDDL(self.schema).names
 
     def next_id(self) -> int:
         return self._newest(self.path) + 1

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyarrow.fs import FileType
@@ -21,7 +21,8 @@ from barflow.functions.lake_paths import day_part, names_one_of, path_day, path_
 from barflow.operators.planning import computed_once
 from barflow.operators.skew import salted_join
 from barflow.sources import paths
-from barflow.sources.tables import no_rows, read_parquet
+from barflow.sources.scratch import materialize
+from barflow.sources.tables import read_parquet
 
 FILE_COLUMNS = ["file_path", "symbol", "day"]
 LINE_COLUMNS = [*FILE_COLUMNS, "line_no", "line_text", "header"]
@@ -33,88 +34,54 @@ class LineArchive:
     path: str
 
     def files(self, days: list[date] | None = None) -> DataFrame:
-        return self._headers(self._rows(days)).select(FILE_COLUMNS)
+        return _of_days(self._index, F.col("file_path"), days).select(FILE_COLUMNS)
 
     def lines(self, days: list[date] | None = None, files: DataFrame | None = None) -> DataFrame:
-        rows = self._rows(days)
-        return salted_join(rows, _among(self._headers(rows), files), ["file_path"]).select(LINE_COLUMNS)
+        rows = _of_days(read_parquet(self.spark, self.path, schemas.LAKE_LINE), F.col("file_path"), days)
+        return salted_join(rows, _among(self._index, files), ["file_path"], counts=self._index).select(LINE_COLUMNS)
 
-    def _rows(self, days: list[date] | None) -> DataFrame:
+    @cached_property
+    def _index(self) -> DataFrame:
+        """Each day file with its header and its `count` of lines."""
         rows = read_parquet(self.spark, self.path, schemas.LAKE_LINE)
-        return rows if days is None else rows.where(names_one_of("file_path", days))
-
-    @staticmethod
-    def _headers(rows: DataFrame) -> DataFrame:
-        first_lines = rows.where(F.col("line_no") == 1).select(
+        headers = rows.where(F.col("line_no") == 1).select(
             "file_path", path_symbol("file_path").alias("symbol"), F.split("line_text", ",").alias("header")
         )
-        return computed_once(first_lines, day=path_day("file_path")).where(F.col("day").isNotNull())
+        day_files = computed_once(headers, day=path_day("file_path")).where(F.col("day").isNotNull())
+        return materialize(day_files.join(rows.groupBy("file_path").count(), "file_path"))
 
 
 @dataclass(frozen=True)
 class CsvLake:
+    """The day files below a folder, as listed on first use."""
+
     spark: SparkSession
     path: str
-    whole_file_bytes: int = 32 << 20  # larger files are read in splits
+    whole_file_bytes: int = 16 << 20  # larger files are read in splits
 
     def files(self, days: list[date] | None = None) -> DataFrame:
-        """The day files, found by listing alone."""
-        return _named(self._scan("binaryFile", days)).select(FILE_COLUMNS)
+        return _named(self._located(self._listing, days)).select(FILE_COLUMNS)
 
     def lines(self, days: list[date] | None = None, files: DataFrame | None = None) -> DataFrame:
-        """Lines of the day files, optionally only of `days` and of the symbol-days in `files`."""
-        return self._small_file_lines(days, files).unionByName(self._large_file_lines(days, files))
-
-    def write(self, files: DataFrame, replace: bool) -> int:
-        """Write each row's `text` as the file of its `symbol` and `day`; return how many files were written.
-
-        Tasks write the files themselves, since Spark's writers cannot name them. A file appears whole or not at all.
-        """
-        write_all = partial(_write_files, root=paths.task_uri(self.spark, self.path), replace=replace)
-        counts = files.select("symbol", "day", "text").mapInArrow(write_all, "written bigint")
-        return counts.agg(F.sum("written")).first()[0] or 0
-
-    def _small_file_lines(self, days: list[date] | None, files: DataFrame | None) -> DataFrame:
-        texts = self._scan("text", days, wholetext=True).where(F.col("file_size") <= self.whole_file_bytes)
-        lines = F.split(F.regexp_replace("value", r"\A\uFEFF|\r?\n\z", ""), r"\r?\n")
-        return (
-            computed_once(_among(_named(texts), files), lines=lines)
-            .select(*FILE_COLUMNS, "lines", F.split(F.get("lines", 0), ",").alias("header"))
-            .select(*FILE_COLUMNS, "header", F.posexplode("lines").alias("position", "line_text"))
-            .withColumn("line_no", F.col("position").cast("bigint") + 1)
-            .select(LINE_COLUMNS)
-        )
-
-    def _large_file_lines(self, days: list[date] | None, files: DataFrame | None) -> DataFrame:
-        """Numbers lines within each split, then adds the lines of the file's earlier splits."""
-        lines = self._scan("text", days).where(F.col("file_size") > self.whole_file_bytes)
-        lines = lines.select("location", "split", "value", F.monotonically_increasing_id().alias("place"))
-        splits = lines.groupBy("location", "split").agg(
-            F.count("*").alias("lines"), F.min("place").alias("first_place"), F.min_by("value", "place").alias("first")
-        )
-        so_far = Window.partitionBy("location").orderBy("split")
-        splits = splits.select(
-            "location",
-            "split",
-            (F.sum("lines").over(so_far) - F.col("lines") - F.col("first_place") + 1).alias("shift"),
-            F.split(F.first("first").over(so_far), ",").alias("header"),
-        )
-        return (
-            lines.join(_among(_named(splits), files), ["location", "split"])
-            .withColumns({"line_no": F.col("place") + F.col("shift"), "line_text": F.col("value")})
-            .select(LINE_COLUMNS)
-        )
-
-    def _scan(self, source: str, days: list[date] | None, **options) -> DataFrame:
-        """Rows of a file source with their file's `location` below the root. Files of other days stay unopened."""
-        if not paths.exists(self.spark, self.path):
-            return no_rows(self.spark, "value string, location string, file_size bigint, split bigint")
+        """Lines of the day files, optionally only of the symbol-days in `files`. Files outside `days` stay unopened."""
+        listed, is_large = self._located(self._listing, days), F.col("file_size") > self.whole_file_bytes
+        lines = _whole_file_lines(_among(_named(listed.where(~is_large)), files))
+        if listed.where(is_large).isEmpty():
+            return lines
+        return lines.unionByName(_split_file_lines(self._located(self._read("text"), days).where(is_large), files))
+
+    @cached_property
+    def _listing(self) -> DataFrame:
+        return self._read("binaryFile")
+
+    def _read(self, source: str) -> DataFrame:
         reader = self.spark.read.format(source).options(recursiveFileLookup=True, pathGlobFilter="data_*.csv")
-        rows, uri = reader.options(**options).load(self.path), F.col("_metadata.file_path")
-        if days is not None:
-            rows = rows.where(names_one_of(uri, days))
-        root_depth = len(re.split("/+", paths.qualified(self.spark, self.path)))
-        return rows.select(
+        return reader.load([self.path] if paths.exists(self.spark, self.path) else [])
+
+    def _located(self, rows: DataFrame, days: list[date] | None) -> DataFrame:
+        """Adds each row's file as a `location` below the root, with its size and the start of the row's `split`."""
+        uri, root_depth = F.col("_metadata.file_path"), len(re.split("/+", paths.qualified(self.spark, self.path)))
+        return _of_days(rows, uri, days).select(
             "*",
             _unescaped(F.regexp_replace(uri, rf"\A(?:[^/]+/+){{{root_depth}}}", "")).alias("location"),
             "_metadata.file_size",
@@ -129,6 +96,16 @@ def open_lake(spark: SparkSession, location: str) -> Lake:
     return LineArchive(spark, location) if location.rstrip("/").endswith(".parquet") else CsvLake(spark, location)
 
 
+def write_day_files(files: DataFrame, lake: str, replace: bool) -> int:
+    """Write each row's `text` as the file of its `symbol` and `day`; return how many files were written.
+
+    Tasks write the files themselves, since Spark's writers cannot name them. A file appears whole or not at all.
+    """
+    write_all = partial(_write_files, root=paths.task_uri(files.sparkSession, lake), replace=replace)
+    per_task = files.select("symbol", "day", "text").mapInArrow(write_all, "written bigint")
+    return sum(task.written for task in per_task.collect())
+
+
 def folder_name(symbol: str) -> str:
     """A symbol with the characters percent-encoded that would split, hide or escape from a folder name."""
     return re.sub(r"\A[._]|[%/\\:\x00-\x1f]", lambda found: f"%{ord(found[0]):02X}", symbol) or "%"
@@ -146,6 +123,43 @@ def _named(rows: DataFrame) -> DataFrame:
     return rows.withColumn("file_path", F.concat_ws("/", "symbol", F.substring_index("location", "/", -3)))
 
 
+def _whole_file_lines(files: DataFrame) -> DataFrame:
+    text = F.replace(F.col("content").cast("string"), F.lit("\r\n"), F.lit("\n"))
+    lines = F.split(F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")), "\n")
+    ended = F.slice("lines", 1, F.size("lines") - (F.element_at("lines", -1) == "").cast("int"))
+    return (
+        computed_once(files, lines=lines)
+        .select(*FILE_COLUMNS, "lines", F.split(F.get("lines", 0), ",").alias("header"))
+        .select(*FILE_COLUMNS, "header", F.posexplode(ended).alias("position", "line_text"))
+        .withColumn("line_no", F.col("position").cast("bigint") + 1)
+        .select(LINE_COLUMNS)
+    )
+
+
+def _split_file_lines(lines: DataFrame, files: DataFrame | None) -> DataFrame:
+    """Numbers lines within each split, then adds the lines of the file's earlier splits."""
+    lines = lines.select("location", "split", "value", F.monotonically_increasing_id().alias("place"))
+    splits = lines.groupBy("location", "split").agg(
+        F.count("*").alias("lines"), F.min("place").alias("first_place"), F.min_by("value", "place").alias("first")
+    )
+    so_far = Window.partitionBy("location").orderBy("split")
+    splits = splits.select(
+        "location",
+        "split",
+        (F.sum("lines").over(so_far) - F.col("lines") - F.col("first_place") + 1).alias("shift"),
+        F.split(F.first("first").over(so_far), ",").alias("header"),
+    )
+    return (
+        lines.join(_among(_named(splits), files), ["location", "split"])
+        .withColumns({"line_no": F.col("place") + F.col("shift"), "line_text": F.col("value")})
+        .select(LINE_COLUMNS)
+    )
+
+
+def _of_days(rows: DataFrame, path: Column, days: list[date] | None) -> DataFrame:
+    return rows if days is None else rows.where(names_one_of(path, days))
+
+
 def _among(rows: DataFrame, files: DataFrame | None) -> DataFrame:
     return rows if files is None else rows.join(files.select("symbol", "day"), ["symbol", "day"], "left_semi")
 

@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from barflow.operators.planning import shuffle_partitions
 from barflow.sources import paths
 from barflow.sources.tables import appender, no_rows
 
@@ -19,23 +21,29 @@ def days_in(rows: DataFrame) -> list[date]:
     return sorted(row.day for row in rows.select("day").distinct().collect() if row.day is not None)
 
 
+def by_day(rows: DataFrame, *finer: Column | str) -> DataFrame:
+    """Arrange rows for writing: each task gets a range of days and symbols, so a heavy day is split among many.
+
+    Windows per symbol and day need no further shuffle. `finer` keys can also split the rows of one symbol's day.
+    """
+    return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), "day", "symbol", *finer)
+
+
 @dataclass(frozen=True)
 class DayTable:
+    """The methods that write take rows arranged `by_day`; other rows are stored correctly, but in many small files."""
+
     spark: SparkSession
     path: str
     schema: str
 
     @cached_property
     def columns(self) -> list[str]:
-        return no_rows(self.spark, self.schema).columns
+        return StructType.fromDDL(self.schema).names
 
     def days(self) -> list[date]:
         return [date.fromisoformat(name) for name in paths.child_names(self.spark, self.path, "day=")]
 
-    def days_shared_with(self, rows: DataFrame) -> list[date]:
-        stored = set(self.days())
-        return sorted(stored.intersection(days_in(rows))) if stored else []
-
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of `days` without listing or opening any other day."""
         if days is None:
@@ -49,19 +57,20 @@ class DayTable:
     def read_month(self, year: int, month: int) -> DataFrame:
         return self.read(day for day in self.days() if (day.year, day.month) == (year, month))
 
-    def stored_beside(self, rows: DataFrame) -> DataFrame:
-        """For a writer: what the table holds on the days that `rows` touch."""
+    def days_touched_by(self, rows: DataFrame) -> list[date]:
+        """A writer's first step: finish any interrupted write, then find the stored days on which `rows` fall."""
         self.recover()
-        return self.read(self.days_shared_with(rows))
+        stored = set(self.days())
+        return sorted(stored.intersection(days_in(rows))) if stored else []
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
-        appender(self._clustered(rows)).partitionBy("day").parquet(self.path)
+        appender(self._sorted(rows)).partitionBy("day").parquet(self.path)
 
     def overwrite_days(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the days that they have, and leave the other days."""
         self.recover()
-        self._swap_in(self._clustered(rows))
+        self._swap_in(rows)
 
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
         """Put `rows` in place of the stored rows that match a row of `scope` on all of its columns.
@@ -70,14 +79,13 @@ class DayTable:
         an upsert. Days outside the scope are not written. Stored days are rewritten from a complete staged copy, from
         which `recover` finishes the work if this run stops.
         """
-        self.recover()
-        rewritten = self.days_shared_with(scope)
+        rewritten = self.days_touched_by(scope)
         if not rewritten:
-            self.overwrite_days(rows)
+            self._swap_in(rows)
             return
         kept = self.read(rewritten).join(scope, scope.columns, "left_anti")
         stage = f"{self.path}/_staged/{uuid.uuid4().hex}"
-        self._clustered(kept.unionByName(rows.select(self.columns))).write.parquet(stage)
+        self._sorted(by_day(kept.unionByName(rows.select(self.columns)))).write.parquet(stage)
         paths.write_note(self.spark, f"{stage}/_READY", " ".join(map(str, rewritten)))
         self._apply(stage)
         files, own_stage = paths.resolve(self.spark, stage)
@@ -93,17 +101,17 @@ class DayTable:
     def _apply(self, stage: str) -> None:
         rewritten = map(date.fromisoformat, paths.read_note(self.spark, f"{stage}/_READY").split())
         staged = self.spark.read.schema(self.schema).parquet(stage)
-        self._swap_in(staged.sortWithinPartitions("day", "symbol", "ts"))
+        self._swap_in(staged)
         for emptied in set(rewritten).difference(days_in(staged)):
             staged.drop("day").limit(0).write.mode("overwrite").parquet(self._folder(emptied))
         paths.write_note(self.spark, f"{stage}/_READY", "")
 
     def _swap_in(self, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.path)
+        writer = self._sorted(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("day").parquet(self.path)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a quiet day one file and splits a heavy day over many tasks.
-        return rows.select(self.columns).hint("rebalance", "day").sortWithinPartitions("day", "symbol", "ts")
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.columns).sortWithinPartitions("day", "symbol", "ts")
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/day={day}"

@@ -1,8 +1,10 @@
 """Keyed tables that loads add to: Parquet by day, or a table of a SQL database."""
 
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from barflow.sources.day_table import DayTable, days_in
 from barflow.sources.tables import no_rows
@@ -20,9 +22,12 @@ class JdbcTable:
     schema: str
     properties: dict[str, str] = field(default_factory=dict, repr=False)
 
-    def stored_beside(self, rows: DataFrame) -> DataFrame:
-        """What the table holds on the days that `rows` touch, read with one query per day."""
-        predicates = [f"day = {{d '{day}'}}" for day in days_in(rows)]
+    def days_touched_by(self, rows: DataFrame) -> list[date]:
+        return days_in(rows)
+
+    def read(self, days: list[date]) -> DataFrame:
+        """The rows of `days`, with one query per day."""
+        predicates = [f"day = {{d '{day}'}}" for day in days]
         if not predicates:
             return no_rows(self.spark, self.schema)
         properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
@@ -30,7 +35,7 @@ class JdbcTable:
 
     def append(self, rows: DataFrame) -> None:
         properties = {"batchsize": "10000", **self.properties}
-        columns = no_rows(self.spark, self.schema).columns
+        columns = StructType.fromDDL(self.schema).names
         rows.select(columns).write.jdbc(self.url, self.name, mode="append", properties=properties)
 
 

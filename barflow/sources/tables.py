@@ -3,6 +3,7 @@
 import secrets
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from barflow import schemas
 
@@ -29,7 +30,7 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Exactly the columns of `schema`, in its order, however the table is partitioned."""
-    return spark.read.schema(schema).parquet(path).select(no_rows(spark, schema).columns)
+    return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -1,8 +1,6 @@
 """Jobs on the lookback windows of the live feed: forecasts, the windows themselves, and price alerts."""
 
 from datetime import datetime
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -170,11 +168,10 @@ def _takeovers(versions: DataFrame, ticks: DataFrame) -> dict[int, datetime]:
 
 
 def _outliers(windows: DataFrame, threshold: float) -> DataFrame:
-    earlier = [F.col("closes")[position] for position in range(LOOKBACK)]
-    varied = windows.where(F.least(*earlier) < F.greatest(*earlier))
-    centered = computed_once(varied, window_mean=reduce(add, earlier) / LOOKBACK)
-    mean = F.col("window_mean")
-    variance = reduce(add, ((close - mean) * (close - mean) for close in earlier)) / (LOOKBACK - 1)
-    described = computed_once(centered, window_sd=F.sqrt(variance))
+    earlier, mean = F.slice("closes", 1, LOOKBACK), F.col("window_mean")
+    varied = windows.where(F.array_min(earlier) < F.array_max(earlier))
+    centered = computed_once(varied, window_mean=F.aggregate(earlier, F.lit(0.0), lambda total, x: total + x) / LOOKBACK)
+    squares = F.aggregate(earlier, F.lit(0.0), lambda total, x: total + (x - mean) ** 2)
+    described = computed_once(centered, window_sd=F.sqrt(squares / (LOOKBACK - 1)))
     scored = described.withColumn("z_score", F.try_divide(F.col("close") - mean, "window_sd"))
     return scored.where(F.abs("z_score") > threshold)

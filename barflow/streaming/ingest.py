@@ -10,7 +10,8 @@ from barflow.operators.lake import csv_text
 from barflow.operators.sequences import with_day
 from barflow.plans.loading import load_new_rows
 from barflow.sources.batch_log import BatchLog
-from barflow.sources.csv_lake import CsvLake
+from barflow.sources.csv_lake import write_day_files
+from barflow.sources.day_table import by_day
 from barflow.sources.feeds import Feed
 from barflow.sources.keyed import KeyedTable, open_keyed
 from barflow.sources.scratch import cached
@@ -26,18 +27,19 @@ def open_rejects(spark: SparkSession, output: str) -> BatchLog:
 
 def ingest_envelopes(spark: SparkSession, feed: Feed, lake: str, raw_table: str, output: str) -> KeyedTable:
     """Land unread envelopes in the CSV lake, unless their day is there, and add their new bars to the raw table."""
-    files, table = CsvLake(spark, lake), open_keyed(spark, raw_table, schemas.RAW_ROW)
+    table = open_keyed(spark, raw_table, schemas.RAW_ROW)
 
     def ingest(messages: DataFrame, batch_id: int) -> None:
         unreadable = F.col("bars").isNull()
         parsed = parse_envelopes(messages).withColumn("payload", F.when(unreadable, F.col("payload")))
         with cached(parsed) as envelopes:
             bars = envelope_bars(envelopes)
-            files.write(first_of_each_day(envelopes).withColumn("text", csv_text("bars")), replace=False)
+            write_day_files(first_of_each_day(envelopes).withColumn("text", csv_text("bars")), lake, replace=False)
             bad_envelopes = envelopes.where(unreadable).withColumn("reason", F.lit("unreadable"))
             bad_bars = bars.where(~is_complete()).withColumn("reason", F.lit("incomplete"))
             open_rejects(spark, output).write(bad_bars.unionByName(bad_envelopes, allowMissingColumns=True), batch_id)
-            load_new_rows(table, with_day(clean_bars(bars, prefer=("seq",))))
+            with cached(by_day(with_day(clean_bars(bars, prefer=("seq",))))) as loadable:
+                load_new_rows(table, loadable)
 
     run_stream(feed.open(spark), feed, output, ingest)
     return table
