@@ -12,15 +12,16 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 from barflow.ml.boosting import Boosting
-from barflow.plans import backtest, daily, lake, loading, maintenance, publishing, training, warehouse
+from barflow.plans import backtest, flows, lake, loading, maintenance, publishing, training, warehouse
 from barflow.queries.catalog import run_query
 from barflow.session import build_session
 from barflow.sources.feeds import FileFeed, KafkaTopic, parse_feed
 from barflow.streaming import forecast, ingest, monitors, serving
 
 JOBS: dict[str, Callable] = {
-    "daily-batch": daily.run_daily_batch,
+    "daily-batch": flows.run_daily_batch,
     "ingest-envelopes": ingest.ingest_envelopes,
+    "deliver-csv": loading.deliver_csv,
     "import-bars": loading.import_bars,
     "append-bars": loading.append_bars,
     "merge-corrections": loading.merge_corrections,
@@ -30,6 +31,7 @@ JOBS: dict[str, Callable] = {
     "process-lake-day": warehouse.process_lake_day,
     "backfill-features": warehouse.backfill_features,
     "export-lake": lake.export_lake,
+    "export-warehouse": lake.export_warehouse,
     "scan-lake": lake.scan_lake,
     "compact-lake": lake.compact_lake,
     "publish-envelopes": publishing.publish_envelopes,
@@ -39,18 +41,21 @@ JOBS: dict[str, Callable] = {
     "retrain-month": training.retrain_month,
     "retrain-missed-months": training.retrain_missed_months,
     "retrain-per-symbol": training.retrain_per_symbol,
+    "fit-monthly-models": training.fit_monthly_models,
     "walk-forward": training.walk_forward,
     "tune-trees": training.tune_trees,
     "train-lookback-model": training.train_lookback_model,
     "fit-lookback-scaler": backtest.fit_lookback_scaler,
     "score-history": backtest.score_history,
+    "score-ticks": backtest.score_ticks,
     "serve-forecasts": forecast.serve_forecasts,
+    "record-forecasts": forecast.record_forecasts,
     "record-windows": forecast.record_windows,
     "forecast-in-order": forecast.forecast_in_order,
     "forecast-from-history": forecast.forecast_from_history,
     "forecast-with-newest-model": forecast.forecast_with_newest_model,
     "forecast-with-external-model": forecast.forecast_with_external_model,
-    "train-and-forecast": forecast.train_and_forecast,
+    "train-and-forecast": flows.train_and_forecast,
     "raise-alerts": forecast.raise_alerts,
     "deduplicate-ticks": monitors.deduplicate_ticks,
     "build-candles": monitors.build_candles,

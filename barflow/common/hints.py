@@ -1,7 +1,6 @@
 """Hints for places where the planner cannot see how much work a row is."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

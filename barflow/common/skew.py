@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.operators.planning import shuffle_partitions
+from barflow.common.hints import shuffle_partitions
 
 SALT = "_salt"
 ROWS_PER_SLICE = 10_000  # at least

@@ -1,5 +1,7 @@
 """Array expressions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,10 @@ def last_elements(array: Column | str, count: int) -> Column:
     return F.slice(array, F.greatest(F.size(array) - count + 1, F.lit(1)), count)
 
 
+def array_sum(array: Column | str, term: Callable[[Column], Column] = lambda element: element) -> Column:
+    return F.aggregate(array, F.lit(0.0), lambda total, element: total + term(element))
+
+
 def spread_out(array: Column | str, length: int, prefix: str = "x") -> list[Column]:
     """The first `length` elements as columns x0, x1 and so on."""
     array = as_column(array)

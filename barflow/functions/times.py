@@ -4,13 +4,15 @@ Spark's `date_trunc`, `date_format` and `timestamp_diff` pass through the sessio
 fall into a daylight-saving gap. These expressions use only casts and intervals, which do not.
 """
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MINUTE, HOUR, DAY = 60, 3600, 86400
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -21,6 +23,15 @@ def moment(value: datetime | date) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def utc_now() -> Column:
+    return moment(datetime.now(UTC).replace(tzinfo=None))
+
+
+def in_utc(instant: Column | str) -> Column:
+    """A zoned timestamp as the time that a clock in UTC shows."""
+    return moment(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def day_of(ts: Column | str) -> Column:
     return as_column(ts).cast("date")
 
@@ -45,7 +56,7 @@ def exact_seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def epoch_seconds(ts: Column | str) -> Column:
-    return seconds_between(moment(datetime(1970, 1, 1)), ts)
+    return seconds_between(moment(_EPOCH), ts)
 
 
 def midnight_of(ts: Column | str) -> Column:

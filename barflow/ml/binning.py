@@ -12,11 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barflow.common.scratch import materialize
 from barflow.ml.per_key import MatrixFunction, RecordFunction, apply_per_key
 from barflow.ml.scaler import center_and_scale
 from barflow.operators.sketches import bin_cuts
 from barflow.schemas import LABEL
-from barflow.sources.scratch import materialize
 
 CUT_ACCURACY = 1000
 CUT_MARGIN = 1e-9
@@ -24,7 +24,7 @@ CUT_MARGIN = 1e-9
 
 @dataclass(frozen=True)
 class BinnedExamples:
-    """`grids` has per scope the scaler and each feature's `cuts`; `cells` has `weight` and `total` per scope and cell."""
+    """Per scope, `grids` has the scaler and the `cuts`, and `cells` has each cell's `weight` and label `total`."""
 
     grids: DataFrame
     cells: DataFrame
@@ -40,6 +40,7 @@ def bin_examples(
     """
     if not 2 <= bins <= 256:
         raise ValueError("A bin number must fit one byte.")
+    examples = examples.select("scope", "x", LABEL)
 
     def per_slot(vector: Column, *aggregates: Column) -> DataFrame:
         slots = examples.select("scope", F.posexplode(vector).alias("slot", "value")).groupBy("scope", "slot")
@@ -47,11 +48,12 @@ def bin_examples(
 
     scalers = per_slot(F.col("x"), *center_and_scale("value"))
     scalers = scalers.select("scope", F.col("slots.center").alias("centers"), F.col("slots.scale").alias("scales"))
-    cuts = per_slot(F.slice("x", -1, 1) if shared_cuts else F.col("x"), bin_cuts("value", bins, CUT_ACCURACY).alias("cuts"))
+    sketched = F.slice("x", -1, 1) if shared_cuts else F.col("x")
+    cuts = per_slot(sketched, bin_cuts("value", bins, CUT_ACCURACY).alias("cuts"))
     grids = scalers.join(cuts.select("scope", "slots.cuts"), "scope")
     grids = materialize(grids if scopes is None else grids.join(scopes, "scope", "left_semi"))
     locator, grid_bytes = RecordFunction(_cell_finder, pa.binary()), F.size("cuts") * bins * 8
-    located = apply_per_key(examples.select("scope", "x", LABEL), grids, "scope", F.col("x"), locator, "cell", grid_bytes)
+    located = apply_per_key(examples, grids, "scope", F.col("x"), locator, "cell", grid_bytes)
     cells = located.groupBy("scope", "cell").agg(F.count("cell").alias("weight"), F.sum(LABEL).alias("total"))
     return BinnedExamples(grids, materialize(cells.where(F.col("weight") > 0)), bins)
 

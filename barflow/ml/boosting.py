@@ -20,9 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barflow import schemas
+from barflow.common.hints import spread_by
+from barflow.common.scratch import materialize, new_folder
 from barflow.ml.binning import BinnedExamples, as_cut_matrix
-from barflow.operators.planning import spread_by
-from barflow.sources.scratch import materialize, new_folder
 
 TASK_CELL_BYTES = 8 << 20  # holds every possible cell of four features with 32 bins
 
@@ -119,7 +119,13 @@ def _boost(codes: np.ndarray, weights: np.ndarray, totals: np.ndarray, settings:
 
 
 def _best_splits(
-    codes: np.ndarray, places: np.ndarray, weights: np.ndarray, residuals: np.ndarray, width: int, bins: int, noise: float
+    codes: np.ndarray,
+    places: np.ndarray,
+    weights: np.ndarray,
+    residuals: np.ndarray,
+    width: int,
+    bins: int,
+    noise: float,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each of a level's `width` nodes, the feature and last bin that cut squared error most, and by how much."""
     offsets = places * bins
@@ -143,7 +149,8 @@ def _fit_on_cluster(binned: BinnedExamples, scope: str, settings: Boosting) -> d
     # MLlib stops splitting below a fixed variance, so labels are brought to unit spread whatever the price level.
     train_rows, spread = cells.agg(F.sum("weight"), F.stddev_pop("mean")).first()
     unit = spread or 1.0
-    codes = (F.conv(F.hex(F.substring("cell", slot + 1, 1)), 16, 10).cast("double") for slot in range(len(grid["cuts"])))
+    slots = range(len(grid["centers"]))
+    codes = (F.conv(F.hex(F.substring("cell", slot + 1, 1)), 16, 10).cast("double") for slot in slots)
     examples = cells.select(
         array_to_vector(F.array(*codes)).alias("features"), (F.col("mean") / unit).alias("label"), "weight"
     )

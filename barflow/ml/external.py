@@ -5,9 +5,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.common.scratch import new_folder
 from barflow.ml.scoring import predict_full_vectors
 from barflow.schemas import LOOKBACK
 from barflow.sources import paths
@@ -18,14 +20,14 @@ def external_forecast(
 ) -> Column:
     """`model.predict(scaler.transform(x))` for two pickle files on shared storage; null for a short window.
 
-    Each task reads the files itself, and needs the libraries that they name. Unpickling runs code, so load only files
-    that you trust.
+    Executors fetch each file once, and need the libraries that it names. Unpickling runs code, so load only files that
+    you trust.
     """
-    model_uri, scaler_uri = paths.task_uri(spark, model), scaler and paths.task_uri(spark, scaler)
+    model_name, scaler_name = _ship(spark, model), scaler and _ship(spark, scaler)
 
     @F.arrow_udf("double")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        estimator, transformer = _unpickle(model_uri), _unpickle(scaler_uri) if scaler_uri else None
+        estimator, transformer = _unpickle(model_name), _unpickle(scaler_name) if scaler_name else None
 
         def predict(windows: np.ndarray) -> np.ndarray:
             return np.ravel(estimator.predict(windows if transformer is None else transformer.transform(windows)))
@@ -36,7 +38,14 @@ def external_forecast(
     return predicted(vectors)
 
 
-def _unpickle(uri: str):
-    files, path = paths.open_in_task(uri)
-    with files.open_input_stream(path) as stream:
-        return pickle.loads(stream.read())
+def _ship(spark: SparkSession, path: str) -> str:
+    """Spark distributes a file name only once per application, so a copy goes out under a new one."""
+    copy = new_folder(spark, "pickle")
+    paths.copy_file(spark, path, copy)
+    spark.sparkContext.addFile(paths.qualified(spark, copy))
+    return copy.rpartition("/")[2]
+
+
+def _unpickle(name: str):
+    with open(SparkFiles.get(name), "rb") as file:
+        return pickle.load(file)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from barflow.common.skew import SALT, salted
 from barflow.ml.ensemble import as_matrix
-from barflow.operators.skew import SALT, salted
 
 BROADCAST_BYTES = 64 << 20
 

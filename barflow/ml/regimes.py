@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barflow.common.scratch import materialize
 from barflow.functions.times import HOUR, floor_to
-from barflow.sources.scratch import materialize
 
 Center = tuple[float, float]
 

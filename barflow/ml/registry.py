@@ -2,13 +2,12 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import schemas
-from barflow.functions.times import moment
+from barflow.functions.times import month_of, utc_now
 from barflow.ml.ensemble import Ensemble
 from barflow.operators.sequences import top_per_group
 from barflow.sources import paths
@@ -24,6 +23,11 @@ SCHEMA = (
 )
 
 
+def month_scope(ts: Column | str = "ts", months_back: int = 0) -> Column:
+    """The scope of a month's model: the month's first day as text."""
+    return F.add_months(month_of(ts), -months_back).cast("string")
+
+
 @dataclass(frozen=True)
 class ModelRegistry:
     """A model's `scope` says what it serves: everything, one symbol or one month.
@@ -58,8 +62,7 @@ class ModelRegistry:
     def publish(self, models: DataFrame) -> DataFrame:
         """Put `models`, one per scope, into service under a new id, and return them as saved."""
         model_id = (self.read().agg(F.max("model_id")).first()[0] or 0) + 1
-        now = moment(datetime.now(UTC).replace(tzinfo=None))
-        stamped = models.withColumns({"model_id": F.lit(model_id).cast("bigint"), "saved_at": now})
+        stamped = models.withColumns({"model_id": F.lit(model_id).cast("bigint"), "saved_at": utc_now()})
         complete = no_rows(self.spark, SCHEMA).unionByName(stamped, allowMissingColumns=True)
         appender(complete.sortWithinPartitions("scope")).parquet(self.path)
         return self.read().where(F.col("model_id") == model_id)

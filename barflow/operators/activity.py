@@ -3,19 +3,20 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barflow.common.skew import salted_join
 from barflow.functions.times import HOUR, MINUTE, day_of, epoch_seconds, exact_seconds_between, floor_to, plus_seconds
 from barflow.operators.sketches import quantiles
-from barflow.operators.skew import salted_join
 from barflow.schemas import PRED, REAL
 
 
-def tick_candles(ticks: DataFrame, width_seconds: int, grace_seconds: int) -> DataFrame:
-    """Candles by the ticks' own time, of the ticks that arrived less than `grace_seconds` after the candle's end."""
+def tick_candles(ticks: DataFrame, width_seconds: int, grace_seconds: int | None = None) -> DataFrame:
+    """Candles by the ticks' own time, optionally only of ticks that arrived under `grace_seconds` after the end."""
     placed = ticks.withColumn("start_ts", floor_to("ts", width_seconds))
-    in_time = placed.where(F.col("arrived_at") < plus_seconds("start_ts", width_seconds + grace_seconds))
+    if grace_seconds is not None:
+        placed = placed.where(F.col("arrived_at") < plus_seconds("start_ts", width_seconds + grace_seconds))
     tick, close = F.struct("ts", "seq", "close"), F.col("close")
     singles = {"first_tick": tick, "last_tick": tick, "high": close, "low": close, "ticks": F.lit(1)}
-    return merge_candles(in_time.withColumns(singles))
+    return merge_candles(placed.withColumns(singles))
 
 
 def merge_candles(candles: DataFrame) -> DataFrame:

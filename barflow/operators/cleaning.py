@@ -6,11 +6,11 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barflow.common.scratch import materialize
+from barflow.common.skew import salted_join
 from barflow.functions.parsing import is_finite
 from barflow.functions.times import midnight_of
-from barflow.operators.skew import salted_join
 from barflow.schemas import VALUES
-from barflow.sources.scratch import materialize
 
 
 class ConstraintError(ValueError):

@@ -5,15 +5,15 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barflow.common.hints import computed_once, on_every_core
+from barflow.common.scratch import materialize
 from barflow.functions.arrays import consecutive_runs
 from barflow.functions.lake_paths import lake_path
 from barflow.functions.parsing import finite_or_null, json_object, let, matches, parse_time
 from barflow.functions.times import day_of, time_text
-from barflow.operators.planning import computed_once, on_every_core
 from barflow.operators.sequences import max_before
 from barflow.operators.ticks import with_symbol
 from barflow.schemas import VALUES
-from barflow.sources.scratch import materialize
 
 INDEX_BLOCK_BITS = 20
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.times import month_of, report_periods
+from barflow.functions.times import HOUR, floor_to, month_of, report_periods
 from barflow.operators.sequences import over_clock_frames, top_per_group, value_at, with_day
 from barflow.operators.sketches import quantiles
 from barflow.schemas import HORIZON_SECONDS
@@ -87,3 +87,24 @@ def error_bands(aligned: DataFrame) -> DataFrame:
     return pairs.groupBy("symbol", month_of("ts").alias("month")).agg(
         F.count("*").alias("pairs"), *quantiles(ratio, lower_ratio=0.05, median_ratio=0.5, upper_ratio=0.95)
     )
+
+
+def errors_by_regime(aligned: DataFrame, hours: DataFrame) -> DataFrame:
+    """The forecasts' error relative to the real price, for each `regime` of the trading `hours` that they fall in."""
+    relative, hour = F.try_divide("error", "real_close"), ["symbol", "hour_start"]
+    hourly = (
+        aligned.where((F.col("real_close") > 0) & F.col("pred_close").isNotNull())
+        .withColumn("hour_start", floor_to("ts", HOUR))
+        .groupBy(*hour)
+        .agg(F.count("*").alias("paired"), F.sum(F.abs(relative)).alias("absolute"), F.sum(relative).alias("signed"))
+    )
+    return (
+        hourly.join(hours, hour)
+        .groupBy("regime", "center_spread", "center_move")
+        .agg(
+            F.count("*").alias("hours"),
+            F.sum("paired").alias("pairs"),
+            (F.sum("absolute") / F.sum("paired")).alias("relative_mae"),
+            (F.sum("signed") / F.sum("paired")).alias("relative_bias"),
+        )
+    )

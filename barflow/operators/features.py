@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barflow.common.scratch import materialize
+from barflow.common.skew import SALT, salted
 from barflow.functions.times import MINUTE, day_of, month_of, plus_seconds, seconds_between
 from barflow.operators.sequences import clock_frame, over_clock_frames, trailing_closes, value_at, with_day
-from barflow.operators.skew import SALT, salted
 from barflow.schemas import FEATURES, HORIZON_SECONDS, LABEL, LOOKBACK
-from barflow.sources.scratch import materialize
 
 FRAME_BARS = 6
 
@@ -49,7 +49,8 @@ def continuous_features(bars: DataFrame, frame_seconds: int = 5 * MINUTE) -> Dat
 def lookback_windows(bars: DataFrame, size: int = LOOKBACK) -> DataFrame:
     """Each bar that ends `size` consecutive `closes` of its symbol, with the next bar's close and `label_ts`."""
     windows = trailing_closes(with_day(bars.select("symbol", "ts", "close")), size).where(F.size("closes") == size)
-    return windows.select("symbol", "ts", "closes", F.col("next.close").alias(LABEL), F.col("next.ts").alias("label_ts"))
+    label = F.col("next.close").alias(LABEL), F.col("next.ts").alias("label_ts")
+    return windows.select("symbol", "ts", "closes", *label)
 
 
 def forecast_cases(bars: DataFrame, size: int = LOOKBACK) -> DataFrame:

@@ -3,38 +3,36 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barflow.common.hints import computed_once
 from barflow.functions.parsing import DECIMAL, INTEGER, matches, parse_number, parse_time
 from barflow.functions.times import time_text
 from barflow.operators.cleaning import clean_bars, is_complete
-from barflow.operators.planning import computed_once
 from barflow.operators.sequences import with_day
 from barflow.schemas import VALUES
 
-HEADER = ",".join(["timestamp", *VALUES])
-
 # Bits for the types that a value fits, narrowest type first.
 _TYPE_BITS = {"integer": 1, "double": 2, "timestamp": 4}
 
 
-def csv_text(bars: Column | str) -> Column:
+def csv_text(bars: Column | str, values: tuple[str, ...] = VALUES) -> Column:
     """The text of a day file for an array of bars. Numbers keep full precision and nulls are empty fields."""
 
     def line(bar: Column) -> Column:
-        return F.array_join(F.array(time_text(bar["ts"]), *(bar[name].cast("string") for name in VALUES)), ",", "")
+        return F.array_join(F.array(time_text(bar["ts"]), *(bar[name].cast("string") for name in values)), ",", "")
 
-    return F.concat_ws("\n", F.lit(HEADER), F.transform(bars, line), F.lit(""))
+    return F.concat_ws("\n", F.lit(",".join(["timestamp", *values])), F.transform(bars, line))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add `ts`, the five values and a `status` of 'ok', 'incomplete' or 'malformed' to each non-empty data line."""
+def parse_lines(lines: DataFrame, values: tuple[str, ...] = VALUES) -> DataFrame:
+    """Add `ts`, the `values` and a `status` of 'ok', 'incomplete' or 'malformed' to each non-empty data line."""
     data = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     split = computed_once(data, fields=F.split("line_text", ","))
 
     def field(name: str) -> Column:
         return F.when(_fits_header(), F.get("fields", F.array_position("header", name).cast("int") - 1))
 
-    texts = {f"{name}_text": field(name) for name in ("timestamp", *VALUES)}
-    numbers = {name: parse_number(f"{name}_text") for name in VALUES}
+    texts = {f"{name}_text": field(name) for name in ("timestamp", *values)}
+    numbers = {name: parse_number(f"{name}_text") for name in values}
     typed = computed_once(split.withColumns(texts), ts=parse_time("timestamp_text"), **numbers)
     status = F.when(~_fits_header(), "malformed").when(is_complete(), "ok").otherwise("incomplete")
     return typed.withColumn("status", status).drop("header", "fields", *texts)

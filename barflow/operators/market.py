@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barflow.common.scratch import materialize
+from barflow.common.skew import salted_join
 from barflow.functions.times import DAY, MINUTE, epoch_seconds, floor_to, plus_seconds, seconds_between
 from barflow.operators.sequences import max_before, over_clock_frames, top_per_group, value_at, with_day
 from barflow.operators.sketches import quantiles
-from barflow.operators.skew import salted_join
-from barflow.sources.scratch import materialize
 
 
 def log_return(close: Column, earlier: Column) -> Column:
@@ -38,7 +38,8 @@ def minute_grid(bars: DataFrame) -> DataFrame:
         .agg(F.max_by("close", "ts").alias("close"), F.sum("volume").alias("volume"))
     )
     following = F.lead("minute").over(Window.partitionBy("symbol", "day").orderBy("minute"))
-    lasting = minutes.withColumn("lasts", F.coalesce(seconds_between("minute", following) / MINUTE, F.lit(1)).cast("int"))
+    lasts = F.coalesce(seconds_between("minute", following) / MINUTE, F.lit(1))
+    lasting = minutes.withColumn("lasts", lasts.cast("int"))
     stale = F.col("stale_minutes")
     return lasting.withColumn("stale_minutes", F.explode(F.sequence(F.lit(0), F.col("lasts") - 1))).select(
         "symbol",

@@ -1,24 +1,26 @@
 """Audits of the batch layer, the live feed, and the agreement between the two."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barflow.common.scratch import materialize
 from barflow.functions.arrays import consecutive_runs
 from barflow.functions.times import (
     DAY,
     MINUTE,
     day_of,
     exact_seconds_between,
+    floor_to,
     midnight_of,
     minute_of_day,
     plus_seconds,
     seconds_between,
 )
+from barflow.operators.activity import tick_candles
 from barflow.operators.cleaning import is_complete
 from barflow.operators.sequences import max_before, with_day
 from barflow.operators.series import valid_puts
 from barflow.schemas import PRICES, REAL, VALUES
-from barflow.sources.scratch import materialize
 
 
 def load_audit(bars: DataFrame) -> DataFrame:
@@ -62,24 +64,50 @@ def implausible_bars(bars: DataFrame) -> DataFrame:
     return found.where(F.col("problem").isNotNull())
 
 
+def price_spikes(bars: DataFrame, factor: float = 1.1) -> DataFrame:
+    """Bars whose close lies more than `factor` times above, or below, both neighbouring closes of their day."""
+    in_day = Window.partitionBy("symbol", "day").orderBy("ts")
+    neighbours = {"close_before": F.lag("close").over(in_day), "close_after": F.lead("close").over(in_day)}
+    inner = with_day(bars).where(F.col("close") > 0).withColumns(neighbours).dropna(subset=list(neighbours))
+    stands_out = (F.col("close") > F.greatest(*neighbours) * factor) | (F.col("close") * factor < F.least(*neighbours))
+    return inner.where(stands_out).select("symbol", "ts", "close", *neighbours)
+
+
+def frozen_prices(bars: DataFrame, least_bars: int = 10) -> DataFrame:
+    """Runs of at least `least_bars` consecutive bars of one day with the very same close."""
+    in_day = Window.partitionBy("symbol", "day").orderBy("ts")
+    runs = (
+        with_day(bars)
+        .withColumn("moved", F.col("close") != F.lag("close").over(in_day))
+        .withColumn("run", F.count_if("moved").over(in_day))
+        .groupBy("symbol", "day", "run", "close")
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("bars"))
+    )
+    return runs.where(F.col("bars") >= least_bars).select("symbol", "first_ts", "last_ts", "bars", "close")
+
+
+def gap_repairs(bars: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Minute bars built from live ticks, however late, for the minutes in which a symbol has no stored bar."""
+    covered = bars.select("symbol", floor_to("ts", MINUTE).alias("start_ts"))
+    missing = tick_candles(ticks, MINUTE).join(covered, ["symbol", "start_ts"], "left_anti")
+    return missing.select("symbol", F.col("start_ts").alias("ts"), *PRICES, "ticks")
+
+
 def bar_gaps(bars: DataFrame) -> DataFrame:
     """Maximal runs of minutes without a bar between two minutes with one, per symbol."""
-    days = with_day(bars).groupBy("symbol", "day").agg(F.sort_array(F.collect_set(minute_of_day("ts"))).alias("minutes"))
+    covered = F.sort_array(F.collect_set(minute_of_day("ts")))
+    days = with_day(bars).groupBy("symbol", "day").agg(covered.alias("minutes"))
 
-    def at(minute):
+    def at(minute: Column) -> Column:
         return plus_seconds(midnight_of("day"), minute * MINUTE)
 
-    runs = days.select("symbol", "day", consecutive_runs("minutes").alias("runs"))
-    neighbours = F.arrays_zip(F.col("runs.high").alias("high"), F.slice("runs.low", 2, F.size("runs")).alias("low"))
-    within_days = runs.select("symbol", "day", F.inline(neighbours)).select(
-        "symbol", at(F.col("high")).alias("before"), at(F.col("low")).alias("after")
-    )
-    across_days = days.select(
+    earlier_day_ends = F.lag(at(F.array_max("runs.high"))).over(Window.partitionBy("symbol").orderBy("day"))
+    edges = days.select("symbol", "day", consecutive_runs("minutes").alias("runs")).select(
         "symbol",
-        F.lag(at(F.array_max("minutes"))).over(Window.partitionBy("symbol").orderBy("day")).alias("before"),
-        at(F.array_min("minutes")).alias("after"),
+        F.concat(F.array(earlier_day_ends), F.transform("runs.high", at)).alias("before"),
+        F.transform("runs.low", at).alias("after"),
     )
-    gaps = within_days.unionByName(across_days).select(
+    gaps = edges.select("symbol", F.inline(F.arrays_zip("before", "after"))).select(
         "symbol",
         plus_seconds("before", MINUTE).alias("gap_start"),
         plus_seconds("after", -MINUTE).alias("gap_end"),

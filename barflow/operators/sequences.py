@@ -8,9 +8,9 @@ through the window that carries context from block to block.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barflow.common.hints import computed_once, spread_by
 from barflow.functions.arrays import last_elements
 from barflow.functions.times import DAY, day_of, epoch_seconds, plus_seconds
-from barflow.operators.planning import computed_once, spread_by
 
 ARRIVAL_BLOCK_BITS = 15
 
@@ -78,8 +78,9 @@ def trailing_closes(rows: DataFrame, size: int, order: str = "ts", block: str =
     )
     placed = runs.select("symbol", block, "run", "offset", F.posexplode_outer("pairs").alias("position", "pair"))
     end = F.col("offset") + F.col("position") + 1
+    length = F.least(end, F.lit(size))
     # Slicing straight after the explode keeps Spark from copying the block's whole run into every row.
-    sliced = computed_once(placed, closes=F.slice("run", F.greatest(end - size + 1, F.lit(1)), F.least(end, F.lit(size))))
+    sliced = computed_once(placed, closes=F.slice("run", end - length + 1, length))
     return sliced.select("symbol", block, "pair.own.*", "closes", "pair.next")
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barflow.common.hints import computed_once
 from barflow.functions.parsing import is_finite, parse_number, parse_time
 from barflow.functions.times import plus_seconds, time_text
-from barflow.operators.planning import computed_once
 from barflow.operators.sequences import top_per_group
 from barflow.schemas import HORIZON_SECONDS, PRED, REAL, TRAIL_POINTS
 

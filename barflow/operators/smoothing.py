@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.operators.planning import spread_by
+from barflow.common.hints import spread_by
 from barflow.operators.sequences import packed, with_day
 
 

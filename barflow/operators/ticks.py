@@ -5,9 +5,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barflow.common.hints import computed_once
 from barflow.functions.parsing import TIME, finite_or_null, json_object, let, matches, parse_number, parse_time
 from barflow.functions.times import time_text
-from barflow.operators.planning import computed_once
 from barflow.schemas import UNKEYED
 
 _BEFORE_TIME, _BEFORE_CLOSE, _TIME_LENGTH = '{"timestamp": "', '", "close": ', 19

@@ -6,10 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barflow.common.scratch import materialize
+from barflow.common.skew import salted_join
 from barflow.functions.times import DAY, MINUTE, day_of, moment, plus_seconds, seconds_between
-from barflow.operators.skew import salted_join
 from barflow.schemas import BATCH_ROWS
-from barflow.sources.scratch import materialize
 
 
 def time_bounds(history: DataFrame, ticks: DataFrame) -> DataFrame:

@@ -1,19 +1,22 @@
-"""Run the live model's steps over stored history."""
+"""Run saved models over stored history."""
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barflow import schemas
 from barflow.ml import scaler
-from barflow.ml.registry import ModelRegistry
-from barflow.ml.scoring import forecast
-from barflow.operators.features import forecast_cases, lookback_windows
+from barflow.ml.registry import ModelRegistry, month_scope
+from barflow.ml.scoring import forecast, with_predictions
+from barflow.operators.features import features_known_at, forecast_cases, lookback_windows
 from barflow.operators.series import forecast_time
+from barflow.operators.ticks import valid_ticks
 from barflow.sources import paths
 from barflow.sources.batch_log import BatchLog
 from barflow.sources.tables import read_parquet
 
 PREDICTION = "symbol string, ts timestamp_ntz, forecast_ts timestamp_ntz, prediction double, actual double"
+TICK_PREDICTION = "seq bigint, symbol string, ts timestamp_ntz, close double, bar_ts timestamp_ntz, prediction double"
 
 
 def score_history(spark: SparkSession, bars: str, models: str, output: str) -> DataFrame:
@@ -24,6 +27,19 @@ def score_history(spark: SparkSession, bars: str, models: str, output: str) -> D
     return BatchLog(spark, output, PREDICTION).add(scored)
 
 
+def score_ticks(spark: SparkSession, messages: str, bars: str, models: str, output: str) -> DataFrame:
+    """Give each stored tick the four-feature forecast that was possible at its time.
+
+    That is the forecast of the previous month's model for the last bar that had ended; null if either is missing.
+    """
+    ticks = valid_ticks(read_parquet(spark, messages, schemas.MESSAGE)).drop("arrived_at")
+    known = features_known_at(ticks, read_parquet(spark, bars, schemas.BAR))
+    inputs = F.when(F.col("volatility").isNotNull(), F.array(*schemas.FEATURES))
+    cases = known.withColumns({"x": inputs, "scope": month_scope(months_back=1)})
+    monthly = ModelRegistry(spark, models).in_service()
+    return BatchLog(spark, output, TICK_PREDICTION).add(with_predictions(cases, monthly))
+
+
 def fit_lookback_scaler(spark: SparkSession, bars: str, output: str, min_max: bool = False) -> DataFrame:
     """Fit the per-position scaler. Its statistics go to `output`/slots, and scoring jobs load `output`/scaler.pkl."""
     windows = lookback_windows(read_parquet(spark, bars, schemas.BAR))

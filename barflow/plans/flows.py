@@ -1,10 +1,14 @@
-"""The whole daily flow in one run."""
+"""End-to-end flows that chain batch and stream jobs."""
 
 from pyspark.sql import SparkSession
 
+from barflow.ml.registry import ModelRegistry
+from barflow.plans.training import train_lookback_model
 from barflow.plans.warehouse import process_waiting_days
+from barflow.sources.batch_log import BatchLog
 from barflow.sources.day_table import DayTable
 from barflow.sources.feeds import Feed
+from barflow.streaming.forecast import record_forecasts
 from barflow.streaming.ingest import ingest_envelopes
 
 
@@ -19,3 +23,10 @@ def run_daily_batch(
         raise ValueError("The daily run needs a feed that stops once it has caught up.")
     ingest_envelopes(spark, feed, lake, raw_table, output)
     return process_waiting_days(spark, lake, warehouse, feature_table)
+
+
+def train_and_forecast(spark: SparkSession, bars: str, feed: Feed, models: str, output: str) -> BatchLog:
+    """Train the lookback model on stored bars unless one is saved, then forecast the live feed with it."""
+    if ModelRegistry(spark, models).versions().isEmpty():
+        train_lookback_model(spark, bars, models)
+    return record_forecasts(spark, feed, models, output)

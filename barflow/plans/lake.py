@@ -4,20 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import schemas
+from barflow.common.scratch import materialize
 from barflow.operators.lake import bars_across_files, csv_text, parse_lines
 from barflow.operators.sequences import packed, with_day
+from barflow.plans.warehouse import open_warehouse
 from barflow.sources.batch_log import BatchLog
 from barflow.sources.csv_lake import CsvLake, open_lake, write_day_files
 from barflow.sources.day_table import DayTable, by_day
-from barflow.sources.scratch import materialize
 from barflow.sources.tables import read_parquet
 
 
 def export_lake(spark: SparkSession, bars: str, lake: str) -> CsvLake:
     """Write bars as one CSV file per symbol and day, in place of any earlier file for that day."""
-    days = packed(with_day(read_parquet(spark, bars, schemas.BAR)), "ts")
-    write_day_files(days.withColumn("text", csv_text("rows")), lake, replace=True)
-    return CsvLake(spark, lake)
+    return _export(with_day(read_parquet(spark, bars, schemas.BAR)), schemas.VALUES, lake)
+
+
+def export_warehouse(spark: SparkSession, warehouse: str, output: str) -> CsvLake:
+    """Write the warehouse's feature rows as CSV in the lake's layout, for tools that read no Parquet."""
+    return _export(open_warehouse(spark, warehouse).read(), schemas.FEATURE_VALUES, output)
 
 
 def open_quarantine(spark: SparkSession, quarantine: str) -> BatchLog:
@@ -38,3 +42,8 @@ def compact_lake(spark: SparkSession, lake: str, output: str) -> DayTable:
     table = DayTable(spark, output, schemas.COMPACTED_BAR)
     table.overwrite_days(by_day(bars_across_files(open_lake(spark, lake).lines())))
     return table
+
+
+def _export(rows: DataFrame, values: tuple[str, ...], lake: str) -> CsvLake:
+    write_day_files(packed(rows, "ts").withColumn("text", csv_text("rows", values)), lake, replace=True)
+    return CsvLake(rows.sparkSession, lake)

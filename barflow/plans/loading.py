@@ -4,25 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import schemas
+from barflow.common.scratch import materialize
+from barflow.common.skew import salted_join
+from barflow.functions.times import utc_now
 from barflow.operators.cleaning import changed_bars, clean_bars, newest_deliveries, require_loadable
 from barflow.operators.sequences import with_day
-from barflow.operators.skew import salted_join
 from barflow.sources.day_table import BAR_KEY, DayTable, by_day
-from barflow.sources.keyed import KeyedTable, open_keyed
-from barflow.sources.scratch import materialize
-from barflow.sources.tables import read_parquet
+from barflow.sources.keyed import KeyedTable, only_new, open_keyed
+from barflow.sources.tables import appender, read_bars_csv, read_parquet
 
 
-def only_new(table: KeyedTable, rows: DataFrame) -> DataFrame:
-    """Of rows arranged `by_day`, those whose key `table` lacks. Only the keys of the days concerned are read."""
-    days = table.days_touched_by(rows)
-    return by_day(rows.join(table.read(days).select(BAR_KEY), BAR_KEY, "left_anti")) if days else rows
-
-
-def load_new_rows(table: KeyedTable, rows: DataFrame) -> None:
-    """Check the table's rules and append the rows with new keys. Stored rows never change, so a rerun is harmless."""
-    require_loadable(rows, BAR_KEY, nullable=("seq",))
-    table.append(only_new(table, rows))
+def deliver_csv(
+    spark: SparkSession, csv: str, deliveries: str, symbol: str | None = None, infer: bool = False
+) -> DataFrame:
+    """Add a CSV export of bars to the table of deliveries as one load, and return that table."""
+    appender(read_bars_csv(spark, csv, symbol, infer).withColumn("landed_at", utc_now())).parquet(deliveries)
+    return read_parquet(spark, deliveries, schemas.DELIVERED_BAR)
 
 
 def import_bars(spark: SparkSession, bars: str, raw_table: str) -> KeyedTable:

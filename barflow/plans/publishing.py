@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import schemas
+from barflow.common.skew import salted_join
+from barflow.functions.times import utc_now
 from barflow.operators.envelopes import pack_envelopes
 from barflow.operators.sequences import numbered
 from barflow.operators.series import encode_cells, last_write_wins
-from barflow.operators.skew import salted_join
 from barflow.operators.ticks import decode_ticks, tick_payload
 from barflow.sources.batch_log import BatchLog
 from barflow.sources.feeds import KafkaTopic
@@ -77,7 +78,7 @@ def _publish(
         bars = resumed.where(F.col("last_ts").isNull() | (F.col("ts") > F.col("last_ts"))).drop("last_ts")
         starts = {name: F.coalesce(name, zero) for name, zero in starts.items()}
     messages = as_messages(numbered(bars, "position").withColumns(starts))
-    outbox.write(messages.withColumn("arrived_at", F.localtimestamp()), run)
+    outbox.write(messages.withColumn("arrived_at", utc_now()), run)
     sent = outbox.read_batch(run)
     if topic:
         topic.send(sent)

@@ -1,4 +1,4 @@
-"""Fit, evaluate and publish boosted next-close models. Each job returns its examples scored by the saved models."""
+"""Fit, evaluate and publish boosted next-close models."""
 
 import logging
 from collections.abc import Sequence
@@ -10,24 +10,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import schemas
+from barflow.common.scratch import materialize
+from barflow.common.skew import salted_join
 from barflow.functions.times import moment, month_of
 from barflow.ml.binning import bin_examples
 from barflow.ml.boosting import Boosting, first_trees, fit_trees
-from barflow.ml.registry import POOLED, ModelRegistry
+from barflow.ml.registry import POOLED, ModelRegistry, month_scope
 from barflow.ml.scoring import with_predictions
 from barflow.ml.splits import TEST, TRAIN, random_split
 from barflow.operators.evaluation import root_mean_square
 from barflow.operators.features import feature_rows, lookback_windows
-from barflow.operators.skew import salted_join
 from barflow.plans.warehouse import open_warehouse
 from barflow.schemas import FEATURES, LABEL
-from barflow.sources.scratch import materialize
+from barflow.sources.batch_log import BatchLog
 from barflow.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
 DEFAULTS = Boosting()
-REPORTED_MODELS = 50
+LOGGED_ROWS = 50  # the saved tables hold the full reports
 
 
 def retrain_month(
@@ -60,7 +61,7 @@ def retrain_missed_months(
     A pass fits its months side by side and saves them, so a later run starts with the months still missing.
     """
     registry = ModelRegistry(spark, models)
-    examples = materialize(random_split(assemble(_features(spark, bars), _month_scope())))
+    examples = materialize(random_split(assemble(_features(spark, bars), month_scope())))
     months = _scopes(examples)
     finished = _scopes(registry.read().where(F.col("scope").isin(months)))
     missing = [month for month in months if month not in finished]
@@ -84,16 +85,21 @@ def retrain_per_symbol(
     return _scored(examples, saved, "rmse", how="inner")
 
 
-def walk_forward(spark: SparkSession, bars: str, models: str, boosting: Boosting = DEFAULTS) -> DataFrame:
-    """Score each month with a model fitted on all of the month before, as the monthly refresh would have."""
-    examples = materialize(assemble(_features(spark, bars), _month_scope()))
-    following = examples.withColumn("scope", _month_scope(months_back=1))
-    binned = bin_examples(examples, scopes=following.select("scope").distinct())
-    saved = ModelRegistry(spark, models).publish(fit_trees(binned, boosting))
+def fit_monthly_models(spark: SparkSession, bars: str, models: str, boosting: Boosting = DEFAULTS) -> DataFrame:
+    """Fit and save a model for each month on all of its examples, and return the saved models."""
+    examples = materialize(assemble(_features(spark, bars), month_scope()))
+    return ModelRegistry(spark, models).publish(fit_trees(bin_examples(examples), boosting))
+
+
+def walk_forward(spark: SparkSession, bars: str, models: str, report: str, boosting: Boosting = DEFAULTS) -> DataFrame:
+    """Score each month with the model of the month before, and `report` its RMSE beside that of assuming no change."""
+    saved = fit_monthly_models(spark, bars, models, boosting)
+    following = assemble(_features(spark, bars), month_scope(months_back=1))
     scored = materialize(_scored(following, saved, "train_rows", how="inner"))
-    errors = scored.groupBy(month_of("ts")).agg(_rmse(), root_mean_square(F.col("close") - F.col(LABEL)))
-    for report in sorted(errors.collect()):
-        log.info("Month %s: RMSE %s, against %s for assuming no change", *report)
+    naive_rmse = root_mean_square(F.col("close") - F.col(LABEL)).alias("naive_rmse")
+    errors = scored.groupBy(month_of("ts").alias("month")).agg(_rmse(), naive_rmse)
+    reported = BatchLog(spark, report, "month date, rmse double, naive_rmse double").add(errors)
+    _log_rows("Month %s: RMSE %s, against %s for assuming no change", reported.orderBy("month"))
     return scored.withColumn("train_month", F.col("scope").cast("date"))
 
 
@@ -152,10 +158,14 @@ def feature_importance(features: DataFrame, boosting: Boosting = DEFAULTS) -> Da
         return F.when(both_vary, F.try_divide(F.covar_pop(value, LABEL), F.stddev_pop(value) * F.stddev_pop(LABEL)))
 
     correlations = F.array(*(correlation(F.col("x")[slot]) for slot in range(len(FEATURES))))
-    described = examples.groupBy("scope").agg(F.count("*").alias("examples"), correlations.alias("label_correlation"))
-    columns = F.lit(list(FEATURES)).alias("feature"), F.col("importances").alias("importance"), "label_correlation"
-    fitted = fit_trees(bin_examples(examples), boosting).join(described, "scope")
-    per_feature = fitted.select("examples", F.inline(F.arrays_zip(*columns)))
+    model = fit_trees(bin_examples(examples), boosting).select("importances").first()
+    described = examples.agg(
+        F.count("*").alias("examples"),
+        F.lit(list(FEATURES)).alias("feature"),
+        F.lit(model.importances if model else [0.0] * len(FEATURES)).alias("importance"),
+        correlations.alias("label_correlation"),
+    )
+    per_feature = described.select("examples", F.inline(F.arrays_zip("feature", "importance", "label_correlation")))
     return per_feature.select("feature", "examples", "importance", "label_correlation")
 
 
@@ -169,12 +179,17 @@ def _train(examples: DataFrame, registry: ModelRegistry, boosting: Boosting, **b
     fitted = fit_trees(bin_examples(_part(examples, TRAIN), **binning), boosting)
     errors = with_predictions(_part(examples, TEST), fitted).groupBy("scope").agg(_rmse())
     saved = registry.publish(fitted.join(errors, "scope", "left"))
-    if log.isEnabledFor(logging.INFO):
-        for report in saved.select("model_id", "scope", "train_rows", "rmse").orderBy("scope").take(REPORTED_MODELS):
-            log.info("Saved model %s for %s, fitted on %s rows: held-out RMSE %s", *report)
+    report = saved.select("model_id", "scope", "train_rows", "rmse").orderBy("scope")
+    _log_rows("Saved model %s for %s, fitted on %s rows: held-out RMSE %s", report)
     return saved
 
 
+def _log_rows(template: str, rows: DataFrame) -> None:
+    if log.isEnabledFor(logging.INFO):
+        for row in rows.take(LOGGED_ROWS):
+            log.info(template, *row)
+
+
 def _scored(examples: DataFrame, saved: DataFrame, fact: str, how: str = "left") -> DataFrame:
     """Examples with their scope's `prediction` and one more column of its saved model."""
     predicted = with_predictions(examples, saved).drop("x")
@@ -186,10 +201,6 @@ def _features(spark: SparkSession, bars: str) -> DataFrame:
     return feature_rows(read_parquet(spark, bars, schemas.BAR))
 
 
-def _month_scope(months_back: int = 0) -> Column:
-    return F.add_months(month_of("ts"), -months_back).cast("string")
-
-
 def _scopes(rows: DataFrame) -> list[str]:
     return sorted(row.scope for row in rows.select("scope").distinct().collect())
 

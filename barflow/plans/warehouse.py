@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import schemas
+from barflow.common.scratch import cached, materialize
 from barflow.functions.times import moment
 from barflow.operators.cleaning import clean_bars
 from barflow.operators.features import feature_rows
 from barflow.operators.lake import bars_per_file
 from barflow.operators.sequences import with_day
-from barflow.plans.loading import load_new_rows
 from barflow.sources.batch_log import BatchLog
 from barflow.sources.csv_lake import Lake, open_lake
 from barflow.sources.day_table import DayTable, by_day, days_in
-from barflow.sources.keyed import open_keyed
-from barflow.sources.scratch import cached, materialize
+from barflow.sources.keyed import load_new_rows, open_keyed
 from barflow.sources.tables import read_parquet
 
 SYMBOL_DAY = ["symbol", "day"]

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.common.scratch import new_folder
 from barflow.functions.arrays import spread_out
 from barflow.ml.splits import random_split, time_split
 from barflow.operators import features
@@ -12,10 +13,9 @@ from barflow.operators.cleaning import clean_bars
 from barflow.operators.sketches import feature_bins
 from barflow.operators.ticks import valid_ticks
 from barflow.plans import warehouse
-from barflow.plans.daily import run_daily_batch
+from barflow.plans.flows import run_daily_batch
 from barflow.schemas import FEATURES, LABEL, LOOKBACK
 from barflow.sources.feeds import FileFeed
-from barflow.sources.scratch import new_folder
 from barflow.sources.tables import load_table, table_path
 
 BACKFILL_DAYS = date(2023, 12, 9), date(2024, 3, 10)

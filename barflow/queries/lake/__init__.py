@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.common.scratch import new_folder
 from barflow.operators.lake import infer_schemas, parse_lines
 from barflow.plans import lake
-from barflow.schemas import VALUES
+from barflow.plans.warehouse import build_features
+from barflow.schemas import FEATURE_VALUES, VALUES
 from barflow.sources.csv_lake import open_lake
-from barflow.sources.scratch import new_folder
 from barflow.sources.tables import table_path
 
 
@@ -21,6 +22,14 @@ def export_lake_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     return parse_lines(files.lines()).select("file_path", "symbol", "ts", *VALUES)
 
 
+def export_warehouse_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The warehouse's feature rows as read back from the CSV day files that they were exported to."""
+    run = new_folder(spark, "warehouse-csv")
+    build_features(spark, table_path(sf_dir, "raw_bars"), f"{run}/warehouse")
+    files = lake.export_warehouse(spark, f"{run}/warehouse", f"{run}/csv")
+    return parse_lines(files.lines(), FEATURE_VALUES).select("file_path", "symbol", "ts", *FEATURE_VALUES)
+
+
 def compact_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lake as one Parquet table by day, with each bar once and under its own date."""
     return lake.compact_lake(spark, table_path(sf_dir, "lake_lines"), new_folder(spark, "compacted")).read()

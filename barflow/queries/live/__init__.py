@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.common.scratch import new_folder
 from barflow.functions.arrays import spread_out
 from barflow.operators.activity import busiest_symbols
+from barflow.plans.flows import train_and_forecast
 from barflow.schemas import LOOKBACK
 from barflow.sources.feeds import FileFeed
-from barflow.sources.scratch import new_folder
 from barflow.sources.tables import table_path
 from barflow.streaming import forecast, monitors
 
@@ -53,7 +54,7 @@ def stream_warm_start(spark: SparkSession, sf_dir: str) -> DataFrame:
 def retrain_and_serve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Forecasts for the live feed from a model that was first trained on stored history and saved."""
     bars, output = table_path(sf_dir, "stored_bars"), new_folder(spark, "retrained")
-    table = forecast.train_and_forecast(spark, bars, _ticks(sf_dir), f"{output}/models", output)
+    table = train_and_forecast(spark, bars, _ticks(sf_dir), f"{output}/models", output)
     return table.read().select("seq", "symbol", "close", "forecast_ts", "prediction")
 
 

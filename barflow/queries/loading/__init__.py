@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.common.scratch import new_folder
 from barflow.operators import cleaning
 from barflow.plans import loading
-from barflow.sources.scratch import new_folder
 from barflow.sources.tables import load_table, table_path
 
 

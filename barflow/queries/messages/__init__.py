@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.common.scratch import new_folder
 from barflow.functions.times import time_text
 from barflow.operators import envelopes
 from barflow.operators.ticks import decode_ticks
@@ -11,13 +12,12 @@ from barflow.plans import publishing
 from barflow.plans.loading import import_bars
 from barflow.schemas import BATCH_ROWS
 from barflow.sources.feeds import FileFeed
-from barflow.sources.scratch import new_folder
 from barflow.sources.tables import load_table, table_path
 from barflow.streaming import ingest
 
 
 def ingest_envelopes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The raw table after consuming the batch feed: the stored bars, plus each new bar and the `seq` that brought it."""
+    """The raw table after consuming the batch feed: the stored bars, plus each new bar with its envelope's `seq`."""
     run = new_folder(spark, "ingest")
     import_bars(spark, table_path(sf_dir, "stored_bars"), f"{run}/raw")
     feed = FileFeed(table_path(sf_dir, "bar_envelopes"))

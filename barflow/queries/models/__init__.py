@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.common.scratch import new_folder
 from barflow.functions.times import month_of
 from barflow.ml.registry import ModelRegistry
 from barflow.ml.scoring import compare_models, forecast_ahead
@@ -11,7 +12,6 @@ from barflow.operators.features import feature_rows, forecast_cases
 from barflow.plans import backtest, training
 from barflow.plans.warehouse import build_features
 from barflow.schemas import LABEL
-from barflow.sources.scratch import new_folder
 from barflow.sources.tables import load_table, table_path
 
 HOLD_OUT_FROM = date(2024, 3, 1)
@@ -40,7 +40,8 @@ def per_symbol_retrain(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def walk_forward_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every month's examples, scored by the model of the month before."""
-    scored = training.walk_forward(spark, _bars(sf_dir), new_folder(spark, "models"))
+    run = new_folder(spark, "walk-forward")
+    scored = training.walk_forward(spark, _bars(sf_dir), f"{run}/models", f"{run}/report")
     return scored.select("symbol", "ts", "train_month", "train_rows", "close", LABEL, "prediction")
 
 
@@ -71,6 +72,13 @@ def score_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return backtest.score_history(spark, _bars(sf_dir), _saved(spark, sf_dir).path, new_folder(spark, "backtest"))
 
 
+def score_ticks_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each live tick with the forecast of the previous month's four-feature model, without looking ahead."""
+    run, messages = new_folder(spark, "tick-scores"), table_path(sf_dir, "tick_messages")
+    training.fit_monthly_models(spark, _bars(sf_dir), f"{run}/models")
+    return backtest.score_ticks(spark, messages, _bars(sf_dir), f"{run}/models", f"{run}/scores")
+
+
 def compare_saved_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every saved live model's error on every month, against the others and against assuming no change."""
     return compare_models(forecast_cases(load_table(spark, sf_dir, "stored_bars")), _saved(spark, sf_dir).versions())

@@ -22,6 +22,21 @@ def implausible_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.implausible_bars(load_table(spark, sf_dir, "stored_bars"))
 
 
+def price_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored bars whose close jumps away from both neighbours and straight back, as a bad print does."""
+    return quality.price_spikes(load_table(spark, sf_dir, "stored_bars"))
+
+
+def frozen_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stretches of ten or more stored bars with one close, as a stuck feed leaves."""
+    return quality.frozen_prices(load_table(spark, sf_dir, "stored_bars"))
+
+
+def gap_repairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Minute bars that the live feed can supply for the holes in the stored history."""
+    return quality.gap_repairs(load_table(spark, sf_dir, "stored_bars"), _ticks(spark, sf_dir))
+
+
 def bar_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The holes in each symbol's minute history."""
     return quality.bar_gaps(load_table(spark, sf_dir, "stored_bars"))

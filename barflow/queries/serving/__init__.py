@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.common.scratch import new_folder
 from barflow.functions.parsing import parse_number
+from barflow.ml.regimes import trading_hours, with_regimes
 from barflow.operators import evaluation, series
 from barflow.plans.publishing import export_cells
 from barflow.sources.feeds import FileFeed
-from barflow.sources.scratch import new_folder
 from barflow.sources.tables import load_table, table_path
 from barflow.streaming import serving
 
@@ -63,6 +64,12 @@ def approx_error_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.error_bands(align_real_pred(spark, sf_dir))
 
 
+def forecast_errors_by_regime(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far off the forecasts are in calm and in turbulent hours."""
+    hours = with_regimes(trading_hours(load_table(spark, sf_dir, "stored_bars")))
+    return evaluation.errors_by_regime(align_real_pred(spark, sf_dir), hours)
+
+
 def upsert_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The serving table after streaming all puts into it and compacting away the hidden versions."""
     table = serving.upsert_series(spark, _puts(sf_dir), new_folder(spark, "series"))

@@ -4,6 +4,7 @@ PRICES = ("open", "high", "low", "close")
 VALUES = (*PRICES, "volume")
 FEATURES = ("price_avg", "price_change", "moving_avg", "volatility")
 LABEL = "future_close"
+FEATURE_VALUES = (*VALUES, *FEATURES, LABEL)
 
 UNKEYED = "UNKEYED"  # symbol of messages that carry no key
 REAL, PRED = "real", "pred"  # the two served series

@@ -12,16 +12,16 @@ from datetime import date
 from functools import cached_property, partial
 
 import pyarrow as pa
-from pyarrow.fs import FileType
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow import schemas
+from barflow.common.hints import computed_once
+from barflow.common.scratch import materialize
+from barflow.common.skew import salted_join
 from barflow.functions.lake_paths import day_part, names_one_of, path_day, path_symbol
-from barflow.operators.planning import computed_once
-from barflow.operators.skew import salted_join
 from barflow.sources import paths
-from barflow.sources.scratch import materialize
 from barflow.sources.tables import read_parquet
 
 FILE_COLUMNS = ["file_path", "symbol", "day"]
@@ -96,14 +96,20 @@ def open_lake(spark: SparkSession, location: str) -> Lake:
     return LineArchive(spark, location) if location.rstrip("/").endswith(".parquet") else CsvLake(spark, location)
 
 
-def write_day_files(files: DataFrame, lake: str, replace: bool) -> int:
-    """Write each row's `text` as the file of its `symbol` and `day`; return how many files were written.
+def write_day_files(files: DataFrame, lake: str, replace: bool) -> None:
+    """Write each row's `text` as the file of its `symbol` and `day`. A file appears whole or not at all.
 
-    Tasks write the files themselves, since Spark's writers cannot name them. A file appears whole or not at all.
+    Spark's writers cannot name their files, so tasks write them through Arrow. Where Arrow cannot reach the file
+    system, Spark writes them under its own names and they are renamed one by one.
     """
-    write_all = partial(_write_files, root=paths.task_uri(files.sparkSession, lake), replace=replace)
-    per_task = files.select("symbol", "day", "text").mapInArrow(write_all, "written bigint")
-    return sum(task.written for task in per_task.collect())
+    root = re.sub(r"\As3a:", "s3:", paths.qualified(files.sparkSession, lake))
+    try:
+        FileSystem.from_uri(root)
+    except (pa.ArrowException, OSError):
+        _write_and_rename(files, lake, replace)
+    else:
+        write_all = partial(_write_in_task, root=root, replace=replace)
+        files.select("symbol", "day", "text").mapInArrow(write_all, "nothing int").collect()
 
 
 def folder_name(symbol: str) -> str:
@@ -164,18 +170,28 @@ def _among(rows: DataFrame, files: DataFrame | None) -> DataFrame:
     return rows if files is None else rows.join(files.select("symbol", "day"), ["symbol", "day"], "left_semi")
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], root: str, replace: bool) -> Iterator[pa.RecordBatch]:
-    files, base = paths.open_in_task(root)
-    written = 0
-    for batch in batches:
-        for row in batch.to_pylist():
-            target = f"{base}/{folder_name(row['symbol'])}/{day_part(row['day'])}"
-            if replace or files.get_file_info(target).type == FileType.NotFound:
-                folder = target.rpartition("/")[0]
-                draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-                files.create_dir(folder)
-                with files.open_output_stream(draft) as stream:
-                    stream.write(row["text"].encode())
-                files.move(draft, target)
-                written += 1
-    yield pa.record_batch({"written": [written]})
+def _write_in_task(batches: Iterator[pa.RecordBatch], root: str, replace: bool) -> Iterator[pa.RecordBatch]:
+    store, base = FileSystem.from_uri(root)
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        target = f"{base}/{folder_name(row['symbol'])}/{day_part(row['day'])}"
+        if replace or store.get_file_info(target).type == FileType.NotFound:
+            folder = target.rpartition("/")[0]
+            draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
+            store.create_dir(folder)
+            with store.open_output_stream(draft) as stream:
+                stream.write(f"{row['text']}\n".encode())
+            store.move(draft, target)
+    return iter(())
+
+
+def _write_and_rename(files: DataFrame, lake: str, replace: bool) -> None:
+    spark, drafts = files.sparkSession, f"{lake}/_drafts-{uuid.uuid4().hex}"
+    named = files.select(F.concat_ws("_", "day", F.hex("symbol")).alias("file"), "text")
+    named.write.partitionBy("file").text(drafts)
+    for name in paths.child_names(spark, drafts, "file="):
+        day, symbol = name.split("_")
+        target = f"{lake}/{folder_name(bytes.fromhex(symbol).decode())}/{day_part(date.fromisoformat(day))}"
+        if replace or not paths.exists(spark, target):
+            (part,) = paths.child_names(spark, f"{drafts}/file={name}", "part-")
+            paths.move_into_place(spark, f"{drafts}/file={name}/part-{part}", target)
+    paths.remove_own_folder(spark, drafts)

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barflow.operators.planning import shuffle_partitions
+from barflow.common.hints import shuffle_partitions
 from barflow.sources import paths
 from barflow.sources.tables import appender, no_rows
 
@@ -88,8 +88,7 @@ class DayTable:
         self._sorted(by_day(kept.unionByName(rows.select(self.columns)))).write.parquet(stage)
         paths.write_note(self.spark, f"{stage}/_READY", " ".join(map(str, rewritten)))
         self._apply(stage)
-        files, own_stage = paths.resolve(self.spark, stage)
-        files.delete(own_stage, True)
+        paths.remove_own_folder(self.spark, stage)
 
     def recover(self) -> None:
         """Finish a replacement that an earlier run staged but did not complete."""

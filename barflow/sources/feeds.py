@@ -1,7 +1,6 @@
 """Message feeds that stream jobs read. Within a symbol, `seq` is the order of arrival."""
 
 from dataclasses import dataclass
-from datetime import datetime
 from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barflow import schemas
-from barflow.functions.times import moment
+from barflow.functions.times import in_utc
 
 
 @dataclass(frozen=True)
@@ -65,13 +64,12 @@ def parse_feed(text: str) -> Feed:
 
 def from_kafka_records(records: DataFrame, schema: str = schemas.MESSAGE) -> DataFrame:
     """Kafka records as rows of `schema`. Columns that a record does not supply are read from its JSON value."""
-    broker_time = moment(datetime(1970, 1, 1)) + F.unix_micros("timestamp") * F.expr("INTERVAL 1 MICROSECOND")
     supplied = {
         "seq": F.col("offset"),
         "symbol": F.col("key").cast("string"),
         "payload": F.col("value").cast("string"),
-        "arrived_at": broker_time,
-        "written_at": broker_time,
+        "arrived_at": in_utc("timestamp"),
+        "written_at": in_utc("timestamp"),
     }
     body = F.from_json(supplied["payload"], schema)
     return records.select(*(supplied.get(name, body[name]).alias(name) for name in StructType.fromDDL(schema).names))

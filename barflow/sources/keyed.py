@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barflow.sources.day_table import DayTable, days_in
+from barflow.operators.cleaning import require_loadable
+from barflow.sources.day_table import BAR_KEY, DayTable, by_day, days_in
 from barflow.sources.tables import no_rows
 
 JDBC_SETTINGS = "spark.barflow.jdbc."
@@ -52,3 +53,15 @@ def open_keyed(spark: SparkSession, location: str, schema: str) -> KeyedTable:
     settings = spark.conf.getAll.items()
     properties = {key.removeprefix(JDBC_SETTINGS): value for key, value in settings if key.startswith(JDBC_SETTINGS)}
     return JdbcTable(spark, url, name, schema, properties)
+
+
+def only_new(table: KeyedTable, rows: DataFrame) -> DataFrame:
+    """Of rows arranged `by_day`, those whose key `table` lacks. Only the keys of the days concerned are read."""
+    days = table.days_touched_by(rows)
+    return by_day(rows.join(table.read(days).select(BAR_KEY), BAR_KEY, "left_anti")) if days else rows
+
+
+def load_new_rows(table: KeyedTable, rows: DataFrame) -> None:
+    """Check the table's rules and append the rows with new keys. Stored rows never change, so a rerun is harmless."""
+    require_loadable(rows, BAR_KEY, nullable=("seq",))
+    table.append(only_new(table, rows))

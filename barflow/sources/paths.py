@@ -1,8 +1,5 @@
 """Folder operations on whichever file system Spark is configured to reach."""
 
-import re
-
-from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -23,14 +20,24 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toString().rstrip("/")
 
 
-def task_uri(spark: SparkSession, path: str) -> str:
-    """`path` in the form that `open_in_task` takes. Arrow knows Hadoop's s3a file system as s3."""
-    return re.sub(r"\As3a:", "s3:", qualified(spark, path))
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    settings = spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*resolve(spark, source), *resolve(spark, target), False, settings)
+
 
+def move_into_place(spark: SparkSession, draft: str, target: str) -> None:
+    """Give a finished file its final name, in one step where the file system can."""
+    hadoop, (files, location) = spark._jvm.org.apache.hadoop.fs, resolve(spark, target)
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    files.mkdirs(location.getParent())
+    hadoop.FileUtil.rename(files, hadoop.Path(draft), location, overwrite)
 
-def open_in_task(uri: str) -> tuple[FileSystem, str]:
-    """A file system and path for Python code on executors, which cannot reach Hadoop's."""
-    return FileSystem.from_uri(uri)
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Only for a uniquely named folder that the caller itself has just made."""
+    files, location = resolve(spark, folder)
+    files.delete(location, True)
 
 
 def child_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:

@@ -1,11 +1,14 @@
-"""Parquet tables, always read with a declared schema."""
+"""Plain Parquet and CSV tables, read with a declared schema."""
 
 import secrets
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barflow import schemas
+from barflow.functions.parsing import parse_number, parse_time
+from barflow.functions.times import in_utc
 
 INPUT_SCHEMAS = {
     "tick_messages": schemas.MESSAGE,
@@ -33,6 +36,20 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
 
 
+def read_bars_csv(spark: SparkSession, path: str, symbol: str | None = None, infer: bool = False) -> DataFrame:
+    """Bars from CSV files that share one header. Files without a symbol column hold the one given as `symbol`.
+
+    Fields are read strictly, and one that is not valid gives null. With `infer`, Spark takes an extra pass to guess the
+    column types, which also admits other spellings of a time.
+    """
+    reader = spark.read.options(header=True, enforceSchema=False, inferSchema=infer, nanValue="nan", timeZone="UTC")
+    rows = reader.csv(path)
+    types = dict(rows.dtypes)
+    ts = in_utc("timestamp") if types["timestamp"] == "timestamp" else parse_time(F.col("timestamp").cast("string"))
+    values = (parse_number(F.col(name).cast("string")).alias(name) for name in schemas.VALUES)
+    return rows.select((F.col("symbol") if symbol is None else F.lit(symbol)).alias("symbol"), ts.alias("ts"), *values)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table, which the optimizer removes from any join or union."""
     return spark.read.schema(schema).parquet().limit(0)

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import schemas
+from barflow.common.hints import computed_once
+from barflow.functions.arrays import array_sum
 from barflow.functions.times import moment
 from barflow.ml.external import external_forecast
 from barflow.ml.registry import ModelRegistry
 from barflow.ml.scoring import forecast, with_predictions
-from barflow.operators.planning import computed_once
 from barflow.operators.series import forecast_time, last_write_wins, puts_of_forecasts
-from barflow.plans.training import train_lookback_model
 from barflow.schemas import LOOKBACK
 from barflow.sources import paths
 from barflow.sources.batch_log import BatchLog
@@ -30,7 +30,8 @@ def open_windows(spark: SparkSession, output: str) -> BatchLog:
 
 def open_forecasts(spark: SparkSession, output: str) -> BatchLog:
     """One row per tick. `model_id` is set by the job that changes models while it runs."""
-    return BatchLog(spark, f"{output}/forecasts", f"{_TICK}, forecast_ts timestamp_ntz, model_id bigint, prediction double")
+    schema = f"{_TICK}, forecast_ts timestamp_ntz, model_id bigint, prediction double"
+    return BatchLog(spark, f"{output}/forecasts", schema)
 
 
 def open_dropped(spark: SparkSession, output: str) -> BatchLog:
@@ -109,12 +110,9 @@ def forecast_with_newest_model(spark: SparkSession, feed: Feed, models: str, out
     return table
 
 
-def train_and_forecast(spark: SparkSession, bars: str, feed: Feed, models: str, output: str) -> BatchLog:
-    """Train the lookback model on stored bars unless one is saved, then forecast every full window with it."""
-    registry = ModelRegistry(spark, models)
-    if registry.versions().isEmpty():
-        train_lookback_model(spark, bars, models)
-    return _forecast_full_windows(spark, feed, forecast(registry.load(), "closes"), output)
+def record_forecasts(spark: SparkSession, feed: Feed, models: str, output: str) -> BatchLog:
+    """Append the forecast for every full window to a table."""
+    return _forecast_full_windows(spark, feed, forecast(ModelRegistry(spark, models).load(), "closes"), output)
 
 
 def forecast_with_external_model(
@@ -170,8 +168,8 @@ def _takeovers(versions: DataFrame, ticks: DataFrame) -> dict[int, datetime]:
 def _outliers(windows: DataFrame, threshold: float) -> DataFrame:
     earlier, mean = F.slice("closes", 1, LOOKBACK), F.col("window_mean")
     varied = windows.where(F.array_min(earlier) < F.array_max(earlier))
-    centered = computed_once(varied, window_mean=F.aggregate(earlier, F.lit(0.0), lambda total, x: total + x) / LOOKBACK)
-    squares = F.aggregate(earlier, F.lit(0.0), lambda total, x: total + (x - mean) ** 2)
+    centered = computed_once(varied, window_mean=array_sum(earlier) / LOOKBACK)
+    squares = array_sum(earlier, lambda close: (close - mean) ** 2)
     described = computed_once(centered, window_sd=F.sqrt(squares / (LOOKBACK - 1)))
     scored = described.withColumn("z_score", F.try_divide(F.col("close") - mean, "window_sd"))
     return scored.where(F.abs("z_score") > threshold)

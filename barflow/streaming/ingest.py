@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import schemas
+from barflow.common.scratch import cached
 from barflow.operators.cleaning import clean_bars, is_complete
 from barflow.operators.envelopes import envelope_bars, first_of_each_day, parse_envelopes
 from barflow.operators.lake import csv_text
 from barflow.operators.sequences import with_day
-from barflow.plans.loading import load_new_rows
 from barflow.sources.batch_log import BatchLog
 from barflow.sources.csv_lake import write_day_files
 from barflow.sources.day_table import by_day
 from barflow.sources.feeds import Feed
-from barflow.sources.keyed import KeyedTable, open_keyed
-from barflow.sources.scratch import cached
+from barflow.sources.keyed import KeyedTable, load_new_rows, open_keyed
 from barflow.streaming.runner import run_stream
 
 REJECT = f"reason string, seq bigint, row_idx bigint, {schemas.BAR}, payload string"

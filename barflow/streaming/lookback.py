@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow import schemas
+from barflow.common.scratch import cached
 from barflow.operators.sequences import in_arrival_blocks, max_before, top_per_group, trailing_closes
 from barflow.operators.ticks import valid_ticks, with_symbol
 from barflow.sources.feeds import Feed
-from barflow.sources.scratch import cached
 from barflow.sources.tables import no_rows, read_parquet
 from barflow.streaming.runner import run_stream
 
@@ -61,7 +61,9 @@ def run_windows(
         is_new = F.col("block") != _STATE_BLOCK
         with ExitStack() as held:
             ticks = held.enter_context(cached(arrived.unionByName(carried, allowMissingColumns=True)))
-            ticks = held.enter_context(cached(_judged(ticks))) if drop_late else ticks.withColumn("accepted", F.lit(True))
+            ticks = ticks.withColumn("accepted", F.lit(True))
+            if drop_late:
+                ticks = held.enter_context(cached(_judged(ticks)))
             accepted = ticks.where("accepted")
             windows = trailing_closes(accepted, size, order="seq", block="block").where(is_new).drop("block", "next")
             emit(TickBatch(batch_id, ticks.where(is_new).drop("block"), windows))

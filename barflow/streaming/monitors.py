@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import schemas
+from barflow.common.scratch import cached
 from barflow.functions.times import MINUTE, day_of
 from barflow.operators.activity import feed_sessions, hourly_lags, merge_candles, merge_sessions, tick_candles
 from barflow.operators.sequences import with_day
@@ -13,7 +14,6 @@ from barflow.operators.ticks import first_copies, valid_ticks, with_symbol
 from barflow.sources.batch_log import BatchLog
 from barflow.sources.day_table import days_in
 from barflow.sources.feeds import Feed
-from barflow.sources.scratch import cached
 from barflow.streaming.runner import SMALL_TABLE_BATCHES, newest_version, run_aggregate, run_stream
 
 SESSION_GAP_SECONDS = 5 * MINUTE

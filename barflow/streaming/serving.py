@@ -76,7 +76,8 @@ def score_forecasts(spark: SparkSession, feed: Feed, output: str, within_seconds
         if first is not None:
             reach = timedelta(seconds=within_seconds)
             puts = waiting.read().where(F.col("written_at").between(moment(first - reach), moment(last + reach)))
-        errors.write(match_forecasts(puts.withColumn("is_new", F.col("batch_id") == batch_id), within_seconds), batch_id)
+        marked = puts.withColumn("is_new", F.col("batch_id") == batch_id)
+        errors.write(match_forecasts(marked, within_seconds), batch_id)
 
     run_stream(feed.open(spark, schemas.PUT), feed, output, match)
     return errors

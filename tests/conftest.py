@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from barflow.operators import envelopes, sequences, skew
+from barflow.common import skew
+from barflow.operators import envelopes, sequences
 from barflow.session import build_session
 from tests import made_up
 

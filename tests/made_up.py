@@ -204,7 +204,8 @@ def _envelopes(draw: random.Random, bars: list[tuple]) -> list[tuple]:
             times = _spoiled(draw, [str(bar[1]) for _, bar in chunk], [None, 5, "2024-02-30 00:00:00", str(START)])
             columns = {"timestamp": dict(zip(indices, times)) | draw.choice([{}, {"note": str(START), "1.5": None}])}
             for position, name in enumerate(VALUES, 2):
-                values = _spoiled(draw, [bar[position] for _, bar in chunk], [None, math.nan, "1.5", True, 3, [1]], 0.01)
+                faults = [None, math.nan, "1.5", True, 3, [1]]
+                values = _spoiled(draw, [bar[position] for _, bar in chunk], faults, 0.01)
                 entries = [*zip(indices, values), *draw.choice([[], [], [("999999", 1.0)]])]
                 columns[name] = dict(draw.sample(entries, len(entries))[1:] if draw.random() < 0.1 else entries)
             columns["volume"] = draw.choice([columns["volume"]] * 12 + [None, 4])
@@ -220,14 +221,15 @@ def _lake_lines(draw: random.Random, bars: list[tuple]) -> list[tuple]:
     headers, files = [usual] * 4 + [usual[::-1], [*usual, "trades"], usual[:-1]], {}
     for symbol, ts, *values in bars:
         day = minute(draw.choice([0, 0, 10]), ts)
-        lines = files.setdefault(f"{symbol}/{day.year}/{day.month}/data_{day.day}.csv", [",".join(draw.choice(headers))])
+        path = f"{symbol}/{day.year}/{day.month}/data_{day.day}.csv"
+        lines = files.setdefault(path, [",".join(draw.choice(headers))])
         fields = dict(zip(usual, map(str, [ts, *values])), trades="-3")
         faults = ["", "nan", "None", "1e999", " 2.5", "+.5", "0x1p3", "2024-02-30 00:00:00", "1,2"]
         for _ in range(draw.choice([1] * 6 + [2])):
             line = ",".join(_spoiled(draw, [fields[name] for name in lines[0].split(",")], faults, 0.01))
             lines += _spoiled(draw, [line], ["", " ", lines[0], line[:25]])
     sample = max(files.values(), key=len)
-    strays = ["HOT/2024/4/data_1.csv.tmp", "HOT/2024/04/data_2.csv", "HOT/2024/2/data_30.csv", "old/HOT/2024/4/data_3.csv"]
+    strays = ["A/2024/4/data_1.csv.tmp", "A/2024/04/data_2.csv", "A/2024/2/data_30.csv", "old/A/2024/4/data_3.csv"]
     files |= {path: sample for path in strays} | {"hot/2024/10/data_1.csv": sample[:1]}
     return [(path, number, line) for path, lines in files.items() for number, line in enumerate(lines, 1)]
 

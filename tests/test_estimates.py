@@ -9,6 +9,7 @@ import pytest
 from barflow import schemas
 from barflow.ml.autoregression import fit_autoregression
 from barflow.ml.regimes import with_regimes
+from barflow.operators.evaluation import errors_by_regime
 from barflow.queries import features, live, market, quality, serving
 from tests.compare import assert_quantile, frame_from_sql
 from tests.made_up import flat_bar, minute
@@ -81,7 +82,9 @@ def test_autoregression_equals_least_squares(spark, any_tables):
     assert fitted == {symbol: pytest.approx(fit, abs=1e-10) for symbol, fit in expected.items()}
 
 
-@pytest.mark.parametrize("close", [lambda n: 5.0, lambda n: 1.01**n, lambda n: 5.0 + n % 2], ids=["flat", "steady", "zigzag"])
+@pytest.mark.parametrize(
+    "close", [lambda n: 5.0, lambda n: 1.01**n, lambda n: 5.0 + n % 2], ids=["flat", "steady", "zigzag"]
+)
 def test_autoregression_without_a_unique_solution(spark, close):
     bars = spark.createDataFrame([flat_bar("A", minute(n), close(n)) for n in range(40)], schemas.BAR)
     assert tuple(fit_autoregression(bars).first()) == ("A", 36, *[None] * 5)
@@ -130,3 +133,14 @@ def test_no_regime_is_empty_when_few_points_differ(spark, distinct):
     points = [(0.0, 0.0)] * 500 + [(1000.0**n, 0.0) for n in range(distinct - 1)]
     regimes = with_regimes(spark.createDataFrame(points, "spread double, move double")).select("regime").distinct()
     assert sorted(row.regime for row in regimes.collect()) == list(range(min(distinct, 4)))
+
+
+def test_errors_by_regime(spark, odd_tables):
+    sql = """WITH {{points}}
+        SELECT symbol, date_trunc('hour', ts) AS hour_start, pred_close / real_close - 1 AS miss
+        FROM real_points JOIN pred_points USING (symbol, ts) WHERE real_close > 0"""
+    hours = market.volatility_regimes(spark, odd_tables)
+    misses = frame_from_sql(sql, odd_tables).merge(hours.toPandas()).groupby("regime")["miss"]
+    rows = errors_by_regime(serving.align_real_pred(spark, odd_tables), hours).collect()
+    expected = {regime: pytest.approx((len(own), own.abs().mean(), own.mean())) for regime, own in misses}
+    assert {row.regime: row[-3:] for row in rows} == expected

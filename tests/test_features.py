@@ -68,7 +68,7 @@ def test_random_split_behaves_like_independent_draws(spark, tables):
     examples = train_test_split(spark, tables).toPandas()
     assert len(examples) == feature_rows(load_table(spark, tables, "stored_bars")).count()
     is_test = examples["split"] == "test"
-    for groups in (is_test.groupby(lambda _: 0), is_test.groupby(examples["symbol"]), is_test.groupby(examples["ts"].dt.date)):
+    for groups in map(is_test.groupby, (lambda _: "all", examples["symbol"], examples["ts"].dt.date)):
         assert (abs(groups.sum() - 0.2 * groups.size()) <= 2.5 * groups.size() ** 0.5 + 2).all()
 
 

@@ -12,7 +12,7 @@ from barflow import schemas
 from barflow.operators.lake import parse_lines
 from barflow.operators.series import decode_cells, last_write_wins
 from barflow.plans import lake, loading, publishing, warehouse
-from barflow.plans.daily import run_daily_batch
+from barflow.plans.flows import run_daily_batch
 from barflow.queries import features, messages, serving
 from barflow.queries.plain_sql import sql_for
 from barflow.sources.batch_log import BatchLog
@@ -32,6 +32,10 @@ def delivered(symbol: str, day: int, closes: list[float], landed_day: int | None
     return [flat_bar(symbol, minute(DAY * day + n), close, landed_at) for n, close in enumerate(closes, first_minute)]
 
 
+def ingest(spark, feed: Path, folder: Path) -> DayTable:
+    return ingest_envelopes(spark, FileFeed(str(feed)), f"{folder}/lake", f"{folder}/raw", f"{folder}/job")
+
+
 def closes_of(table) -> list[tuple]:
     return sorted((row.symbol, (row.day - START.date()).days, row.close) for row in table.read().collect())
 
@@ -92,11 +96,12 @@ def test_the_daily_run_catches_up_after_a_stop_between_stages(spark, odd_tables,
     with fail_once(DayTable, "replace"):
         run_daily_batch(spark, feed, *places)
     run_daily_batch(spark, feed, *places)
-    written = files_under(tmp_path / "keyed"), files_under(tmp_path / "lake"), files_under(tmp_path / "warehouse")
+    written = [files_under(Path(path)) for path in places[:4]]
     run_daily_batch(spark, feed, *places)
-    assert (files_under(tmp_path / "keyed"), files_under(tmp_path / "lake"), files_under(tmp_path / "warehouse")) == written
+    assert [files_under(Path(path)) for path in places[:4]] == written
+    expected = run_sql(sql_for(features.daily_batch_run), odd_tables)
     for path in places[2:4]:
-        assert_same_rows(warehouse.open_warehouse(spark, path).read(), run_sql(sql_for(features.daily_batch_run), odd_tables))
+        assert_same_rows(warehouse.open_warehouse(spark, path).read(), expected)
 
 
 def test_ingest_lands_a_day_once_and_sets_faults_aside(spark, tmp_path):
@@ -106,9 +111,11 @@ def test_ingest_lands_a_day_once_and_sets_faults_aside(spark, tmp_path):
         return (seq, "A", json.dumps(columns), START)
 
     # The last payload is cut off on purpose.
-    for batch in ([envelope(1, {-1: 1.0, 0: None}), envelope(2, {})], [envelope(3, {-1: 7.0, 0: 2.0}), (4, "A", "{", START)]):
+    first = [envelope(1, {-1: 1.0, 0: None}), envelope(2, {})]
+    second = [envelope(3, {-1: 7.0, 0: 2.0}), (4, "A", "{", START)]
+    for batch in (first, second):
         deliver(tmp_path / "feed", table_of(batch, schemas.MESSAGE))
-        table = ingest_envelopes(spark, FileFeed(str(tmp_path / "feed")), *(str(tmp_path / n) for n in ("lake", "raw", "job")))
+        table = ingest(spark, tmp_path / "feed", tmp_path)
     assert closes_of(table) == [("A", -1, 1), ("A", 0, 2)]
     assert list(files_under(tmp_path / "lake")) == ["A/2024/1/data_5.csv"]
     assert (tmp_path / "lake/A/2024/1/data_5.csv").read_text().splitlines() == [
@@ -123,14 +130,15 @@ def test_ingest_lands_a_day_once_and_sets_faults_aside(spark, tmp_path):
 def test_a_landed_day_never_changes_but_a_cut_short_one_is_completed(spark, tmp_path):
     first = delivered("A", 0, [1.0, 2.0]) * 2
     later = delivered("A", 0, [9.0], landed_day=5, first_minute=7) + delivered("B", 0, [3.0], landed_day=5)
-    for number, rows in enumerate((first[:1], first, later, first + later)):
-        table = loading.land_deliveries(spark, write_table(tmp_path / str(number), "raw_bars", rows), str(tmp_path / "lake"))
+    for rows in (first[:1], first, later, first + later):
+        table = loading.land_deliveries(spark, write_table(tmp_path, "raw_bars", rows), str(tmp_path / "lake"))
     assert closes_of(table) == [("A", 0, 1), ("A", 0, 1), ("A", 0, 2), ("A", 0, 2), ("B", 0, 3)]
 
 
 def test_appending_after_a_partial_load_adds_no_key_twice(spark, tmp_path):
     rows, raw = delivered("A", 0, [1.0, 2.0, 3.0]) + delivered("A", 1, [4.0]), str(tmp_path / "raw")
-    loads = [loading.append_bars(spark, write_table(tmp_path, "raw_bars", part), raw) for part in (rows[:2], rows, rows)]
+    deliveries = (write_table(tmp_path, "raw_bars", part) for part in (rows[:2], rows, rows))
+    loads = [loading.append_bars(spark, delivery, raw) for delivery in deliveries]
     assert [load.count() for load in loads] == [2, 2, 0]
     assert closes_of(DayTable(spark, raw, schemas.RAW_ROW)) == [("A", 0, 1), ("A", 0, 2), ("A", 0, 3), ("A", 1, 4)]
 
@@ -217,7 +225,8 @@ def test_publishing_resumes_at_its_cursor_and_feeds_the_ingest(spark, tmp_path,
     rows = [flat_bar(symbol, minute(n), 1.0 + n) for n in range(8) for symbol in ("AB" if n > 5 else "A")]
 
     def publish(count: int) -> None:
-        publishing.publish_envelopes(spark, write_table(tmp_path, "stored_bars", rows[:count]), str(tmp_path), batch_rows=3)
+        bars = write_table(tmp_path, "stored_bars", rows[:count])
+        publishing.publish_envelopes(spark, bars, str(tmp_path), batch_rows=3)
 
     with fail_once(BatchLog, "write", after=1):
         publish(4)
@@ -226,7 +235,7 @@ def test_publishing_resumes_at_its_cursor_and_feeds_the_ingest(spark, tmp_path,
         publish(len(rows))
     sent = spark.read.parquet(str(tmp_path / "messages")).select("symbol", "seq", "first_index", "row_count")
     assert sorted(sent.collect()) == [("A", 0, 0, 3), ("A", 1, 3, 1), ("A", 2, 4, 3), ("A", 3, 7, 1), ("B", 0, 0, 2)]
-    table = ingest_envelopes(spark, FileFeed(str(tmp_path / "messages")), *(str(tmp_path / n) for n in ("lake", "raw", "job")))
+    table = ingest(spark, tmp_path / "messages", tmp_path)
     assert sorted(table.read().drop("day", "seq").collect()) == sorted(rows)
 
 
@@ -235,7 +244,10 @@ def test_rejected_ticks_keep_their_payload(spark, tmp_path):
     rows = [(1, "A", json.dumps({"timestamp": str(START), "close": 1}), START), (2, None, "{bad", START)]
     publishing.split_tick_messages(spark, write_table(tmp_path, "tick_messages", rows), str(tmp_path / "out"))
     stored = spark.read.parquet(str(tmp_path / "out")).select("outcome", "symbol", "close", "reject_reason", "payload")
-    assert sorted(stored.collect()) == [("accepted", "A", 1.0, None, None), ("rejected", "UNKEYED", None, "bad_json", "{bad")]
+    assert sorted(stored.collect()) == [
+        ("accepted", "A", 1.0, None, None),
+        ("rejected", "UNKEYED", None, "bad_json", "{bad"),
+    ]
 
 
 def test_exported_cells_decode_to_the_points(spark, any_tables, tmp_path):
@@ -244,6 +256,7 @@ def test_exported_cells_decode_to_the_points(spark, any_tables, tmp_path):
     assert {folder.name for folder in tmp_path.glob("*/series=*")} == {"series=real", "series=pred"}
     assert_same_rows(decode_cells(cells).drop("row_key", "status"), points.drop("seq"), exact=True)
     texts = serving.encode_series_cells(spark, any_tables)
-    prices = texts.where(F.col("qualifier") == "price:close").select(F.col("put_seq").alias("seq"), F.col("price").alias("close"))
+    prices = texts.where(F.col("qualifier") == "price:close").select("put_seq", "price").toDF("seq", "close")
     assert_same_rows(prices, points.select("seq", "close"), exact=True)
-    assert texts.where(F.col("price").isNull() & F.col("row_key").endswith(F.col("cell_text"))).count() == points.count()
+    times = texts.where(F.col("price").isNull() & F.col("row_key").endswith(F.col("cell_text")))
+    assert times.count() == points.count()

@@ -11,18 +11,20 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from barflow import schemas
 from barflow.ml import boosting, per_key
 from barflow.ml.binning import bin_examples
 from barflow.ml.boosting import Boosting, first_trees, fit_trees
 from barflow.ml.registry import POOLED, ModelRegistry
 from barflow.ml.scoring import with_predictions
 from barflow.plans import training
+from barflow.plans.backtest import score_ticks
 from barflow.plans.warehouse import build_features
 from barflow.queries import live, models
+from barflow.queries.features import tick_feature_lookup
+from barflow.queries.plain_sql import sql_for
 from barflow.schemas import FEATURES, LABEL
 from barflow.sources.tables import load_table, table_path
-from tests.compare import assert_same_rows, frame_from_sql
+from tests.compare import assert_same_rows, frame_from_sql, run_sql
 from tests.made_up import START, flat_bar, minute, random_model, write_table
 
 QUICK = Boosting(trees=5, max_depth=3)
@@ -71,13 +73,15 @@ def grid_examples(spark):
     return spark.createDataFrame(list(zip(range(len(x)), [POOLED] * len(x), x.tolist(), labels.tolist())), EXAMPLE)
 
 
+@pytest.mark.parametrize("shared_cuts", [False, True], ids=["own cuts", "shared cuts"])
 @pytest.mark.parametrize("task_cell_bytes", [boosting.TASK_CELL_BYTES, 0], ids=["in a task", "on the cluster"])
-def test_fitting_on_cells_equals_mllib_on_rows(grid_examples, monkeypatch, task_cell_bytes):
+def test_fitting_on_cells_equals_mllib_on_rows(grid_examples, monkeypatch, task_cell_bytes, shared_cuts):
     monkeypatch.setattr(boosting, "TASK_CELL_BYTES", task_cell_bytes)
     vectors = grid_examples.withColumn("features", array_to_vector("x"))
-    expected = GBTRegressor(labelCol=LABEL, maxIter=QUICK.trees, maxDepth=QUICK.max_depth).fit(vectors).transform(vectors)
-    fitted = fit_trees(bin_examples(grid_examples), QUICK)
-    assert_same_rows(with_predictions(grid_examples, fitted).select("id", "prediction"), expected.select("id", "prediction"))
+    on_rows = GBTRegressor(labelCol=LABEL, maxIter=QUICK.trees, maxDepth=QUICK.max_depth).fit(vectors)
+    expected = on_rows.transform(vectors).select("id", "prediction")
+    fitted = fit_trees(bin_examples(grid_examples, shared_cuts=shared_cuts), QUICK)
+    assert_same_rows(with_predictions(grid_examples, fitted).select("id", "prediction"), expected)
     strongest, weaker, irrelevant = fitted.first().importances
     assert strongest > weaker > 0.01 > irrelevant
 
@@ -133,7 +137,8 @@ def test_monthly_retrain_uses_the_latest_month(spark, tables):
     rows = scored.toPandas()
     sql = "WITH {{complete_bars}}, {{clean_bars}}, {{examples}} SELECT * FROM examples WHERE ts >= '2024-03-01'"
     assert len(rows) == len(rows.merge(frame_from_sql(sql, tables), on=["symbol", "ts", LABEL], how="outer"))
-    assert rows["rmse"][0] == pytest.approx(RegressionEvaluator(labelCol=LABEL).evaluate(scored.where("split = 'test'")))
+    held_out = scored.where(F.col("split") == "test")
+    assert rows["rmse"][0] == pytest.approx(RegressionEvaluator(labelCol=LABEL).evaluate(held_out))
     assert_good_monthly_model(rows)
 
 
@@ -143,7 +148,7 @@ def test_retraining_replaces_the_model_in_service(spark, odd_tables, tmp_path):
     training.retrain_month(spark, warehouse, registry.path, boosting=QUICK)
     rows = training.retrain_month(spark, warehouse, registry.path, 2024, 1, Boosting(trees=1, max_depth=1)).toPandas()
     assert set(rows["ts"].dt.strftime("%Y-%m")) == {"2024-01"}
-    assert [(model.model_id, model.trees, model.rmse) for model in registry.in_service().collect()] == [(2, 1, rows["rmse"][0])]
+    assert registry.in_service().select("model_id", "trees", "rmse").collect() == [(2, 1, rows["rmse"][0])]
     rows = rows.merge(stored, on=["symbol", "ts"])
     assert (registry.load().predict(rows[list(FEATURES)].to_numpy()) == rows["prediction"]).all()
 
@@ -208,7 +213,8 @@ def test_tuning_saves_the_candidate_with_the_least_error(spark, tables, tmp_path
 def test_importance_goes_to_the_features_that_follow_the_label(spark, tables):
     examples = frame_from_sql(EXAMPLES, tables)
     rows = models.feature_importance(spark, tables).toPandas().set_index("feature")
-    assert rows["label_correlation"].to_dict() == pytest.approx(examples[list(FEATURES)].corrwith(examples[LABEL]).to_dict())
+    correlations = examples[list(FEATURES)].corrwith(examples[LABEL])
+    assert rows["label_correlation"].to_dict() == pytest.approx(correlations.to_dict())
     assert set(rows["examples"]) == {len(examples)}
     assert rows["importance"].min() >= 0 and rows["importance"].sum() == pytest.approx(1)
     assert rows["importance"][["price_avg", "moving_avg"]].sum() > 0.9
@@ -239,3 +245,15 @@ def test_the_retrained_model_follows_the_live_feed(spark, tables):
     assert sorted(rows["seq"]) == sorted(frame_from_sql(sql, tables)["seq"])
     assert np.isfinite(rows["prediction"]).all()
     assert rms(rows["prediction"] - rows["close"]) < rows["close"].std() / 3
+
+
+def test_ticks_are_scored_by_last_months_model_on_the_last_finished_bar(spark, odd_tables, tmp_path):
+    bars, registry = table_path(odd_tables, "stored_bars"), ModelRegistry(spark, str(tmp_path / "models"))
+    saved = {model.scope: model for model in training.fit_monthly_models(spark, bars, registry.path, QUICK).collect()}
+    expected = {}
+    for tick in run_sql(sql_for(tick_feature_lookup), odd_tables).to_pylist():
+        model = saved.get(f"{pd.Period(tick['ts'], 'M') - 1}-01")
+        inputs = [tick[name] for name in FEATURES]
+        expected[tick["seq"]] = walk_trees(model, inputs) if model and None not in inputs else None
+    scored = score_ticks(spark, table_path(odd_tables, "tick_messages"), bars, registry.path, str(tmp_path / "out"))
+    assert dict(scored.select("seq", "prediction").collect()) == pytest.approx(expected, abs=1e-9)

@@ -30,7 +30,7 @@ def messages(spark, payloads):
 
 
 def test_only_exact_calendar_times_parse(spark):
-    valid = {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59), "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30)}
+    valid = {text: datetime.fromisoformat(text) for text in ("2024-02-29 23:59:59", "2024-03-10 02:30:00")}
     invalid = [
         *("2023-02-29 00:00:00", "2024-01-05 24:00:00", "2024-01-05 23:59:60", "0000-01-01 00:00:00"),
         *("2024-1-5 00:00:00", "2024-01-05T00:00:00", "2024-01-05 00:00:00\n", " 2024-01-05 00:00:00"),
@@ -71,7 +71,7 @@ def test_each_rejected_tick_gets_the_first_reason_that_applies(spark):
         return f'{{"timestamp": {T}, "close": {close}{rest}'
 
     payloads = {
-        None: [tick("0"), tick("-1.5e2"), tick('" 1.5 "'), tick("1", ', "x": [NaN, {"close": "y"}]}'), f"\n{tick('1')} "],
+        None: [*map(tick, ("0", "-1.5e2", '" 1.5 "')), tick("1", ', "x": [NaN, {"close": "y"}]}'), f"\n{tick('1')} "],
         "empty": [None, "", " \n", "null", " null ", "{}", "{ }"],
         "bad_json": [
             *("{bad", "7", '"text"', "[]", "NULL", "{},{}", f"[{tick('1')}]", tick("1").replace('"', "'")),
@@ -97,7 +97,8 @@ def test_each_rejected_tick_gets_the_first_reason_that_applies(spark):
 def test_any_finite_close_survives_a_message(spark, respell):
     draw = random.Random(1)
     closes = [x for (x,) in struct.iter_unpack("d", draw.randbytes(8 * 2000)) if math.isfinite(x)] + [0.0, 5e-324, 1e7]
-    ticks = spark.createDataFrame([("A", minute(n), close) for n, close in enumerate(closes)], "symbol string, ts timestamp_ntz, close double")
+    rows = [("A", minute(n), close) for n, close in enumerate(closes)]
+    ticks = spark.createDataFrame(rows, "symbol string, ts timestamp_ntz, close double")
     decoded = valid_ticks(ticks.select("symbol", respell(tick_payload()).alias("payload")))
     assert sorted(decoded.collect()) == sorted(ticks.collect())
 

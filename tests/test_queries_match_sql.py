@@ -4,6 +4,7 @@ import pytest
 
 from barflow.queries.catalog import all_queries
 from barflow.queries.plain_sql import sql_for
+from barflow.schemas import FEATURES
 from tests.compare import assert_same_rows, run_sql
 
 QUERIES = all_queries()
@@ -23,5 +24,6 @@ def test_on_odd_rows_with_every_hot_key_split(spark, odd_tables, tiny_blocks, na
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_tables, name):
-    assert QUERIES[name](spark, empty_tables).collect() == []
+def test_on_empty_tables(spark, empty_tables, name):
+    expected = [(feature, 0, 0.0, None) for feature in FEATURES] if name == "feature_importance" else []
+    assert QUERIES[name](spark, empty_tables).collect() == expected

@@ -1,7 +1,7 @@
 """Tables, feeds and connectors. Kafka and the database are stood in for; only what is sent to them is checked."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -9,11 +9,12 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from barflow import schemas
-from barflow.plans.loading import append_bars
+from barflow.common.scratch import materialize, shared_folder
+from barflow.plans.loading import append_bars, deliver_csv
 from barflow.sources.batch_log import BatchLog
+from barflow.sources.csv_lake import CsvLake, write_day_files
 from barflow.sources.day_table import DayTable
 from barflow.sources.feeds import FileFeed, KafkaTopic, from_kafka_records, parse_feed, to_kafka_records
-from barflow.sources.scratch import materialize, shared_folder
 from tests.made_up import START, flat_bar, minute, write_rows, write_table
 
 KEYS = "symbol string, day date, ts timestamp_ntz"
@@ -26,7 +27,8 @@ def keys_on(spark, *days: date):
 def test_a_month_is_read_without_the_other_days(spark, tmp_path):
     table = DayTable(spark, str(tmp_path), KEYS)
     table.append(keys_on(spark, date(2024, 1, 31), date(2024, 2, 1), date(2024, 2, 29), date(2023, 2, 1)))
-    assert {path.split("/")[-2] for path in table.read_month(2024, 2).inputFiles()} == {"day=2024-02-01", "day=2024-02-29"}
+    folders = {path.split("/")[-2] for path in table.read_month(2024, 2).inputFiles()}
+    assert folders == {"day=2024-02-01", "day=2024-02-29"}
     assert table.read([date(2020, 1, 1)]).collect() == []
 
 
@@ -62,7 +64,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x"}, sparkContext=context)) == "hdfs:///x"
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
+    assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -100,4 +103,23 @@ def test_a_database_gets_only_new_keys_and_is_asked_day_by_day(spark, tmp_path,
     for _ in range(2):
         append_bars(spark, bars, "jdbc:mysql://db.example/prices#raw")
     assert [(row[2], row[6]) for row in stored] == [(START, 9.0), (minute(1440), 1.0)]
-    assert calls[0] == ("jdbc:mysql://db.example/prices", "raw", ["day = {d '2024-01-05'}", "day = {d '2024-01-06'}"], "loader")
+    days = ["day = {d '2024-01-05'}", "day = {d '2024-01-06'}"]
+    assert calls[0] == ("jdbc:mysql://db.example/prices", "raw", days, "loader")
+
+
+@pytest.mark.parametrize("infer, time", [(False, "2024-03-10 02:30:00"), (True, "2024-03-10T02:30:00")])
+def test_a_flat_csv_history_is_read_by_column_name(spark, tmp_path, infer, time):
+    (tmp_path / "history.csv").write_text(f"close,timestamp,open,high,low,volume\n4,{time},1.5,2e-5,3,nan\n")
+    delivered = deliver_csv(spark, str(tmp_path / "history.csv"), str(tmp_path / "deliveries"), "BTC", infer)
+    assert delivered.drop("landed_at").collect() == [("BTC", datetime(2024, 3, 10, 2, 30), 1.5, 2e-5, 3, 4, None)]
+
+
+def test_a_lake_works_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./data", tmp_path.as_uri())
+    lake = "viewfs://test/data/lake"
+    for text, replace, expected in (("h\n1", False, "1"), ("h\n2", False, "1"), ("h\n3", True, "3")):
+        files = spark.createDataFrame([("a/Ω", START.date(), text)], "symbol string, day date, text string")
+        write_day_files(files, lake, replace)
+        lines = CsvLake(spark, lake).lines().select("symbol", "line_text")
+        assert lines.collect() == [("a/Ω", "h"), ("a/Ω", expected)]
+    assert [path.name for path in (tmp_path / "lake").iterdir()] == ["a%2FΩ"]

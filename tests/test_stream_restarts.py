@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from barflow import schemas
 from barflow.ml.registry import ModelRegistry
 from barflow.plans.backtest import fit_lookback_scaler
+from barflow.plans.flows import train_and_forecast
 from barflow.plans.maintenance import compact_output
 from barflow.queries.catalog import all_queries
 from barflow.queries.plain_sql import sql_for
@@ -123,9 +124,10 @@ def test_a_restart_does_not_train_again(spark, tmp_path):
     bars = write_table(tmp_path, "stored_bars", [flat_bar("A", minute(n), float(n)) for n in range(80)])
     models, output = str(tmp_path / "models"), str(tmp_path / "out")
     for numbers in (range(20), range(20, 40)):
-        table = forecast.train_and_forecast(spark, bars, send(tmp_path, numbers), models, output)
+        table = train_and_forecast(spark, bars, send(tmp_path, numbers), models, output)
     assert ModelRegistry(spark, models).read().count() == 1
-    assert dict(table.read().select("seq", "prediction").collect()) == pytest.approx({n: n + 1 for n in range(31, 40)}, abs=1)
+    forecasts = dict(table.read().select("seq", "prediction").collect())
+    assert forecasts == pytest.approx({n: n + 1 for n in range(31, 40)}, abs=1)
 
 
 def test_an_outside_model_scores_with_the_fitted_scaler(spark, tmp_path):
@@ -137,6 +139,6 @@ def test_an_outside_model_scores_with_the_fitted_scaler(spark, tmp_path):
     bars = write_table(tmp_path, "stored_bars", [flat_bar("A", minute(n), float(n)) for n in range(36)])
     fit_lookback_scaler(spark, bars, str(tmp_path), min_max=True)
     table = forecast.forecast_with_external_model(
-        spark, send(tmp_path, range(34)), str(tmp_path / "model.pkl"), str(tmp_path / "out"), str(tmp_path / "scaler.pkl")
+        spark, send(tmp_path, range(34)), f"{tmp_path}/model.pkl", f"{tmp_path}/out", f"{tmp_path}/scaler.pkl"
     )
     assert dict(table.read().select("seq", "prediction").collect()) == {31: 0.0, 32: 0.25, 33: 0.5}
