@@ -63,6 +63,7 @@ class ModelRegistry:
         """Put `models`, one per scope, into service under a new id, and return them as saved."""
         model_id = (self.read().agg(F.max("model_id")).first()[0] or 0) + 1
         stamped = models.withColumns({"model_id": F.lit(model_id).cast("bigint"), "saved_at": utc_now()})
-        complete = no_rows(self.spark, SCHEMA).unionByName(stamped, allowMissingColumns=True)
+        blank = no_rows(self.spark, SCHEMA)
+        complete = blank.unionByName(stamped, allowMissingColumns=True).select(blank.columns)
         appender(complete.sortWithinPartitions("scope")).parquet(self.path)
         return self.read().where(F.col("model_id") == model_id)

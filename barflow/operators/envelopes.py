@@ -31,9 +31,14 @@ def envelope_bars(envelopes: DataFrame) -> DataFrame:
     return envelopes.select("seq", "symbol", F.inline("bars")).select("seq", "row_idx", "symbol", "ts", *VALUES)
 
 
+def with_lake_day(envelopes: DataFrame) -> DataFrame:
+    """Add the `day` that a parsed envelope is filed under: the date of its last valid time, if it has one."""
+    return envelopes.withColumn("day", day_of(_edge_time(-1)))
+
+
 def first_of_each_day(envelopes: DataFrame) -> DataFrame:
-    """The `bars` that land per symbol and day: an envelope belongs to the day it ends on, and the first one wins."""
-    dated = computed_once(envelopes, day=day_of(_edge_time(-1))).where(F.col("day").isNotNull())
+    """The `bars` that land per symbol and lake `day`: those of the first envelope."""
+    dated = envelopes.where(F.col("day").isNotNull())
     return dated.groupBy("symbol", "day").agg(F.min_by("bars", "seq").alias("bars"))
 
 

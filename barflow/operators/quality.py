@@ -64,13 +64,20 @@ def implausible_bars(bars: DataFrame) -> DataFrame:
     return found.where(F.col("problem").isNotNull())
 
 
-def price_spikes(bars: DataFrame, factor: float = 1.1) -> DataFrame:
-    """Bars whose close lies more than `factor` times above, or below, both neighbouring closes of their day."""
-    in_day = Window.partitionBy("symbol", "day").orderBy("ts")
-    neighbours = {"close_before": F.lag("close").over(in_day), "close_after": F.lead("close").over(in_day)}
-    inner = with_day(bars).where(F.col("close") > 0).withColumns(neighbours).dropna(subset=list(neighbours))
-    stands_out = (F.col("close") > F.greatest(*neighbours) * factor) | (F.col("close") * factor < F.least(*neighbours))
-    return inner.where(stands_out).select("symbol", "ts", "close", *neighbours)
+def price_spikes(bars: DataFrame, least_moves: float = 5) -> DataFrame:
+    """Bars whose close lies beyond both neighbours by more than `least_moves` of that day's mean bar-to-bar move."""
+    whole_day = Window.partitionBy("symbol", "day")
+    in_day, close = whole_day.orderBy("ts"), F.col("close")
+    neighbours = {"close_before": F.lag(close).over(in_day), "close_after": F.lead(close).over(in_day)}
+    overshoot = F.greatest(close - F.greatest(*neighbours), F.least(*neighbours) - close)
+    return (
+        with_day(bars)
+        .withColumns(neighbours)
+        .withColumn("mean_move", F.avg(F.abs(close - F.col("close_before"))).over(whole_day))
+        .dropna(subset=list(neighbours))
+        .where(overshoot > least_moves * F.col("mean_move"))
+        .select("symbol", "ts", "close", *neighbours, "mean_move")
+    )
 
 
 def frozen_prices(bars: DataFrame, least_bars: int = 10) -> DataFrame:

@@ -9,7 +9,7 @@ from barflow.sources.batch_log import BatchLog
 from barflow.sources.day_table import DayTable
 from barflow.sources.feeds import Feed
 from barflow.streaming.forecast import record_forecasts
-from barflow.streaming.ingest import ingest_envelopes
+from barflow.streaming.ingest import ingest_envelopes, open_landed_days
 
 
 def run_daily_batch(
@@ -17,12 +17,12 @@ def run_daily_batch(
 ) -> DayTable:
     """Land all unread envelopes, then derive the features of every lake day that is still waiting.
 
-    The stages share nothing but the lake, so a run that stopped between them is completed by the next one.
+    Each stage records its own progress, so a run that stopped between them is completed by the next one.
     """
     if feed.poll_every:
         raise ValueError("The daily run needs a feed that stops once it has caught up.")
     ingest_envelopes(spark, feed, lake, raw_table, output)
-    return process_waiting_days(spark, lake, warehouse, feature_table)
+    return process_waiting_days(open_landed_days(spark, output).read(), lake, warehouse, feature_table)
 
 
 def train_and_forecast(spark: SparkSession, bars: str, feed: Feed, models: str, output: str) -> BatchLog:

@@ -9,6 +9,7 @@ from barflow.streaming import forecast, ingest, monitors, serving
 log = logging.getLogger(__name__)
 
 _TABLES = (
+    ingest.open_landed_days,
     ingest.open_rejects,
     forecast.open_windows,
     forecast.open_forecasts,

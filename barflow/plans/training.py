@@ -70,7 +70,7 @@ def retrain_missed_months(
     monthly = registry.in_service().where(F.col("scope").isin(months))
     latest = monthly.orderBy(F.desc("scope")).limit(1)
     serving = registry.in_service().where(F.col("scope") == POOLED)
-    if missing or not latest.join(serving, "nodes", "left_anti").isEmpty():
+    if not latest.join(serving, "nodes", "left_anti").isEmpty():
         registry.publish(latest.withColumn("scope", F.lit(POOLED)))
     return _scored(examples, monthly, "rmse")
 

@@ -80,12 +80,12 @@ def backfill_features(
     return _store(bars_per_file(source.lines(days)), source.files(days).select(SYMBOL_DAY), warehouse, feature_table)
 
 
-def process_waiting_days(spark: SparkSession, lake: str, warehouse: str, feature_table: str | None = None) -> DayTable:
-    """Store the features of every lake file that no earlier run of this job has finished."""
-    source = open_lake(spark, lake)
+def process_waiting_days(landed: DataFrame, lake: str, warehouse: str, feature_table: str | None = None) -> DayTable:
+    """Store the features of the `landed` symbols and days that no earlier call has finished."""
+    spark = landed.sparkSession
     finished = BatchLog(spark, f"{warehouse}/_processed", "symbol string, day date", compact_every=100)
-    waiting = materialize(source.files().select(SYMBOL_DAY).join(finished.read(), SYMBOL_DAY, "left_anti"))
-    table = _process_files(source, waiting, warehouse, feature_table)
+    waiting = materialize(landed.join(finished.read(), SYMBOL_DAY, "left_anti"))
+    table = _process_files(open_lake(spark, lake), waiting, warehouse, feature_table)
     finished.add(waiting)
     return table
 

@@ -1,6 +1,9 @@
-SELECT symbol, ts, "close", lag("close") OVER in_day AS close_before, lead("close") OVER in_day AS close_after
-FROM stored_bars
-WHERE "close" > 0
-WINDOW in_day AS (PARTITION BY symbol, ts::DATE ORDER BY ts)
-QUALIFY "close" > close_before * 1.1 AND "close" > close_after * 1.1
-     OR "close" * 1.1 < close_before AND "close" * 1.1 < close_after
+WITH neighbours AS (
+    SELECT symbol, ts, "close", lag("close") OVER in_day AS close_before, lead("close") OVER in_day AS close_after
+    FROM stored_bars
+    WINDOW in_day AS (PARTITION BY symbol, ts::DATE ORDER BY ts)
+)
+SELECT *, avg(abs("close" - close_before)) OVER (PARTITION BY symbol, ts::DATE) AS mean_move
+FROM neighbours
+QUALIFY "close" - close_before > 5 * mean_move AND "close" - close_after > 5 * mean_move
+     OR close_before - "close" > 5 * mean_move AND close_after - "close" > 5 * mean_move

@@ -34,6 +34,9 @@ class BatchLog:
     def next_id(self) -> int:
         return self._newest(self.path) + 1
 
+    def has(self, batch_id: int) -> bool:
+        return self._is_complete(self.path, batch_id)
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch, already folded, unless that batch is complete."""
         self._write(rows, self.path, batch_id)

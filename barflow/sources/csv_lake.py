@@ -53,33 +53,32 @@ class LineArchive:
 
 @dataclass(frozen=True)
 class CsvLake:
-    """The day files below a folder, as listed on first use."""
-
     spark: SparkSession
     path: str
     whole_file_bytes: int = 16 << 20  # larger files are read in splits
 
     def files(self, days: list[date] | None = None) -> DataFrame:
-        return _named(self._located(self._listing, days)).select(FILE_COLUMNS)
+        """The day files, found by listing alone."""
+        return _named(self._scan("binaryFile", days)).select(FILE_COLUMNS)
 
     def lines(self, days: list[date] | None = None, files: DataFrame | None = None) -> DataFrame:
-        """Lines of the day files, optionally only of the symbol-days in `files`. Files outside `days` stay unopened."""
-        listed, is_large = self._located(self._listing, days), F.col("file_size") > self.whole_file_bytes
+        """Lines of the day files, optionally only of `days` and of the symbol-days in `files`."""
+        listed, is_large = self._scan("binaryFile", days), F.col("file_size") > self.whole_file_bytes
         lines = _whole_file_lines(_among(_named(listed.where(~is_large)), files))
         if listed.where(is_large).isEmpty():
             return lines
-        return lines.unionByName(_split_file_lines(self._located(self._read("text"), days).where(is_large), files))
+        return lines.unionByName(_split_file_lines(self._scan("text", days).where(is_large), files))
 
-    @cached_property
-    def _listing(self) -> DataFrame:
-        return self._read("binaryFile")
+    def _scan(self, source: str, days: list[date] | None) -> DataFrame:
+        """Rows of a file source with their file's `location` below the root, its size, and their `split` of it.
 
-    def _read(self, source: str) -> DataFrame:
+        Only the months of `days` are listed, and only the files of those days are opened.
+        """
+        folders = paths.literal_pattern(self.path)
+        if days is not None:
+            folders += "/*/{" + ",".join(sorted({f"{day.year}/{day.month}" for day in days})) + "}"
         reader = self.spark.read.format(source).options(recursiveFileLookup=True, pathGlobFilter="data_*.csv")
-        return reader.load([self.path] if paths.exists(self.spark, self.path) else [])
-
-    def _located(self, rows: DataFrame, days: list[date] | None) -> DataFrame:
-        """Adds each row's file as a `location` below the root, with its size and the start of the row's `split`."""
+        rows = reader.load([folders] if days != [] and paths.matches_any(self.spark, folders) else [])
         uri, root_depth = F.col("_metadata.file_path"), len(re.split("/+", paths.qualified(self.spark, self.path)))
         return _of_days(rows, uri, days).select(
             "*",

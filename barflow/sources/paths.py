@@ -1,11 +1,13 @@
 """Folder operations on whichever file system Spark is configured to reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as a Hadoop object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop_class(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -14,6 +16,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches only `path`."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    files, location = resolve(spark, pattern)
+    return bool(files.globStatus(location))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as an absolute, percent-encoded URI."""
     files, location = resolve(spark, path)
@@ -22,16 +34,17 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     settings = spark._jsc.hadoopConfiguration()
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*resolve(spark, source), *resolve(spark, target), False, settings)
+    _hadoop_class(spark, "fs.FileUtil").copy(*resolve(spark, source), *resolve(spark, target), False, settings)
 
 
 def move_into_place(spark: SparkSession, draft: str, target: str) -> None:
     """Give a finished file its final name, in one step where the file system can."""
-    hadoop, (files, location) = spark._jvm.org.apache.hadoop.fs, resolve(spark, target)
-    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    files, location = resolve(spark, target)
+    mode = _hadoop_class(spark, "fs.Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(mode, 1)
+    overwrite[0] = mode.OVERWRITE
     files.mkdirs(location.getParent())
-    hadoop.FileUtil.rename(files, hadoop.Path(draft), location, overwrite)
+    _hadoop_class(spark, "fs.FileUtil").rename(*resolve(spark, draft), location, overwrite)
 
 
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
@@ -72,3 +85,7 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def _hadoop_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")

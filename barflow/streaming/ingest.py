@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barflow import schemas
 from barflow.common.scratch import cached
 from barflow.operators.cleaning import clean_bars, is_complete
-from barflow.operators.envelopes import envelope_bars, first_of_each_day, parse_envelopes
+from barflow.operators.envelopes import envelope_bars, first_of_each_day, parse_envelopes, with_lake_day
 from barflow.operators.lake import csv_text
 from barflow.operators.sequences import with_day
 from barflow.sources.batch_log import BatchLog
@@ -24,21 +24,31 @@ def open_rejects(spark: SparkSession, output: str) -> BatchLog:
     return BatchLog(spark, f"{output}/rejects", REJECT)
 
 
+def open_landed_days(spark: SparkSession, output: str) -> BatchLog:
+    """The symbols and days that envelopes have brought to the lake, so that later stages need not list it."""
+    return BatchLog(spark, f"{output}/landed_days", "symbol string, day date", fold=DataFrame.distinct)
+
+
 def ingest_envelopes(spark: SparkSession, feed: Feed, lake: str, raw_table: str, output: str) -> KeyedTable:
     """Land unread envelopes in the CSV lake, unless their day is there, and add their new bars to the raw table."""
     table = open_keyed(spark, raw_table, schemas.RAW_ROW)
+    landed, rejects = open_landed_days(spark, output), open_rejects(spark, output)
 
     def ingest(messages: DataFrame, batch_id: int) -> None:
-        unreadable = F.col("bars").isNull()
-        parsed = parse_envelopes(messages).withColumn("payload", F.when(unreadable, F.col("payload")))
-        with cached(parsed) as envelopes:
-            bars = envelope_bars(envelopes)
-            write_day_files(first_of_each_day(envelopes).withColumn("text", csv_text("bars")), lake, replace=False)
-            bad_envelopes = envelopes.where(unreadable).withColumn("reason", F.lit("unreadable"))
-            bad_bars = bars.where(~is_complete()).withColumn("reason", F.lit("incomplete"))
-            open_rejects(spark, output).write(bad_bars.unionByName(bad_envelopes, allowMissingColumns=True), batch_id)
-            with cached(by_day(with_day(clean_bars(bars, prefer=("seq",))))) as loadable:
-                load_new_rows(table, loadable)
+        parsed = parse_envelopes(messages).withColumn("payload", F.when(F.col("bars").isNull(), F.col("payload")))
+        with cached(with_lake_day(parsed)) as envelopes:
+            days = first_of_each_day(envelopes)
+            write_day_files(days.withColumn("text", csv_text("bars")), lake, replace=False)
+            landed.write(days, batch_id)
+            rejects.write(_rejected(envelopes), batch_id)
+            with cached(by_day(with_day(clean_bars(envelope_bars(envelopes), prefer=("seq",))))) as bars:
+                load_new_rows(table, bars)
 
     run_stream(feed.open(spark), feed, output, ingest)
     return table
+
+
+def _rejected(envelopes: DataFrame) -> DataFrame:
+    unreadable = envelopes.where(F.col("bars").isNull()).withColumn("reason", F.lit("unreadable"))
+    incomplete = envelope_bars(envelopes).where(~is_complete()).withColumn("reason", F.lit("incomplete"))
+    return incomplete.unionByName(unreadable, allowMissingColumns=True)

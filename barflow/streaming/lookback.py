@@ -20,6 +20,7 @@ from barflow.sources.feeds import Feed
 from barflow.sources.tables import no_rows, read_parquet
 from barflow.streaming.runner import run_stream
 
+_STATE = "seq bigint, symbol string, ts timestamp_ntz, close double"
 _STATE_BLOCK = -1
 
 
@@ -52,8 +53,8 @@ def run_windows(
 
     def state_before(batch_id: int) -> DataFrame:
         if batch_id:
-            return read_parquet(spark, state_folder(batch_id - 1), schemas.TICK)
-        return no_rows(spark, schemas.TICK) if history is None else _last_rows(history, ["ts"], size)
+            return read_parquet(spark, state_folder(batch_id - 1), _STATE)
+        return no_rows(spark, _STATE) if history is None else _last_rows(history, ["ts"], size)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         carried = state_before(batch_id).withColumn("block", F.lit(_STATE_BLOCK))

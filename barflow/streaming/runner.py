@@ -29,7 +29,7 @@ def run_aggregate(aggregate: DataFrame, feed: Feed, output: str, table: BatchLog
 
     def write(updated: DataFrame, batch_id: int) -> None:
         # A replayed batch is not written again, but the state store advances only if the batch is computed.
-        if batch_id < table.next_id():
+        if table.has(batch_id):
             updated.write.format("noop").mode("append").save()
         table.write(updated.withColumn("version", F.lit(batch_id).cast("bigint")), batch_id)
 

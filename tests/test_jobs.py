@@ -85,6 +85,11 @@ def test_backfill_from_files_in_any_order_and_after_a_stop(spark, odd_tables, od
         assert_same_rows(warehouse.open_warehouse(spark, path).read(), expected)
 
 
+def test_a_range_without_files_fails_nothing(spark, odd_lake, tmp_path):
+    table = warehouse.backfill_features(spark, odd_lake, str(tmp_path), date(2020, 1, 30), date(2020, 2, 2))
+    assert closes_of(table) == []
+
+
 def test_the_nightly_run_takes_each_symbols_newest_file(spark, odd_tables, odd_lake, tmp_path):
     table = warehouse.process_lake_day(spark, odd_lake, str(tmp_path))
     assert_same_rows(table.read(), run_sql(sql_for(features.newest_lake_day_features), odd_tables))
@@ -166,7 +171,7 @@ def test_a_merge_that_stops_while_swapping_a_day_loses_no_bar(spark, tmp_path, m
 def test_any_symbol_exports_inside_the_lake_and_only_once(spark, tmp_path):
     symbols = ["BTC/USD", "..", ".", "_x", "", "a:b", "100%", "%41", "a+b c", "Ω", "k=v", "[a]*", "#?"]
     rows = sorted((symbol, minute(1 / 60), 0.1 + 0.2, 1e22, 5e-324, -2e-5, 123456789.125) for symbol in symbols)
-    bars, root = write_table(tmp_path, "stored_bars", rows), tmp_path / "my lake"
+    bars, root = write_table(tmp_path, "stored_bars", rows), tmp_path / "my [lake]"
     for _ in range(2):
         files = lake.export_lake(spark, bars, str(root))
     assert len(files_under(root)) == len(symbols)

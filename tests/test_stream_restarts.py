@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
 
 from barflow import schemas
+from barflow.functions.arrays import spread_out
 from barflow.ml.registry import ModelRegistry
 from barflow.plans.backtest import fit_lookback_scaler
 from barflow.plans.flows import train_and_forecast
@@ -142,3 +143,17 @@ def test_an_outside_model_scores_with_the_fitted_scaler(spark, tmp_path):
         spark, send(tmp_path, range(34)), f"{tmp_path}/model.pkl", f"{tmp_path}/out", f"{tmp_path}/scaler.pkl"
     )
     assert dict(table.read().select("seq", "prediction").collect()) == {31: 0.0, 32: 0.25, 33: 0.5}
+
+
+def test_windows_survive_the_loss_of_every_cached_block(spark, odd_tables, tmp_path, tiny_blocks):
+    feed, table = FileFeed(table_path(odd_tables, "tick_messages")), forecast.open_windows(spark, str(tmp_path))
+
+    def emit(batch: lookback.TickBatch) -> None:
+        batch.ticks.count()
+        for held in spark.sparkContext._jsc.getPersistentRDDs().values():
+            held.unpersist(True)
+        table.write(batch.windows.where("size(closes) = 32"), batch.id)
+
+    lookback.run_windows(feed.open(spark), feed, str(tmp_path), emit)
+    windows = table.read().select("seq", "symbol", "ts", *spread_out("closes", 32))
+    assert_same_rows(windows, run_sql(sql_for(all_queries()["stream_lookback"]), odd_tables), exact=True)
