@@ -37,6 +37,7 @@ class Boosting:
     trees: int = 100
     max_depth: int = 5
     step: float = 0.1
+    bins: int = 32
 
 
 class _Node(NamedTuple):

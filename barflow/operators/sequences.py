@@ -58,18 +58,9 @@ def trailing_closes(rows: DataFrame, size: int, order: str = "ts", block: str =
     `closes` is shorter for a symbol's first rows and `next` is null for its last.
     """
     rows = spread_by(_blocked(rows, block), "symbol", block)
-    blocks = _collected(rows, order, block)
-    in_block, by_block = Window.partitionBy("symbol", block).orderBy(order), Window.partitionBy("symbol").orderBy(block)
-    at_edge = F.lag(order).over(in_block).isNull() | F.lead(order, size).over(in_block).isNull()
-    edges = _collected(rows.withColumn("_at_edge", at_edge).where("_at_edge").drop("_at_edge"), order, block).select(
-        "symbol",
-        block,
-        F.collect_list("rows.close").over(by_block.rowsBetween(-size, -1)).alias("tails"),
-        F.lead(F.get("rows", 0)).over(by_block).alias("following"),
-    )
-    edges = edges.select("symbol", block, "following", last_elements(F.flatten("tails"), size).alias("carried"))
     successors = F.concat(F.slice("rows", 2, F.size("rows")), F.array("following"))
-    runs = blocks.join(edges, ["symbol", block]).select(
+    blocks = _collected(rows, order, block).join(_surroundings(rows, size, order, block), ["symbol", block])
+    runs = blocks.select(
         "symbol",
         block,
         F.concat("carried", "rows.close").alias("run"),
@@ -113,6 +104,19 @@ def top_per_group(rows: DataFrame, keys: list[str], order: list[Column | str], c
     return ranked.where(F.col(rank) <= count)
 
 
+def _surroundings(rows: DataFrame, size: int, order: str, block: str) -> DataFrame:
+    """Per block, the `size` closes `carried` in from before it and the row `following` it, from blocks' edges alone."""
+    in_block, by_block = Window.partitionBy("symbol", block).orderBy(order), Window.partitionBy("symbol").orderBy(block)
+    at_edge = F.lag(order).over(in_block).isNull() | F.lead(order, size).over(in_block).isNull()
+    edges = _collected(rows.withColumn("_at_edge", at_edge).where("_at_edge").drop("_at_edge"), order, block)
+    around = {
+        "earlier": F.flatten(F.collect_list("rows.close").over(by_block.rowsBetween(-size, -1))),
+        "following": F.lead(F.get("rows", 0)).over(by_block),
+    }
+    carried = last_elements("earlier", size).alias("carried")
+    return edges.withColumns(around).select("symbol", block, carried, "following")
+
+
 def _collected(rows: DataFrame, order: str, block: str) -> DataFrame:
     others = [name for name in rows.columns if name not in ("symbol", block, order)]
     return rows.groupBy("symbol", block).agg(F.sort_array(F.collect_list(F.struct(order, *others))).alias("rows"))

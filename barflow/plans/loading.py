@@ -46,9 +46,9 @@ def merge_corrections(spark: SparkSession, deliveries: str, raw_table: str) -> D
     """
     table = DayTable(spark, raw_table, schemas.RAW_ROW)
     delivered = read_parquet(spark, deliveries, schemas.DELIVERED_BAR)
-    stored = table.read(table.days_touched_by(with_day(delivered)))
-    changes = materialize(_as_raw_rows(changed_bars(newest_deliveries(delivered), stored)))
-    table.replace(changes, scope=changes.select(BAR_KEY))
+    stored_days = table.days_touched_by(with_day(delivered))
+    changes = materialize(_as_raw_rows(changed_bars(newest_deliveries(delivered), table.read(stored_days))))
+    table.replace(changes if stored_days else by_day(changes), scope=changes.select(BAR_KEY))
     return changes
 
 

@@ -88,7 +88,7 @@ def retrain_per_symbol(
 def fit_monthly_models(spark: SparkSession, bars: str, models: str, boosting: Boosting = DEFAULTS) -> DataFrame:
     """Fit and save a model for each month on all of its examples, and return the saved models."""
     examples = materialize(assemble(_features(spark, bars), month_scope()))
-    return ModelRegistry(spark, models).publish(fit_trees(bin_examples(examples), boosting))
+    return ModelRegistry(spark, models).publish(fit_trees(bin_examples(examples, boosting.bins), boosting))
 
 
 def walk_forward(spark: SparkSession, bars: str, models: str, report: str, boosting: Boosting = DEFAULTS) -> DataFrame:
@@ -126,13 +126,14 @@ def tune_trees(
     trials = trials.withColumn("trees", F.explode(F.lit(list(tree_counts)))).withColumn("scope", name)
     scored = materialize(with_predictions(trials, candidates.withColumn("scope", name)).drop("x"))
     scored = scored.where(F.col("prediction").isNotNull())
-    errors = scored.groupBy("trees", "max_depth", "scope").agg(_rmse()).collect()
-    best = min(errors, key=lambda row: (row.rmse, row.trees, row.max_depth), default=None)
-    if best:
-        log.info("Best candidate: %s, with RMSE %s", best.scope, best.rmse)
-        ModelRegistry(spark, models).publish(candidates.where(name == best.scope).withColumn("rmse", F.lit(best.rmse)))
-    rmse = F.create_map(*(F.lit(value) for row in errors for value in (row.scope, row.rmse))).cast("map<string,double>")
-    return scored.withColumns({"rmse": rmse[F.col("scope")], "best": F.col("scope") == (best and best.scope)})
+    errors = materialize(scored.groupBy("trees", "max_depth", "scope").agg(_rmse()))
+    best = errors.orderBy("rmse", "trees", "max_depth").first()
+    if best is None:
+        return scored.withColumns({"rmse": F.lit(None).cast("double"), "best": F.lit(False)})
+    log.info("Best candidate: %s, with RMSE %s", best.scope, best.rmse)
+    ModelRegistry(spark, models).publish(candidates.where(name == best.scope).withColumn("rmse", F.lit(best.rmse)))
+    one_per_candidate = errors.select("scope", "rmse", (F.col("scope") == best.scope).alias("best"))
+    return scored.join(F.broadcast(one_per_candidate), "scope")
 
 
 def train_lookback_model(
@@ -158,7 +159,7 @@ def feature_importance(features: DataFrame, boosting: Boosting = DEFAULTS) -> Da
         return F.when(both_vary, F.try_divide(F.covar_pop(value, LABEL), F.stddev_pop(value) * F.stddev_pop(LABEL)))
 
     correlations = F.array(*(correlation(F.col("x")[slot]) for slot in range(len(FEATURES))))
-    model = fit_trees(bin_examples(examples), boosting).select("importances").first()
+    model = fit_trees(bin_examples(examples, boosting.bins), boosting).select("importances").first()
     described = examples.agg(
         F.count("*").alias("examples"),
         F.lit(list(FEATURES)).alias("feature"),
@@ -176,7 +177,7 @@ def assemble(features: DataFrame, scope: Column) -> DataFrame:
 
 def _train(examples: DataFrame, registry: ModelRegistry, boosting: Boosting, **binning) -> DataFrame:
     """Fits on the training rows, measures on the test rows, and publishes whatever the error."""
-    fitted = fit_trees(bin_examples(_part(examples, TRAIN), **binning), boosting)
+    fitted = fit_trees(bin_examples(_part(examples, TRAIN), boosting.bins, **binning), boosting)
     errors = with_predictions(_part(examples, TEST), fitted).groupBy("scope").agg(_rmse())
     saved = registry.publish(fitted.join(errors, "scope", "left"))
     report = saved.select("model_id", "scope", "train_rows", "rmse").orderBy("scope")

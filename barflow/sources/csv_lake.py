@@ -74,11 +74,11 @@ class CsvLake:
 
         Only the months of `days` are listed, and only the files of those days are opened.
         """
-        folders = paths.literal_pattern(self.path)
-        if days is not None:
-            folders += "/*/{" + ",".join(sorted({f"{day.year}/{day.month}" for day in days})) + "}"
+        root = paths.literal_pattern(self.path)
+        patterns = {root} if days is None else {f"{root}/*/{day.year}/{day.month}" for day in days}
+        folders = sorted(folder for pattern in patterns for folder in paths.matching(self.spark, pattern))
         reader = self.spark.read.format(source).options(recursiveFileLookup=True, pathGlobFilter="data_*.csv")
-        rows = reader.load([folders] if days != [] and paths.matches_any(self.spark, folders) else [])
+        rows = reader.load(list(map(paths.literal_pattern, folders)))
         uri, root_depth = F.col("_metadata.file_path"), len(re.split("/+", paths.qualified(self.spark, self.path)))
         return _of_days(rows, uri, days).select(
             "*",

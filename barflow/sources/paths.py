@@ -21,9 +21,9 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
+def matching(spark: SparkSession, pattern: str) -> list[str]:
     files, location = resolve(spark, pattern)
-    return bool(files.globStatus(location))
+    return [entry.getPath().toString() for entry in files.globStatus(location) or []]
 
 
 def qualified(spark: SparkSession, path: str) -> str:

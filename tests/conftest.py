@@ -5,8 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from barflow.common import skew
-from barflow.operators import envelopes, sequences
 from barflow.session import build_session
 from tests import made_up
 
@@ -16,10 +14,11 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving, on which no result may depend."""
     settings = {
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
     }
-    session = build_session("tests", local_cores=4, settings=settings)
+    session = build_session("tests", local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -51,10 +50,7 @@ def empty_tables(tmp_path_factory) -> str:
 
 @pytest.fixture
 def tiny_blocks(monkeypatch):
-    """Shrinks blocks and slices, so that small tables take the paths that large and skewed ones do."""
-    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 3)
-    monkeypatch.setattr(sequences, "ARRIVAL_BLOCK_BITS", 3)
-    monkeypatch.setattr(envelopes, "INDEX_BLOCK_BITS", 2)
+    made_up.shrink_blocks(monkeypatch)
 
 
 @pytest.fixture

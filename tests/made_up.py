@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from barflow import schemas
+from barflow.common import skew
+from barflow.operators import envelopes, sequences
 from barflow.schemas import VALUES
 from barflow.sources.csv_lake import folder_name
 from barflow.sources.tables import INPUT_SCHEMAS, table_path
@@ -42,6 +44,13 @@ _TYPES = {
 }
 
 
+def shrink_blocks(patch) -> None:
+    """Make small tables take the paths that large and skewed ones do."""
+    patch.setattr(skew, "ROWS_PER_SLICE", 3)
+    patch.setattr(sequences, "ARRIVAL_BLOCK_BITS", 3)
+    patch.setattr(envelopes, "INDEX_BLOCK_BITS", 2)
+
+
 def minute(number: float, start: datetime = START) -> datetime:
     return start + timedelta(minutes=number)
 

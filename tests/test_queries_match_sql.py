@@ -1,29 +1,60 @@
 """Every query that has a SQL statement returns what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barflow.queries.catalog import all_queries
 from barflow.queries.plain_sql import sql_for
 from barflow.schemas import FEATURES
 from tests.compare import assert_same_rows, run_sql
+from tests.made_up import shrink_blocks
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if sql_for(query)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_standard_tables(spark, tables, name):
-    assert_same_rows(QUERIES[name](spark, tables), run_sql(sql_for(QUERIES[name]), tables))
+def run_side_by_side(request, spark, folder: str):
+    """Start the queries of all selected tests of a class. On small tables, one alone leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def standard_results(request, spark, tables):
+    yield from run_side_by_side(request, spark, tables)
+
+
+@pytest.fixture(scope="class")
+def odd_results(request, spark, odd_tables):
+    with pytest.MonkeyPatch.context() as patch:
+        shrink_blocks(patch)
+        yield from run_side_by_side(request, spark, odd_tables)
+
+
+@pytest.fixture(scope="class")
+def empty_results(request, spark, empty_tables):
+    yield from run_side_by_side(request, spark, empty_tables)
+
+
+class TestStandardTables:
+    @pytest.mark.parametrize("name", STATED)
+    def test_matches_sql(self, standard_results, tables, name):
+        assert_same_rows(standard_results[name].result(), run_sql(sql_for(QUERIES[name]), tables))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_every_hot_key_split(spark, odd_tables, tiny_blocks, name):
-    expected = run_sql(sql_for(QUERIES[name]), odd_tables)
-    assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, odd_tables), expected)
+class TestOddRowsWithEveryHotKeySplit:
+    @pytest.mark.parametrize("name", STATED)
+    def test_matches_sql(self, odd_results, odd_tables, name):
+        expected = run_sql(sql_for(QUERIES[name]), odd_tables)
+        assert expected.num_rows
+        assert_same_rows(odd_results[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_tables, name):
-    expected = [(feature, 0, 0.0, None) for feature in FEATURES] if name == "feature_importance" else []
-    assert QUERIES[name](spark, empty_tables).collect() == expected
+class TestEmptyTables:
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_finds_nothing(self, empty_results, name):
+        expected = [(feature, 0, 0.0, None) for feature in FEATURES] if name == "feature_importance" else []
+        assert [tuple(row.values()) for row in empty_results[name].result().to_pylist()] == expected
