@@ -66,10 +66,12 @@ JOBS: dict[str, Callable] = {
     "track-latest": serving.track_latest,
     "track-trails": serving.track_trails,
     "score-forecasts": serving.score_forecasts,
+    "read-dashboard": serving.read_dashboard,
     "compact-output": maintenance.compact_output,
     "query": run_query,
 }
 
+_PRINTED = ("query", "read-dashboard")
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, FileFeed: parse_feed, KafkaTopic: parse_feed}
 
 
@@ -84,7 +86,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = JOBS[name](spark, **options)
     if result_path:
         result.write.parquet(result_path)
-    elif JOBS[name] is run_query:
+    elif name in _PRINTED:
         result.show(truncate=40)
 
 

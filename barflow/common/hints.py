@@ -24,7 +24,7 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def on_every_core(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out a scan that has fewer splits than the cluster has cores. A large input is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
+def on_every_core(messages: DataFrame) -> DataFrame:
+    """Deal out a scan whose splits would leave most cores idle: payloads compress well but are slow to parse."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(cores, "symbol", "seq") if 2 * messages.rdd.getNumPartitions() <= cores else messages

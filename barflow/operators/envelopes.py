@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.common.hints import computed_once, on_every_core
+from barflow.common.hints import computed_once
 from barflow.common.scratch import materialize
 from barflow.functions.arrays import consecutive_runs
 from barflow.functions.lake_paths import lake_path
@@ -23,7 +23,7 @@ def parse_envelopes(messages: DataFrame, values: tuple[str, ...] = VALUES) -> Da
 
     A value that is missing or not valid is null. `bars` itself is null for an unreadable payload.
     """
-    return computed_once(with_symbol(on_every_core(messages, "symbol", "seq")), bars=_bars(values))
+    return computed_once(with_symbol(messages), bars=_bars(values))
 
 
 def envelope_bars(envelopes: DataFrame) -> DataFrame:

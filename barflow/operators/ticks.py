@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.common.hints import computed_once
+from barflow.common.scratch import materialize
 from barflow.functions.parsing import TIME, finite_or_null, json_object, let, matches, parse_number, parse_time
 from barflow.functions.times import time_text
 from barflow.schemas import UNKEYED
@@ -45,6 +46,11 @@ def valid_ticks(messages: DataFrame) -> DataFrame:
     return _parsed(messages).where(_is_valid()).select(*messages.columns, "tick.*").drop("payload")
 
 
+def stored_ticks(messages: DataFrame) -> DataFrame:
+    """The valid ticks as a typed intermediate table, for operators that pass over them more than once."""
+    return materialize(valid_ticks(messages).drop("arrived_at"))
+
+
 def first_copies(ticks: DataFrame) -> DataFrame:
     """Of ticks equal in symbol, time and close, the one that came first. Another close is a correction and stays."""
     return ticks.groupBy("symbol", "ts", "close").agg(

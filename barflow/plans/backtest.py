@@ -10,10 +10,10 @@ from barflow.ml.registry import ModelRegistry, month_scope
 from barflow.ml.scoring import forecast, with_predictions
 from barflow.operators.features import features_known_at, forecast_cases, lookback_windows
 from barflow.operators.series import forecast_time
-from barflow.operators.ticks import valid_ticks
+from barflow.operators.ticks import stored_ticks
 from barflow.sources import paths
 from barflow.sources.batch_log import BatchLog
-from barflow.sources.tables import read_parquet
+from barflow.sources.tables import read_messages, read_parquet
 
 PREDICTION = "symbol string, ts timestamp_ntz, forecast_ts timestamp_ntz, prediction double, actual double"
 TICK_PREDICTION = "seq bigint, symbol string, ts timestamp_ntz, close double, bar_ts timestamp_ntz, prediction double"
@@ -32,7 +32,7 @@ def score_ticks(spark: SparkSession, messages: str, bars: str, models: str, outp
 
     That is the forecast of the previous month's model for the last bar that had ended; null if either is missing.
     """
-    ticks = valid_ticks(read_parquet(spark, messages, schemas.MESSAGE)).drop("arrived_at")
+    ticks = stored_ticks(read_messages(spark, messages))
     known = features_known_at(ticks, read_parquet(spark, bars, schemas.BAR))
     inputs = F.when(F.col("volatility").isNotNull(), F.array(*schemas.FEATURES))
     cases = known.withColumns({"x": inputs, "scope": month_scope(months_back=1)})

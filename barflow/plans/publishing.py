@@ -14,7 +14,7 @@ from barflow.operators.series import encode_cells, last_write_wins
 from barflow.operators.ticks import decode_ticks, tick_payload
 from barflow.sources.batch_log import BatchLog
 from barflow.sources.feeds import KafkaTopic
-from barflow.sources.tables import read_parquet
+from barflow.sources.tables import read_messages, read_parquet
 
 OUTGOING = f"{schemas.MESSAGE}, first_index bigint, row_count bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
 CURSOR = "symbol string, next_index bigint, next_seq bigint, last_ts timestamp_ntz"
@@ -48,7 +48,7 @@ def publish_ticks(spark: SparkSession, bars: str, output: str, topic: KafkaTopic
 def split_tick_messages(spark: SparkSession, messages: str, output: str) -> DataFrame:
     """Store valid messages as typed ticks under outcome=accepted, and the others as sent under outcome=rejected."""
     rejected = F.col("reject_reason").isNotNull()
-    decoded = decode_ticks(read_parquet(spark, messages, schemas.MESSAGE)).withColumns(
+    decoded = decode_ticks(read_messages(spark, messages)).withColumns(
         {"payload": F.when(rejected, F.col("payload")), "outcome": F.when(rejected, "rejected").otherwise("accepted")}
     )
     return BatchLog(spark, output, DECODED, partition_by=("outcome",)).add(decoded)

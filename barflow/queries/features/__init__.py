@@ -11,7 +11,7 @@ from barflow.ml.splits import random_split, time_split
 from barflow.operators import features
 from barflow.operators.cleaning import clean_bars
 from barflow.operators.sketches import feature_bins
-from barflow.operators.ticks import valid_ticks
+from barflow.operators.ticks import stored_ticks
 from barflow.plans import warehouse
 from barflow.plans.flows import run_daily_batch
 from barflow.schemas import FEATURES, LABEL, LOOKBACK
@@ -71,7 +71,7 @@ def lookback_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tick_feature_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each live tick with the batch features that were known at its time."""
-    ticks = valid_ticks(load_table(spark, sf_dir, "tick_messages")).drop("arrived_at")
+    ticks = stored_ticks(load_table(spark, sf_dir, "tick_messages"))
     return features.features_known_at(ticks, load_table(spark, sf_dir, "stored_bars"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.operators import quality, timeline
 from barflow.operators.sketches import distinct_points
-from barflow.operators.ticks import decode_ticks, valid_ticks
+from barflow.operators.ticks import decode_ticks, stored_ticks, valid_ticks
 from barflow.sources.tables import load_table
 
 HISTORY_END = datetime(2024, 11, 30, 23, 59)
@@ -59,7 +59,8 @@ def source_time_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rebase_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """History and ticks on one timeline, on which history ends at `HISTORY_END` and the ticks start a minute later."""
-    return timeline.rebase(load_table(spark, sf_dir, "stored_bars"), _ticks(spark, sf_dir), HISTORY_END)
+    ticks = stored_ticks(load_table(spark, sf_dir, "tick_messages"))
+    return timeline.rebase(load_table(spark, sf_dir, "stored_bars"), ticks, HISTORY_END)
 
 
 def merged_price_view(spark: SparkSession, sf_dir: str) -> DataFrame:

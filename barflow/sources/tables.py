@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barflow import schemas
+from barflow.common.hints import on_every_core
 from barflow.functions.parsing import parse_number, parse_time
 from barflow.functions.times import in_utc
 
@@ -28,7 +29,8 @@ def table_path(folder: str, name: str) -> str:
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the standard input tables of a data folder."""
-    return read_parquet(spark, table_path(folder, name), INPUT_SCHEMAS[name])
+    path, schema = table_path(folder, name), INPUT_SCHEMAS[name]
+    return read_messages(spark, path) if schema == schemas.MESSAGE else read_parquet(spark, path, schema)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -36,6 +38,10 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
 
 
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    return on_every_core(read_parquet(spark, path, schemas.MESSAGE))
+
+
 def read_bars_csv(spark: SparkSession, path: str, symbol: str | None = None, infer: bool = False) -> DataFrame:
     """Bars from CSV files that share one header. Files without a symbol column hold the one given as `symbol`.
 

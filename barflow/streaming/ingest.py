@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import schemas
+from barflow.common.hints import on_every_core
 from barflow.common.scratch import cached
 from barflow.operators.cleaning import clean_bars, is_complete
 from barflow.operators.envelopes import envelope_bars, first_of_each_day, parse_envelopes, with_lake_day
@@ -35,8 +36,8 @@ def ingest_envelopes(spark: SparkSession, feed: Feed, lake: str, raw_table: str,
     landed, rejects = open_landed_days(spark, output), open_rejects(spark, output)
 
     def ingest(messages: DataFrame, batch_id: int) -> None:
-        parsed = parse_envelopes(messages).withColumn("payload", F.when(F.col("bars").isNull(), F.col("payload")))
-        with cached(with_lake_day(parsed)) as envelopes:
+        parsed = with_lake_day(parse_envelopes(on_every_core(messages)))
+        with cached(parsed.withColumn("payload", F.when(F.col("bars").isNull(), F.col("payload")))) as envelopes:
             days = first_of_each_day(envelopes)
             write_day_files(days.withColumn("text", csv_text("bars")), lake, replace=False)
             landed.write(days, batch_id)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import schemas
+from barflow.common.hints import on_every_core
 from barflow.common.scratch import cached
 from barflow.functions.times import MINUTE, day_of
 from barflow.operators.activity import feed_sessions, hourly_lags, merge_candles, merge_sessions, tick_candles
@@ -57,7 +58,7 @@ def deduplicate_ticks(spark: SparkSession, feed: Feed, output: str) -> BatchLog:
     table = open_unique_ticks(spark, output)
 
     def append(messages: DataFrame, batch_id: int) -> None:
-        ticks = with_day(first_copies(valid_ticks(messages)))
+        ticks = with_day(first_copies(valid_ticks(on_every_core(messages))))
         if not batch_id:
             table.write(ticks, batch_id)
             return
@@ -76,7 +77,7 @@ def build_candles(
     table = open_candles(spark, output)
 
     def add(messages: DataFrame, batch_id: int) -> None:
-        table.write(tick_candles(valid_ticks(messages), width_seconds, grace_seconds), batch_id)
+        table.write(tick_candles(valid_ticks(on_every_core(messages)), width_seconds, grace_seconds), batch_id)
 
     run_stream(feed.open(spark), feed, output, add)
     return table

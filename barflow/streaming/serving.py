@@ -43,6 +43,11 @@ def open_waiting_puts(spark: SparkSession, output: str) -> BatchLog:
     return BatchLog(spark, f"{output}/waiting_puts", f"{schemas.PUT}, batch_id bigint", sort_by=("written_at",))
 
 
+def read_dashboard(spark: SparkSession, output: str, points: int = schemas.TRAIL_POINTS) -> DataFrame:
+    """The newest real and predicted points of every symbol in the serving table that a job keeps in `output`."""
+    return recent_points(open_series(spark, output).read(), points).select("series", "symbol", "recency", "ts", "close")
+
+
 def upsert_series(spark: SparkSession, feed: Feed, output: str) -> BatchLog:
     """Keep the serving table up to date: a later put replaces an earlier one for the same series, symbol and time."""
     table = open_series(spark, output)

@@ -4,8 +4,11 @@ import pytest
 
 from barflow.cli import JOBS, build_parser, main
 from barflow.ml.registry import ModelRegistry
+from barflow.queries.plain_sql import sql_for
+from barflow.queries.serving import stream_recent_trails
 from barflow.sources.feeds import FileFeed
 from barflow.sources.tables import table_path
+from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -35,3 +38,9 @@ def test_from_deliveries_to_a_saved_model(spark, odd_tables, tmp_path, caplog):
 def test_a_query_prints_its_first_rows(spark, odd_tables, capsys):
     main(["query", "--name", "latest_points", "--tables", odd_tables])
     assert "real_close" in capsys.readouterr().out
+
+
+def test_the_dashboard_shows_what_a_stream_job_stored(spark, odd_tables, tmp_path):
+    main(["upsert-series", "--feed", table_path(odd_tables, "series_puts"), "--output", str(tmp_path)])
+    main(["read-dashboard", "--output", str(tmp_path), "--result", str(tmp_path / "trails")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "trails")), run_sql(sql_for(stream_recent_trails), odd_tables))
