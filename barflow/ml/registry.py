@@ -23,6 +23,11 @@ SCHEMA = (
 )
 
 
+def pooled_scope() -> Column:
+    """The scope of a model for all symbols. A bare literal would turn every join on it into a cross join."""
+    return F.when(F.col("symbol").isNotNull(), POOLED)
+
+
 def month_scope(ts: Column | str = "ts", months_back: int = 0) -> Column:
     """The scope of a month's model: the month's first day as text."""
     return F.add_months(month_of(ts), -months_back).cast("string")

@@ -28,13 +28,21 @@ def with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", day_of("ts"))
 
 
+def join_summaries(blocks: DataFrame, summaries: DataFrame, block: str = "day") -> DataFrame:
+    """Send one row per block to where the blocks already lie.
+
+    Spark cannot estimate the size of collected arrays, and left to itself may broadcast the blocks instead.
+    """
+    return blocks.join(summaries.hint("shuffle_hash"), ["symbol", block])
+
+
 def numbered(bars: DataFrame, name: str) -> DataFrame:
     """Add each bar's position by `ts` within its symbol, from 0."""
     bars = _blocked(with_day(bars), "day")
     before = F.coalesce(F.sum("count").over(_earlier(["symbol"], ["day"])), F.lit(0))
     offsets = bars.groupBy("symbol", "day").count().select("symbol", "day", before.alias("_offset"))
     in_day = bars.withColumn(name, F.row_number().over(Window.partitionBy("symbol", "day").orderBy("ts")))
-    joined = in_day.join(offsets, ["symbol", "day"])
+    joined = join_summaries(in_day, offsets)
     return joined.withColumn(name, F.col("_offset") + F.col(name) - 1).drop("_offset", "day")
 
 
@@ -44,7 +52,7 @@ def max_before(rows: DataFrame, value: Column, order: list[Column | str], name:
     tops = rows.groupBy("symbol", block).agg(F.max(value).alias("_top"))
     carried = tops.select("symbol", block, F.max("_top").over(_earlier(["symbol"], [block])).alias("_carried"))
     inside = rows.withColumn(name, F.max(value).over(_earlier(["symbol", block], order)))
-    return inside.join(carried, ["symbol", block]).withColumn(name, F.greatest(name, "_carried")).drop("_carried")
+    return join_summaries(inside, carried, block).withColumn(name, F.greatest(name, "_carried")).drop("_carried")
 
 
 def packed(rows: DataFrame, order: str, block: str = "day") -> DataFrame:
@@ -59,7 +67,7 @@ def trailing_closes(rows: DataFrame, size: int, order: str = "ts", block: str =
     """
     rows = spread_by(_blocked(rows, block), "symbol", block)
     successors = F.concat(F.slice("rows", 2, F.size("rows")), F.array("following"))
-    blocks = _collected(rows, order, block).join(_surroundings(rows, size, order, block), ["symbol", block])
+    blocks = join_summaries(_collected(rows, order, block), _surroundings(rows, size, order, block), block)
     runs = blocks.select(
         "symbol",
         block,
@@ -94,7 +102,7 @@ def over_clock_frames(rows: DataFrame, columns: dict[str, Column], before: int =
         raise ValueError("A clock frame reaches one day at most.")
     days = F.array_distinct(F.array(*(day_of(plus_seconds("ts", shift)) for shift in sorted({-after, 0, before}))))
     lent = rows.select("*", epoch_seconds("ts").alias("_second"), F.explode(days).alias("_frame_day"))
-    own = lent.withColumns(columns).where(F.col("_frame_day") == day_of("ts"))
+    own = spread_by(lent, "symbol", "_frame_day").withColumns(columns).where(F.col("_frame_day") == day_of("ts"))
     return own.drop("_second", "day").withColumnRenamed("_frame_day", "day")
 
 

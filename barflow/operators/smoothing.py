@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.common.hints import spread_by
-from barflow.operators.sequences import packed, with_day
+from barflow.operators.sequences import join_summaries, packed, with_day
 
 
 def smooth(values: np.ndarray, decays: np.ndarray, start: np.ndarray | float) -> np.ndarray:
@@ -51,7 +51,7 @@ def with_starting_levels(days: DataFrame, decays: np.ndarray, seed: Literal["fir
 
     summaries = days.select("symbol", "day", summary("values").alias("summary")).select("symbol", "day", "summary.*")
     schema = "symbol string, day date, start array<double>, seed double, value_count bigint"
-    return days.join(spread_by(summaries, "symbol").groupBy("symbol").applyInArrow(chained, schema), ["symbol", "day"])
+    return join_summaries(days, spread_by(summaries, "symbol").groupBy("symbol").applyInArrow(chained, schema))
 
 
 def exponential_averages(bars: DataFrame, spans: Sequence[int] = (6, 32)) -> DataFrame:

@@ -15,7 +15,7 @@ from barflow.common.skew import salted_join
 from barflow.functions.times import moment, month_of
 from barflow.ml.binning import bin_examples
 from barflow.ml.boosting import Boosting, first_trees, fit_trees
-from barflow.ml.registry import POOLED, ModelRegistry, month_scope
+from barflow.ml.registry import POOLED, ModelRegistry, month_scope, pooled_scope
 from barflow.ml.scoring import with_predictions
 from barflow.ml.splits import TEST, TRAIN, random_split
 from barflow.operators.evaluation import root_mean_square
@@ -46,7 +46,7 @@ def retrain_month(
     if year is None:
         latest = next((day for day in reversed(table.days()) if not table.read([day]).isEmpty()), date.min)
         year, month = latest.year, latest.month
-    examples = random_split(assemble(table.read_month(year, month), F.lit(POOLED)))
+    examples = random_split(assemble(table.read_month(year, month), pooled_scope()))
     if _part(examples, TRAIN).isEmpty():
         examples = examples.withColumn("split", F.lit(TRAIN))
     saved = _train(examples, ModelRegistry(spark, models), boosting)
@@ -115,7 +115,7 @@ def tune_trees(
 
     One fit per depth suffices, since the shorter candidates are its first trees.
     """
-    examples = materialize(assemble(_features(spark, bars), F.lit(POOLED)))
+    examples = materialize(assemble(_features(spark, bars), pooled_scope()))
     validates = F.col("ts") >= moment(validate_from)
     longest = (replace(DEFAULTS, trees=max(tree_counts), max_depth=depth) for depth in depths)
     fitted = fit_trees(bin_examples(examples.where(~validates)), *longest)
@@ -144,7 +144,7 @@ def train_lookback_model(
     windows = lookback_windows(read_parquet(spark, bars, schemas.BAR)).where(F.col(LABEL).isNotNull())
     # Windows are 32 times the size of their bars, so they are rebuilt for each pass instead of being stored.
     examples = windows.withColumnRenamed("closes", "x").withColumns(
-        {"scope": F.lit(POOLED), "split": F.when(held_out, TEST).otherwise(TRAIN)}
+        {"scope": pooled_scope(), "split": F.when(held_out, TEST).otherwise(TRAIN)}
     )
     saved = _train(examples, ModelRegistry(spark, models), boosting, shared_cuts=True)
     return with_predictions(examples, saved).drop("x")
@@ -152,7 +152,7 @@ def train_lookback_model(
 
 def feature_importance(features: DataFrame, boosting: Boosting = DEFAULTS) -> DataFrame:
     """Each feature's share of the squared error that a model's splits remove, and its correlation with the label."""
-    examples = materialize(assemble(features, F.lit(POOLED)))
+    examples = materialize(assemble(features, pooled_scope()))
 
     def correlation(value: Column) -> Column:
         both_vary = (F.min(value) < F.max(value)) & (F.min(LABEL) < F.max(LABEL))

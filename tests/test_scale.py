@@ -61,8 +61,9 @@ def test_a_payload_is_parsed_once_however_it_is_filtered(spark, tables):
 @pytest.mark.parametrize(
     "name", ["lookback_vectors", "exponential_average", "compare_saved_models", "bar_gaps", "fit_volatility_model"]
 )
-def test_context_from_other_days_costs_no_second_scan(spark, tables, name):
-    assert final_plan(QUERIES[name](spark, tables)).count("FileScan") == 1
+def test_context_from_other_days_costs_no_second_scan_and_no_broadcast(spark, tables, name):
+    plan = final_plan(QUERIES[name](spark, tables))
+    assert (plan.count("FileScan"), plan.count("Broadcast")) == (1, 0)
 
 
 @pytest.mark.parametrize("name", ["serving_feed", "worst_forecasts", "top_daily_movers"])
