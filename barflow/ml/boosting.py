@@ -1,8 +1,8 @@
 """Gradient-boosted regression trees on binned examples, one model per scope.
 
 Scopes whose cells are known to be few are fitted side by side, each in a task. Any other scope is fitted across the
-cluster by MLlib's `GBTRegressor`. Both follow MLlib's rule for squared loss and so give the same model: the first tree
-fits the label, and each later one adds `step` times its fit to the gradient, which is twice the residual.
+cluster by MLlib's `GBTRegressor`. Both follow MLlib's rule for squared loss: the first tree fits the label, and each
+later one adds `step` times its fit to the gradient, which is twice the residual.
 """
 
 from collections.abc import Iterator
@@ -96,18 +96,22 @@ def first_trees(models: DataFrame, trees: int) -> DataFrame:
 
 def _boost(codes: np.ndarray, weights: np.ndarray, totals: np.ndarray, settings: Boosting) -> Iterator[_Node]:
     """Grows each tree level by level. `codes` has a row per feature, and node n has children 2n + 1 and 2n + 2."""
-    cells, bins = np.arange(len(weights)), int(codes.max()) + 2
+    cells, bins = np.arange(len(weights)), int(codes.max()) + 1
     noise = 1e-13 * np.abs(totals / weights).max()
-    residuals = totals.copy()
+    amounts = np.stack([weights, totals])  # per cell: its examples, and the sum of their residuals
     for tree in range(settings.trees):
         rate = 2 * settings.step if tree else 1.0
         places, is_open = np.zeros(len(weights), np.intp), np.array([True])
         for level in range(settings.max_depth + 1):
             width = 1 << level
-            means = np.bincount(places, residuals, width) / np.maximum(np.bincount(places, weights, width), 1)
+            means = np.bincount(places, amounts[1], width) / np.maximum(np.bincount(places, weights, width), 1)
             gains = np.zeros(width)
             if level < settings.max_depth:
-                features, last_bins, gains = _best_splits(codes, places, weights, residuals, width, bins, noise)
+                if level == 0:
+                    histograms = _histograms(codes, amounts, places, width, bins)
+                else:
+                    histograms = _child_histograms(histograms, codes, amounts, places)
+                features, last_bins, gains = _best_splits(histograms, noise)
                 places = 2 * places + (codes[features[places], cells] > last_bins[places])
             for place in np.flatnonzero(is_open).tolist():
                 n = width - 1 + place
@@ -116,25 +120,34 @@ def _boost(codes: np.ndarray, weights: np.ndarray, totals: np.ndarray, settings:
                 else:
                     yield _Node(tree, n, rate * means[place])
             is_open = np.repeat(gains > 0, 2)
-        residuals -= rate * means[places] * weights
-
-
-def _best_splits(
-    codes: np.ndarray,
-    places: np.ndarray,
-    weights: np.ndarray,
-    residuals: np.ndarray,
-    width: int,
-    bins: int,
-    noise: float,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each of a level's `width` nodes, the feature and last bin that cut squared error most, and by how much."""
-    offsets = places * bins
-    histograms = np.empty((2, len(codes), width * bins))
+        amounts[1] -= rate * means[places] * weights
+
+
+def _histograms(codes: np.ndarray, amounts: np.ndarray, places: np.ndarray, width: int, bins: int) -> np.ndarray:
+    """Sums indexed by amount, node of the level, feature and bin."""
+    sums, offsets = np.empty((2, len(codes), width * bins)), places * bins
     for feature, code in enumerate(codes):
         slots = offsets + code
-        histograms[:, feature] = np.bincount(slots, weights, width * bins), np.bincount(slots, residuals, width * bins)
-    count_below, sum_below = histograms.reshape(2, -1, width, bins).transpose(0, 2, 1, 3).cumsum(axis=3)
+        sums[:, feature] = [np.bincount(slots, amount, width * bins) for amount in amounts]
+    return sums.reshape(2, -1, width, bins).swapaxes(1, 2)
+
+
+def _child_histograms(parents: np.ndarray, codes: np.ndarray, amounts: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Sums only the smaller child of each node; its sibling is the parent less that."""
+    _, width, features, bins = parents.shape
+    nodes, smaller = np.arange(width), np.bincount(places, minlength=2 * width).reshape(-1, 2).argmin(axis=1)
+    cells = np.flatnonzero(places & 1 == smaller[places >> 1])
+    summed = _histograms(codes.take(cells, axis=1), amounts.take(cells, axis=1), places[cells] >> 1, width, bins)
+    children = np.empty((2, 2 * width, features, bins))
+    children[:, 2 * nodes + smaller] = summed
+    children[:, 2 * nodes + 1 - smaller] = (parents - summed) * (parents[0] > summed[0])
+    return children
+
+
+def _best_splits(histograms: np.ndarray, noise: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each node of a level, the feature and last bin that cut squared error most, and by how much."""
+    _, width, _, bins = histograms.shape
+    count_below, sum_below = histograms.cumsum(axis=3)
     count, count_above = count_below[..., -1:], count_below[..., -1:] - count_below
     gap = sum_below / np.maximum(count_below, 1) - (sum_below[..., -1:] - sum_below) / np.maximum(count_above, 1)
     gains = (count_below * count_above / np.maximum(count, 1) * gap**2 * (np.abs(gap) > noise)).reshape(width, -1)

@@ -5,22 +5,27 @@ from pyspark.sql import functions as F
 
 from barflow.common.scratch import materialize
 from barflow.common.skew import SALT, salted
+from barflow.functions.arrays import array_sum
 from barflow.functions.times import MINUTE, day_of, month_of, plus_seconds, seconds_between
 from barflow.operators.sequences import clock_frame, over_clock_frames, trailing_closes, value_at, with_day
-from barflow.schemas import FEATURES, HORIZON_SECONDS, LABEL, LOOKBACK
+from barflow.schemas import FEATURES, HORIZON_SECONDS, LABEL, LOOKBACK, VALUES
 
 FRAME_BARS = 6
 
 
-def _features(frame: WindowSpec) -> dict[str, Column]:
+def _features(moving_avg: Column, volatility: Column) -> dict[str, Column]:
     return {
         "price_avg": (F.col("high") + F.col("low")) / 2,
         "price_change": F.col("close") - F.col("open"),
-        "moving_avg": F.avg("close").over(frame),
-        "volatility": F.stddev_samp("close").over(frame),
+        "moving_avg": moving_avg,
+        "volatility": volatility,
     }
 
 
+def _features_over(frame: WindowSpec) -> dict[str, Column]:
+    return _features(F.avg("close").over(frame), F.stddev_samp("close").over(frame))
+
+
 def with_features(bars: DataFrame, frame_bars: int = FRAME_BARS) -> DataFrame:
     """Add the four features, the label and its time `label_ts`. Frames count bars and restart with each `day`.
 
@@ -30,7 +35,7 @@ def with_features(bars: DataFrame, frame_bars: int = FRAME_BARS) -> DataFrame:
         bars = with_day(bars)
     in_day = Window.partitionBy("symbol", "day").orderBy("ts")
     label = {LABEL: F.lead("close").over(in_day), "label_ts": F.lead("ts").over(in_day)}
-    return bars.withColumns(_features(in_day.rowsBetween(1 - frame_bars, 0)) | label)
+    return bars.withColumns(_features_over(in_day.rowsBetween(1 - frame_bars, 0)) | label)
 
 
 def feature_rows(bars: DataFrame, frame_bars: int = FRAME_BARS) -> DataFrame:
@@ -38,10 +43,23 @@ def feature_rows(bars: DataFrame, frame_bars: int = FRAME_BARS) -> DataFrame:
     return with_features(bars, frame_bars).where(F.col("volatility").isNotNull() & F.col(LABEL).isNotNull())
 
 
+def long_feature_rows(bars: DataFrame, frame_bars: int = FRAME_BARS) -> DataFrame:
+    """`feature_rows` for bars whose `day`, being a lake file's, may hold any number of dates. Each date is a block."""
+    files = with_day(bars.withColumn("symbol", F.struct("symbol", "day")))
+    size, mean = F.size("closes"), F.col("mean")
+    framed = trailing_closes(files, frame_bars).where((size > 1) & F.col("next").isNotNull())
+    variance = array_sum("closes", lambda close: (close - mean) ** 2) / (size - 1)
+    deviation = F.when(F.array_min("closes") < F.array_max("closes"), F.sqrt(variance)).otherwise(0.0)
+    derived = _features(mean, deviation) | {LABEL: F.col("next.close"), "label_ts": F.col("next.ts")}
+    featured = framed.withColumn("mean", array_sum("closes") / size).withColumns(derived)
+    return featured.select("symbol.*", "ts", *VALUES, *derived)
+
+
 def continuous_features(bars: DataFrame, frame_seconds: int = 5 * MINUTE) -> DataFrame:
     """The features by clock time, across midnight, labelled with the close exactly one forecast horizon ahead."""
     frame = clock_frame(-frame_seconds, 0)
-    columns = {"frame_bars": F.count("*").over(frame), **_features(frame), LABEL: value_at("close", HORIZON_SECONDS)}
+    columns = {"frame_bars": F.count("*").over(frame), **_features_over(frame)}
+    columns[LABEL] = value_at("close", HORIZON_SECONDS)
     framed = over_clock_frames(bars, columns, before=frame_seconds, after=HORIZON_SECONDS)
     return framed.select("symbol", "ts", "close", *columns)
 

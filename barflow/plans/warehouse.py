@@ -9,11 +9,11 @@ from barflow import schemas
 from barflow.common.scratch import cached, materialize
 from barflow.functions.times import moment
 from barflow.operators.cleaning import clean_bars
-from barflow.operators.features import feature_rows
+from barflow.operators.features import feature_rows, long_feature_rows
 from barflow.operators.lake import bars_per_file
 from barflow.operators.sequences import with_day
 from barflow.sources.batch_log import BatchLog
-from barflow.sources.csv_lake import Lake, open_lake
+from barflow.sources.csv_lake import open_lake
 from barflow.sources.day_table import DayTable, by_day, days_in
 from barflow.sources.keyed import load_new_rows, open_keyed
 from barflow.sources.tables import read_parquet
@@ -37,7 +37,7 @@ def build_features(
     if landed_before:
         bars = bars.where(F.col("landed_at") < moment(landed_before))
     processed = with_day(bars).select(SYMBOL_DAY).distinct()
-    return _store(with_day(clean_bars(bars)), processed, warehouse, feature_table)
+    return _store(feature_rows(by_day(with_day(clean_bars(bars)))), processed, warehouse, feature_table)
 
 
 def days_landed_since(bars: DataFrame, since: datetime) -> DataFrame:
@@ -56,7 +56,7 @@ def refresh_features(
         nearby = with_day(bars.where(F.col("ts") >= moment(days[0]))).where(F.col("day").isin(days))
         # Cleaning comes before the join, because it bounds the rows of a symbol's day.
         affected = with_day(clean_bars(nearby)).join(touched, SYMBOL_DAY, "left_semi")
-        _store(affected, touched, warehouse, feature_table)
+        _store(feature_rows(by_day(affected)), touched, warehouse, feature_table)
     return touched
 
 
@@ -67,8 +67,9 @@ def process_lake_day(
     if day:
         return backfill_features(spark, lake, warehouse, day, day, feature_table)
     source = open_lake(spark, lake)
-    newest = materialize(source.files().groupBy("symbol").agg(F.max("day").alias("day")))
-    return _process_files(source, newest, warehouse, feature_table)
+    newest = source.files().groupBy("symbol").agg(F.max("day").alias("day"), F.max_by("long", "day").alias("long"))
+    newest = materialize(newest)
+    return _process_files(source.lines(days_in(newest), newest), newest, warehouse, feature_table)
 
 
 def backfill_features(
@@ -77,27 +78,30 @@ def backfill_features(
     """Store the features of all lake files from the first to the last day, in one pass."""
     days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
     source = open_lake(spark, lake)
-    return _store(bars_per_file(source.lines(days)), source.files(days).select(SYMBOL_DAY), warehouse, feature_table)
+    return _process_files(source.lines(days), source.files(days), warehouse, feature_table)
 
 
 def process_waiting_days(landed: DataFrame, lake: str, warehouse: str, feature_table: str | None = None) -> DayTable:
-    """Store the features of the `landed` symbols and days that no earlier call has finished."""
+    """Store the features of the symbols and days that envelopes have `landed` and no earlier call has finished."""
     spark = landed.sparkSession
     finished = BatchLog(spark, f"{warehouse}/_processed", "symbol string, day date", compact_every=100)
     waiting = materialize(landed.join(finished.read(), SYMBOL_DAY, "left_anti"))
-    table = _process_files(open_lake(spark, lake), waiting, warehouse, feature_table)
+    bars = bars_per_file(open_lake(spark, lake).lines(days_in(waiting), waiting))
+    table = _store(feature_rows(by_day(bars)), waiting, warehouse, feature_table)
     finished.add(waiting)
     return table
 
 
-def _process_files(source: Lake, files: DataFrame, warehouse: str, feature_table: str | None) -> DayTable:
-    return _store(bars_per_file(source.lines(days_in(files), files)), files, warehouse, feature_table)
+def _process_files(lines: DataFrame, files: DataFrame, warehouse: str, feature_table: str | None) -> DayTable:
+    bars = bars_per_file(lines)
+    features = feature_rows(by_day(bars)) if files.where("long").isEmpty() else by_day(long_feature_rows(bars), "ts")
+    return _store(features, files.select(SYMBOL_DAY), warehouse, feature_table)
 
 
-def _store(bars: DataFrame, processed: DataFrame, warehouse: str, feature_table: str | None) -> DayTable:
-    spark = bars.sparkSession
+def _store(features: DataFrame, processed: DataFrame, warehouse: str, feature_table: str | None) -> DayTable:
+    spark = features.sparkSession
     table = open_warehouse(spark, warehouse)
-    features = feature_rows(by_day(bars)).select(table.columns)
+    features = features.select(table.columns)
     if feature_table is None:
         table.replace(features, processed)
         return table

@@ -26,6 +26,7 @@ from barflow.sources.tables import read_parquet
 
 FILE_COLUMNS = ["file_path", "symbol", "day"]
 LINE_COLUMNS = [*FILE_COLUMNS, "line_no", "line_text", "header"]
+LONG_FILE_LINES = 100_000  # more than a day has seconds
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,9 @@ class LineArchive:
     path: str
 
     def files(self, days: list[date] | None = None) -> DataFrame:
-        return _of_days(self._index, F.col("file_path"), days).select(FILE_COLUMNS)
+        """The day files, each marked `long` if it is too large for one task."""
+        is_long = F.col("count") > LONG_FILE_LINES
+        return _of_days(self._index, F.col("file_path"), days).select(*FILE_COLUMNS, is_long.alias("long"))
 
     def lines(self, days: list[date] | None = None, files: DataFrame | None = None) -> DataFrame:
         rows = _of_days(read_parquet(self.spark, self.path, schemas.LAKE_LINE), F.col("file_path"), days)
@@ -55,11 +58,12 @@ class LineArchive:
 class CsvLake:
     spark: SparkSession
     path: str
-    whole_file_bytes: int = 16 << 20  # larger files are read in splits
+    whole_file_bytes: int = 8 << 20  # larger files are read in splits
 
     def files(self, days: list[date] | None = None) -> DataFrame:
-        """The day files, found by listing alone."""
-        return _named(self._scan("binaryFile", days)).select(FILE_COLUMNS)
+        """The day files, found by listing alone, each marked `long` if it is too large for one task."""
+        is_long = F.col("file_size") > self.whole_file_bytes
+        return _named(self._scan("binaryFile", days)).select(*FILE_COLUMNS, is_long.alias("long"))
 
     def lines(self, days: list[date] | None = None, files: DataFrame | None = None) -> DataFrame:
         """Lines of the day files, optionally only of `days` and of the symbol-days in `files`."""

@@ -30,7 +30,7 @@ class FileFeed:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic keyed by symbol. Needs Spark's Kafka connector on the class path."""
+    """A topic keyed by symbol, or an unkeyed one with a single partition. Needs Spark's Kafka connector."""
 
     servers: str
     topic: str

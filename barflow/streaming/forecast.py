@@ -156,12 +156,15 @@ def _forecast_rows(windows: DataFrame, prediction: Column) -> DataFrame:
 def _takeovers(versions: DataFrame, ticks: DataFrame) -> dict[int, datetime]:
     """The models that serve some of the ticks, greatest id first, each with the time from which it does."""
     first, last = ticks.agg(F.min("arrived_at"), F.max("arrived_at")).first()
-    takeovers = {}
-    if first is not None:
-        available = versions.where(F.col("saved_at") <= moment(last)).select("model_id", "saved_at")
-        for model_id, saved_at in sorted(available.collect(), reverse=True):
-            if not takeovers or first < min(takeovers.values()) > saved_at:
-                takeovers[model_id] = saved_at
+    if first is None:
+        return {}
+    takeovers, served_from = {}, datetime.max
+    available = versions.where(F.col("saved_at") <= moment(last)).select("model_id", "saved_at")
+    for model_id, saved_at in sorted(available.collect(), reverse=True):
+        if saved_at < served_from:
+            takeovers[model_id] = served_from = saved_at
+        if served_from <= first:
+            break
     return takeovers
 
 

@@ -15,6 +15,7 @@ from barflow.plans import lake, loading, publishing, warehouse
 from barflow.plans.flows import run_daily_batch
 from barflow.queries import features, messages, serving
 from barflow.queries.plain_sql import sql_for
+from barflow.sources import csv_lake
 from barflow.sources.batch_log import BatchLog
 from barflow.sources.csv_lake import CsvLake, LineArchive
 from barflow.sources.day_table import DayTable
@@ -85,6 +86,12 @@ def test_backfill_from_files_in_any_order_and_after_a_stop(spark, odd_tables, od
         assert_same_rows(warehouse.open_warehouse(spark, path).read(), expected)
 
 
+@pytest.mark.parametrize("query", [features.backfill_features, features.newest_lake_day_features])
+def test_files_too_long_for_one_task_give_the_same_features(spark, odd_tables, monkeypatch, query):
+    monkeypatch.setattr(csv_lake, "LONG_FILE_LINES", 5)
+    assert_same_rows(query(spark, odd_tables), run_sql(sql_for(query), odd_tables))
+
+
 def test_a_range_without_files_fails_nothing(spark, odd_lake, tmp_path):
     table = warehouse.backfill_features(spark, odd_lake, str(tmp_path), date(2020, 1, 30), date(2020, 2, 2))
     assert closes_of(table) == []
