@@ -53,7 +53,8 @@ def read_bars_csv(spark: SparkSession, path: str, symbol: str | None = None, inf
     types = dict(rows.dtypes)
     ts = in_utc("timestamp") if types["timestamp"] == "timestamp" else parse_time(F.col("timestamp").cast("string"))
     values = (parse_number(F.col(name).cast("string")).alias(name) for name in schemas.VALUES)
-    return rows.select((F.col("symbol") if symbol is None else F.lit(symbol)).alias("symbol"), ts.alias("ts"), *values)
+    named = F.coalesce("symbol", F.lit("")) if symbol is None else F.lit(symbol)
+    return rows.select(named.alias("symbol"), ts.alias("ts"), *values)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
