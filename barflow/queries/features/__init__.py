@@ -16,7 +16,7 @@ from barflow.plans import warehouse
 from barflow.plans.flows import run_daily_batch
 from barflow.schemas import FEATURES, LABEL, LOOKBACK
 from barflow.sources.feeds import FileFeed
-from barflow.sources.tables import load_table, table_path
+from barflow.sources.tables import load_table, read_messages, table_path
 
 BACKFILL_DAYS = date(2023, 12, 9), date(2024, 3, 10)
 REFRESH_FROM = datetime(2024, 3, 1, 12)
@@ -71,7 +71,7 @@ def lookback_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tick_feature_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each live tick with the batch features that were known at its time."""
-    ticks = stored_ticks(load_table(spark, sf_dir, "tick_messages"))
+    ticks = stored_ticks(read_messages(spark, table_path(sf_dir, "tick_messages")))
     return features.features_known_at(ticks, load_table(spark, sf_dir, "stored_bars"))
 
 

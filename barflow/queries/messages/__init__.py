@@ -12,7 +12,7 @@ from barflow.plans import publishing
 from barflow.plans.loading import import_bars
 from barflow.schemas import BATCH_ROWS
 from barflow.sources.feeds import FileFeed
-from barflow.sources.tables import load_table, table_path
+from barflow.sources.tables import load_table, read_messages, table_path
 from barflow.streaming import ingest
 
 
@@ -26,17 +26,17 @@ def ingest_envelopes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def unpack_envelopes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every bar of every readable envelope as a typed row, incomplete and repeated ones included."""
-    return envelopes.envelope_bars(envelopes.parse_envelopes(load_table(spark, sf_dir, "bar_envelopes")))
+    return envelopes.envelope_bars(envelopes.parse_envelopes(_envelopes(spark, sf_dir)))
 
 
 def envelope_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each envelope's size, time span and lake path, and whether it lands, is skipped, is empty or is unreadable."""
-    return envelopes.envelope_manifest(load_table(spark, sf_dir, "bar_envelopes"))
+    return envelopes.envelope_manifest(_envelopes(spark, sf_dir))
 
 
 def lost_envelope_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ranges of source rows that never arrived, so that they can be requested again."""
-    return envelopes.lost_ranges(load_table(spark, sf_dir, "bar_envelopes"))
+    return envelopes.lost_ranges(_envelopes(spark, sf_dir))
 
 
 def decode_tick_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,3 +65,7 @@ def slice_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The batch of 1,440 bars that starts at the last batch boundary in the first half of history."""
     bars = load_table(spark, sf_dir, "stored_bars")
     return slice_at(bars, cursor=bars.count() // (2 * BATCH_ROWS) * BATCH_ROWS)
+
+
+def _envelopes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_messages(spark, table_path(sf_dir, "bar_envelopes"))

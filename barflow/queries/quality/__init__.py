@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barflow.operators import quality, timeline
 from barflow.operators.sketches import distinct_points
 from barflow.operators.ticks import decode_ticks, stored_ticks, valid_ticks
-from barflow.sources.tables import load_table
+from barflow.sources.tables import load_table, read_messages, table_path
 
 HISTORY_END = datetime(2024, 11, 30, 23, 59)
 
@@ -44,7 +44,7 @@ def bar_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tick_feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each symbol's live feed is rejected, repeated or out of order, per day of arrival."""
-    return quality.feed_health(decode_ticks(load_table(spark, sf_dir, "tick_messages")))
+    return quality.feed_health(decode_ticks(read_messages(spark, table_path(sf_dir, "tick_messages"))))
 
 
 def reconcile_batch_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def source_time_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rebase_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """History and ticks on one timeline, on which history ends at `HISTORY_END` and the ticks start a minute later."""
-    ticks = stored_ticks(load_table(spark, sf_dir, "tick_messages"))
+    ticks = stored_ticks(read_messages(spark, table_path(sf_dir, "tick_messages")))
     return timeline.rebase(load_table(spark, sf_dir, "stored_bars"), ticks, HISTORY_END)
 
 

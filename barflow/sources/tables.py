@@ -29,8 +29,7 @@ def table_path(folder: str, name: str) -> str:
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the standard input tables of a data folder."""
-    path, schema = table_path(folder, name), INPUT_SCHEMAS[name]
-    return read_messages(spark, path) if schema == schemas.MESSAGE else read_parquet(spark, path, schema)
+    return read_parquet(spark, table_path(folder, name), INPUT_SCHEMAS[name])
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -39,6 +38,7 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Messages for heavy work. A table too small to occupy the cluster is shuffled so that it does."""
     return on_every_core(read_parquet(spark, path, schemas.MESSAGE))
 
 
