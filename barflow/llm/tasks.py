@@ -1,6 +1,7 @@
 """Running NumPy code inside tasks with bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import Generic, TypeVar
 
 import numpy as np
@@ -34,6 +35,18 @@ class Shared(Generic[Value]):
         return box["value"]
 
 
+@contextmanager
+def shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files once its result is stored, not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def spans(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive ranges whose sizes sum to at most `limit`, or that hold a single item."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0
