@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from barflow.common.hints import computed_once
 from barflow.llm.byte_bpe import ByteBpe, read_ranks
 from barflow.llm.language_id import LanguageIdentifier
+from barflow.llm.language_model import LanguageModel
 from barflow.llm.licences import scan_licences
+from barflow.llm.near_duplicates import duplicate_classes
 from barflow.llm.packing import pack_documents
 from barflow.llm.quality import QualityClassifier
 from barflow.llm.token_cache import TOKEN_ID
@@ -22,7 +24,6 @@ from barflow.llm.vector_search import build_index, search
 from barflow.sources.tables import table_path
 
 GOOD_FROM, TOXIC_FROM = 0.5, 0.3  # a missed toxic text costs more than a false alarm
-END_ID = 1
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,6 +35,10 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
+def word_tokeniser(spark: SparkSession) -> Tokeniser:
+    return Tokeniser(spark, vocabulary_path("word_bpe_49k.json"), end_id=1)
+
+
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's canonical digest, and the licences that it is or names."""
     return scan_licences(read_table(spark, sf_dir, "documents"))
@@ -68,9 +73,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    tokeniser = Tokeniser(spark, vocabulary_path("word_bpe_49k.json"), END_ID)
-    pieces = pack_documents(read_table(spark, sf_dir, "documents"), tokeniser).withColumn("ids_crc32", F.crc32("ids"))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens")
+    pieces = pack_documents(read_table(spark, sf_dir, "documents"), word_tokeniser(spark))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens")
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,6 +90,26 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, by shingles of five words and a similarity of 0.8 or more."""
+    return duplicate_classes(read_table(spark, sf_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of nine tenths of them, beside a unigram baseline."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(0, of=10)
+    model = LanguageModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's language, learned from three quarters of them, and whether it is close enough to accept."""
     docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(2, of=4)
