@@ -21,7 +21,7 @@ from barflow.llm.words import Words, hash_strings, scramble, split_words
 STEM_LETTERS = 5  # a word's beginning is a term too, so that unseen inflections of a known word count
 MIN_EVIDENCE = 5.4  # log-likelihood ratio at which a term's surplus in toxic texts is significant at 0.1%
 STEPS, STEP_SIZE = 400, 0.1
-SPARSITY = 0.3  # the L1 penalty per unit of weight, in losses of one confirmed example
+WEIGHT_DECAY = 0.05  # in losses of one confirmed example
 
 FEATURE = np.dtype([("term", "<i4"), ("value", "<f4")])
 _PUNCTUATION_AS_SPACE = np.frombuffer(bytes.maketrans(string.punctuation.encode(), b" " * 32), np.uint8)
@@ -29,13 +29,13 @@ _PUNCTUATION_AS_SPACE = np.frombuffer(bytes.maketrans(string.punctuation.encode(
 
 @dataclass(frozen=True)
 class TermModel:
-    """A logistic model over damped term counts. No weight is negative, so harmless padding cannot hide an insult."""
+    """A linear model over damped term counts. No weight is negative, so harmless padding cannot hide an insult."""
 
     terms: np.ndarray  # sorted hashes
     weights: np.ndarray
     bias: float
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
+    def scores(self, texts: pa.Array) -> np.ndarray:
         features, lengths = term_features(texts, self.terms)
         evidence = np.bincount(owners_of(lengths), self.weights[features["term"]] * features["value"], len(texts))
         return _sigmoid(self.bias + evidence)
@@ -74,19 +74,19 @@ class ToxicityClassifier:
         return cls(Shared(docs.sparkSession, TermModel(terms, weights, bias)))
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that a text is toxic, from the text alone. Null and empty texts get the least score."""
+        """How likely a text is toxic, 0 to 1, from the text alone. Null and empty texts get the least score."""
         model = self.model
-        return sliced_udf(lambda texts: pa.array(model.value.probabilities(texts)), "double")(whole_text(text))
+        return sliced_udf(lambda texts: pa.array(model.value.scores(texts)), "double")(whole_text(text))
 
 
 def minimise_risk(examples: pa.Table, terms: int, prior: float) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise, by Adam with the logistic loss,
+    """Weights and bias that minimise, by Adam with the sigmoid loss,
 
         prior * (loss of the positives as toxic)
         + max(0, loss of the unlabelled as harmless - prior * (loss of the positives as harmless)).
 
     The second term estimates the loss on harmless texts. A model that drives it below zero is memorising the positives,
-    so the next step raises it again instead.
+    so the next step raises it again instead. Being bounded, this loss tolerates a prior that is somewhat off.
     """
     prior = np.clip(prior, 1e-9, 1 - 1e-9)
     parameters = np.append(np.zeros(terms), np.log(prior / (1 - prior)))
@@ -100,12 +100,11 @@ def minimise_risk(examples: pa.Table, terms: int, prior: float) -> tuple[np.ndar
     as_harmless = unlabelled / unlabelled.sum() - as_toxic
     mean, variance = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
-        margins = parameters[-1] + np.bincount(rows, parameters[columns] * values, len(examples))
-        toxic = _sigmoid(margins)
-        overfits = as_harmless @ np.logaddexp(0, margins) < 0
-        slopes = -as_harmless * toxic if overfits else as_harmless * toxic - as_toxic * (1 - toxic)
-        by_term = np.bincount(columns, slopes[rows] * values, terms) + SPARSITY * as_toxic.max()
-        gradient = np.append(by_term, slopes.sum())
+        toxic = _sigmoid(parameters[-1] + np.bincount(rows, parameters[columns] * values, len(examples)))
+        overfits = as_harmless @ toxic < 0
+        slopes = toxic * (1 - toxic) * (-as_harmless if overfits else as_harmless - as_toxic)
+        decay = WEIGHT_DECAY * as_toxic.max() * parameters[:-1]
+        gradient = np.append(np.bincount(columns, slopes[rows] * values, terms) + decay, slopes.sum())
         mean, variance = 0.9 * mean + 0.1 * gradient, 0.999 * variance + 0.001 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.999**step)) + 1e-12)
         parameters -= STEP_SIZE * (1 - step / STEPS) * direction
