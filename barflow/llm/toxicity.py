@@ -4,7 +4,7 @@ The risk estimator is that of Kiryo, Niu, du Plessis and Sugiyama (2017).
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,8 +70,10 @@ class ToxicityClassifier:
 
         examples = _mark(marked, unlabelled, "unlabelled").where("positive OR unlabelled")
         examples = examples.withColumn("features", sliced_udf(packed_features, "binary")("text")).drop("text")
-        weights, bias = minimise_risk(examples.toArrow().sort_by("doc_id"), len(terms), prior)
-        return cls(Shared(docs.sparkSession, TermModel(terms, weights, bias)))
+        table = examples.toArrow().sort_by("doc_id")
+        # The logistic loss tolerates a prior that is too low, and the bounded sigmoid loss one that is too high.
+        fitted = np.mean([minimise_risk(table, len(terms), prior, loss) for loss in (logistic_loss, sigmoid_loss)], 0)
+        return cls(Shared(docs.sparkSession, TermModel(terms, fitted[:-1], fitted[-1])))
 
     def score(self, text: Column | str = "text") -> Column:
         """How likely a text is toxic, 0 to 1, from the text alone. Null and empty texts get the least score."""
@@ -79,20 +81,29 @@ class ToxicityClassifier:
         return sliced_udf(lambda texts: pa.array(model.value.scores(texts)), "double")(whole_text(text))
 
 
-def minimise_risk(examples: pa.Table, terms: int, prior: float) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise, by Adam with the sigmoid loss,
+def logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The loss of harmless texts with these margins, and its slope. A toxic text's is that of its negated margin."""
+    return np.logaddexp(0, margins), _sigmoid(margins)
+
+
+def sigmoid_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return _sigmoid(margins), _sigmoid(margins) * _sigmoid(-margins)
+
+
+def minimise_risk(examples: pa.Table, terms: int, prior: float, loss: Callable) -> np.ndarray:
+    """The weights, followed by the bias, that Adam finds to minimise
 
         prior * (loss of the positives as toxic)
         + max(0, loss of the unlabelled as harmless - prior * (loss of the positives as harmless)).
 
     The second term estimates the loss on harmless texts. A model that drives it below zero is memorising the positives,
-    so the next step raises it again instead. Being bounded, this loss tolerates a prior that is somewhat off.
+    so the next step raises it again instead.
     """
     prior = np.clip(prior, 1e-9, 1 - 1e-9)
     parameters = np.append(np.zeros(terms), np.log(prior / (1 - prior)))
     positive, unlabelled = examples["positive"].to_numpy(), examples["unlabelled"].to_numpy()
     if not positive.any():
-        return parameters[:-1], parameters[-1]
+        return parameters
     data, offsets = bytes_of(examples["features"].combine_chunks())
     rows = owners_of(np.diff(offsets) // FEATURE.itemsize)
     columns, values = data.view(FEATURE)["term"].astype(np.intp), data.view(FEATURE)["value"].astype(float)
@@ -100,16 +111,17 @@ def minimise_risk(examples: pa.Table, terms: int, prior: float) -> tuple[np.ndar
     as_harmless = unlabelled / unlabelled.sum() - as_toxic
     mean, variance = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
-        toxic = _sigmoid(parameters[-1] + np.bincount(rows, parameters[columns] * values, len(examples)))
-        overfits = as_harmless @ toxic < 0
-        slopes = toxic * (1 - toxic) * (-as_harmless if overfits else as_harmless - as_toxic)
+        margins = parameters[-1] + np.bincount(rows, parameters[columns] * values, len(examples))
+        losses, rising = loss(margins)
+        overfits = as_harmless @ losses < 0
+        slopes = -as_harmless * rising if overfits else as_harmless * rising - as_toxic * loss(-margins)[1]
         decay = WEIGHT_DECAY * as_toxic.max() * parameters[:-1]
         gradient = np.append(np.bincount(columns, slopes[rows] * values, terms) + decay, slopes.sum())
         mean, variance = 0.9 * mean + 0.1 * gradient, 0.999 * variance + 0.001 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.999**step)) + 1e-12)
         parameters -= STEP_SIZE * (1 - step / STEPS) * direction
         np.maximum(parameters[:-1], 0, out=parameters[:-1])
-    return parameters[:-1], parameters[-1]
+    return parameters
 
 
 def term_features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
