@@ -12,7 +12,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 from barflow.ml.boosting import Boosting
-from barflow.plans import backtest, flows, lake, loading, maintenance, publishing, training, warehouse
+from barflow.plans import backtest, definitions, flows, lake, loading, maintenance, publishing, training, warehouse
 from barflow.queries.catalog import run_query
 from barflow.session import build_session
 from barflow.sources.feeds import FileFeed, KafkaTopic, parse_feed
@@ -21,6 +21,8 @@ from barflow.streaming import forecast, ingest, monitors, serving
 JOBS: dict[str, Callable] = {
     "daily-batch": flows.run_daily_batch,
     "ingest-envelopes": ingest.ingest_envelopes,
+    "land-as-sent": ingest.land_as_sent,
+    "define-tables": definitions.define_tables,
     "deliver-csv": loading.deliver_csv,
     "import-bars": loading.import_bars,
     "append-bars": loading.append_bars,
@@ -39,6 +41,7 @@ JOBS: dict[str, Callable] = {
     "split-tick-messages": publishing.split_tick_messages,
     "export-cells": publishing.export_cells,
     "retrain-month": training.retrain_month,
+    "retrain-from-csv": training.retrain_from_csv,
     "retrain-missed-months": training.retrain_missed_months,
     "retrain-per-symbol": training.retrain_per_symbol,
     "fit-monthly-models": training.fit_monthly_models,
@@ -68,6 +71,7 @@ JOBS: dict[str, Callable] = {
     "score-forecasts": serving.score_forecasts,
     "read-dashboard": serving.read_dashboard,
     "compact-output": maintenance.compact_output,
+    "list-superseded": maintenance.list_superseded,
     "query": run_query,
 }
 
@@ -114,9 +118,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
             _add_option(command, field.name, field.type, field.default)
     elif kind is bool:
         command.add_argument(flag, action="store_true")
-    elif get_origin(kind) is Sequence:
-        command.add_argument(flag, type=get_args(kind)[0], nargs="+", default=default, help="default: %(default)s")
-    elif default is inspect.Parameter.empty:
-        command.add_argument(flag, type=_PARSERS.get(kind, kind), required=True)
     else:
-        command.add_argument(flag, type=_PARSERS.get(kind, kind), default=default, help="default: %(default)s")
+        many = get_origin(kind) is Sequence
+        value = {"type": get_args(kind)[0], "nargs": "+"} if many else {"type": _PARSERS.get(kind, kind)}
+        optional = {"default": default, "help": "default: %(default)s"}
+        command.add_argument(flag, **value, **({"required": True} if default is inspect.Parameter.empty else optional))

@@ -1,6 +1,9 @@
 """The CSV lake's naming rule: <symbol>/<year>/<month>/data_<day>.csv, with unpadded numbers."""
 
 from datetime import date
+from functools import reduce
+from itertools import groupby
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from barflow.functions.parsing import matches
 
 _DAY_FILE = r"[^/]+/([1-9][0-9]{0,3})/([1-9][0-9]?)/data_([1-9][0-9]?)\.csv"
 _DAY_PART = "%d/%d/data_%d.csv"
+_FEW_DAYS = 8  # of a month are asked for one by one; for more, the scan is narrowed to the month
 
 
 def day_part(day: date) -> str:
@@ -30,6 +34,13 @@ def path_day(path: Column | str) -> Column:
     return F.when(matches(path, _DAY_FILE), F.concat_ws("-", F.lpad(year, 4, "0"), month, day).try_cast("date"))
 
 
-def names_one_of(path: Column | str, days: list[date]) -> Column:
-    """Whether a path ends like a file of one of `days`. Cheaper than parsing it."""
-    return F.substring_index(path, "/", -3).isin([day_part(day) for day in days])
+def names_one_of(path: Column, days: list[date]) -> Column:
+    """Whether a path ends like a file of one of `days`, in terms that let Parquet skip the other row groups."""
+    tests = []
+    for (year, month), in_month in groupby(sorted(days), lambda day: (day.year, day.month)):
+        parts = list(map(day_part, in_month))
+        if len(parts) <= _FEW_DAYS:
+            tests.append(reduce(or_, (path.endswith(f"/{part}") for part in parts)))
+        else:
+            tests.append(path.contains(f"/{year}/{month}/data_") & F.substring_index(path, "/", -3).isin(parts))
+    return reduce(or_, tests, F.lit(False))

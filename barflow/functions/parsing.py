@@ -11,6 +11,15 @@ INTEGER = r"[+-]?[0-9]++"
 DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+PARSER_LIMIT = 1000  # Spark's JSON parser refuses deeper nesting and longer numbers, and also far longer names
+
+_SPACE = r"[ \t\n\r]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_SCALAR = rf"{_SPACE}({_STRING}|{JSON_NUMBER}|true|false|null|NaN|-?Infinity){_SPACE}"
+_MEMBER = rf"{_SPACE}({_STRING}){_SPACE}:{_SCALAR}"
+_FLAT_OBJECT = rf"\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})\}}"
+_FLAT_ARRAY = rf"\[(?:{_SCALAR}(?:,{_SCALAR})*+|{_SPACE})\]"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "fault"}
 
 
@@ -46,17 +55,54 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def json_object(text: Column | str, fields: str) -> Column:
-    """The given `fields` of text that is exactly one JSON object whose values fit their types; otherwise null.
+    """The given `fields` of text that is exactly one JSON object whose values fit their types; otherwise null."""
+    return json_value(text, f"struct<{fields}>")
+
+
+def json_value(text: Column | str, kind: str) -> Column:
+    """Text that is exactly one JSON value of a type; otherwise null.
 
     `from_json` alone ignores whatever follows the first value. Here the text is nested in an outer object that ends
-    with the text's own hash, which the parser reaches only if nothing is left over.
+    with the text's own hash, which the parser reaches only if nothing is left over. The parser also knows spellings of
+    infinity that JSON writers do not, which are refused.
     """
+    text = as_column(text)
+    suspect = text.contains("INF") | text.contains("+Inf")
+    misspelled = suspect & F.regexp_replace(text, _STRING, "").rlike(r"INF|\+Inf")
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), seal, F.lit("}"))
-    parsed = F.from_json(sealed, f"items array<struct<{fields}>>, seal string, fault string", _JSON_OPTIONS)
+    parsed = F.from_json(sealed, f"items array<{kind}>, seal string, fault string", _JSON_OPTIONS)
 
     def only_item(outer: Column) -> Column:
         intact = outer["fault"].isNull() & (outer["seal"] == seal) & (F.size(outer["items"]) == 1)
-        return F.when(intact, F.get(outer["items"], 0))
+        return F.when(intact & ~misspelled, F.get(outer["items"], 0))
 
     return let(parsed, only_item)
+
+
+def flattened_object(text: Column | str) -> Column:
+    """A JSON object of any size, cut down to what the parser accepts; null for text that is no JSON object.
+
+    Nested values become null, members with very long names go, and all other values become strings.
+    """
+
+    def collapse(current: Column, _: Column) -> Column:
+        # A match is a string, which is kept, or an innermost value, which is not. Both are first marked with a NUL.
+        marked = F.regexp_replace(current["text"], rf"({_STRING})|(?!\A)(?:{_FLAT_OBJECT}|{_FLAT_ARRAY})", "$1\0")
+        shorter = F.replace(F.replace(marked, F.lit('"\0'), F.lit('"')), F.lit("\0"), F.lit(" null "))
+        step = let(shorter, lambda new: F.struct(new.alias("text"), (new == current["text"]).alias("done")))
+        return F.when(current["done"], current).otherwise(step)
+
+    def member(name: Column, value: Column) -> Column:
+        quoted = F.when(value.startswith('"'), value).otherwise(F.concat(F.lit('"'), value, F.lit('"')))
+        return F.when(F.length(name) < PARSER_LIMIT, F.concat_ws(":", name, quoted))
+
+    def rebuilt(flat: Column) -> Column:
+        names, values = (F.regexp_extract_all(flat["text"], F.lit(_MEMBER), group) for group in (1, 2))
+        members = F.concat_ws(",", F.zip_with(names, values, member))
+        return F.when(matches(flat["text"], _FLAT_OBJECT), F.concat(F.lit("{"), members, F.lit("}")))
+
+    text = F.btrim(text, F.lit(" \t\n\r"))
+    start = F.struct(text.alias("text"), F.lit(False).alias("done"))
+    has_whole_strings = matches(text, rf'\{{(?:[^"\x00]++|{_STRING})*+') & text.endswith("}")
+    return F.when(has_whole_strings, F.aggregate(F.split(text, r"[\[{]"), start, collapse, rebuilt))

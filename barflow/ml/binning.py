@@ -9,10 +9,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.common.scratch import materialize
+from barflow.functions.arrays import spread_out
 from barflow.ml.per_key import MatrixFunction, RecordFunction, apply_per_key
 from barflow.ml.scaler import center_and_scale
 from barflow.operators.sketches import bin_cuts
@@ -28,34 +29,30 @@ class BinnedExamples:
 
     grids: DataFrame
     cells: DataFrame
+    width: int
     bins: int
 
 
 def bin_examples(
-    examples: DataFrame, bins: int = 32, scopes: DataFrame | None = None, shared_cuts: bool = False
+    examples: DataFrame, width: int, bins: int = 32, scopes: DataFrame | None = None, shared_cuts: bool = False
 ) -> BinnedExamples:
-    """Bin rows of `scope`, input vector `x` and label, each scope on its own. `scopes` may name those wanted.
+    """Bin rows of `scope`, a vector `x` of `width` inputs and the label, by scope. `scopes` may name those wanted.
 
     With `shared_cuts` the last input's quantiles serve all inputs, which suits the positions of a sliding window.
     """
     if not 2 <= bins <= 256:
         raise ValueError("A bin number must fit one byte.")
     examples = examples.select("scope", "x", LABEL)
-
-    def per_slot(vector: Column, *aggregates: Column) -> DataFrame:
-        slots = examples.select("scope", F.posexplode(vector).alias("slot", "value")).groupBy("scope", "slot")
-        return slots.agg(*aggregates).groupBy("scope").agg(F.sort_array(F.collect_list(F.struct("*"))).alias("slots"))
-
-    scalers = per_slot(F.col("x"), *center_and_scale("value"))
-    scalers = scalers.select("scope", F.col("slots.center").alias("centers"), F.col("slots.scale").alias("scales"))
-    sketched = F.slice("x", -1, 1) if shared_cuts else F.col("x")
-    cuts = per_slot(sketched, bin_cuts("value", bins, CUT_ACCURACY).alias("cuts"))
-    grids = scalers.join(cuts.select("scope", "slots.cuts"), "scope")
+    inputs = [f"x{slot}" for slot in range(width)]
+    centers, scales = zip(*map(center_and_scale, inputs))
+    cuts = (bin_cuts(name, bins, CUT_ACCURACY) for name in (inputs[-1:] if shared_cuts else inputs))
+    grids = examples.select("scope", *spread_out("x", width)).groupBy("scope")
+    grids = grids.agg(F.array(*centers).alias("centers"), F.array(*scales).alias("scales"), F.array(*cuts).alias("cuts"))
     grids = materialize(grids if scopes is None else grids.join(scopes, "scope", "left_semi"))
     locator, grid_bytes = RecordFunction(_cell_finder, pa.binary()), F.size("cuts") * bins * 8
     located = apply_per_key(examples, grids, "scope", F.col("x"), locator, "cell", grid_bytes)
     cells = located.groupBy("scope", "cell").agg(F.count("cell").alias("weight"), F.sum(LABEL).alias("total"))
-    return BinnedExamples(grids, materialize(cells.where(F.col("weight") > 0)), bins)
+    return BinnedExamples(grids, materialize(cells.where(F.col("weight") > 0)), width, bins)
 
 
 def _cell_finder(grid: pa.StructScalar) -> MatrixFunction:

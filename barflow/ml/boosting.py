@@ -1,13 +1,13 @@
 """Gradient-boosted regression trees on binned examples, one model per scope.
 
-Scopes whose cells are known to be few are fitted side by side, each in a task. Any other scope is fitted across the
-cluster by MLlib's `GBTRegressor`. Both follow MLlib's rule for squared loss: the first tree fits the label, and each
-later one adds `step` times its fit to the gradient, which is twice the residual.
+The kind of model decides how it is fitted, never the amount of data. Models of a few features have a fixed number of
+possible cells, and are fitted side by side, each in a task. A model of many inputs is fitted across the cluster by
+MLlib's `GBTRegressor`. Both follow MLlib's rule for squared loss: the first tree fits the label, and each later one
+adds `step` times its fit to the gradient, which is twice the residual.
 """
 
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +24,7 @@ from barflow.common.hints import spread_by
 from barflow.common.scratch import materialize, new_folder
 from barflow.ml.binning import BinnedExamples, as_cut_matrix
 
-TASK_CELL_BYTES = 8 << 20  # holds every possible cell of four features with 32 bins
+MAX_TASK_CELLS = 32**4
 
 FITTED = (
     f"scope string, {schemas.ENSEMBLE}, trees int, max_depth int, step double, train_rows bigint, "
@@ -54,11 +54,10 @@ class _Node(NamedTuple):
 
 
 def fit_trees(binned: BinnedExamples, *candidates: Boosting) -> DataFrame:
-    """One row of `FITTED` per scope and candidate setting."""
-    spark = binned.cells.sparkSession
+    """One row of `FITTED` per scope and candidate setting, for examples with few features."""
+    if binned.bins**binned.width > MAX_TASK_CELLS:
+        raise ValueError(f"{binned.width} features with {binned.bins} bins can make over {MAX_TASK_CELLS} cells.")
     schema = to_arrow_schema(StructType.fromDDL(FITTED))
-    sizes = binned.cells.groupBy("scope").agg(F.sum(F.length("cell")).alias("bytes"))
-    large = [row.scope for row in sizes.where(F.col("bytes") > TASK_CELL_BYTES).collect()]
 
     def fit_in_task(key: tuple[pa.Scalar, ...], cells: pa.Table, grids: pa.Table) -> pa.Table:
         grid, settings = grids.to_struct_array()[0], candidates[key[1].as_py()]
@@ -69,17 +68,20 @@ def fit_trees(binned: BinnedExamples, *candidates: Boosting) -> DataFrame:
         return pa.Table.from_pylist([_model(grid, list(nodes), settings, int(weights.sum()))], schema)
 
     def per_fit(rows: DataFrame) -> GroupedData:
-        small = rows.where(~F.col("scope").isin(large))
-        tried = small.withColumn("candidate", F.explode(F.lit(list(range(len(candidates))))))
+        tried = rows.withColumn("candidate", F.explode(F.lit(list(range(len(candidates))))))
         return spread_by(tried, "scope", "candidate").groupBy("scope", "candidate")
 
-    in_tasks = per_fit(binned.cells).cogroup(per_fit(binned.grids)).applyInArrow(fit_in_task, FITTED)
-    on_cluster = (
-        spark.createDataFrame(pa.Table.from_pylist([_fit_on_cluster(binned, scope, settings)], schema), FITTED)
-        for scope in large
-        for settings in candidates
-    )
-    return materialize(reduce(DataFrame.unionByName, on_cluster, in_tasks))
+    return materialize(per_fit(binned.cells).cogroup(per_fit(binned.grids)).applyInArrow(fit_in_task, FITTED))
+
+
+def fit_trees_on_cluster(binned: BinnedExamples, settings: Boosting) -> DataFrame:
+    """The row of `FITTED` for examples of one scope with any number of inputs; none without examples."""
+    grids = binned.grids.limit(2).select(F.struct("*").alias("grid")).toArrow()["grid"]
+    if len(grids) > 1:
+        raise ValueError("The whole cluster fits one scope at a time.")
+    models = [_fit_with_mllib(binned, grid, settings) for grid in grids]
+    rows = pa.Table.from_pylist(models, to_arrow_schema(StructType.fromDDL(FITTED)))
+    return materialize(binned.cells.sparkSession.createDataFrame(rows, FITTED))
 
 
 def first_trees(models: DataFrame, trees: int) -> DataFrame:
@@ -156,15 +158,13 @@ def _best_splits(histograms: np.ndarray, noise: float) -> tuple[np.ndarray, np.n
     return features, np.where(best > 0, last_bins, bins), best
 
 
-def _fit_on_cluster(binned: BinnedExamples, scope: str, settings: Boosting) -> dict:
+def _fit_with_mllib(binned: BinnedExamples, grid: pa.StructScalar, settings: Boosting) -> dict:
     spark = binned.cells.sparkSession
-    cells = binned.cells.where(F.col("scope") == scope).withColumn("mean", F.col("total") / F.col("weight"))
-    grid = binned.grids.where(F.col("scope") == scope).toArrow().to_struct_array()[0]
+    cells = binned.cells.withColumn("mean", F.col("total") / F.col("weight"))
     # MLlib stops splitting below a fixed variance, so labels are brought to unit spread whatever the price level.
     train_rows, spread = cells.agg(F.sum("weight"), F.stddev_pop("mean")).first()
     unit = spread or 1.0
-    slots = range(len(grid["centers"]))
-    codes = (F.conv(F.hex(F.substring("cell", slot + 1, 1)), 16, 10).cast("double") for slot in slots)
+    codes = (F.conv(F.hex(F.substring("cell", slot + 1, 1)), 16, 10).cast("double") for slot in range(binned.width))
     examples = cells.select(
         array_to_vector(F.array(*codes)).alias("features"), (F.col("mean") / unit).alias("label"), "weight"
     )

@@ -1,5 +1,6 @@
 """Market regimes: k-means over the spread and move of every symbol's trading hours."""
 
+import logging
 import math
 
 from pyspark.ml.clustering import KMeans
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from barflow.common.scratch import materialize
 from barflow.functions.times import HOUR, floor_to
 
+log = logging.getLogger(__name__)
+
 Center = tuple[float, float]
 
 SETTLED = 0.002  # centres have converged when they move by less than this share of the points' own spread
@@ -58,4 +61,6 @@ def _centers(points: DataFrame, count: int, seed: int) -> list[Center]:
         tried.append((empty, cost, [tuple(center.tolist()) for center in model.clusterCenters()]))
         if not empty and cost <= rows * variance / 2:
             break
+    else:
+        log.warning("None of %d starts filled every regime and explained half the variance; using the best", STARTS)
     return min(tried)[2]

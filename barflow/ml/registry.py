@@ -1,6 +1,5 @@
 """Saved models: a Parquet table with one row per scaler and tree ensemble."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +12,11 @@ from barflow.operators.sequences import top_per_group
 from barflow.sources import paths
 from barflow.sources.tables import appender, no_rows, read_parquet
 
-log = logging.getLogger(__name__)
-
-POOLED = "all"
+POOLED, MONTH_PREFIX, SYMBOL_PREFIX = "all", "month:", "symbol:"
 
 SCHEMA = (
     f"scope string, {schemas.SAVED_MODEL}, trees int, max_depth int, step double, train_rows bigint, "
-    "importances array<double>, rmse double"
+    "importances array<double>, rmse double, examples_digest string"
 )
 
 
@@ -29,8 +26,20 @@ def pooled_scope() -> Column:
 
 
 def month_scope(ts: Column | str = "ts", months_back: int = 0) -> Column:
-    """The scope of a month's model: the month's first day as text."""
-    return F.add_months(month_of(ts), -months_back).cast("string")
+    """The scope of a month's model, which names the month's first day."""
+    return F.concat(F.lit(MONTH_PREFIX), F.add_months(month_of(ts), -months_back).cast("string"))
+
+
+def month_of_scope() -> Column:
+    return F.substr("scope", F.lit(len(MONTH_PREFIX) + 1)).cast("date")
+
+
+def symbol_scope() -> Column:
+    return F.concat(F.lit(SYMBOL_PREFIX), "symbol")
+
+
+class ModelError(LookupError):
+    """The model that a job needs is missing, or takes other inputs than the job has."""
 
 
 @dataclass(frozen=True)
@@ -56,13 +65,23 @@ class ModelRegistry:
     def in_service(self) -> DataFrame:
         return top_per_group(self.read(), ["scope"], [F.desc("model_id")], 1, "age").drop("age")
 
-    def load(self, scope: str = POOLED) -> Ensemble | None:
-        """The model in service for one scope. Jobs carry on without one, so that real prices are still served."""
+    def versions_taking(self, inputs: int) -> DataFrame:
+        """All pooled models, for a job that changes between them. There may be none yet, but the table must exist."""
+        if not paths.exists(self.spark, self.path):
+            raise ModelError(f"There is no table of models at {self.path}.")
+        if misfit := self.versions().where(F.size("centers") != inputs).select("model_id").first():
+            raise ModelError(f"Model {misfit.model_id} in {self.path} does not take {inputs} inputs.")
+        return self.versions()
+
+    def load(self, scope: str = POOLED, inputs: int = schemas.LOOKBACK) -> Ensemble:
+        """The model in service for one scope, which must exist and take that many `inputs`."""
         newest = self.versions(scope).orderBy(F.desc("model_id")).limit(1).toArrow()
         if not newest.num_rows:
-            log.warning("%s holds no model for scope %r, so there will be no predictions", self.path, scope)
-            return None
-        return Ensemble.from_record(newest.to_struct_array()[0])
+            raise ModelError(f"{self.path} holds no model for scope {scope!r}.")
+        model = Ensemble.from_record(newest.to_struct_array()[0])
+        if len(model.centers) != inputs:
+            raise ModelError(f"The model in service in {self.path} takes {len(model.centers)} inputs, not {inputs}.")
+        return model
 
     def publish(self, models: DataFrame) -> DataFrame:
         """Put `models`, one per scope, into service under a new id, and return them as saved."""

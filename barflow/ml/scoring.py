@@ -28,10 +28,8 @@ def predict_full_vectors(predict: Callable[[np.ndarray], np.ndarray], vectors: p
     return pa.array(predictions, mask=~is_full)
 
 
-def forecast(model: Ensemble | None, vectors: Column | str) -> Column:
-    """The model's prediction; null while a window is still filling, or without a model."""
-    if model is None:
-        return F.lit(None).cast("double")
+def forecast(model: Ensemble, vectors: Column | str) -> Column:
+    """The model's prediction; null while a window is still filling."""
 
     @F.arrow_udf("double")
     def predicted(batch: pa.Array) -> pa.Array:
@@ -66,10 +64,8 @@ def compare_models(cases: DataFrame, models: DataFrame) -> DataFrame:
     return monthly.withColumn("place", F.row_number().over(ranking))
 
 
-def forecast_ahead(bars: DataFrame, model: Ensemble | None, steps: int, width: int = LOOKBACK) -> DataFrame:
-    """Forecast `steps` minutes past each day's last bar by feeding the model, if there is one, its own predictions."""
-    if model is None:
-        bars = bars.limit(0)
+def forecast_ahead(bars: DataFrame, model: Ensemble, steps: int, width: int = LOOKBACK) -> DataFrame:
+    """Forecast `steps` minutes past each day's last bar by feeding the model its own predictions."""
 
     @F.arrow_udf("array<double>")
     def path(windows: pa.Array) -> pa.Array:

@@ -20,6 +20,15 @@ def random_split(examples: DataFrame, test_share: float = 0.2, seed: int = 42) -
     return examples.withColumn("split", F.when(draw < test_share * _DRAWS, TEST).otherwise(TRAIN))
 
 
+def with_first_in_training(examples: DataFrame, earliest: DataFrame) -> DataFrame:
+    """Have the first example by time and symbol train, so that one always does. It must be among `earliest`."""
+    first = earliest.agg(F.min(F.struct("ts", "symbol"))).first()[0]
+    if first is None:
+        return examples
+    is_first = (F.col("ts") == moment(first.ts)) & (F.col("symbol") == first.symbol)
+    return examples.withColumn("split", F.when(is_first, TRAIN).otherwise(F.col("split")))
+
+
 def time_split(examples: DataFrame, train_share: Fraction = Fraction(4, 5)) -> DataFrame:
     """Add a `split` at the exact time by which `train_share` of the examples lie.
 

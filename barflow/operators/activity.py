@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from barflow.common.skew import salted_join
 from barflow.functions.times import HOUR, MINUTE, day_of, epoch_seconds, exact_seconds_between, floor_to, plus_seconds
-from barflow.operators.sketches import quantiles
 from barflow.schemas import PRED, REAL
 
+LAG_SKETCH_SIZE = 16_384  # a KLL sketch of this size misplaces a rank by about 0.02%
+
 
 def tick_candles(ticks: DataFrame, width_seconds: int, grace_seconds: int | None = None) -> DataFrame:
     """Candles by the ticks' own time, optionally only of ticks that arrived under `grace_seconds` after the end."""
@@ -63,12 +64,23 @@ def merge_sessions(sessions: DataFrame, gap_seconds: int) -> DataFrame:
 
 
 def hourly_lags(ticks: DataFrame) -> DataFrame:
-    """Percentiles of the seconds from a tick's own time to its arrival, per hour of arrival. Also works on a stream."""
+    """A sketch of the seconds from a tick's own time to its arrival, with its percentiles, per hour of arrival."""
     lags = ticks.select(
         floor_to("arrived_at", HOUR).alias("hour_start"), exact_seconds_between("ts", "arrived_at").alias("lag")
     )
-    estimates = quantiles(F.col("lag"), p50=0.5, p95=0.95, p99=0.99)
-    return lags.groupBy("hour_start").agg(F.count("*").alias("ticks"), F.max("lag").alias("max_lag"), *estimates)
+    totals = F.count("*").alias("ticks"), F.max("lag").alias("max_lag")
+    sketch = F.kll_sketch_agg_double("lag", LAG_SKETCH_SIZE).alias("sketch")
+    return _with_percentiles(lags.groupBy("hour_start").agg(*totals, sketch))
+
+
+def merge_lags(hours: DataFrame) -> DataFrame:
+    totals = F.sum("ticks").alias("ticks"), F.max("max_lag").alias("max_lag")
+    sketch = F.kll_merge_agg_double("sketch", LAG_SKETCH_SIZE).alias("sketch")
+    return _with_percentiles(hours.groupBy("hour_start").agg(*totals, sketch))
+
+
+def merge_traffic(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("day", "symbol").agg(F.sum("messages").alias("messages"))
 
 
 def busiest_symbols(counts: DataFrame, least_percent: float = 2) -> DataFrame:
@@ -111,3 +123,7 @@ def match_forecasts(puts: DataFrame, within_seconds: int = 10 * MINUTE) -> DataF
             (pred["seq"] < real["seq"]).alias("in_time"),
         )
     )
+
+
+def _with_percentiles(hours: DataFrame) -> DataFrame:
+    return hours.withColumns({f"p{n}": F.kll_sketch_get_quantile_double("sketch", F.lit(n / 100)) for n in (50, 95, 99)})

@@ -23,6 +23,11 @@ def is_complete() -> Column:
     return reduce(and_, map(is_finite, VALUES), F.col("ts").isNotNull())
 
 
+def content_digest(*columns: str) -> Column:
+    """Aggregate: the number of rows and a checksum of their `columns` that ignores their order."""
+    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(20)")))
+
+
 def clean_bars(bars: DataFrame, key: tuple[str, ...] = ("symbol", "ts"), prefer: tuple[str, ...] = ()) -> DataFrame:
     """One complete bar per `key`: the least by the `prefer` columns, then by (open, high, low, close, volume).
 

@@ -9,7 +9,7 @@ from barflow.common.hints import computed_once
 from barflow.common.scratch import materialize
 from barflow.functions.arrays import consecutive_runs
 from barflow.functions.lake_paths import lake_path
-from barflow.functions.parsing import finite_or_null, json_object, let, matches, parse_time
+from barflow.functions.parsing import finite_or_null, json_object, json_value, let, matches, parse_time
 from barflow.functions.times import day_of, time_text
 from barflow.operators.sequences import max_before
 from barflow.operators.ticks import with_symbol
@@ -36,10 +36,37 @@ def with_lake_day(envelopes: DataFrame) -> DataFrame:
     return envelopes.withColumn("day", day_of(_edge_time(-1)))
 
 
-def first_of_each_day(envelopes: DataFrame) -> DataFrame:
-    """The `bars` that land per symbol and lake `day`: those of the first envelope."""
+def first_of_each_day(envelopes: DataFrame, content: str = "bars") -> DataFrame:
+    """The `seq` and `content` of the envelope that lands per symbol and lake `day`, which is the first."""
     dated = envelopes.where(F.col("day").isNotNull())
-    return dated.groupBy("symbol", "day").agg(F.min_by("bars", "seq").alias("bars"))
+    return dated.groupBy("symbol", "day").agg(F.min("seq").alias("seq"), F.min_by(content, "seq").alias(content))
+
+
+def fields_as_sent() -> Column:
+    """A readable payload as rows of text: the names of all its maps, then their entries for each index, in order.
+
+    NaN becomes nan and null None. A missing entry is null.
+    """
+
+    def spelled(_: Column, entry: Column) -> Column:
+        text = F.try_variant_get(entry, "$", "string")
+        is_nan = (text == "NaN") & (F.schema_of_variant(entry) != "STRING")
+        return F.when(is_nan, "nan").otherwise(F.coalesce(text, F.lit("None")))
+
+    def as_map(_: Column, value: Column) -> Column:
+        return F.transform_values(F.try_variant_get(value, "$", "map<string,variant>"), spelled)
+
+    def rows(maps: Column) -> Column:
+        times = maps["timestamp"]
+        entries = _entries(times, F.transform(F.map_keys(times), lambda key, place: place).alias("place"))
+        numbered = F.sort_array(F.transform(entries, lambda entry: F.array(_row_index(entry), entry["place"])))
+        places = F.transform(F.filter(numbered, lambda pair: pair[0].isNotNull()), lambda pair: pair[1])
+        columns = F.transform(F.map_values(maps), lambda column: _aligned(times, column))
+        lines = let(columns, lambda found: F.transform(places, lambda at: F.transform(found, lambda each: each[at])))
+        return F.array_prepend(lines, F.map_keys(maps))
+
+    parsed = F.transform_values(json_value("payload", "map<string,variant>"), as_map)
+    return let(F.map_filter(parsed, lambda name, entries: entries.isNotNull()), rows)
 
 
 def envelope_manifest(messages: DataFrame) -> DataFrame:
@@ -137,18 +164,40 @@ def _column_maps(values: tuple[str, ...]) -> Column:
 def _transposed(maps: Column, values: tuple[str, ...]) -> Column:
     times = maps["timestamp"]
 
-    def aligned(column: Column) -> Column:
-        # Looking keys up would scan the map once per bar. Zipping lists the timestamp map's keys first, in order.
-        zipped = F.map_zip_with(times, column, lambda key, time, value: value)
-        return F.map_values(F.when(F.map_keys(column) == F.map_keys(times), column).otherwise(zipped))
-
     def bar(entry: Column) -> Column:
         return F.struct(
-            F.when(matches(entry["index"], "[0-9]+"), entry["index"].try_cast("bigint")).alias("row_idx"),
+            _row_index(entry).alias("row_idx"),
             parse_time(entry["time"]).alias("ts"),
             *(finite_or_null(entry[name]).alias(name) for name in values),
         )
 
-    columns = (F.coalesce(aligned(maps[name]), F.array()).alias(name) for name in values)
-    entries = F.arrays_zip(F.map_keys(times).alias("index"), F.map_values(times).alias("time"), *columns)
+    columns = (F.coalesce(_aligned(times, maps[name]), F.array()).alias(name) for name in values)
+    entries = _entries(times, F.map_values(times).alias("time"), *columns)
     return F.sort_array(F.filter(F.transform(entries, bar), lambda each: each["row_idx"].isNotNull()))
+
+
+def _aligned(times: Column, column: Column) -> Column:
+    # Looking keys up would scan the map once per bar. Zipping lists the timestamp map's keys first, in order.
+    zipped = F.map_zip_with(times, column, lambda key, time, value: value)
+    return F.map_values(F.when(F.map_keys(column) == F.map_keys(times), column).otherwise(zipped))
+
+
+def _entries(times: Column, *columns: Column) -> Column:
+    """Each `index` of the timestamp map with its `columns`. Of keys such as "7" and "007", the shortest counts."""
+
+    def ranked(entry: Column) -> Column:
+        return F.struct(_row_index(entry).alias("number"), F.length(entry["index"]), entry.alias("entry"))
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda each, place: ~each["number"].eqNullSafe(F.get(ordered, place - 1)["number"]))
+
+    def plainest(entries: Column) -> Column:
+        return let(F.sort_array(F.transform(entries, ranked)), firsts)["entry"]
+
+    is_padded = F.exists(F.map_keys(times), lambda key: key.startswith("0") & (key != "0"))
+    zipped = F.arrays_zip(F.map_keys(times).alias("index"), *columns)
+    return let(zipped, lambda entries: F.when(is_padded, plainest(entries)).otherwise(entries))
+
+
+def _row_index(entry: Column) -> Column:
+    return F.when(matches(entry["index"], "[0-9]+"), entry["index"].try_cast("bigint"))

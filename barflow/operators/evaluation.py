@@ -1,12 +1,13 @@
-"""How good the served forecasts were. Inputs are the rows of `series.side_by_side`."""
+"""How good the served forecasts were. `aligned` stands for the rows of `series.side_by_side`."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.times import HOUR, floor_to, month_of, report_periods
 from barflow.operators.sequences import over_clock_frames, top_per_group, value_at, with_day
+from barflow.operators.series import valid_puts
 from barflow.operators.sketches import quantiles
-from barflow.schemas import HORIZON_SECONDS
+from barflow.schemas import HORIZON_SECONDS, PRED, REAL
 
 
 def root_mean_square(error: Column) -> Column:
@@ -72,6 +73,43 @@ def forecast_skill(aligned: DataFrame) -> DataFrame:
     )
 
 
+def trading_backtest(puts: DataFrame) -> DataFrame:
+    """Per symbol and day, the log return of holding only when a rise is forecast, against always holding.
+
+    The first put of each point counts, and a minute is traded only if its forecast and starting price were both served
+    before its outcome. Each day shrinks to its sum, peak, trough and own deepest fall, which is all that the running
+    total and drawdown over a symbol's whole history need.
+    """
+    put = F.struct("seq", "close")
+    firsts = (F.min(F.when(F.col("series") == series, put)).alias(series) for series in (REAL, PRED))
+    points = valid_puts(puts).groupBy("symbol", "ts").agg(*firsts)
+    actual, forecast, base = F.col(REAL), F.col(PRED), F.col("base")
+    cases = over_clock_frames(points, {"base": value_at(REAL, -HORIZON_SECONDS)}, before=HORIZON_SECONDS).where(
+        (actual["close"] > 0) & (base["close"] > 0) & (actual["seq"] > base["seq"]) & (actual["seq"] > forecast["seq"])
+    )
+    change, is_held, zero = F.log(actual["close"] / base["close"]), forecast["close"] > base["close"], F.lit(0.0)
+    in_day, by_day = Window.partitionBy("symbol", "day").orderBy("ts"), Window.partitionBy("symbol").orderBy("day")
+    running = cases.withColumn("total", F.sum(F.when(is_held, change).otherwise(zero)).over(in_day))
+    daily = (
+        running.withColumn("peak", F.greatest(F.max("total").over(in_day), zero))
+        .groupBy("symbol", "day")
+        .agg(
+            F.count("*").alias("cases"),
+            F.count_if(is_held).alias("held"),
+            F.max_by("total", "ts").alias("strategy_return"),
+            F.sum(change).alias("benchmark_return"),
+            F.max("peak").alias("peak"),
+            F.min("total").alias("trough"),
+            F.max(F.col("peak") - F.col("total")).alias("fall"),
+        )
+        .withColumn("total_return", F.sum("strategy_return").over(by_day))
+    )
+    opening = F.col("total_return") - F.col("strategy_return")
+    earlier_peak = F.max(opening + F.col("peak")).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    fallen = daily.withColumn("fall", F.greatest("fall", earlier_peak - opening - F.col("trough")))
+    return fallen.withColumn("max_drawdown", F.max("fall").over(by_day)).drop("peak", "trough", "fall")
+
+
 def worst_forecasts(aligned: DataFrame, count: int = 10) -> DataFrame:
     """Each symbol's largest misses relative to the real price."""
     pairs = aligned.where((F.col("real_close") > 0) & F.col("pred_close").isNotNull())

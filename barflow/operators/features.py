@@ -5,25 +5,25 @@ from pyspark.sql import functions as F
 
 from barflow.common.scratch import materialize
 from barflow.common.skew import SALT, salted
-from barflow.functions.arrays import array_sum
 from barflow.functions.times import MINUTE, day_of, month_of, plus_seconds, seconds_between
 from barflow.operators.sequences import clock_frame, over_clock_frames, trailing_closes, value_at, with_day
-from barflow.schemas import FEATURES, HORIZON_SECONDS, LABEL, LOOKBACK, VALUES
+from barflow.schemas import FEATURES, HORIZON_SECONDS, LABEL, LOOKBACK
 
 FRAME_BARS = 6
 
 
-def _features(moving_avg: Column, volatility: Column) -> dict[str, Column]:
+def _features_over(frame: WindowSpec) -> dict[str, Column]:
     return {
         "price_avg": (F.col("high") + F.col("low")) / 2,
         "price_change": F.col("close") - F.col("open"),
-        "moving_avg": moving_avg,
-        "volatility": volatility,
+        "moving_avg": F.avg("close").over(frame),
+        "volatility": F.stddev_samp("close").over(frame),
     }
 
 
-def _features_over(frame: WindowSpec) -> dict[str, Column]:
-    return _features(F.avg("close").over(frame), F.stddev_samp("close").over(frame))
+def _features_and_label(in_order: WindowSpec, frame_bars: int) -> dict[str, Column]:
+    label = {LABEL: F.lead("close").over(in_order), "label_ts": F.lead("ts").over(in_order)}
+    return _features_over(in_order.rowsBetween(1 - frame_bars, 0)) | label
 
 
 def with_features(bars: DataFrame, frame_bars: int = FRAME_BARS) -> DataFrame:
@@ -33,9 +33,7 @@ def with_features(bars: DataFrame, frame_bars: int = FRAME_BARS) -> DataFrame:
     """
     if "day" not in bars.columns:
         bars = with_day(bars)
-    in_day = Window.partitionBy("symbol", "day").orderBy("ts")
-    label = {LABEL: F.lead("close").over(in_day), "label_ts": F.lead("ts").over(in_day)}
-    return bars.withColumns(_features_over(in_day.rowsBetween(1 - frame_bars, 0)) | label)
+    return bars.withColumns(_features_and_label(Window.partitionBy("symbol", "day").orderBy("ts"), frame_bars))
 
 
 def feature_rows(bars: DataFrame, frame_bars: int = FRAME_BARS) -> DataFrame:
@@ -43,16 +41,21 @@ def feature_rows(bars: DataFrame, frame_bars: int = FRAME_BARS) -> DataFrame:
     return with_features(bars, frame_bars).where(F.col("volatility").isNotNull() & F.col(LABEL).isNotNull())
 
 
-def long_feature_rows(bars: DataFrame, frame_bars: int = FRAME_BARS) -> DataFrame:
-    """`feature_rows` for bars whose `day`, being a lake file's, may hold any number of dates. Each date is a block."""
-    files = with_day(bars.withColumn("symbol", F.struct("symbol", "day")))
-    size, mean = F.size("closes"), F.col("mean")
-    framed = trailing_closes(files, frame_bars).where((size > 1) & F.col("next").isNotNull())
-    variance = array_sum("closes", lambda close: (close - mean) ** 2) / (size - 1)
-    deviation = F.when(F.array_min("closes") < F.array_max("closes"), F.sqrt(variance)).otherwise(0.0)
-    derived = _features(mean, deviation) | {LABEL: F.col("next.close"), "label_ts": F.col("next.ts")}
-    featured = framed.withColumn("mean", array_sum("closes") / size).withColumns(derived)
-    return featured.select("symbol.*", "ts", *VALUES, *derived)
+def file_feature_rows(bars: DataFrame, frame_bars: int = FRAME_BARS) -> DataFrame:
+    """Exactly `feature_rows`, for bars whose `day`, being a lake file's, may hold any number of dates.
+
+    A bar whose frame and label lie within its own date is settled there. Only the few bars at the edges of each date
+    come together by file.
+    """
+    in_date = Window.partitionBy("symbol", "day", "date").orderBy("ts")
+    place = F.row_number().over(in_date)
+    marks = {
+        "settled": (place >= frame_bars) & F.lead("ts").over(in_date).isNotNull(),
+        "edge": (place <= frame_bars) | F.lead("ts", frame_bars).over(in_date).isNull(),
+    }
+    marked = bars.withColumn("date", day_of("ts")).withColumns(marks)
+    inside = marked.withColumns(_features_and_label(in_date, frame_bars)).where("settled")
+    return inside.unionByName(feature_rows(marked.where("edge"), frame_bars).where("NOT settled")).drop("date", *marks)
 
 
 def continuous_features(bars: DataFrame, frame_seconds: int = 5 * MINUTE) -> DataFrame:

@@ -1,12 +1,15 @@
 """CSV lines to typed bars and back. Lines come from `barflow.sources.csv_lake` with their file's header."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.common.hints import computed_once
 from barflow.functions.parsing import DECIMAL, INTEGER, matches, parse_number, parse_time
 from barflow.functions.times import time_text
-from barflow.operators.cleaning import clean_bars, is_complete
+from barflow.operators.cleaning import clean_bars
 from barflow.operators.sequences import with_day
 from barflow.schemas import VALUES
 
@@ -23,6 +26,47 @@ def csv_text(bars: Column | str, values: tuple[str, ...] = VALUES) -> Column:
     return F.concat_ws("\n", F.lit(",".join(["timestamp", *values])), F.transform(bars, line))
 
 
+def quoted_csv(rows: Column) -> Column:
+    """The text of a file for arrays of any fields. Those with a comma, a quote or a line break are quoted."""
+
+    def field(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike('[",\r\n]'), quoted).otherwise(text)
+
+    return F.concat_ws("\n", F.transform(rows, lambda row: F.array_join(F.transform(row, field), ",", "")))
+
+
+def quoted_fields(files: DataFrame) -> DataFrame:
+    """One row per field below the header of each file's `text`, as a finite number or else as non-empty text."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    def split(text: Column, end: str) -> Column:
+        return F.regexp_extract_all(text, F.lit(f'((?:"[^"]*+"|[^"{end}]++)*+){end}'), 1)
+
+    def fields(line: Column) -> Column:
+        return F.transform(split(F.concat(line, F.lit(",")), ","), unquoted)
+
+    def named(line: Column) -> Column:
+        return F.zip_with(F.get("lines", 0), line, lambda name, text: F.array(name, text))
+
+    own = [name for name in files.columns if name != "text"]
+    parsed = computed_once(files, lines=F.transform(split(F.col("text"), "\n"), fields))
+    lines = parsed.select(*own, F.posexplode(F.transform("lines", named)).alias("line", "pairs")).where("line > 0")
+    cells = lines.select(*own, "line", F.posexplode("pairs").alias("position", "pair"))
+    text = F.col("pair")[1]
+    return computed_once(cells, number_value=parse_number(text)).select(
+        *own,
+        (F.col("line").cast("bigint") + 1).alias("line_no"),
+        (F.col("position") + 1).alias("column_no"),
+        F.col("pair")[0].alias("column_name"),
+        "number_value",
+        F.when(F.col("number_value").isNull() & (text != ""), text).alias("text_value"),
+    )
+
+
 def parse_lines(lines: DataFrame, values: tuple[str, ...] = VALUES) -> DataFrame:
     """Add `ts`, the `values` and a `status` of 'ok', 'incomplete' or 'malformed' to each non-empty data line."""
     data = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
@@ -34,7 +78,8 @@ def parse_lines(lines: DataFrame, values: tuple[str, ...] = VALUES) -> DataFrame
     texts = {f"{name}_text": field(name) for name in ("timestamp", *values)}
     numbers = {name: parse_number(f"{name}_text") for name in values}
     typed = computed_once(split.withColumns(texts), ts=parse_time("timestamp_text"), **numbers)
-    status = F.when(~_fits_header(), "malformed").when(is_complete(), "ok").otherwise("incomplete")
+    is_complete = reduce(and_, (F.col(name).isNotNull() for name in ("ts", *values)))
+    status = F.when(~_fits_header(), "malformed").when(is_complete, "ok").otherwise("incomplete")
     return typed.withColumn("status", status).drop("header", "fields", *texts)
 
 

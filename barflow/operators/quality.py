@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barflow.common.hints import computed_once
 from barflow.common.scratch import materialize
-from barflow.functions.arrays import consecutive_runs
+from barflow.functions.arrays import array_sum, consecutive_runs
 from barflow.functions.times import (
     DAY,
     MINUTE,
@@ -18,7 +19,7 @@ from barflow.functions.times import (
 )
 from barflow.operators.activity import tick_candles
 from barflow.operators.cleaning import is_complete
-from barflow.operators.sequences import max_before, with_day
+from barflow.operators.sequences import max_before, trailing_closes, with_day
 from barflow.operators.series import valid_puts
 from barflow.schemas import PRICES, REAL, VALUES
 
@@ -64,17 +65,24 @@ def implausible_bars(bars: DataFrame) -> DataFrame:
     return found.where(F.col("problem").isNotNull())
 
 
-def price_spikes(bars: DataFrame, least_moves: float = 5) -> DataFrame:
-    """Bars whose close lies beyond both neighbours by more than `least_moves` of that day's mean bar-to-bar move."""
-    whole_day = Window.partitionBy("symbol", "day")
-    in_day, close = whole_day.orderBy("ts"), F.col("close")
-    neighbours = {"close_before": F.lag(close).over(in_day), "close_after": F.lead(close).over(in_day)}
+def price_spikes(
+    bars: DataFrame, least_moves: float = 5, least_share: float = 0.01, frame_bars: int = 32
+) -> DataFrame:
+    """Bars whose close lies beyond both neighbours by over `least_moves` mean moves and `least_share` of the price.
+
+    Neighbours are taken across gaps and midnight. The mean is that of the up to `frame_bars` moves up to the next bar,
+    with the bar itself left out, so that a spike never raises its own yardstick.
+    """
+    framed = trailing_closes(with_day(bars.select("symbol", "ts", "close")), frame_bars + 1)
+    framed = framed.where((F.size("closes") > 1) & F.col("next").isNotNull())
+    count, close = F.size("closes") - 1, F.col("close")
+    neighbours = {"close_before": F.try_element_at("closes", F.lit(-2)), "close_after": F.col("next.close")}
     overshoot = F.greatest(close - F.greatest(*neighbours), F.least(*neighbours) - close)
+    later = F.array_append(F.slice("closes", 2, count - 1), F.col("close_after"))
+    moves = F.zip_with(F.slice("closes", 1, count), later, lambda first, second: F.abs(second - first))
+    suspects = framed.withColumns(neighbours).where(overshoot > least_share * F.abs("close_before"))
     return (
-        with_day(bars)
-        .withColumns(neighbours)
-        .withColumn("mean_move", F.avg(F.abs(close - F.col("close_before"))).over(whole_day))
-        .dropna(subset=list(neighbours))
+        computed_once(suspects, mean_move=array_sum(moves) / count)
         .where(overshoot > least_moves * F.col("mean_move"))
         .select("symbol", "ts", "close", *neighbours, "mean_move")
     )

@@ -1,5 +1,6 @@
 """Tick messages: {"timestamp": "2024-01-05 09:30:00", "close": 12.345}, keyed by symbol."""
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -7,13 +8,23 @@ from pyspark.sql import functions as F
 
 from barflow.common.hints import computed_once
 from barflow.common.scratch import materialize
-from barflow.functions.parsing import TIME, finite_or_null, json_object, let, matches, parse_number, parse_time
+from barflow.functions.parsing import (
+    JSON_NUMBER,
+    PARSER_LIMIT,
+    TIME,
+    finite_or_null,
+    flattened_object,
+    json_object,
+    let,
+    matches,
+    parse_number,
+    parse_time,
+)
 from barflow.functions.times import time_text
 from barflow.schemas import UNKEYED
 
 _BEFORE_TIME, _BEFORE_CLOSE, _TIME_LENGTH = '{"timestamp": "', '", "close": ', 19
-_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_USUAL_FORM = rf"\Q{_BEFORE_TIME}\E{TIME}\Q{_BEFORE_CLOSE}\E{_JSON_NUMBER}\}}"
+_USUAL_FORM = rf"\Q{_BEFORE_TIME}\E{TIME}\Q{_BEFORE_CLOSE}\E{JSON_NUMBER}\}}"
 _EMPTY = r"\s*+(?:null|\{\s*+\})?\s*+"
 
 
@@ -71,18 +82,23 @@ def _tick() -> Column:
     """Null unless the payload is a JSON object, and with null for a field that is not valid.
 
     Nearly all messages have one exact spelling. Cutting their fields out by position is several times faster than
-    starting a JSON parser, which handles all other spellings.
+    starting a JSON parser, which handles all other spellings. A payload that the parser may have refused for its
+    depth or length alone is read once more without those parts.
     """
 
     def tick(ts: Column, close: Column) -> Column:
         return F.struct(ts.alias("ts"), close.alias("close"))
 
+    def read(body: Column, field: Callable[[str], Column]) -> Column:
+        return F.when(body.isNotNull(), tick(parse_time(field("timestamp")), parse_number(field("close"))))
+
     by_position = tick(
         F.substring("payload", len(_BEFORE_TIME) + 1, _TIME_LENGTH).try_cast("timestamp_ntz"),
         finite_or_null(F.substring_index(F.substring_index("payload", " ", -1), "}", 1).try_cast("double")),
     )
-    by_parser = let(
-        json_object("payload", "timestamp string, close string"),
-        lambda body: F.when(body.isNotNull(), tick(parse_time(body["timestamp"]), parse_number(body["close"]))),
+    by_parser = let(json_object("payload", "timestamp string, close string"), lambda body: read(body, body.getField))
+    by_second_parse = let(
+        F.when(F.length("payload") > PARSER_LIMIT, flattened_object("payload")),
+        lambda body: read(body, lambda name: F.get_json_object(body, f"$.{name}")),
     )
-    return F.when(matches("payload", _USUAL_FORM), by_position).otherwise(by_parser)
+    return F.when(matches("payload", _USUAL_FORM), by_position).otherwise(F.coalesce(by_parser, by_second_parse))

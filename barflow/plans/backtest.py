@@ -12,7 +12,7 @@ from barflow.operators.features import features_known_at, forecast_cases, lookba
 from barflow.operators.series import forecast_time
 from barflow.operators.ticks import stored_ticks
 from barflow.sources import paths
-from barflow.sources.batch_log import BatchLog
+from barflow.sources.batch_log import BatchLog, newest_version
 from barflow.sources.tables import read_messages, read_parquet
 
 PREDICTION = "symbol string, ts timestamp_ntz, forecast_ts timestamp_ntz, prediction double, actual double"
@@ -20,11 +20,11 @@ TICK_PREDICTION = "seq bigint, symbol string, ts timestamp_ntz, close double, ba
 
 
 def score_history(spark: SparkSession, bars: str, models: str, output: str) -> DataFrame:
-    """Forecast one minute ahead from every window of history with the model in service. Each run is a new batch."""
+    """Forecast one minute ahead from every window of history with the model in service."""
     model = ModelRegistry(spark, models).load()
     cases = forecast_cases(read_parquet(spark, bars, schemas.BAR))
     scored = cases.withColumns({"forecast_ts": forecast_time(), "prediction": forecast(model, "closes")})
-    return BatchLog(spark, output, PREDICTION).add(scored)
+    return _keep_current(scored, output, PREDICTION, "symbol", "ts")
 
 
 def score_ticks(spark: SparkSession, messages: str, bars: str, models: str, output: str) -> DataFrame:
@@ -37,12 +37,18 @@ def score_ticks(spark: SparkSession, messages: str, bars: str, models: str, outp
     inputs = F.when(F.col("volatility").isNotNull(), F.array(*schemas.FEATURES))
     cases = known.withColumns({"x": inputs, "scope": month_scope(months_back=1)})
     monthly = ModelRegistry(spark, models).in_service()
-    return BatchLog(spark, output, TICK_PREDICTION).add(with_predictions(cases, monthly))
+    return _keep_current(with_predictions(cases, monthly), output, TICK_PREDICTION, "symbol", "seq")
 
 
 def fit_lookback_scaler(spark: SparkSession, bars: str, output: str, min_max: bool = False) -> DataFrame:
     """Fit the per-position scaler. Its statistics go to `output`/slots, and scoring jobs load `output`/scaler.pkl."""
     windows = lookback_windows(read_parquet(spark, bars, schemas.BAR))
-    slots = BatchLog(spark, f"{output}/slots", scaler.SCHEMA).add(scaler.fit_scaler(windows))
+    slots = _keep_current(scaler.fit_scaler(windows), f"{output}/slots", scaler.SCHEMA, "slot")
     paths.write_bytes(spark, f"{output}/scaler.pkl", cloudpickle.dumps(scaler.Scaler.from_slots(slots, min_max)))
     return slots
+
+
+def _keep_current(rows: DataFrame, output: str, schema: str, *key: str) -> DataFrame:
+    """A later run stores only the rows that are new or have changed."""
+    table = BatchLog(rows.sparkSession, output, f"{schema}, version bigint", newest_version(*key))
+    return table.add_changes(rows).drop("version")

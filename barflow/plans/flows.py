@@ -1,6 +1,7 @@
 """End-to-end flows that chain batch and stream jobs."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from barflow.ml.registry import ModelRegistry
 from barflow.plans.training import train_lookback_model
@@ -8,7 +9,7 @@ from barflow.plans.warehouse import process_waiting_days
 from barflow.sources.batch_log import BatchLog
 from barflow.sources.day_table import DayTable
 from barflow.sources.feeds import Feed
-from barflow.streaming.forecast import record_forecasts
+from barflow.streaming.forecast import forecast_full_windows, record_forecasts
 from barflow.streaming.ingest import ingest_envelopes, open_landed_days
 
 
@@ -26,7 +27,13 @@ def run_daily_batch(
 
 
 def train_and_forecast(spark: SparkSession, bars: str, feed: Feed, models: str, output: str) -> BatchLog:
-    """Train the lookback model on stored bars unless one is saved, then forecast the live feed with it."""
-    if ModelRegistry(spark, models).versions().isEmpty():
+    """Train the lookback model on stored bars unless one is saved, then forecast the live feed with it.
+
+    A history too short for a single training window gives no model, and then every prediction is null.
+    """
+    registry = ModelRegistry(spark, models)
+    if registry.versions().isEmpty():
         train_lookback_model(spark, bars, models)
+    if registry.versions().isEmpty():
+        return forecast_full_windows(spark, feed, F.lit(None).cast("double"), output)
     return record_forecasts(spark, feed, models, output)

@@ -21,11 +21,15 @@ def export_lake(spark: SparkSession, bars: str, lake: str) -> CsvLake:
 
 def export_warehouse(spark: SparkSession, warehouse: str, output: str) -> CsvLake:
     """Write the warehouse's feature rows as CSV in the lake's layout, for tools that read no Parquet."""
-    return _export(open_warehouse(spark, warehouse).read(), schemas.FEATURE_VALUES, output)
+    return export_features(open_warehouse(spark, warehouse).read(), output)
+
+
+def export_features(features: DataFrame, output: str) -> CsvLake:
+    return _export(features, schemas.FEATURE_VALUES, output)
 
 
 def open_quarantine(spark: SparkSession, quarantine: str) -> BatchLog:
-    return BatchLog(spark, quarantine, schemas.LAKE_LINE, fold=DataFrame.distinct)
+    return BatchLog(spark, quarantine, schemas.LAKE_LINE)
 
 
 def scan_lake(spark: SparkSession, lake: str, quarantine: str) -> DataFrame:
@@ -33,7 +37,7 @@ def scan_lake(spark: SparkSession, lake: str, quarantine: str) -> DataFrame:
     malformed = F.col("status") == "malformed"
     lines = parse_lines(open_lake(spark, lake).lines())
     scanned = materialize(lines.withColumn("line_text", F.when(malformed, F.col("line_text"))))
-    open_quarantine(spark, quarantine).add(scanned.where(malformed))
+    open_quarantine(spark, quarantine).add_changes(scanned.where(malformed))
     return scanned.select("file_path", "line_no", "symbol", "day", "ts", *schemas.VALUES, "status")
 
 

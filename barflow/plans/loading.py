@@ -7,8 +7,9 @@ from barflow import schemas
 from barflow.common.scratch import materialize
 from barflow.common.skew import salted_join
 from barflow.functions.times import utc_now
-from barflow.operators.cleaning import changed_bars, clean_bars, newest_deliveries, require_loadable
+from barflow.operators.cleaning import changed_bars, clean_bars, content_digest, newest_deliveries, require_loadable
 from barflow.operators.sequences import with_day
+from barflow.sources import paths
 from barflow.sources.day_table import BAR_KEY, DayTable, by_day
 from barflow.sources.keyed import KeyedTable, only_new, open_keyed
 from barflow.sources.tables import appender, read_bars_csv, read_parquet
@@ -17,8 +18,13 @@ from barflow.sources.tables import appender, read_bars_csv, read_parquet
 def deliver_csv(
     spark: SparkSession, csv: str, deliveries: str, symbol: str | None = None, infer: bool = False
 ) -> DataFrame:
-    """Add a CSV export of bars to the table of deliveries as one load, and return that table."""
-    appender(read_bars_csv(spark, csv, symbol, infer).withColumn("landed_at", utc_now())).parquet(deliveries)
+    """Add a CSV export of bars to the table of deliveries as one load, and return that table.
+
+    Nothing is added if an earlier load brought exactly the same bars.
+    """
+    bars = read_bars_csv(spark, csv, symbol, infer)
+    if not paths.exists(spark, deliveries) or not _was_delivered(bars, deliveries):
+        appender(bars.withColumn("landed_at", utc_now())).parquet(deliveries)
     return read_parquet(spark, deliveries, schemas.DELIVERED_BAR)
 
 
@@ -70,3 +76,9 @@ def land_deliveries(spark: SparkSession, deliveries: str, landing: str) -> DayTa
 
 def _as_raw_rows(bars: DataFrame) -> DataFrame:
     return with_day(bars).withColumn("seq", F.lit(None).cast("bigint"))
+
+
+def _was_delivered(bars: DataFrame, deliveries: str) -> bool:
+    digest = content_digest(*bars.columns).alias("digest")
+    loads = read_parquet(bars.sparkSession, deliveries, schemas.DELIVERED_BAR).groupBy("landed_at").agg(digest)
+    return not loads.where(F.col("digest") == bars.agg(digest).first().digest).isEmpty()

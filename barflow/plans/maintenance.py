@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from barflow.streaming import forecast, ingest, monitors, serving
+from barflow.streaming import forecast, ingest, lookback, monitors, serving
 
 log = logging.getLogger(__name__)
 
@@ -29,15 +29,22 @@ _TABLES = (
 
 
 def compact_output(spark: SparkSession, output: str) -> list[str]:
-    """Compact the tables in a stream job's output folder, and list the folders that may now be expired.
+    """Compact the tables of a stopped stream job, and list the folders that may now be expired.
 
-    The job may keep running meanwhile. Nothing is deleted here, since readers may still be using the older folders.
+    A running job compacts its tables by itself.
     """
-    expirable = []
     for open_table in _TABLES:
-        table = open_table(spark, output)
-        table.compact()
-        expirable += table.superseded()
+        open_table(spark, output).compact()
+    return list_superseded(spark, output)
+
+
+def list_superseded(spark: SparkSession, output: str) -> list[str]:
+    """List the folders in a stream job's output that may be expired. The job may keep running meanwhile.
+
+    Nothing is deleted here, since readers may still be using the older folders.
+    """
+    tables = (open_table(spark, output) for open_table in (*_TABLES, lookback.open_state))
+    expirable = [folder for table in tables for folder in table.superseded()]
     for folder in expirable:
         log.info("Superseded: %s", folder)
     return expirable

@@ -1,48 +1,73 @@
 """Send bar history out as messages, and move served points and tick messages between their formats."""
 
+import logging
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import schemas
+from barflow.common.scratch import materialize
 from barflow.common.skew import salted_join
 from barflow.functions.times import utc_now
 from barflow.operators.envelopes import pack_envelopes
-from barflow.operators.sequences import numbered
+from barflow.operators.sequences import numbered, with_day
 from barflow.operators.series import encode_cells, last_write_wins
 from barflow.operators.ticks import decode_ticks, tick_payload
 from barflow.sources.batch_log import BatchLog
+from barflow.sources.day_table import days_in
 from barflow.sources.feeds import KafkaTopic
 from barflow.sources.tables import read_messages, read_parquet
 
+log = logging.getLogger(__name__)
+
 OUTGOING = f"{schemas.MESSAGE}, first_index bigint, row_count bigint, first_ts timestamp_ntz, last_ts timestamp_ntz"
 CURSOR = "symbol string, next_index bigint, next_seq bigint, last_ts timestamp_ntz"
+LEDGER = "symbol string, day date, catch_up boolean, bars bigint, checksum bigint, times array<timestamp_ntz>"
 DECODED = f"{schemas.TICK}, reject_reason string, payload string, outcome string"
 
 
 def publish_envelopes(
-    spark: SparkSession, bars: str, output: str, topic: KafkaTopic | None = None, batch_rows: int = schemas.BATCH_ROWS
+    spark: SparkSession,
+    bars: str,
+    output: str,
+    topic: KafkaTopic | None = None,
+    catch_up_topic: KafkaTopic | None = None,
+    batch_rows: int = schemas.BATCH_ROWS,
 ) -> DataFrame:
-    """Publish each symbol's unsent bars as column-major envelopes of `batch_rows`, and return the new messages."""
+    """Publish each symbol's unsent bars as column-major envelopes of `batch_rows`, and return the new messages.
+
+    Bars that are older than what their symbol has already sent go to `output`/catch_up and `catch_up_topic`.
+    """
 
     def envelopes(unsent: DataFrame) -> DataFrame:
         batch_no = F.col("next_seq") + F.expr(f"position div {int(batch_rows)}")
         indexed = unsent.withColumns({"row_idx": F.col("next_index") + F.col("position"), "batch_no": batch_no})
         return pack_envelopes(indexed).withColumnRenamed("batch_no", "seq")
 
-    return _publish(read_parquet(spark, bars, schemas.BAR), envelopes, output, topic)
+    return _publish(read_parquet(spark, bars, schemas.BAR), envelopes, output, topic, catch_up_topic)
 
 
-def publish_ticks(spark: SparkSession, bars: str, output: str, topic: KafkaTopic | None = None) -> DataFrame:
-    """Publish the time and close of each symbol's unsent bars in time order, and return the new messages."""
+def publish_ticks(
+    spark: SparkSession,
+    bars: str,
+    output: str,
+    topic: KafkaTopic | None = None,
+    catch_up_topic: KafkaTopic | None = None,
+) -> DataFrame:
+    """Publish the time and close of each symbol's unsent bars in time order, and return the new messages.
+
+    Bars that are older than what their symbol has already sent go to `output`/catch_up and `catch_up_topic`.
+    """
 
     def ticks(unsent: DataFrame) -> DataFrame:
         seq, ts = F.col("next_seq") + F.col("position"), F.col("ts")
         span = {"first_index": seq, "row_count": F.lit(1).cast("bigint"), "first_ts": ts, "last_ts": ts}
         return unsent.withColumns({"seq": seq, "payload": tick_payload(), **span})
 
-    return _publish(read_parquet(spark, bars, schemas.BAR).select("symbol", "ts", "close"), ticks, output, topic)
+    closes = read_parquet(spark, bars, schemas.BAR).select("symbol", "ts", "close")
+    return _publish(closes, ticks, output, topic, catch_up_topic)
 
 
 def split_tick_messages(spark: SparkSession, messages: str, output: str) -> DataFrame:
@@ -51,31 +76,86 @@ def split_tick_messages(spark: SparkSession, messages: str, output: str) -> Data
     decoded = decode_ticks(read_messages(spark, messages)).withColumns(
         {"payload": F.when(rejected, F.col("payload")), "outcome": F.when(rejected, "rejected").otherwise("accepted")}
     )
-    return BatchLog(spark, output, DECODED, partition_by=("outcome",)).add(decoded)
+    table = BatchLog(spark, output, DECODED, partition_by=("outcome",), section="date(arrived_at)")
+    return table.add_changes(decoded)
 
 
 def export_cells(spark: SparkSession, puts: str, output: str) -> DataFrame:
-    """Write the current points as byte cells, one folder per series, for a bulk load of a wide-column store."""
+    """Write the current points as byte cells, one folder per series, for a bulk load of a wide-column store.
+
+    A later run adds only the cells of new or overwritten points, as newer versions.
+    """
     cells = encode_cells(last_write_wins(read_parquet(spark, puts, schemas.POINT)))
-    return BatchLog(spark, output, schemas.CELL, partition_by=("series",), sort_by=("row_key", "qualifier")).add(cells)
+    layout = {"partition_by": ("series",), "sort_by": ("row_key", "qualifier"), "section": "date(right(row_key, 19))"}
+    return BatchLog(spark, output, schemas.CELL, **layout).add_changes(cells)
 
 
 def _publish(
-    bars: DataFrame, as_messages: Callable[[DataFrame], DataFrame], output: str, topic: KafkaTopic | None
+    bars: DataFrame,
+    as_messages: Callable[[DataFrame], DataFrame],
+    output: str,
+    topic: KafkaTopic | None,
+    catch_up_topic: KafkaTopic | None,
+) -> DataFrame:
+    """A run first enters the keys of its bars in a ledger, so after a stop it is finished with the same bars."""
+    spark, bars = bars.sparkSession, with_day(bars)
+    ledger, run = BatchLog(spark, f"{output}/ledger", LEDGER, section="day"), _open_cursors(spark, output).next_id()
+    if not ledger.has(0):
+        ledger.write(_ledger_entries(bars.withColumn("catch_up", F.lit(False))), run)
+        return _send(bars, as_messages, output, topic, run).withColumn("catch_up", F.lit(False))
+    if not ledger.has(run):
+        unsent = salted_join(_unsent(bars, ledger), _open_cursors(spark, output).read(), ["symbol"], "left")
+        is_late = F.coalesce(F.col("ts") < F.col("last_ts"), F.lit(False))
+        ledger.write(_ledger_entries(unsent.withColumn("catch_up", is_late)), run)
+    entries = ledger.read_batch(run)
+    keys = entries.select("symbol", "catch_up", F.explode("times").alias("ts"))
+    due = materialize(bars.where(F.col("day").isin(days_in(entries))).join(keys, ["symbol", "ts"]))
+    outputs = [(False, output, topic)]
+    if late := due.where("catch_up").count():
+        log.warning("%d bars are older than what was already published, and go to %s/catch_up", late, output)
+        outputs.insert(0, (True, f"{output}/catch_up", catch_up_topic))
+    sent = (
+        _send(due.where(F.col("catch_up") == flag), as_messages, folder, sink, run).withColumn("catch_up", F.lit(flag))
+        for flag, folder, sink in outputs
+    )
+    return reduce(DataFrame.union, sent)
+
+
+def _ledger_entries(bars: DataFrame) -> DataFrame:
+    return bars.groupBy("symbol", "day", "catch_up").agg(*_tallies(), F.collect_list("ts").alias("times"))
+
+
+def _tallies() -> list[Column]:
+    return [F.count("*").alias("bars"), F.bit_xor(F.xxhash64("ts")).alias("checksum")]
+
+
+def _unsent(bars: DataFrame, ledger: BatchLog) -> DataFrame:
+    """The keys that the ledger lacks. Only symbol-days whose count or checksum differs are compared key by key."""
+    day_key = ["symbol", "day"]
+    entered = ledger.read().groupBy(*day_key).agg(F.sum("bars"), F.bit_xor("checksum"))
+    changed = materialize(bars.groupBy(*day_key).agg(*_tallies()).subtract(entered).select(day_key))
+    days = days_in(changed)
+    sent = ledger.read(days).join(changed, day_key).select("symbol", F.explode("times").alias("ts"))
+    candidates = bars.where(F.col("day").isin(days)).select(*day_key, "ts").join(changed, day_key)
+    return materialize(candidates.join(sent, ["symbol", "ts"], "left_anti"))
+
+
+def _open_cursors(spark: SparkSession, output: str) -> BatchLog:
+    return BatchLog(spark, f"{output}/cursors", CURSOR, fold=_furthest)
+
+
+def _send(
+    bars: DataFrame, as_messages: Callable[[DataFrame], DataFrame], output: str, topic: KafkaTopic | None, run: int
 ) -> DataFrame:
     """Messages go to `output`/messages, which a `FileFeed` can read, and from there to `topic` if one is given.
 
-    Each symbol's cursor is taken from the written messages and saved last, so a stop at any point loses none. Bars at
-    or before a cursor's time count as sent.
+    Each symbol's cursor is taken from the written messages and saved last, so a stop at any point loses none.
     """
     spark = bars.sparkSession
-    outbox = BatchLog(spark, f"{output}/messages", OUTGOING, sort_by=("symbol", "seq"))
-    cursors = BatchLog(spark, f"{output}/cursors", CURSOR, fold=_furthest, compact_every=100)
-    run = cursors.next_id()
-    starts = {name: F.lit(0) for name in ("next_index", "next_seq")}
+    outbox = BatchLog(spark, f"{output}/messages", OUTGOING, sort_by=("symbol", "seq"), section="date(arrived_at)")
+    cursors, starts = _open_cursors(spark, output), {name: F.lit(0) for name in ("next_index", "next_seq")}
     if run:
-        resumed = salted_join(bars, cursors.read(), ["symbol"], "left")
-        bars = resumed.where(F.col("last_ts").isNull() | (F.col("ts") > F.col("last_ts"))).drop("last_ts")
+        bars = salted_join(bars, cursors.read().drop("last_ts"), ["symbol"], "left")
         starts = {name: F.coalesce(name, zero) for name, zero in starts.items()}
     messages = as_messages(numbered(bars, "position").withColumns(starts))
     outbox.write(messages.withColumn("arrived_at", utc_now()), run)

@@ -1,5 +1,6 @@
 """Fit, evaluate and publish boosted next-close models."""
 
+import calendar
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
@@ -14,15 +15,19 @@ from barflow.common.scratch import materialize
 from barflow.common.skew import salted_join
 from barflow.functions.times import moment, month_of
 from barflow.ml.binning import bin_examples
-from barflow.ml.boosting import Boosting, first_trees, fit_trees
-from barflow.ml.registry import POOLED, ModelRegistry, month_scope, pooled_scope
+from barflow.ml.boosting import Boosting, first_trees, fit_trees, fit_trees_on_cluster
+from barflow.ml.registry import POOLED, ModelRegistry, month_of_scope, month_scope, pooled_scope, symbol_scope
 from barflow.ml.scoring import with_predictions
-from barflow.ml.splits import TEST, TRAIN, random_split
+from barflow.ml.splits import TEST, TRAIN, random_split, with_first_in_training
+from barflow.operators.cleaning import content_digest
 from barflow.operators.evaluation import root_mean_square
 from barflow.operators.features import feature_rows, lookback_windows
+from barflow.operators.lake import parse_lines
 from barflow.plans.warehouse import open_warehouse
 from barflow.schemas import FEATURES, LABEL
-from barflow.sources.batch_log import BatchLog
+from barflow.sources.batch_log import BatchLog, newest_version
+from barflow.sources.csv_lake import CsvLake
+from barflow.sources.day_table import days_in
 from barflow.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
@@ -40,33 +45,52 @@ def retrain_month(
     boosting: Boosting = DEFAULTS,
 ) -> DataFrame:
     """Refit the next-close model on one month of the warehouse, by default the latest, and put it into service."""
-    if (year is None) != (month is None):
-        raise ValueError("Give both year and month, or neither.")
-    table = open_warehouse(spark, warehouse)
-    if year is None:
-        latest = next((day for day in reversed(table.days()) if not table.read([day]).isEmpty()), date.min)
-        year, month = latest.year, latest.month
-    examples = random_split(assemble(table.read_month(year, month), pooled_scope()))
-    if _part(examples, TRAIN).isEmpty():
-        examples = examples.withColumn("split", F.lit(TRAIN))
-    saved = _train(examples, ModelRegistry(spark, models), boosting)
-    return _scored(examples, saved, "rmse")
+    table, wanted = open_warehouse(spark, warehouse), _month(year, month)
+    wanted = wanted or next((day for day in reversed(table.days()) if not table.read([day]).isEmpty()), date.min)
+    days = (table.read([day]) for day in sorted(set(table.days()).intersection(_days_of(wanted))))
+    first_day = next((rows for rows in days if not rows.isEmpty()), table.read([]))
+    return _retrain(table.read_month(wanted.year, wanted.month), first_day, ModelRegistry(spark, models), boosting)
+
+
+def retrain_from_csv(
+    spark: SparkSession,
+    warehouse: str,
+    models: str,
+    year: int | None = None,
+    month: int | None = None,
+    boosting: Boosting = DEFAULTS,
+) -> DataFrame:
+    """Refit the next-close model on one month of a warehouse of CSV day files, by default the latest with examples.
+
+    Only that month's files are opened. Columns are matched by header, and lines that lack a value are left out.
+    """
+    files, wanted, columns = CsvLake(spark, warehouse), _month(year, month), (*FEATURES, LABEL)
+    months = [wanted] if wanted else sorted({day.replace(day=1) for day in days_in(files.files())}, reverse=True)
+    for first in months or [date.min]:
+        lines = parse_lines(files.lines(_days_of(first)), ("close", *columns)).dropna(subset=["ts", *columns])
+        features = materialize(lines.select("symbol", "ts", "close", *columns))
+        if not features.isEmpty():
+            break
+    return _retrain(features, features, ModelRegistry(spark, models), boosting)
 
 
 def retrain_missed_months(
     spark: SparkSession, bars: str, models: str, months_per_pass: int = 12, boosting: Boosting = DEFAULTS
 ) -> DataFrame:
-    """Fit a model for every month that has none yet, and put the latest month's into service.
+    """Fit a model for every month that has none or whose examples have changed, and put the latest into service.
 
-    A pass fits its months side by side and saves them, so a later run starts with the months still missing.
+    A pass fits its months side by side and saves them, so a later run starts with the months still to do.
     """
     registry = ModelRegistry(spark, models)
     examples = materialize(random_split(assemble(_features(spark, bars), month_scope())))
-    months = _scopes(examples)
-    finished = _scopes(registry.read().where(F.col("scope").isin(months)))
-    missing = [month for month in months if month not in finished]
-    for first in range(0, len(missing), months_per_pass):
-        _train(examples.where(F.col("scope").isin(missing[first : first + months_per_pass])), registry, boosting)
+    digests = dict(examples.groupBy("scope").agg(content_digest("symbol", "ts", "x", LABEL)).collect())
+    months = sorted(digests)
+    saved = dict(registry.in_service().where(F.col("scope").isin(months)).select("scope", "examples_digest").collect())
+    stale = [month for month in months if saved.get(month) != digests[month]]
+    for first in range(0, len(stale), months_per_pass):
+        part = examples.where(F.col("scope").isin(stale[first : first + months_per_pass]))
+        digest = F.map_from_arrays(F.lit(list(digests)), F.lit(list(digests.values())))[F.col("scope")]
+        _evaluate_and_publish(_fit(_part(part, TRAIN), boosting).withColumn("examples_digest", digest), part, registry)
     monthly = registry.in_service().where(F.col("scope").isin(months))
     latest = monthly.orderBy(F.desc("scope")).limit(1)
     serving = registry.in_service().where(F.col("scope") == POOLED)
@@ -78,17 +102,17 @@ def retrain_missed_months(
 def retrain_per_symbol(
     spark: SparkSession, bars: str, models: str, least_examples: int = 30, boosting: Boosting = DEFAULTS
 ) -> DataFrame:
-    """Fit a model for each symbol that has enough examples, on its own price range, under the symbol as scope."""
-    examples = materialize(random_split(assemble(_features(spark, bars), F.col("symbol"))))
+    """Fit a model for each symbol that has enough examples, on its own price range, under scope "symbol:<symbol>"."""
+    examples = materialize(random_split(assemble(_features(spark, bars), symbol_scope())))
     eligible = examples.groupBy("scope").count().where(F.col("count") >= least_examples)
-    saved = _train(examples, ModelRegistry(spark, models), boosting, scopes=eligible)
-    return _scored(examples, saved, "rmse", how="inner")
+    fitted = _fit(_part(examples, TRAIN), boosting, scopes=eligible)
+    return _scored(examples, _evaluate_and_publish(fitted, examples, ModelRegistry(spark, models)), "rmse", how="inner")
 
 
 def fit_monthly_models(spark: SparkSession, bars: str, models: str, boosting: Boosting = DEFAULTS) -> DataFrame:
     """Fit and save a model for each month on all of its examples, and return the saved models."""
     examples = materialize(assemble(_features(spark, bars), month_scope()))
-    return ModelRegistry(spark, models).publish(fit_trees(bin_examples(examples, boosting.bins), boosting))
+    return ModelRegistry(spark, models).publish(_fit(examples, boosting))
 
 
 def walk_forward(spark: SparkSession, bars: str, models: str, report: str, boosting: Boosting = DEFAULTS) -> DataFrame:
@@ -98,9 +122,10 @@ def walk_forward(spark: SparkSession, bars: str, models: str, report: str, boost
     scored = materialize(_scored(following, saved, "train_rows", how="inner"))
     naive_rmse = root_mean_square(F.col("close") - F.col(LABEL)).alias("naive_rmse")
     errors = scored.groupBy(month_of("ts").alias("month")).agg(_rmse(), naive_rmse)
-    reported = BatchLog(spark, report, "month date, rmse double, naive_rmse double").add(errors)
+    schema = "month date, rmse double, naive_rmse double, version bigint"
+    reported = BatchLog(spark, report, schema, newest_version("month")).add_changes(errors)
     _log_rows("Month %s: RMSE %s, against %s for assuming no change", reported.orderBy("month"))
-    return scored.withColumn("train_month", F.col("scope").cast("date"))
+    return scored.withColumn("train_month", month_of_scope())
 
 
 def tune_trees(
@@ -118,7 +143,7 @@ def tune_trees(
     examples = materialize(assemble(_features(spark, bars), pooled_scope()))
     validates = F.col("ts") >= moment(validate_from)
     longest = (replace(DEFAULTS, trees=max(tree_counts), max_depth=depth) for depth in depths)
-    fitted = fit_trees(bin_examples(examples.where(~validates)), *longest)
+    fitted = fit_trees(bin_examples(examples.where(~validates), len(FEATURES)), *longest)
     candidates = reduce(DataFrame.unionByName, (first_trees(fitted, trees) for trees in tree_counts))
 
     name = F.format_string("%d trees of depth %d", "trees", "max_depth")
@@ -139,15 +164,22 @@ def tune_trees(
 def train_lookback_model(
     spark: SparkSession, bars: str, models: str, test_from: date | None = None, boosting: Boosting = DEFAULTS
 ) -> DataFrame:
-    """Fit the live job's scaler and trees on lookback windows, holding out those labelled from `test_from` on."""
+    """Fit the live job's scaler and trees on lookback windows, holding out those labelled from `test_from` on.
+
+    The trees are fitted across the cluster on all training rows, however few or many they are.
+    """
     held_out = F.col("label_ts") >= moment(test_from) if test_from else F.lit(False)
     windows = lookback_windows(read_parquet(spark, bars, schemas.BAR)).where(F.col(LABEL).isNotNull())
     # Windows are 32 times the size of their bars, so they are rebuilt for each pass instead of being stored.
     examples = windows.withColumnRenamed("closes", "x").withColumns(
         {"scope": pooled_scope(), "split": F.when(held_out, TEST).otherwise(TRAIN)}
     )
-    saved = _train(examples, ModelRegistry(spark, models), boosting, shared_cuts=True)
-    return with_predictions(examples, saved).drop("x")
+    binned = bin_examples(_part(examples, TRAIN), schemas.LOOKBACK, boosting.bins, shared_cuts=True)
+    fitted = fit_trees_on_cluster(binned, boosting)
+    scored = with_predictions(examples, fitted).drop("x")
+    scored = materialize(scored) if test_from else scored
+    _publish(fitted, _part(scored, TEST), ModelRegistry(spark, models))
+    return scored
 
 
 def feature_importance(features: DataFrame, boosting: Boosting = DEFAULTS) -> DataFrame:
@@ -159,7 +191,7 @@ def feature_importance(features: DataFrame, boosting: Boosting = DEFAULTS) -> Da
         return F.when(both_vary, F.try_divide(F.covar_pop(value, LABEL), F.stddev_pop(value) * F.stddev_pop(LABEL)))
 
     correlations = F.array(*(correlation(F.col("x")[slot]) for slot in range(len(FEATURES))))
-    model = fit_trees(bin_examples(examples, boosting.bins), boosting).select("importances").first()
+    model = _fit(examples, boosting).select("importances").first()
     described = examples.agg(
         F.count("*").alias("examples"),
         F.lit(list(FEATURES)).alias("feature"),
@@ -175,11 +207,26 @@ def assemble(features: DataFrame, scope: Column) -> DataFrame:
     return features.select("symbol", "ts", "close", F.array(*FEATURES).alias("x"), LABEL, scope.alias("scope"))
 
 
-def _train(examples: DataFrame, registry: ModelRegistry, boosting: Boosting, **binning) -> DataFrame:
-    """Fits on the training rows, measures on the test rows, and publishes whatever the error."""
-    fitted = fit_trees(bin_examples(_part(examples, TRAIN), boosting.bins, **binning), boosting)
-    errors = with_predictions(_part(examples, TEST), fitted).groupBy("scope").agg(_rmse())
-    saved = registry.publish(fitted.join(errors, "scope", "left"))
+def _retrain(features: DataFrame, earliest: DataFrame, registry: ModelRegistry, boosting: Boosting) -> DataFrame:
+    """Three passes over a month: for the bins, for their counts, and for the predictions."""
+    examples = with_first_in_training(random_split(assemble(features, pooled_scope())), earliest)
+    fitted = _fit(_part(examples, TRAIN), boosting)
+    scored = materialize(with_predictions(examples, fitted))
+    saved = _publish(fitted, _part(scored, TEST), registry).select("rmse").first()
+    return scored.withColumn("rmse", F.lit(saved and saved.rmse).cast("double"))
+
+
+def _fit(examples: DataFrame, boosting: Boosting, scopes: DataFrame | None = None) -> DataFrame:
+    return fit_trees(bin_examples(examples, len(FEATURES), boosting.bins, scopes), boosting)
+
+
+def _evaluate_and_publish(fitted: DataFrame, examples: DataFrame, registry: ModelRegistry) -> DataFrame:
+    return _publish(fitted, with_predictions(_part(examples, TEST), fitted), registry)
+
+
+def _publish(fitted: DataFrame, tested: DataFrame, registry: ModelRegistry) -> DataFrame:
+    """Saves models with their error on the `tested` rows, whatever that error is."""
+    saved = registry.publish(fitted.join(tested.groupBy("scope").agg(_rmse()), "scope", "left"))
     report = saved.select("model_id", "scope", "train_rows", "rmse").orderBy("scope")
     _log_rows("Saved model %s for %s, fitted on %s rows: held-out RMSE %s", report)
     return saved
@@ -202,8 +249,14 @@ def _features(spark: SparkSession, bars: str) -> DataFrame:
     return feature_rows(read_parquet(spark, bars, schemas.BAR))
 
 
-def _scopes(rows: DataFrame) -> list[str]:
-    return sorted(row.scope for row in rows.select("scope").distinct().collect())
+def _month(year: int | None, month: int | None) -> date | None:
+    if (year is None) != (month is None):
+        raise ValueError("Give both year and month, or neither.")
+    return None if year is None else date(year, month, 1)
+
+
+def _days_of(month: date) -> list[date]:
+    return [month.replace(day=day + 1) for day in range(calendar.monthrange(month.year, month.month)[1])]
 
 
 def _part(examples: DataFrame, split: str) -> DataFrame:

@@ -9,7 +9,7 @@ from barflow import schemas
 from barflow.common.scratch import cached, materialize
 from barflow.functions.times import moment
 from barflow.operators.cleaning import clean_bars
-from barflow.operators.features import feature_rows, long_feature_rows
+from barflow.operators.features import feature_rows, file_feature_rows
 from barflow.operators.lake import bars_per_file
 from barflow.operators.sequences import with_day
 from barflow.sources.batch_log import BatchLog
@@ -67,8 +67,7 @@ def process_lake_day(
     if day:
         return backfill_features(spark, lake, warehouse, day, day, feature_table)
     source = open_lake(spark, lake)
-    newest = source.files().groupBy("symbol").agg(F.max("day").alias("day"), F.max_by("long", "day").alias("long"))
-    newest = materialize(newest)
+    newest = materialize(source.files().groupBy("symbol").agg(F.max("day").alias("day")))
     return _process_files(source.lines(days_in(newest), newest), newest, warehouse, feature_table)
 
 
@@ -82,9 +81,12 @@ def backfill_features(
 
 
 def process_waiting_days(landed: DataFrame, lake: str, warehouse: str, feature_table: str | None = None) -> DayTable:
-    """Store the features of the symbols and days that envelopes have `landed` and no earlier call has finished."""
+    """Store the features of the symbols and days that envelopes have `landed` and no earlier call has finished.
+
+    Such a file holds one envelope, so its bars always fit a task.
+    """
     spark = landed.sparkSession
-    finished = BatchLog(spark, f"{warehouse}/_processed", "symbol string, day date", compact_every=100)
+    finished = BatchLog(spark, f"{warehouse}/_processed", "symbol string, day date", section="day")
     waiting = materialize(landed.join(finished.read(), SYMBOL_DAY, "left_anti"))
     bars = bars_per_file(open_lake(spark, lake).lines(days_in(waiting), waiting))
     table = _store(feature_rows(by_day(bars)), waiting, warehouse, feature_table)
@@ -93,8 +95,7 @@ def process_waiting_days(landed: DataFrame, lake: str, warehouse: str, feature_t
 
 
 def _process_files(lines: DataFrame, files: DataFrame, warehouse: str, feature_table: str | None) -> DayTable:
-    bars = bars_per_file(lines)
-    features = feature_rows(by_day(bars)) if files.where("long").isEmpty() else by_day(long_feature_rows(bars), "ts")
+    features = by_day(file_feature_rows(bars_per_file(lines)), "ts")
     return _store(features, files.select(SYMBOL_DAY), warehouse, feature_table)
 
 

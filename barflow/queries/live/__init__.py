@@ -12,7 +12,7 @@ from barflow.plans.flows import train_and_forecast
 from barflow.schemas import LOOKBACK
 from barflow.sources.feeds import FileFeed
 from barflow.sources.tables import table_path
-from barflow.streaming import forecast, monitors
+from barflow.streaming import forecast, monitors, serving
 
 WARM_START = datetime(2024, 1, 1)
 
@@ -23,6 +23,13 @@ def live_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.read().select("series", "symbol", "ts", "close")
 
 
+def live_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 100-point trails of real and predicted prices that the live job keeps, as a dashboard reads them."""
+    output = new_folder(spark, "dashboard")
+    forecast.serve_forecasts(spark, _ticks(sf_dir), _models(sf_dir), output)
+    return serving.read_dashboard(spark, output)
+
+
 def stream_lookback(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every full window of a symbol's last 32 closes, in arrival order."""
     windows = forecast.record_windows(spark, _ticks(sf_dir), new_folder(spark, "lookback")).read()
@@ -81,13 +88,13 @@ def stream_feed_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_lag_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly percentiles of how long ticks take to arrive."""
-    return monitors.track_lags(spark, _ticks(sf_dir), new_folder(spark, "lags")).read().drop("version")
+    return monitors.track_lags(spark, _ticks(sf_dir), new_folder(spark, "lags")).read().drop("sketch")
 
 
 def approx_busiest_symbols(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The symbols that send at least 2% of a day's messages."""
     traffic = monitors.track_traffic(spark, _ticks(sf_dir), new_folder(spark, "traffic"))
-    return busiest_symbols(traffic.read().drop("version"))
+    return busiest_symbols(traffic.read())
 
 
 def _ticks(sf_dir: str) -> FileFeed:

@@ -2,9 +2,6 @@ WITH RECURSIVE {{decoded_messages}},
 {{ticks}},
 {{tick_windows}},
 to_score AS (SELECT seq AS id, (SELECT max(model_id) FROM forecast_models) AS model_id, closes FROM tick_windows),
-{{forecasts}}
-SELECT 'real' AS series, symbol, ts, arg_max("close", seq) AS "close" FROM ticks GROUP BY symbol, ts
-UNION ALL
-SELECT 'pred', symbol, ts + INTERVAL 1 MINUTE, arg_max(prediction, seq)
-FROM ticks JOIN forecasts ON id = seq
-GROUP BY symbol, ts
+{{forecasts}},
+{{served_points}}
+SELECT * FROM served_points

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.common.scratch import new_folder
 from barflow.operators import cleaning
-from barflow.plans import loading
+from barflow.plans import definitions, loading
 from barflow.sources.tables import load_table, table_path
 
 
@@ -32,3 +32,9 @@ def merge_corrected_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The delivered rows that would break the raw table's not-null or unique-key rule."""
     return cleaning.constraint_violations(load_table(spark, sf_dir, "raw_bars"))
+
+
+def define_sql_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The columns, rules and keys of the SQL raw and feature tables, with the statements that create them."""
+    bars = [table_path(sf_dir, name) for name in ("raw_bars", "stored_bars")]
+    return definitions.define_tables(spark, bars, f"{new_folder(spark, 'definitions')}/tables.sql")

@@ -24,6 +24,13 @@ def ingest_envelopes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ingest.ingest_envelopes(spark, feed, f"{run}/lake", f"{run}/raw", run).read().drop("day")
 
 
+def land_envelopes_as_sent(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every field of the raw CSV lake that keeps each day's first envelope, unknown columns and bad values included."""
+    run = new_folder(spark, "as-sent")
+    fields = ingest.land_as_sent(spark, FileFeed(table_path(sf_dir, "bar_envelopes")), f"{run}/lake", run)
+    return fields.select("file_path", "line_no", "column_no", "column_name", "seq", "number_value", "text_value")
+
+
 def unpack_envelopes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every bar of every readable envelope as a typed row, incomplete and repeated ones included."""
     return envelopes.envelope_bars(envelopes.parse_envelopes(_envelopes(spark, sf_dir)))

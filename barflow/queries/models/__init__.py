@@ -10,8 +10,9 @@ from barflow.ml.registry import ModelRegistry
 from barflow.ml.scoring import compare_models, forecast_ahead
 from barflow.operators.features import feature_rows, forecast_cases
 from barflow.plans import backtest, training
+from barflow.plans.lake import export_features
 from barflow.plans.warehouse import build_features
-from barflow.schemas import LABEL
+from barflow.schemas import FEATURES, LABEL
 from barflow.sources.tables import load_table, table_path
 
 HOLD_OUT_FROM = date(2024, 3, 1)
@@ -26,6 +27,15 @@ def monthly_retrain(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("symbol", "ts", LABEL, "split", "prediction", "rmse")
 
 
+def retrain_from_csv_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The latest month's examples as read back from CSV day files, scored by the model refitted on those files."""
+    run = new_folder(spark, "csv-retrain")
+    export_features(feature_rows(load_table(spark, sf_dir, "stored_bars")), f"{run}/warehouse")
+    scored = training.retrain_from_csv(spark, f"{run}/warehouse", f"{run}/models")
+    features = (scored["x"][slot].alias(name) for slot, name in enumerate(FEATURES))
+    return scored.select("symbol", "ts", *features, LABEL, "split", "prediction", "rmse")
+
+
 def retrain_catchup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every example, scored by a model of its own month, with that month's held-out RMSE."""
     scored = training.retrain_missed_months(spark, _bars(sf_dir), new_folder(spark, "models"))

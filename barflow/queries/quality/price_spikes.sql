@@ -1,9 +1,15 @@
 WITH neighbours AS (
-    SELECT symbol, ts, "close", lag("close") OVER in_day AS close_before, lead("close") OVER in_day AS close_after
+    SELECT symbol, ts, "close", lag("close") OVER history AS close_before, lead("close") OVER history AS close_after,
+           list_append(list("close") OVER (history ROWS BETWEEN 32 PRECEDING AND 1 PRECEDING), close_after) AS others
     FROM stored_bars
-    WINDOW in_day AS (PARTITION BY symbol, ts::DATE ORDER BY ts)
+    WINDOW history AS (PARTITION BY symbol ORDER BY ts)
+),
+judged AS (
+    SELECT *, list_avg([abs(others[i + 1] - others[i]) FOR i IN range(1, len(others))]) AS mean_move,
+           greatest(5 * mean_move, 0.01::DOUBLE * abs(close_before)) AS bar
+    FROM neighbours
 )
-SELECT *, avg(abs("close" - close_before)) OVER (PARTITION BY symbol, ts::DATE) AS mean_move
-FROM neighbours
-QUALIFY "close" - close_before > 5 * mean_move AND "close" - close_after > 5 * mean_move
-     OR close_before - "close" > 5 * mean_move AND close_after - "close" > 5 * mean_move
+SELECT symbol, ts, "close", close_before, close_after, mean_move
+FROM judged
+WHERE "close" - close_before > bar AND "close" - close_after > bar
+   OR close_before - "close" > bar AND close_after - "close" > bar

@@ -54,6 +54,11 @@ def forecast_skill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.forecast_skill(align_real_pred(spark, sf_dir))
 
 
+def forecast_trading_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether holding a symbol only when a rise is forecast would have paid: daily returns, their total and drawdown."""
+    return evaluation.trading_backtest(load_table(spark, sf_dir, "series_puts"))
+
+
 def worst_forecasts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each symbol's ten largest forecast misses."""
     return evaluation.worst_forecasts(align_real_pred(spark, sf_dir))

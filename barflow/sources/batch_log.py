@@ -1,22 +1,45 @@
 """A Parquet table that grows one numbered batch at a time, as the sink of a stream or of a repeated job."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import json
+import uuid
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barflow.common.scratch import materialize
 from barflow.sources import paths
 from barflow.sources.tables import no_rows
 
+COMPACT_EVERY = 10
+
+
+def newest_version(*key: str) -> Callable[[DataFrame], DataFrame]:
+    """A fold that keeps each key's row of the greatest `version`."""
+    return lambda rows: rows.groupBy(*key).agg(F.max_by(F.struct("*"), "version").alias("row")).select("row.*")
+
+
+@dataclass(frozen=True)
+class Contents:
+    """The folders that make up a table at one moment."""
+
+    number: int = 0
+    newest_batch: int = -1
+    recent: list[int] = field(default_factory=list)  # the batches since the last compaction
+    sections: dict[str, int] = field(default_factory=dict)  # for each section, the compaction that holds it
+
 
 @dataclass(frozen=True)
 class BatchLog:
-    """Batch n lies in `path`/batch=n and counts once it is marked complete, so replaying it changes nothing.
+    """Batch n lies in `path`/batch=n and counts once a note of the `Contents` names it, so a replay changes nothing.
 
     Without `fold` the table is the sum of its batches. With one, batches are changes and `fold` reduces any set of
-    them to the current rows; it must also accept its own output. A write thus costs only as much as its batch.
+    them to the current rows; it must also accept its own output. Rows belong to a `section`, as a rule their day. Every
+    few batches, the sections that those batches touch are compacted. So the cost of a write or of reading a section
+    depends neither on the table's age nor on its other sections. One job at a time may write; any number may read.
     """
 
     spark: SparkSession
@@ -25,81 +48,119 @@ class BatchLog:
     fold: Callable[[DataFrame], DataFrame] | None = None
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
-    compact_every: int | None = None
+    section: str = "0"  # a SQL expression that gives a date or a number
 
     @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
     def next_id(self) -> int:
-        return self._newest(self.path) + 1
+        return self._contents().newest_batch + 1
 
     def has(self, batch_id: int) -> bool:
-        return self._is_complete(self.path, batch_id)
+        return batch_id < self.next_id()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of a batch, already folded, unless that batch is complete."""
-        self._write(rows, self.path, batch_id)
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+        """Store the rows of a batch, already folded, unless that batch is stored."""
+        contents = self._contents()
+        if batch_id > contents.newest_batch:
+            self._write(rows.select(self.columns), f"{self.path}/batch={batch_id}", self.partition_by)
+            contents = self._commit(replace(contents, newest_batch=batch_id, recent=[*contents.recent, batch_id]))
+        if len(contents.recent) >= COMPACT_EVERY:
             self.compact()
 
-    def add(self, rows: DataFrame) -> DataFrame:
-        """Store `rows` as the next batch and return them as stored."""
-        batch_id = self.next_id()
-        self.write(rows, batch_id)
-        return self.read_batch(batch_id)
+    def add(self, rows: DataFrame) -> None:
+        self.write(rows, self.next_id())
+
+    def add_changes(self, rows: DataFrame) -> DataFrame:
+        """Store those of a job's result `rows` that the table lacks, and return the table. A rerun writes nothing."""
+        batch_id, columns = self.next_id(), [name for name in self.columns if name != "version"]
+        if batch_id:
+            rows = materialize(rows.select(columns).exceptAll(self.read().select(columns)))
+        if not batch_id or not rows.isEmpty():
+            self.write(rows.withColumn("version", F.lit(batch_id).cast("bigint")), batch_id)
+        return self.read()
 
-    def read(self) -> DataFrame:
-        return self._read_through(self._newest(self.path))
+    def read(self, sections: Iterable | None = None) -> DataFrame:
+        """All rows, or those of some sections without listing or opening the others."""
+        return self._read(self._contents(), None if sections is None else set(map(str, sections)))
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        return self._scan(self.path, [batch_id])
+        return self._batches([batch_id])
+
+    def sections_of(self, rows: DataFrame) -> set[str]:
+        return {row[0] for row in rows.select(self._section).distinct().collect()}
 
     def compact(self) -> None:
-        """Fold all batches into one snapshot, from which reads then start. Safe beside a running writer."""
-        newest = self._newest(self.path)
-        if newest >= 0:
-            rows, layout = self._read_through(newest), [*self.partition_by, *self.sort_by]
-            self._write(rows.repartitionByRange(*layout) if layout else rows, self._snapshots, newest)
+        """Fold the recent batches into the sections that they touch."""
+        contents = self._contents()
+        if not contents.recent:
+            return
+        touched = self.sections_of(self._batches(contents.recent))
+        rows = self._read(contents, touched).withColumn("section", self._section)
+        folder, layout = f"{self._compacted}/batch={contents.newest_batch}", ("section", *self.partition_by)
+        # Rebalancing splits a heavy section among many tasks.
+        self._write(rows.hint("rebalance", *layout), folder, layout)
+        kept = {name: holder for name, holder in contents.sections.items() if name not in touched}
+        written = dict.fromkeys(paths.child_names(self.spark, folder, "section="), contents.newest_batch)
+        self._commit(replace(contents, recent=[], sections=kept | written))
 
     def superseded(self) -> list[str]:
-        """Folders that the newest snapshot makes redundant, for a retention policy to expire."""
-        snapshot = self._newest(self._snapshots)
-        roots = (self.path, self._snapshots)
-        return [f"{root}/batch={number}" for root in roots for number in self._numbers(root) if number < snapshot]
+        """Folders that no later read or replay needs, for a retention policy to expire."""
+        contents = self._contents()
+        older = [n for n in map(int, paths.child_names(self.spark, self.path, "batch=")) if n < contents.newest_batch]
+        folders = [f"{self.path}/batch={number}" for number in sorted(older) if number not in contents.recent]
+        for number in map(int, paths.child_names(self.spark, self._compacted, "batch=")):
+            for name in paths.child_names(self.spark, f"{self._compacted}/batch={number}", "section="):
+                if number < contents.newest_batch and contents.sections.get(name) != number:
+                    folders.append(f"{self._compacted}/batch={number}/section={name}")
+        return folders
 
     @property
-    def _snapshots(self) -> str:
+    def _compacted(self) -> str:
         return f"{self.path}/_compacted"
 
-    def _read_through(self, newest: int) -> DataFrame:
-        snapshot = self._newest(self._snapshots)
-        base = [snapshot] if snapshot >= 0 else []
-        changes = [number for number in self._numbers(self.path) if snapshot < number <= newest]
-        rows = self._scan(self._snapshots, base).unionByName(self._scan(self.path, changes))
-        return self.fold(rows).select(self.columns) if self.fold and len(base + changes) > 1 else rows
-
-    def _scan(self, root: str, numbers: list[int]) -> DataFrame:
-        if not numbers:
+    @property
+    def _section(self) -> Column:
+        return F.coalesce(F.expr(self.section).cast("string"), F.lit("none"))
+
+    def _read(self, contents: Contents, sections: set[str] | None) -> DataFrame:
+        held = {name: holder for name, holder in contents.sections.items() if sections is None or name in sections}
+        recent = self._batches(contents.recent)
+        rows = self._scan(self._compacted, [f"batch={holder}/section={name}" for name, holder in held.items()])
+        rows = rows.unionByName(recent if sections is None else recent.where(self._section.isin(sections)))
+        is_folded = len(set(held.values())) + len(contents.recent) <= 1
+        return rows if is_folded or not self.fold else self.fold(rows).select(self.columns)
+
+    def _batches(self, numbers: list[int]) -> DataFrame:
+        return self._scan(self.path, [f"batch={number}" for number in numbers])
+
+    def _scan(self, root: str, folders: list[str]) -> DataFrame:
+        if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", root)
-        return reader.parquet(*(f"{root}/batch={number}" for number in numbers)).select(self.columns)
+        return reader.parquet(*(f"{root}/{folder}" for folder in folders)).select(self.columns)
 
-    def _write(self, rows: DataFrame, root: str, number: int) -> None:
-        if self._is_complete(root, number):
-            return
-        rows = rows.select(self.columns)
+    def _write(self, rows: DataFrame, folder: str, layout: tuple[str, ...]) -> None:
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self.partition_by).parquet(f"{root}/batch={number}")
-        paths.write_note(self.spark, f"{root}/batch={number}/_COMPLETE")
-
-    def _numbers(self, root: str) -> list[int]:
-        return sorted(map(int, paths.child_names(self.spark, root, "batch=")))
-
-    def _newest(self, root: str) -> int:
-        return next((number for number in reversed(self._numbers(root)) if self._is_complete(root, number)), -1)
-
-    def _is_complete(self, root: str, number: int) -> bool:
-        return paths.exists(self.spark, f"{root}/batch={number}/_COMPLETE")
+            rows = rows.sortWithinPartitions(*layout, *self.sort_by)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*layout).parquet(folder)
+
+    def _contents(self) -> Contents:
+        """The newest note. Notes are numbered from 1 without gaps, so bisection finds it without a listing."""
+        low, high = 0, 1
+        while paths.exists(self.spark, self._note(high)):
+            low, high = high, 2 * high
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if paths.exists(self.spark, self._note(middle)) else (low, middle)
+        return Contents(**json.loads(paths.read_note(self.spark, self._note(low)))) if low else Contents()
+
+    def _commit(self, contents: Contents) -> Contents:
+        contents, draft = replace(contents, number=contents.number + 1), self._note(f"draft-{uuid.uuid4().hex}")
+        paths.write_note(self.spark, draft, json.dumps(asdict(contents)))
+        paths.move_into_place(self.spark, draft, self._note(contents.number))
+        return contents
+
+    def _note(self, name: int | str) -> str:
+        return f"{self.path}/_contents/{name}"

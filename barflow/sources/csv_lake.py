@@ -9,10 +9,11 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
+from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,13 +21,16 @@ from barflow import schemas
 from barflow.common.hints import computed_once
 from barflow.common.scratch import materialize
 from barflow.common.skew import salted_join
-from barflow.functions.lake_paths import day_part, names_one_of, path_day, path_symbol
+from barflow.functions.lake_paths import day_part, lake_path, names_one_of, path_day, path_symbol
 from barflow.sources import paths
-from barflow.sources.tables import read_parquet
+from barflow.sources.day_table import days_in
+from barflow.sources.tables import appender, read_parquet
 
 FILE_COLUMNS = ["file_path", "symbol", "day"]
 LINE_COLUMNS = [*FILE_COLUMNS, "line_no", "line_text", "header"]
-LONG_FILE_LINES = 100_000  # more than a day has seconds
+
+_PARTITION = r"day=([0-9-]+)/symbol=([^/]+)/"
+_EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -35,61 +39,96 @@ class LineArchive:
     path: str
 
     def files(self, days: list[date] | None = None) -> DataFrame:
-        """The day files, each marked `long` if it is too large for one task."""
-        is_long = F.col("count") > LONG_FILE_LINES
-        return _of_days(self._index, F.col("file_path"), days).select(*FILE_COLUMNS, is_long.alias("long"))
+        """The day files, found by their header rows alone."""
+        return self._headers(days).select(FILE_COLUMNS)
 
     def lines(self, days: list[date] | None = None, files: DataFrame | None = None) -> DataFrame:
-        rows = _of_days(read_parquet(self.spark, self.path, schemas.LAKE_LINE), F.col("file_path"), days)
-        return salted_join(rows, _among(self._index, files), ["file_path"], counts=self._index).select(LINE_COLUMNS)
+        headers = materialize(_among(self._headers(days), files))
+        return salted_join(self._rows(days), headers, ["file_path"]).select(LINE_COLUMNS)
 
-    @cached_property
-    def _index(self) -> DataFrame:
-        """Each day file with its header and its `count` of lines."""
+    def _rows(self, days: list[date] | None) -> DataFrame:
         rows = read_parquet(self.spark, self.path, schemas.LAKE_LINE)
-        headers = rows.where(F.col("line_no") == 1).select(
-            "file_path", path_symbol("file_path").alias("symbol"), F.split("line_text", ",").alias("header")
-        )
-        day_files = computed_once(headers, day=path_day("file_path")).where(F.col("day").isNotNull())
-        return materialize(day_files.join(rows.groupBy("file_path").count(), "file_path"))
+        return rows if days is None else rows.where(names_one_of(F.col("file_path"), days))
+
+    def _headers(self, days: list[date] | None) -> DataFrame:
+        headers = self._rows(days).where(F.col("line_no") == 1).withColumn("header", F.split("line_text", ","))
+        named = computed_once(headers, symbol=path_symbol("file_path"), day=path_day("file_path"))
+        return named.where(F.col("day").isNotNull()).select(*FILE_COLUMNS, "header")
 
 
 @dataclass(frozen=True)
 class CsvLake:
+    """A symbol's day is the file <symbol>/<year>/<month>/data_<day>.csv, or a folder of parts that each have a header.
+
+    Such a folder has that same name or, as Spark writes it, day=<date>/symbol=<symbol>.
+    """
+
     spark: SparkSession
     path: str
-    whole_file_bytes: int = 8 << 20  # larger files are read in splits
 
     def files(self, days: list[date] | None = None) -> DataFrame:
-        """The day files, found by listing alone, each marked `long` if it is too large for one task."""
-        is_long = F.col("file_size") > self.whole_file_bytes
-        return _named(self._scan("binaryFile", days)).select(*FILE_COLUMNS, is_long.alias("long"))
+        """The day files, found by listing alone."""
+        return self._named(self._scan("binaryFile", days)).select(FILE_COLUMNS).distinct()
+
+    def texts(self) -> DataFrame:
+        """The whole `text` of each file, for lakes whose files are known to be small."""
+        files = self._named(self._scan("binaryFile", None))
+        return files.select(*FILE_COLUMNS, F.col("content").cast("string").alias("text"))
 
     def lines(self, days: list[date] | None = None, files: DataFrame | None = None) -> DataFrame:
-        """Lines of the day files, optionally only of `days` and of the symbol-days in `files`."""
-        listed, is_large = self._scan("binaryFile", days), F.col("file_size") > self.whole_file_bytes
-        lines = _whole_file_lines(_among(_named(listed.where(~is_large)), files))
-        if listed.where(is_large).isEmpty():
-            return lines
-        return lines.unionByName(_split_file_lines(self._scan("text", days).where(is_large), files))
+        """Lines of the day files, optionally only of `days` and of the symbol-days in `files`.
+
+        A line ends at a line feed, a carriage return or both. Files of any size are read in splits: lines are numbered
+        within their split, and then moved past the lines of the day's earlier splits and parts.
+        """
+        lines = self._scan("text", days).withColumn("place", F.monotonically_increasing_id())
+        splits = lines.groupBy("uri", "split").agg(
+            F.min("place").alias("first"), F.max("place").alias("last"), F.min_by("value", "place").alias("top_line")
+        )
+        in_day = Window.partitionBy("file_path").orderBy("uri", "split")
+        header_again = (F.col("split") == 0) & (F.row_number().over(in_day) > 1)
+        splits = _among(self._named(splits), files).withColumn("first", F.col("first") + header_again.cast("int"))
+        shift = F.sum(F.col("last") - F.col("first") + 1).over(in_day) - F.col("last")
+        header = F.split(F.first("top_line").over(Window.partitionBy("file_path", "uri").orderBy("split")), ",")
+        splits = materialize(splits.withColumns({"shift": shift, "header": header}).drop("top_line", "last"))
+        return (
+            lines.join(splits, ["uri", "split"])
+            .where(F.col("place") >= F.col("first"))
+            .withColumns({"line_no": F.col("place") + F.col("shift"), "line_text": F.col("value")})
+            .select(LINE_COLUMNS)
+        )
 
     def _scan(self, source: str, days: list[date] | None) -> DataFrame:
-        """Rows of a file source with their file's `location` below the root, its size, and their `split` of it.
+        """Rows of a file source with their file's `uri` and their `split` of it.
 
         Only the months of `days` are listed, and only the files of those days are opened.
         """
-        root = paths.literal_pattern(self.path)
-        patterns = {root} if days is None else {f"{root}/*/{day.year}/{day.month}" for day in days}
-        folders = sorted(folder for pattern in patterns for folder in paths.matching(self.spark, pattern))
-        reader = self.spark.read.format(source).options(recursiveFileLookup=True, pathGlobFilter="data_*.csv")
-        rows = reader.load(list(map(paths.literal_pattern, folders)))
-        uri, root_depth = F.col("_metadata.file_path"), len(re.split("/+", paths.qualified(self.spark, self.path)))
-        return _of_days(rows, uri, days).select(
-            "*",
-            _unescaped(F.regexp_replace(uri, rf"\A(?:[^/]+/+){{{root_depth}}}", "")).alias("location"),
-            "_metadata.file_size",
-            F.col("_metadata.file_block_start").alias("split"),
-        )
+        pattern, uri = paths.literal_pattern(self.path), F.col("_metadata.file_path")
+        if days:
+            folders = {f"*/{day.year}/{day.month},day={day.isoformat()[:8]}*" for day in days}
+            pattern += f"/{{{','.join(sorted(folders))}}}"
+        reader = self.spark.read.format(source).options(recursiveFileLookup=True, pathGlobFilter="{data_*.csv,part-*}")
+        try:
+            rows = reader.load([] if days == [] else [pattern])
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            rows = reader.load([])
+        if days:
+            by_name = F.regexp_extract(uri, r"/(\d+/\d+/data_\d+\.csv)(?:/[^/]+)?\z", 1).isin(*map(day_part, days))
+            rows = rows.where(by_name | F.regexp_extract(uri, _PARTITION, 1).isin(*map(str, days)))
+        return rows.select("*", uri.alias("uri"), F.col("_metadata.file_block_start").alias("split"))
+
+    def _named(self, rows: DataFrame) -> DataFrame:
+        """Keeps rows whose `uri` belongs to a day, and adds `FILE_COLUMNS`."""
+        depth = len(re.split("/+", paths.qualified(self.spark, self.path)))
+        rows = computed_once(rows, location=_unescaped(F.regexp_replace("uri", rf"\A(?:[^/]+/+){{{depth}}}", "")))
+        date_text, value = (F.regexp_extract("location", rf"\A{_PARTITION}", group) for group in (1, 2))
+        folder = F.when(value == "", path_symbol("location")).otherwise(value)
+        symbol = F.when(folder.isin("%", _EMPTY_PARTITION_VALUE), "").otherwise(_unescaped(folder))
+        day = F.coalesce(path_day(F.regexp_replace("location", r"/part-[^/]*\z", "")), date_text.try_cast("date"))
+        rows = computed_once(rows, symbol=symbol, day=day).where(F.col("day").isNotNull())
+        return rows.withColumn("file_path", lake_path("symbol", "day")).drop("location")
 
 
 Lake = CsvLake | LineArchive
@@ -100,19 +139,35 @@ def open_lake(spark: SparkSession, location: str) -> Lake:
 
 
 def write_day_files(files: DataFrame, lake: str, replace: bool) -> None:
-    """Write each row's `text` as the file of its `symbol` and `day`. A file appears whole or not at all.
+    """Write each row's `text` as the file of its `symbol` and `day` or, if rows have a number `part`, as that part.
 
-    Spark's writers cannot name their files, so tasks write them through Arrow. Where Arrow cannot reach the file
-    system, Spark writes them under its own names and they are renamed one by one.
+    Spark writes and commits one folder per symbol and day. It cannot choose their names, so on a mounted file system,
+    where a rename is cheap and atomic, tasks then give each file its usual one. In any other store they stay as written.
     """
-    root = re.sub(r"\As3a:", "s3:", paths.qualified(files.sparkSession, lake))
-    try:
-        FileSystem.from_uri(root)
-    except (pa.ArrowException, OSError):
-        _write_and_rename(files, lake, replace)
+    spark, root = files.sparkSession, paths.mounted_path(files.sparkSession, lake)
+    layout = ["day", "symbol"]
+    if "part" in files.columns:
+        files, layout = files.withColumn("part", F.format_string("%08d", "part")), [*layout, "part"]
+    files = files.select(*layout, "text")
+    if root:
+        drafts = f"_drafts-{uuid.uuid4().hex}"
+        # The drafts are private until they are moved, so tasks may commit them without the driver.
+        writer = files.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+        writer.partitionBy(*layout).text(f"{lake}/{drafts}")
+        days = paths.child_names(spark, f"{lake}/{drafts}", "day=")
+
+        def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for day in (days[number] for batch in batches for number in batch["id"].to_pylist()):
+                _name_files(root / drafts / f"day={day}", root, date.fromisoformat(day), replace)
+            return iter(())
+
+        spark.range(len(days)).mapInArrow(rename, "id bigint").collect()
+        paths.remove_own_folder(spark, f"{lake}/{drafts}")
+    elif replace:
+        files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*layout).text(lake)
     else:
-        write_all = partial(_write_in_task, root=root, replace=replace)
-        files.select("symbol", "day", "text").mapInArrow(write_all, "nothing int").collect()
+        landed = materialize(CsvLake(spark, lake).files(days_in(files)))
+        appender(files.join(landed, ["day", "symbol"], "left_anti")).partitionBy(*layout).text(lake)
 
 
 def folder_name(symbol: str) -> str:
@@ -120,81 +175,19 @@ def folder_name(symbol: str) -> str:
     return re.sub(r"\A[._]|[%/\\:\x00-\x1f]", lambda found: f"%{ord(found[0]):02X}", symbol) or "%"
 
 
-def _unescaped(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def _name_files(drafts: Path, root: Path, day: date, replace: bool) -> None:
+    for folder in drafts.iterdir():
+        value = folder.name.removeprefix("symbol=")
+        target = root / folder_name("" if value == _EMPTY_PARTITION_VALUE else unquote(value)) / day_part(day)
+        for draft in list(folder.rglob("part-*")) if replace or not target.exists() else []:
+            final = target if draft.parent == folder else target / f"{draft.parent.name.replace('=', '-')}.csv"
+            final.parent.mkdir(parents=True, exist_ok=True)
+            draft.replace(final)
 
 
-def _named(rows: DataFrame) -> DataFrame:
-    """Keeps rows whose `location` is a day file, and undoes `folder_name`."""
-    folder = path_symbol("location")
-    symbol = F.when(folder == "%", "").otherwise(_unescaped(folder))
-    rows = computed_once(rows, symbol=symbol, day=path_day("location")).where(F.col("day").isNotNull())
-    return rows.withColumn("file_path", F.concat_ws("/", "symbol", F.substring_index("location", "/", -3)))
-
-
-def _whole_file_lines(files: DataFrame) -> DataFrame:
-    text = F.replace(F.col("content").cast("string"), F.lit("\r\n"), F.lit("\n"))
-    lines = F.split(F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")), "\n")
-    ended = F.slice("lines", 1, F.size("lines") - (F.element_at("lines", -1) == "").cast("int"))
-    return (
-        computed_once(files, lines=lines)
-        .select(*FILE_COLUMNS, "lines", F.split(F.get("lines", 0), ",").alias("header"))
-        .select(*FILE_COLUMNS, "header", F.posexplode(ended).alias("position", "line_text"))
-        .withColumn("line_no", F.col("position").cast("bigint") + 1)
-        .select(LINE_COLUMNS)
-    )
-
-
-def _split_file_lines(lines: DataFrame, files: DataFrame | None) -> DataFrame:
-    """Numbers lines within each split, then adds the lines of the file's earlier splits."""
-    lines = lines.select("location", "split", "value", F.monotonically_increasing_id().alias("place"))
-    splits = lines.groupBy("location", "split").agg(
-        F.count("*").alias("lines"), F.min("place").alias("first_place"), F.min_by("value", "place").alias("first")
-    )
-    so_far = Window.partitionBy("location").orderBy("split")
-    splits = splits.select(
-        "location",
-        "split",
-        (F.sum("lines").over(so_far) - F.col("lines") - F.col("first_place") + 1).alias("shift"),
-        F.split(F.first("first").over(so_far), ",").alias("header"),
-    )
-    return (
-        lines.join(_among(_named(splits), files), ["location", "split"])
-        .withColumns({"line_no": F.col("place") + F.col("shift"), "line_text": F.col("value")})
-        .select(LINE_COLUMNS)
-    )
-
-
-def _of_days(rows: DataFrame, path: Column, days: list[date] | None) -> DataFrame:
-    return rows if days is None else rows.where(names_one_of(path, days))
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
 def _among(rows: DataFrame, files: DataFrame | None) -> DataFrame:
     return rows if files is None else rows.join(files.select("symbol", "day"), ["symbol", "day"], "left_semi")
-
-
-def _write_in_task(batches: Iterator[pa.RecordBatch], root: str, replace: bool) -> Iterator[pa.RecordBatch]:
-    store, base = FileSystem.from_uri(root)
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        target = f"{base}/{folder_name(row['symbol'])}/{day_part(row['day'])}"
-        if replace or store.get_file_info(target).type == FileType.NotFound:
-            folder = target.rpartition("/")[0]
-            draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-            store.create_dir(folder)
-            with store.open_output_stream(draft) as stream:
-                stream.write(f"{row['text']}\n".encode())
-            store.move(draft, target)
-    return iter(())
-
-
-def _write_and_rename(files: DataFrame, lake: str, replace: bool) -> None:
-    spark, drafts = files.sparkSession, f"{lake}/_drafts-{uuid.uuid4().hex}"
-    named = files.select(F.concat_ws("_", "day", F.hex("symbol")).alias("file"), "text")
-    named.write.partitionBy("file").text(drafts)
-    for name in paths.child_names(spark, drafts, "file="):
-        day, symbol = name.split("_")
-        target = f"{lake}/{folder_name(bytes.fromhex(symbol).decode())}/{day_part(date.fromisoformat(day))}"
-        if replace or not paths.exists(spark, target):
-            (part,) = paths.child_names(spark, f"{drafts}/file={name}", "part-")
-            paths.move_into_place(spark, f"{drafts}/file={name}/part-{part}", target)
-    paths.remove_own_folder(spark, drafts)

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barflow import schemas
+from barflow.common.scratch import materialize
+from barflow.common.skew import salted_join
 from barflow.functions.times import in_utc
 
+SEND_MESSAGES = 1_000_000  # of one symbol that a task sends at a time
+
 
 @dataclass(frozen=True)
 class FileFeed:
@@ -42,12 +46,18 @@ class KafkaTopic:
         options = {"subscribe": self.topic, "startingOffsets": self.starting_offsets}
         if self.batch_limit:
             options["maxOffsetsPerTrigger"] = self.batch_limit
-        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return from_kafka_records(reader.options(**options).load(), schema)
+        options["kafka.bootstrap.servers"] = self.servers
+        return from_kafka_records(spark.readStream.load(format="kafka", **options), schema)
 
     def send(self, messages: DataFrame) -> None:
-        writer = to_kafka_records(messages).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.topic).save()
+        """Send a backlog in bounded ranges of each symbol's `seq`, one range after the other."""
+        firsts = materialize(messages.groupBy("symbol").agg(F.min("seq").alias("first"), F.count("*").alias("count")))
+        turn = F.expr(f"(seq - first) div {SEND_MESSAGES}").alias("turn")
+        placed = salted_join(messages, firsts, ["symbol"], counts=firsts).select("symbol", "seq", "payload", turn)
+        placed = materialize(placed.sortWithinPartitions("turn"))
+        for (number,) in sorted(placed.select("turn").distinct().collect()):
+            writer = to_kafka_records(placed.where(F.col("turn") == number)).write
+            writer.save(format="kafka", topic=self.topic, **{"kafka.bootstrap.servers": self.servers})
 
 
 Feed = FileFeed | KafkaTopic

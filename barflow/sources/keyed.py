@@ -11,11 +11,12 @@ from barflow.sources.day_table import BAR_KEY, DayTable, by_day, days_in
 from barflow.sources.tables import no_rows
 
 JDBC_SETTINGS = "spark.barflow.jdbc."
+CONNECTIONS = 8  # at a time, unless the property numPartitions says otherwise
 
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """An existing database table with the columns of `schema`."""
+    """An existing database table with the columns of `schema`, as `plans.definitions` describes it."""
 
     spark: SparkSession
     url: str
@@ -27,17 +28,21 @@ class JdbcTable:
         return days_in(rows)
 
     def read(self, days: list[date]) -> DataFrame:
-        """The rows of `days`, with one query per day."""
-        predicates = [f"day = {{d '{day}'}}" for day in days]
+        """The rows of `days`, which are dealt out to the connections."""
+        tests, connections = [f"day = {{d '{day}'}}" for day in days], int(self._properties["numPartitions"])
+        predicates = [" OR ".join(tests[first::connections]) for first in range(min(connections, len(tests)))]
         if not predicates:
             return no_rows(self.spark, self.schema)
-        properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
-        return self.spark.read.jdbc(self.url, self.name, predicates=predicates, properties=properties)
+        return self.spark.read.jdbc(self.url, self.name, predicates=predicates, properties=self._properties)
 
     def append(self, rows: DataFrame) -> None:
-        properties = {"batchsize": "10000", **self.properties}
         columns = StructType.fromDDL(self.schema).names
-        rows.select(columns).write.jdbc(self.url, self.name, mode="append", properties=properties)
+        rows.select(columns).write.jdbc(self.url, self.name, mode="append", properties=self._properties)
+
+    @property
+    def _properties(self) -> dict[str, str]:
+        sizes = {"fetchsize": "10000", "batchsize": "10000", "numPartitions": str(CONNECTIONS)}
+        return {"preferTimestampNTZ": "true", **sizes, **self.properties}
 
 
 KeyedTable = DayTable | JdbcTable

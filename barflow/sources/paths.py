@@ -1,6 +1,9 @@
 """Folder operations on whichever file system Spark is configured to reach."""
 
 import re
+from functools import lru_cache
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -21,30 +24,28 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    files, location = resolve(spark, pattern)
-    return [entry.getPath().toString() for entry in files.globStatus(location) or []]
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as an absolute, percent-encoded URI."""
     files, location = resolve(spark, path)
     return files.makeQualified(location).toUri().toString().rstrip("/")
 
 
+def mounted_path(spark: SparkSession, path: str) -> Path | None:
+    """Where `path` lies in the file system that all machines have mounted; None if it is in another store."""
+    uri = urlsplit(qualified(spark, path))
+    return Path(unquote(uri.path)) if uri.scheme == "file" else None
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     settings = spark._jsc.hadoopConfiguration()
     _hadoop_class(spark, "fs.FileUtil").copy(*resolve(spark, source), *resolve(spark, target), False, settings)
 
 
 def move_into_place(spark: SparkSession, draft: str, target: str) -> None:
-    """Give a finished file its final name, in one step where the file system can."""
+    """Give a finished file its final name, which must be free, in one step where the file system can."""
     files, location = resolve(spark, target)
-    mode = _hadoop_class(spark, "fs.Options$Rename")
-    overwrite = spark.sparkContext._gateway.new_array(mode, 1)
-    overwrite[0] = mode.OVERWRITE
-    files.mkdirs(location.getParent())
-    _hadoop_class(spark, "fs.FileUtil").rename(*resolve(spark, draft), location, overwrite)
+    if files.exists(location) or not files.rename(resolve(spark, draft)[1], location):
+        raise FileExistsError(f"Another writer has taken {target}.")
 
 
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
@@ -87,5 +88,6 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+@lru_cache
 def _hadoop_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.{name}")

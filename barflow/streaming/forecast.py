@@ -12,45 +12,50 @@ from barflow.functions.times import moment
 from barflow.ml.external import external_forecast
 from barflow.ml.registry import ModelRegistry
 from barflow.ml.scoring import forecast, with_predictions
-from barflow.operators.series import forecast_time, last_write_wins, puts_of_forecasts
+from barflow.operators.series import forecast_time, puts_of_forecasts
 from barflow.schemas import LOOKBACK
 from barflow.sources import paths
 from barflow.sources.batch_log import BatchLog
 from barflow.sources.feeds import Feed
 from barflow.sources.tables import read_parquet
 from barflow.streaming.lookback import TickBatch, run_windows
-from barflow.streaming.serving import open_series
+from barflow.streaming.serving import open_series, serve_puts
 
 _TICK = "seq bigint, symbol string, ts timestamp_ntz, close double"
+_DAY = "date(ts)"
 
 
 def open_windows(spark: SparkSession, output: str) -> BatchLog:
-    return BatchLog(spark, f"{output}/windows", f"{_TICK}, closes array<double>")
+    return BatchLog(spark, f"{output}/windows", f"{_TICK}, closes array<double>", section=_DAY)
 
 
 def open_forecasts(spark: SparkSession, output: str) -> BatchLog:
     """One row per tick. `model_id` is set by the job that changes models while it runs."""
     schema = f"{_TICK}, forecast_ts timestamp_ntz, model_id bigint, prediction double"
-    return BatchLog(spark, f"{output}/forecasts", schema)
+    return BatchLog(spark, f"{output}/forecasts", schema, section=_DAY)
 
 
 def open_dropped(spark: SparkSession, output: str) -> BatchLog:
-    return BatchLog(spark, f"{output}/dropped", _TICK)
+    return BatchLog(spark, f"{output}/dropped", _TICK, section=_DAY)
 
 
 def open_alerts(spark: SparkSession, output: str) -> BatchLog:
-    return BatchLog(spark, f"{output}/alerts", f"{_TICK}, window_mean double, window_sd double, z_score double")
+    schema = f"{_TICK}, window_mean double, window_sd double, z_score double"
+    return BatchLog(spark, f"{output}/alerts", schema, section=_DAY)
 
 
 def serve_forecasts(spark: SparkSession, feed: Feed, models: str, output: str) -> BatchLog:
-    """The live job: upsert every tick into the real series, and its forecast into the predicted one a minute later."""
-    prediction, series = forecast(ModelRegistry(spark, models).load(), "closes"), open_series(spark, output)
+    """The live job: upsert every tick into the real series, and its forecast into the predicted one a minute later.
+
+    It also keeps the trails that `read_dashboard` shows. Without a fitting model it fails before reading a message.
+    """
+    prediction = forecast(ModelRegistry(spark, models).load(), "closes")
 
     def emit(batch: TickBatch) -> None:
-        series.write(last_write_wins(puts_of_forecasts(batch.windows.withColumn("prediction", prediction))), batch.id)
+        serve_puts(spark, puts_of_forecasts(batch.windows.withColumn("prediction", prediction)), batch.id, output)
 
     run_windows(feed.open(spark), feed, output, emit)
-    return series
+    return open_series(spark, output)
 
 
 def record_windows(spark: SparkSession, feed: Feed, output: str) -> BatchLog:
@@ -79,13 +84,13 @@ def forecast_from_history(
 
     The first run's start is kept: a restart continues from saved progress, whatever start it is given.
     """
+    prediction, table = forecast(ModelRegistry(spark, models).load(), "closes"), open_forecasts(spark, output)
     if saved := paths.read_note(spark, f"{output}/start"):
         start = datetime.fromisoformat(saved)
     else:
         paths.write_note(spark, f"{output}/start", start.isoformat())
     history = read_parquet(spark, bars, schemas.BAR).where(F.col("ts") < moment(start))
     messages = feed.open(spark).where(F.col("arrived_at") >= moment(start))
-    prediction, table = forecast(ModelRegistry(spark, models).load(), "closes"), open_forecasts(spark, output)
 
     def emit(batch: TickBatch) -> None:
         table.write(_forecast_rows(batch.windows, prediction), batch.id)
@@ -96,10 +101,11 @@ def forecast_from_history(
 
 def forecast_with_newest_model(spark: SparkSession, feed: Feed, models: str, output: str) -> BatchLog:
     """Forecast each tick with the newest model that had been saved when it arrived, without a new warm-up."""
-    table = open_forecasts(spark, output)
+    registry, table = ModelRegistry(spark, models), open_forecasts(spark, output)
+    registry.versions_taking(LOOKBACK)
 
     def emit(batch: TickBatch) -> None:
-        versions = ModelRegistry(spark, models).versions()
+        versions = registry.versions_taking(LOOKBACK)
         takeovers = _takeovers(versions, batch.ticks)
         choices = (F.when(F.col("arrived_at") >= moment(since), model_id) for model_id, since in takeovers.items())
         assigned = _full(batch.windows).withColumn("model_id", F.coalesce(*choices, F.lit(None)).cast("bigint"))
@@ -112,14 +118,14 @@ def forecast_with_newest_model(spark: SparkSession, feed: Feed, models: str, out
 
 def record_forecasts(spark: SparkSession, feed: Feed, models: str, output: str) -> BatchLog:
     """Append the forecast for every full window to a table."""
-    return _forecast_full_windows(spark, feed, forecast(ModelRegistry(spark, models).load(), "closes"), output)
+    return forecast_full_windows(spark, feed, forecast(ModelRegistry(spark, models).load(), "closes"), output)
 
 
 def forecast_with_external_model(
     spark: SparkSession, feed: Feed, model: str, output: str, scaler: str | None = None
 ) -> BatchLog:
     """Forecast every full window with a pickled model, and optionally scaler, that was trained elsewhere."""
-    return _forecast_full_windows(spark, feed, external_forecast(spark, model, scaler, "closes"), output)
+    return forecast_full_windows(spark, feed, external_forecast(spark, model, scaler, "closes"), output)
 
 
 def raise_alerts(spark: SparkSession, feed: Feed, output: str, threshold: float = 4.0) -> BatchLog:
@@ -133,7 +139,7 @@ def raise_alerts(spark: SparkSession, feed: Feed, output: str, threshold: float
     return table
 
 
-def _forecast_full_windows(spark: SparkSession, feed: Feed, prediction: Column, output: str) -> BatchLog:
+def forecast_full_windows(spark: SparkSession, feed: Feed, prediction: Column, output: str) -> BatchLog:
     table = open_forecasts(spark, output)
 
     def emit(batch: TickBatch) -> None:

@@ -7,11 +7,11 @@ from barflow import schemas
 from barflow.common.hints import on_every_core
 from barflow.common.scratch import cached
 from barflow.operators.cleaning import clean_bars, is_complete
-from barflow.operators.envelopes import envelope_bars, first_of_each_day, parse_envelopes, with_lake_day
-from barflow.operators.lake import csv_text
+from barflow.operators.envelopes import envelope_bars, fields_as_sent, first_of_each_day, parse_envelopes, with_lake_day
+from barflow.operators.lake import csv_text, quoted_csv, quoted_fields
 from barflow.operators.sequences import with_day
 from barflow.sources.batch_log import BatchLog
-from barflow.sources.csv_lake import write_day_files
+from barflow.sources.csv_lake import CsvLake, write_day_files
 from barflow.sources.day_table import by_day
 from barflow.sources.feeds import Feed
 from barflow.sources.keyed import KeyedTable, load_new_rows, open_keyed
@@ -22,12 +22,16 @@ REJECT = f"reason string, seq bigint, row_idx bigint, {schemas.BAR}, payload str
 
 def open_rejects(spark: SparkSession, output: str) -> BatchLog:
     """Unreadable envelopes with their payload, and bars that the raw table cannot take."""
-    return BatchLog(spark, f"{output}/rejects", REJECT)
+    return BatchLog(spark, f"{output}/rejects", REJECT, section="date(ts)")
 
 
 def open_landed_days(spark: SparkSession, output: str) -> BatchLog:
-    """The symbols and days that envelopes have brought to the lake, so that later stages need not list it."""
-    return BatchLog(spark, f"{output}/landed_days", "symbol string, day date", fold=DataFrame.distinct)
+    """The symbols and days in the lake with the `seq` of their envelope, so that later stages need not list it."""
+
+    def firsts(days: DataFrame) -> DataFrame:
+        return days.groupBy("symbol", "day").agg(F.min("seq").alias("seq"))
+
+    return BatchLog(spark, f"{output}/landed_days", "symbol string, day date, seq bigint", firsts, section="day")
 
 
 def ingest_envelopes(spark: SparkSession, feed: Feed, lake: str, raw_table: str, output: str) -> KeyedTable:
@@ -49,6 +53,24 @@ def ingest_envelopes(spark: SparkSession, feed: Feed, lake: str, raw_table: str,
     return table
 
 
+def land_as_sent(spark: SparkSession, feed: Feed, lake: str, output: str) -> DataFrame:
+    """Keep a record of what arrived: land each day's first envelope with all its columns and values, however bad.
+
+    Returns every field of that lake as read back from its files. A file holds one message, which bounds its size.
+    """
+    landed = open_landed_days(spark, output)
+
+    def land(messages: DataFrame, batch_id: int) -> None:
+        envelopes = with_lake_day(parse_envelopes(on_every_core(messages), values=()))
+        with cached(first_of_each_day(envelopes, "payload")) as days:
+            write_day_files(days.withColumn("text", quoted_csv(fields_as_sent())), lake, replace=False)
+            landed.write(days, batch_id)
+
+    run_stream(feed.open(spark), feed, output, land)
+    files = CsvLake(spark, lake).texts().join(landed.read(), ["symbol", "day"], "left")
+    return quoted_fields(files.select("file_path", "seq", "text"))
+
+
 def _rejected(envelopes: DataFrame) -> DataFrame:
     unreadable = envelopes.where(F.col("bars").isNull()).withColumn("reason", F.lit("unreadable"))
     incomplete = envelope_bars(envelopes).where(~is_complete()).withColumn("reason", F.lit("incomplete"))

@@ -1,26 +1,29 @@
 """Each symbol's last closes on the live feed, in arrival order.
 
 `applyInPandasWithState` would send all of a symbol's ticks through one Python task, so the busiest symbol would set
-the pace of every micro-batch. Here the state is a small table of each symbol's last ticks. It goes in front of the
-new ticks, and the windows come from the same block-wise operator as in batch jobs, which spreads a busy symbol out.
+the pace of every micro-batch. Here the state is a table of each symbol's last ticks. It goes in front of the new ticks,
+and the windows come from the same block-wise operator as in batch jobs, which spreads a busy symbol out. A micro-batch
+reads only the buckets of the state that hold its symbols, and writes only its own last ticks.
 """
 
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import schemas
+from barflow.common.hints import on_every_core
 from barflow.common.scratch import cached
 from barflow.operators.sequences import in_arrival_blocks, max_before, top_per_group, trailing_closes
-from barflow.operators.ticks import valid_ticks, with_symbol
+from barflow.operators.ticks import valid_ticks
+from barflow.sources.batch_log import BatchLog
 from barflow.sources.feeds import Feed
-from barflow.sources.tables import no_rows, read_parquet
 from barflow.streaming.runner import run_stream
 
-_STATE = "seq bigint, symbol string, ts timestamp_ntz, close double"
+STATE_BUCKETS = 16
+_STATE = "version bigint, seq bigint, symbol string, ts timestamp_ntz, close double"
 _STATE_BLOCK = -1
 
 
@@ -31,6 +34,15 @@ class TickBatch:
     windows: DataFrame  # the accepted ticks with their `closes`, which are fewer while a window fills
 
 
+def open_state(spark: SparkSession, output: str, size: int = schemas.LOOKBACK) -> BatchLog:
+    """Each symbol's last ticks, in the order of `version` and `seq`. Version 0 is history, and n + 1 micro-batch n."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, ["symbol"], [F.desc("version"), F.desc("seq")], size, "recency")
+
+    return BatchLog(spark, f"{output}/last_ticks", _STATE, fold, section=f"pmod(xxhash64(symbol), {STATE_BUCKETS})")
+
+
 def run_windows(
     messages: DataFrame,
     feed: Feed,
@@ -45,32 +57,33 @@ def run_windows(
     With `drop_late`, a tick is accepted only if its time is later than all before it. Bars given as `history`
     fill the windows on the very first start.
     """
-    spark = messages.sparkSession
-
-    def state_folder(batch_id: int) -> str:
-        # Two folders take turns. Only the latest batch can be replayed, and it finds the state before it untouched.
-        return f"{output}/last_ticks/{batch_id % 2}"
+    state = open_state(messages.sparkSession, output, size)
 
-    def state_before(batch_id: int) -> DataFrame:
-        if batch_id:
-            return read_parquet(spark, state_folder(batch_id - 1), _STATE)
-        return no_rows(spark, _STATE) if history is None else _last_rows(history, ["ts"], size)
+    def remember(rows: DataFrame, order: str, version: int) -> None:
+        state.write(_last_rows(rows, [order], size).withColumn("version", F.lit(version).cast("bigint")), version)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        carried = state_before(batch_id).withColumn("block", F.lit(_STATE_BLOCK))
-        arrived = valid_ticks(in_arrival_blocks(with_symbol(batch)))
-        is_new = F.col("block") != _STATE_BLOCK
+        versions = state.next_id()
+        if batch_id + 1 < versions:
+            return  # The state is written last, so all of this micro-batch is stored.
         with ExitStack() as held:
-            ticks = held.enter_context(cached(arrived.unionByName(carried, allowMissingColumns=True)))
-            ticks = ticks.withColumn("accepted", F.lit(True))
+            # Cutting blocks samples its input, so the ticks are parsed and kept first.
+            arrived = held.enter_context(cached(valid_ticks(on_every_core(batch))))
+            ticks, is_new = in_arrival_blocks(arrived), F.col("block") != _STATE_BLOCK
+            if versions:
+                active = state.read(state.sections_of(arrived)).join(arrived.select("symbol").distinct(), "symbol")
+                carried = _last_rows(active, ["version", "seq"], size).withColumn("block", F.lit(_STATE_BLOCK))
+                ticks = ticks.unionByName(carried, allowMissingColumns=True)
+            ticks = held.enter_context(cached(ticks)).withColumn("accepted", F.lit(True))
             if drop_late:
                 ticks = held.enter_context(cached(_judged(ticks)))
             accepted = ticks.where("accepted")
             windows = trailing_closes(accepted, size, order="seq", block="block").where(is_new).drop("block", "next")
             emit(TickBatch(batch_id, ticks.where(is_new).drop("block"), windows))
-            state = _last_rows(accepted, ["block", "seq"], size).write.mode("overwrite")
-            state.option("partitionOverwriteMode", "static").parquet(state_folder(batch_id))
+            remember(accepted.where(is_new), "seq", batch_id + 1)
 
+    if history is not None:
+        remember(history, "ts", 0)
     run_stream(messages, feed, output, advance)
 
 
@@ -80,6 +93,6 @@ def _judged(ticks: DataFrame) -> DataFrame:
 
 
 def _last_rows(rows: DataFrame, order: list[str], size: int) -> DataFrame:
-    """The state. Its `seq` only orders it, so that bars from history and ticks from the feed can be mixed."""
+    """Their new `seq` only orders them, so that bars from history and ticks from the feed can be mixed."""
     last = top_per_group(rows, ["symbol"], [F.desc(name) for name in order], size, "recency")
     return last.select((-F.col("recency")).cast("bigint").alias("seq"), "symbol", "ts", "close")

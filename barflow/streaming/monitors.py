@@ -9,13 +9,12 @@ from barflow import schemas
 from barflow.common.hints import on_every_core
 from barflow.common.scratch import cached
 from barflow.functions.times import MINUTE, day_of
-from barflow.operators.activity import feed_sessions, hourly_lags, merge_candles, merge_sessions, tick_candles
+from barflow.operators import activity
 from barflow.operators.sequences import with_day
 from barflow.operators.ticks import first_copies, valid_ticks, with_symbol
 from barflow.sources.batch_log import BatchLog
-from barflow.sources.day_table import days_in
 from barflow.sources.feeds import Feed
-from barflow.streaming.runner import SMALL_TABLE_BATCHES, newest_version, run_aggregate, run_stream
+from barflow.streaming.runner import run_stream
 
 SESSION_GAP_SECONDS = 5 * MINUTE
 
@@ -25,29 +24,31 @@ CANDLE = (
     f"first_tick {_EDGE_TICK}, last_tick {_EDGE_TICK}"
 )
 SESSION = "symbol string, started_at timestamp_ntz, ended_at timestamp_ntz, messages bigint"
-LAGS = "hour_start timestamp_ntz, ticks bigint, max_lag double, p50 double, p95 double, p99 double, version bigint"
-TRAFFIC = "day date, symbol string, messages bigint, version bigint"
+LAGS = "hour_start timestamp_ntz, ticks bigint, max_lag double, p50 double, p95 double, p99 double, sketch binary"
+TRAFFIC = "day date, symbol string, messages bigint"
 
 
 def open_unique_ticks(spark: SparkSession, output: str) -> BatchLog:
-    return BatchLog(spark, f"{output}/unique_ticks", f"{schemas.TICK}, day date", sort_by=("day", "symbol", "ts"))
+    schema = f"{schemas.TICK}, day date"
+    return BatchLog(spark, f"{output}/unique_ticks", schema, sort_by=("day", "symbol", "ts"), section="day")
 
 
 def open_candles(spark: SparkSession, output: str) -> BatchLog:
-    return BatchLog(spark, f"{output}/candles", CANDLE, merge_candles, sort_by=("symbol", "start_ts"))
+    order = ("symbol", "start_ts")
+    return BatchLog(spark, f"{output}/candles", CANDLE, activity.merge_candles, sort_by=order, section="date(start_ts)")
 
 
 def open_sessions(spark: SparkSession, output: str) -> BatchLog:
-    return BatchLog(spark, f"{output}/sessions", SESSION, partial(merge_sessions, gap_seconds=SESSION_GAP_SECONDS))
+    fold = partial(activity.merge_sessions, gap_seconds=SESSION_GAP_SECONDS)
+    return BatchLog(spark, f"{output}/sessions", SESSION, fold, section="date(started_at)")
 
 
 def open_lags(spark: SparkSession, output: str) -> BatchLog:
-    return BatchLog(spark, f"{output}/lags", LAGS, newest_version("hour_start"), compact_every=SMALL_TABLE_BATCHES)
+    return BatchLog(spark, f"{output}/lags", LAGS, activity.merge_lags, section="date(hour_start)")
 
 
 def open_traffic(spark: SparkSession, output: str) -> BatchLog:
-    fold = newest_version("day", "symbol")
-    return BatchLog(spark, f"{output}/traffic", TRAFFIC, fold, compact_every=SMALL_TABLE_BATCHES)
+    return BatchLog(spark, f"{output}/traffic", TRAFFIC, activity.merge_traffic, section="day")
 
 
 def deduplicate_ticks(spark: SparkSession, feed: Feed, output: str) -> BatchLog:
@@ -63,7 +64,7 @@ def deduplicate_ticks(spark: SparkSession, feed: Feed, output: str) -> BatchLog:
             table.write(ticks, batch_id)
             return
         with cached(ticks):
-            seen = table.read().where(F.col("day").isin(days_in(ticks)))
+            seen = table.read(table.sections_of(ticks))
             table.write(ticks.join(seen, ["symbol", "ts", "close"], "left_anti"), batch_id)
 
     run_stream(feed.open(spark), feed, output, append)
@@ -77,7 +78,7 @@ def build_candles(
     table = open_candles(spark, output)
 
     def add(messages: DataFrame, batch_id: int) -> None:
-        table.write(tick_candles(valid_ticks(on_every_core(messages)), width_seconds, grace_seconds), batch_id)
+        table.write(activity.tick_candles(valid_ticks(on_every_core(messages)), width_seconds, grace_seconds), batch_id)
 
     run_stream(feed.open(spark), feed, output, add)
     return table
@@ -86,17 +87,28 @@ def build_candles(
 def track_sessions(spark: SparkSession, feed: Feed, output: str) -> BatchLog:
     """Track each symbol's spells of uninterrupted feed. A late message can still join two of them."""
     table = open_sessions(spark, output)
-    arrivals = with_symbol(feed.open(spark)).select("symbol", "arrived_at")
-    run_stream(arrivals, feed, output, lambda batch, n: table.write(feed_sessions(batch, SESSION_GAP_SECONDS), n))
+
+    def add(arrivals: DataFrame, batch_id: int) -> None:
+        table.write(activity.feed_sessions(arrivals, SESSION_GAP_SECONDS), batch_id)
+
+    run_stream(with_symbol(feed.open(spark)).select("symbol", "arrived_at"), feed, output, add)
     return table
 
 
 def track_lags(spark: SparkSession, feed: Feed, output: str) -> BatchLog:
-    """Keep hourly percentiles of how long ticks take to arrive. The state is one sketch per hour."""
-    return run_aggregate(hourly_lags(valid_ticks(feed.open(spark))), feed, output, open_lags(spark, output))
+    """Keep hourly percentiles of how long ticks take to arrive. The table holds each hour's sketch, so no state grows."""
+    table = open_lags(spark, output)
+
+    def add(messages: DataFrame, batch_id: int) -> None:
+        table.write(activity.hourly_lags(valid_ticks(on_every_core(messages))), batch_id)
+
+    run_stream(feed.open(spark), feed, output, add)
+    return table
 
 
 def track_traffic(spark: SparkSession, feed: Feed, output: str) -> BatchLog:
     """Count each symbol's messages per day of arrival. The counters are few enough to be exact."""
-    per_day = with_symbol(feed.open(spark)).groupBy(day_of("arrived_at").alias("day"), "symbol")
-    return run_aggregate(per_day.agg(F.count("*").alias("messages")), feed, output, open_traffic(spark, output))
+    table, day = open_traffic(spark, output), day_of("arrived_at").alias("day")
+    singles = with_symbol(feed.open(spark)).select(day, "symbol", F.lit(1).alias("messages"))
+    run_stream(singles, feed, output, lambda batch, n: table.write(activity.merge_traffic(batch), n))
+    return table

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from barflow.sources.batch_log import BatchLog
 from barflow.sources.feeds import Feed
 
-SMALL_TABLE_BATCHES = 50  # tables of bounded size compact themselves this often
-
 
 def run_stream(
     stream: DataFrame, feed: Feed, output: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
@@ -35,8 +33,3 @@ def run_aggregate(aggregate: DataFrame, feed: Feed, output: str, table: BatchLog
 
     run_stream(aggregate, feed, output, write, mode="update")
     return table
-
-
-def newest_version(*key: str) -> Callable[[DataFrame], DataFrame]:
-    """The fold for the table of `run_aggregate`: each key's row from its latest update."""
-    return lambda rows: rows.groupBy(*key).agg(F.max_by(F.struct("*"), "version").alias("row")).select("row.*")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import schemas
-from barflow.functions.times import MINUTE, moment
+from barflow.functions.times import MINUTE, day_of, moment, plus_seconds
 from barflow.operators.activity import match_forecasts
 from barflow.operators.series import last_write_wins, latest_per_series, recent_points, valid_puts
-from barflow.sources.batch_log import BatchLog
+from barflow.sources.batch_log import BatchLog, newest_version
 from barflow.sources.feeds import Feed
-from barflow.streaming.runner import SMALL_TABLE_BATCHES, newest_version, run_aggregate, run_stream
+from barflow.streaming.runner import run_aggregate, run_stream
 
 FORECAST_ERROR = (
     "pred_seq bigint, real_seq bigint, symbol string, ts timestamp_ntz, pred_close double, real_close double, "
@@ -22,37 +22,50 @@ FORECAST_ERROR = (
 def open_series(spark: SparkSession, output: str) -> BatchLog:
     """The serving table: one point per series, symbol and time. A filter on `series` reads only that one's files."""
     schema = f"{schemas.POINT}, put_count bigint"
-    return BatchLog(spark, f"{output}/series", schema, last_write_wins, ("series",), sort_by=("symbol", "ts"))
+    return BatchLog(spark, f"{output}/series", schema, last_write_wins, ("series",), ("symbol", "ts"), "date(ts)")
 
 
 def open_latest(spark: SparkSession, output: str) -> BatchLog:
     schema, fold = f"{schemas.POINT}, version bigint", newest_version("series", "symbol")
-    return BatchLog(spark, f"{output}/latest", schema, fold, compact_every=SMALL_TABLE_BATCHES)
+    return BatchLog(spark, f"{output}/latest", schema, fold)
 
 
 def open_trails(spark: SparkSession, output: str) -> BatchLog:
     schema = f"{schemas.POINT}, recency int"
-    return BatchLog(spark, f"{output}/trails", schema, _trails, compact_every=SMALL_TABLE_BATCHES)
+    return BatchLog(spark, f"{output}/trails", schema, _trails)
 
 
 def open_errors(spark: SparkSession, output: str) -> BatchLog:
-    return BatchLog(spark, f"{output}/errors", FORECAST_ERROR)
+    return BatchLog(spark, f"{output}/errors", FORECAST_ERROR, section="date(ts)")
 
 
 def open_waiting_puts(spark: SparkSession, output: str) -> BatchLog:
-    return BatchLog(spark, f"{output}/waiting_puts", f"{schemas.PUT}, batch_id bigint", sort_by=("written_at",))
+    schema = f"{schemas.PUT}, batch_id bigint"
+    return BatchLog(spark, f"{output}/waiting_puts", schema, sort_by=("written_at",), section="date(written_at)")
 
 
 def read_dashboard(spark: SparkSession, output: str, points: int = schemas.TRAIL_POINTS) -> DataFrame:
-    """The newest real and predicted points of every symbol in the serving table that a job keeps in `output`."""
-    return recent_points(open_series(spark, output).read(), points).select("series", "symbol", "recency", "ts", "close")
+    """The newest real and predicted points of every symbol, from the trails that a job keeps in `output`.
+
+    The latest points are those of recency 1. The served history is not read.
+    """
+    if not 1 <= points <= schemas.TRAIL_POINTS:
+        raise ValueError(f"A trail holds 1 to {schemas.TRAIL_POINTS} points.")
+    trails = open_trails(spark, output).read().where(F.col("recency") <= points)
+    return trails.select("series", "symbol", "recency", "ts", "close")
+
+
+def serve_puts(spark: SparkSession, puts: DataFrame, batch_id: int, output: str) -> None:
+    """Upsert a micro-batch into the serving table, and its newest points into the dashboard's trails."""
+    series = open_series(spark, output)
+    series.write(last_write_wins(puts), batch_id)
+    open_trails(spark, output).write(recent_points(series.read_batch(batch_id)), batch_id)
 
 
 def upsert_series(spark: SparkSession, feed: Feed, output: str) -> BatchLog:
     """Keep the serving table up to date: a later put replaces an earlier one for the same series, symbol and time."""
-    table = open_series(spark, output)
-    run_stream(feed.open(spark, schemas.PUT), feed, output, lambda puts, n: table.write(last_write_wins(puts), n))
-    return table
+    run_stream(feed.open(spark, schemas.PUT), feed, output, lambda puts, n: serve_puts(spark, puts, n, output))
+    return open_series(spark, output)
 
 
 def track_latest(spark: SparkSession, feed: Feed, output: str) -> BatchLog:
@@ -78,9 +91,11 @@ def score_forecasts(spark: SparkSession, feed: Feed, output: str, within_seconds
         waiting.write(valid_puts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         puts = waiting.read_batch(batch_id)
         first, last = puts.agg(F.min("written_at"), F.max("written_at")).first()
-        if first is not None:
+        if batch_id and first is not None:
             reach = timedelta(seconds=within_seconds)
-            puts = waiting.read().where(F.col("written_at").between(moment(first - reach), moment(last + reach)))
+            edges = (day_of(plus_seconds("written_at", shift)) for shift in (-within_seconds, within_seconds))
+            days = waiting.sections_of(puts.select(F.explode(F.sequence(*edges)).alias("written_at")))
+            puts = waiting.read(days).where(F.col("written_at").between(moment(first - reach), moment(last + reach)))
         marked = puts.withColumn("is_new", F.col("batch_id") == batch_id)
         errors.write(match_forecasts(marked, within_seconds), batch_id)
 

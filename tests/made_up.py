@@ -14,6 +14,7 @@ from barflow import schemas
 from barflow.common import skew
 from barflow.operators import envelopes, sequences
 from barflow.schemas import VALUES
+from barflow.sources import batch_log
 from barflow.sources.csv_lake import folder_name
 from barflow.sources.tables import INPUT_SCHEMAS, table_path
 
@@ -49,6 +50,7 @@ def shrink_blocks(patch) -> None:
     patch.setattr(skew, "ROWS_PER_SLICE", 3)
     patch.setattr(sequences, "ARRIVAL_BLOCK_BITS", 3)
     patch.setattr(envelopes, "INDEX_BLOCK_BITS", 2)
+    patch.setattr(batch_log, "COMPACT_EVERY", 3)
 
 
 def minute(number: float, start: datetime = START) -> datetime:
@@ -88,8 +90,9 @@ def deliver(folder: Path, rows: pa.Table) -> None:
 
 
 def write_empty_tables(folder: Path) -> str:
+    """No data at all, but the model without which the jobs that forecast refuse to start."""
     for name in INPUT_SCHEMAS:
-        write_table(folder, name, [])
+        write_table(folder, name, [random_model(random.Random(0), 1, START)] if name == "forecast_models" else [])
     return str(folder)
 
 

@@ -9,7 +9,6 @@ import pytest
 from barflow import schemas
 from barflow.ml.autoregression import fit_autoregression
 from barflow.ml.regimes import with_regimes
-from barflow.operators.evaluation import errors_by_regime
 from barflow.queries import features, live, market, quality, serving
 from tests.compare import assert_quantile, frame_from_sql
 from tests.made_up import flat_bar, minute
@@ -141,6 +140,6 @@ def test_errors_by_regime(spark, odd_tables):
         FROM real_points JOIN pred_points USING (symbol, ts) WHERE real_close > 0"""
     hours = market.volatility_regimes(spark, odd_tables)
     misses = frame_from_sql(sql, odd_tables).merge(hours.toPandas()).groupby("regime")["miss"]
-    rows = errors_by_regime(serving.align_real_pred(spark, odd_tables), hours).collect()
+    rows = serving.forecast_errors_by_regime(spark, odd_tables).collect()
     expected = {regime: pytest.approx((len(own), own.abs().mean(), own.mean())) for regime, own in misses}
     assert {row.regime: row[-3:] for row in rows} == expected

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from barflow import schemas
 from barflow.ml.splits import random_split
 from barflow.operators.cleaning import ConstraintError, clean_bars, require_loadable
-from barflow.operators.features import feature_rows, lookback_windows
+from barflow.operators.features import feature_rows, file_feature_rows, lookback_windows
+from barflow.operators.quality import price_spikes
 from barflow.operators.timeline import slice_at
 from barflow.queries.features import train_test_split
 from barflow.sources.tables import load_table
+from tests.compare import assert_same_rows
 from tests.made_up import START, flat_bar, minute
 
 
@@ -39,6 +41,30 @@ def test_a_day_loses_its_first_and_last_bar(spark, count):
     assert feature_rows(day).count() == max(count - 2, 0)
 
 
+def test_a_file_of_many_dates_has_exactly_the_features_of_one_window(spark):
+    sizes = [1, 1, 2, 5, 6, 7, 1, 11, 12, 13, 40, 3]
+    times = [minute(1440 * day + n) for day, size in enumerate(sizes) for n in range(size)]
+    bars = bars_of(spark, [flat_bar("A", ts, math.sin(n)) for n, ts in enumerate(times)])
+    bars = bars.withColumn("day", F.lit(START.date()))
+    assert_same_rows(file_feature_rows(bars), feature_rows(bars), exact=True)
+
+
+def test_spikes_show_on_short_days_and_at_midnight_but_not_in_steps_or_noise(spark):
+    histories = {
+        "short": [1, 1000, 1],
+        "midnight": [10, 10.1, 0, 10.2],
+        "step": [1, 1, 1000, 1000],
+        "noisy": [10, 15, 20, 10, 20, 10],
+        "one tick": [100, 100, 100.1, 100],
+        "ends": [1000, 1, 1, 1, 1000],
+    }
+    rows = [flat_bar(name, minute(n - 2), 1.0 * close) for name in histories for n, close in enumerate(histories[name])]
+    assert sorted(price_spikes(bars_of(spark, rows)).collect()) == [
+        ("midnight", START, 0, 10.1, 10.2, pytest.approx(0.1)),
+        ("short", minute(-1), 1000, 1, 1, 0),
+    ]
+
+
 def test_an_incomplete_copy_never_displaces_a_complete_one(spark):
     copies = [flat_bar("A", START, close) for close in (None, math.nan, -math.inf, 3.0, 2.0, 2.0)]
     assert [tuple(row) for row in clean_bars(bars_of(spark, copies)).collect()] == [flat_bar("A", START, 2.0)]

@@ -1,7 +1,9 @@
 """What the batch jobs leave on disk, after a first run, a rerun and a run that stopped midway."""
 
+import csv
 import json
 import math
+import re
 from datetime import date
 from pathlib import Path
 
@@ -9,19 +11,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow import schemas
+from barflow.functions.parsing import DECIMAL
 from barflow.operators.lake import parse_lines
 from barflow.operators.series import decode_cells, last_write_wins
-from barflow.plans import lake, loading, publishing, warehouse
+from barflow.plans import backtest, lake, loading, publishing, warehouse
 from barflow.plans.flows import run_daily_batch
 from barflow.queries import features, messages, serving
 from barflow.queries.plain_sql import sql_for
-from barflow.sources import csv_lake
 from barflow.sources.batch_log import BatchLog
 from barflow.sources.csv_lake import CsvLake, LineArchive
 from barflow.sources.day_table import DayTable
 from barflow.sources.feeds import FileFeed
 from barflow.sources.tables import load_table, table_path
-from barflow.streaming.ingest import ingest_envelopes, open_rejects
+from barflow.streaming.ingest import ingest_envelopes, land_as_sent, open_rejects
 from tests.compare import assert_same_rows, files_under, frame_from_sql, run_sql
 from tests.made_up import START, deliver, flat_bar, minute, table_of, write_table
 
@@ -86,12 +88,6 @@ def test_backfill_from_files_in_any_order_and_after_a_stop(spark, odd_tables, od
         assert_same_rows(warehouse.open_warehouse(spark, path).read(), expected)
 
 
-@pytest.mark.parametrize("query", [features.backfill_features, features.newest_lake_day_features])
-def test_files_too_long_for_one_task_give_the_same_features(spark, odd_tables, monkeypatch, query):
-    monkeypatch.setattr(csv_lake, "LONG_FILE_LINES", 5)
-    assert_same_rows(query(spark, odd_tables), run_sql(sql_for(query), odd_tables))
-
-
 def test_a_range_without_files_fails_nothing(spark, odd_lake, tmp_path):
     table = warehouse.backfill_features(spark, odd_lake, str(tmp_path), date(2020, 1, 30), date(2020, 2, 2))
     assert closes_of(table) == []
@@ -185,16 +181,66 @@ def test_any_symbol_exports_inside_the_lake_and_only_once(spark, tmp_path):
     assert sorted(parse_lines(files.lines()).select("symbol", "ts", *schemas.VALUES).collect()) == rows
 
 
-@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 1000], ids=["whole", "in splits"])
-def test_files_and_their_archive_give_the_same_lines(spark, odd_tables, odd_lake, whole_file_bytes):
+@pytest.mark.parametrize("split_bytes", [1 << 27, 1500], ids=["whole", "in splits"])
+def test_files_and_their_archive_give_the_same_lines(spark, odd_tables, odd_lake, split_bytes):
     expected = LineArchive(spark, table_path(odd_tables, "lake_lines")).lines().collect()
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 1500)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     try:
-        assert sorted(CsvLake(spark, odd_lake, whole_file_bytes).lines().collect()) == sorted(expected)
+        assert sorted(CsvLake(spark, odd_lake).lines().collect()) == sorted(expected)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_any_line_ending_and_a_folder_of_parts_read_as_one_file(spark, tmp_path):
+    folder = tmp_path / "A/2024/1/data_5.csv"
+    folder.mkdir(parents=True)
+    for name, content in {"part-0.csv": b"a,b\r1\r\n2\n", "part-1.csv": b"a,b\n", "part-2.csv": b"b,a\n3"}.items():
+        (folder / name).write_bytes(content)
+    lines = CsvLake(spark, str(tmp_path)).lines([START.date()]).selectExpr("line_no", "line_text", "header[0]")
+    assert sorted(lines.collect()) == [(1, "a,b", "a"), (2, "1", "a"), (3, "2", "a"), (4, "3", "b")]
+
+
+def test_the_raw_lake_keeps_the_first_envelope_of_a_day_as_it_was_sent(spark, tmp_path):
+    # The columns and values are made up to be awkward.
+    payload = {
+        "note, quoted": {"10": 'say "hi",\nbye', "9": "NaN", "77": "no such index"},
+        "timestamp": {"10": str(START), "x": "no index", "9": None, "11": "soon"},
+        "source": '{"9": "text, not a map"}',
+        "close": {"9": math.nan, "10": 1e-300, "11": " 2.5 "},
+        "empty": {},
+    }
+    later = {"timestamp": {"0": str(START)}}
+    for batch in ([(1, {}), (2, payload), (3, later)], [(4, later)]):
+        rows = [(seq, None, json.dumps(sent), START) for seq, sent in batch]
+        deliver(tmp_path / "feed", table_of(rows, schemas.MESSAGE))
+        fields = land_as_sent(spark, FileFeed(str(tmp_path / "feed")), f"{tmp_path}/lake", f"{tmp_path}/job")
+    (path,) = files_under(tmp_path / "lake")
+    with open(tmp_path / "lake" / path, newline="") as file:
+        header, *lines = csv.reader(file)
+    assert (path, header) == ("UNKEYED/2024/1/data_5.csv", ["note, quoted", "timestamp", "close", "empty"])
+    assert [line[:2] for line in lines] == [["NaN", "None"], ['say "hi",\nbye', str(START)], ["", "soon"]]
+    rows = fields.orderBy("line_no", "column_no").collect()
+    assert [(row.seq, row.line_no, row.column_name) for row in rows] == [(2, n, name) for n in (2, 3, 4) for name in header]
+    assert [row.text_value or row.number_value for row in rows] == [
+        *("NaN", "None", "nan", None),
+        *('say "hi",\nbye', str(START), 1e-300, None),
+        *(None, "soon", 2.5, None),
+    ]
+
+
+def test_the_raw_lake_holds_every_value_of_the_landed_envelopes(spark, tables):
+    landed = f"SELECT * FROM ({sql_for(messages.envelope_manifest)}) JOIN bar_envelopes USING (seq) WHERE status = 'landed'"
+    expected = {}
+    for envelope in run_sql(landed, tables).select(["lake_path", "seq", "payload"]).to_pylist():
+        maps = {name: found for name, found in json.loads(envelope["payload"]).items() if isinstance(found, dict)}
+        for line_no, index in enumerate(sorted(filter(str.isdigit, maps["timestamp"]), key=int), 2):
+            for column_no, (name, entries) in enumerate(maps.items(), 1):
+                text = str(entries.get(index, ""))
+                value = (float(text), None) if re.fullmatch(f" *{DECIMAL} *", text) else (None, text or None)
+                expected[envelope["lake_path"], line_no, column_no] = (name, envelope["seq"], *value)
+    assert {row[:3]: row[3:] for row in messages.land_envelopes_as_sent(spark, tables).collect()} == expected
+
+
 def test_scanning_twice_quarantines_each_malformed_line_once(spark, tmp_path):
     (tmp_path / "lake/A/2024/1").mkdir(parents=True)
     (tmp_path / "lake/A/2024/1/data_5.csv").write_bytes(b"close,timestamp\r\n1,2024-01-05 00:00:00\r\n\r\n1,2,3\r\n")
@@ -251,6 +297,47 @@ def test_publishing_resumes_at_its_cursor_and_feeds_the_ingest(spark, tmp_path,
     assert sorted(table.read().drop("day", "seq").collect()) == sorted(rows)
 
 
+@pytest.mark.parametrize("publish", [publishing.publish_envelopes, publishing.publish_ticks])
+def test_bars_that_fill_a_published_gap_are_sent_once_as_catch_up(spark, tmp_path, fail_once, publish):
+    def run(minutes):
+        bars = write_table(tmp_path, "stored_bars", [flat_bar("A", minute(n), 1.0) for n in minutes])
+        return publish(spark, bars, str(tmp_path))
+
+    def minutes_in(folder: str) -> list[int]:
+        payloads = [row.payload for row in spark.read.parquet(str(tmp_path / folder)).orderBy("seq").collect()]
+        return [int(found) for found in re.findall(r" 00:(\d\d):00", " ".join(payloads))]
+
+    run([0, 1, 5, 6, 7])
+    with fail_once(BatchLog, "write", after=3):
+        run(range(10))
+    assert sorted(run(range(10)).groupBy("catch_up").sum("row_count").collect()) == [(False, 2), (True, 3)]
+    assert run(range(10)).isEmpty()
+    assert (minutes_in("messages"), minutes_in("catch_up/messages")) == ([0, 1, 5, 6, 7, 8, 9], [2, 3, 4])
+
+
+@pytest.mark.parametrize(
+    "job, inputs",
+    [
+        (publishing.split_tick_messages, ["tick_messages"]),
+        (publishing.export_cells, ["series_puts"]),
+        (backtest.score_history, ["stored_bars", "forecast_models"]),
+    ],
+)
+def test_a_rerun_leaves_the_written_table_as_it_was(spark, odd_tables, tmp_path, job, inputs):
+    arguments = [*(table_path(odd_tables, name) for name in inputs), str(tmp_path)]
+    first, files = job(spark, *arguments).toArrow(), files_under(tmp_path)
+    assert_same_rows(job(spark, *arguments), first, exact=True)
+    assert files_under(tmp_path) == files
+
+
+def test_the_same_csv_is_delivered_once_and_a_corrected_one_again(spark, tmp_path):
+    counts = []
+    for close in (1, 1, 2):
+        (tmp_path / "bars.csv").write_text(f"timestamp,open,high,low,close,volume\n{START},1,1,1,{close},1\n")
+        counts.append(loading.deliver_csv(spark, str(tmp_path / "bars.csv"), str(tmp_path / "loads"), "A").count())
+    assert counts == [1, 1, 2]
+
+
 def test_rejected_ticks_keep_their_payload(spark, tmp_path):
     # The second payload is corrupted on purpose.
     rows = [(1, "A", json.dumps({"timestamp": str(START), "close": 1}), START), (2, None, "{bad", START)]

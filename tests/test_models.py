@@ -11,18 +11,20 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from barflow.ml import boosting, per_key
+from barflow.ml import per_key
 from barflow.ml.binning import bin_examples
-from barflow.ml.boosting import Boosting, first_trees, fit_trees
+from barflow.ml.boosting import Boosting, first_trees, fit_trees, fit_trees_on_cluster
 from barflow.ml.registry import POOLED, ModelRegistry
 from barflow.ml.scoring import with_predictions
+from barflow.ml.splits import random_split
+from barflow.operators.features import feature_rows
 from barflow.plans import training
 from barflow.plans.backtest import score_ticks
 from barflow.plans.warehouse import build_features
 from barflow.queries import live, models
 from barflow.queries.features import tick_feature_lookup
 from barflow.queries.plain_sql import sql_for
-from barflow.schemas import FEATURES, LABEL
+from barflow.schemas import BAR, FEATURES, LABEL
 from barflow.sources.tables import load_table, table_path
 from tests.compare import assert_same_rows, frame_from_sql, run_sql
 from tests.made_up import START, flat_bar, minute, random_model, write_table
@@ -74,27 +76,31 @@ def grid_examples(spark):
 
 
 @pytest.mark.parametrize("shared_cuts", [False, True], ids=["own cuts", "shared cuts"])
-@pytest.mark.parametrize("task_cell_bytes", [boosting.TASK_CELL_BYTES, 0], ids=["in a task", "on the cluster"])
-def test_fitting_on_cells_equals_mllib_on_rows(grid_examples, monkeypatch, task_cell_bytes, shared_cuts):
-    monkeypatch.setattr(boosting, "TASK_CELL_BYTES", task_cell_bytes)
+@pytest.mark.parametrize("fit", [fit_trees, fit_trees_on_cluster])
+def test_fitting_on_cells_equals_mllib_on_rows(grid_examples, fit, shared_cuts):
     vectors = grid_examples.withColumn("features", array_to_vector("x"))
     on_rows = GBTRegressor(labelCol=LABEL, maxIter=QUICK.trees, maxDepth=QUICK.max_depth).fit(vectors)
     expected = on_rows.transform(vectors).select("id", "prediction")
-    fitted = fit_trees(bin_examples(grid_examples, shared_cuts=shared_cuts), QUICK)
+    fitted = fit(bin_examples(grid_examples, 3, shared_cuts=shared_cuts), QUICK)
     assert_same_rows(with_predictions(grid_examples, fitted).select("id", "prediction"), expected)
     strongest, weaker, irrelevant = fitted.first().importances
     assert strongest > weaker > 0.01 > irrelevant
 
 
+def test_a_task_refuses_a_grid_that_could_outgrow_it_however_few_cells_are_filled(grid_examples):
+    with pytest.raises(ValueError, match="3 features with 256 bins"):
+        fit_trees(bin_examples(grid_examples, 3, bins=256), QUICK)
+
+
 def test_a_shorter_fit_is_the_start_of_a_longer_one(grid_examples):
-    fitted = fit_trees(bin_examples(grid_examples), Boosting(trees=3), Boosting(trees=8))
+    fitted = fit_trees(bin_examples(grid_examples, 3), Boosting(trees=3), Boosting(trees=8))
     first, second = first_trees(fitted, 3).select("nodes", "trees").collect()
     assert first == second
 
 
 def test_a_constant_label_gives_no_splits(grid_examples):
     examples = grid_examples.withColumn(LABEL, F.lit(0.1))
-    fitted = fit_trees(bin_examples(examples), QUICK)
+    fitted = fit_trees(bin_examples(examples, 3), QUICK)
     assert fitted.first().importances == [0, 0, 0]
     assert with_predictions(examples, fitted).toPandas()["prediction"].unique() == pytest.approx([0.1])
 
@@ -150,7 +156,46 @@ def test_retraining_replaces_the_model_in_service(spark, odd_tables, tmp_path):
     assert set(rows["ts"].dt.strftime("%Y-%m")) == {"2024-01"}
     assert registry.in_service().select("model_id", "trees", "rmse").collect() == [(2, 1, rows["rmse"][0])]
     rows = rows.merge(stored, on=["symbol", "ts"])
-    assert (registry.load().predict(rows[list(FEATURES)].to_numpy()) == rows["prediction"]).all()
+    assert (registry.load(inputs=4).predict(rows[list(FEATURES)].to_numpy()) == rows["prediction"]).all()
+
+
+def test_the_first_example_of_a_month_trains_whatever_its_draw(spark, tmp_path):
+    candidates = spark.createDataFrame([flat_bar("A", minute(n), 1.0) for n in range(1, 60)], BAR)
+    drawn = dict(random_split(candidates).select("ts", "split").collect())
+    first = min(ts for ts, split in drawn.items() if split == "test")
+    for count in (1, 30):
+        rows = [flat_bar("A", minute(n, first), 1.0 + n, START) for n in range(-1, count + 1)]
+        build_features(spark, write_table(tmp_path, "raw_bars", rows), f"{tmp_path}/warehouse")
+        scored = training.retrain_month(spark, f"{tmp_path}/warehouse", f"{tmp_path}/models", boosting=QUICK).collect()
+        assert {row.ts: row.split for row in scored} == {ts: drawn[ts] for _, ts, *_ in rows[1:-1]} | {first: "train"}
+
+
+def test_training_from_csv_gets_the_latest_months_examples_without_loss(spark, tables):
+    scored = models.retrain_from_csv_warehouse(spark, tables)
+    examples = feature_rows(load_table(spark, tables, "stored_bars")).where("day >= '2024-03-01'")
+    columns = ["symbol", "ts", *FEATURES, LABEL]
+    assert_same_rows(scored.select(columns), examples.select(columns), exact=True)
+    assert_good_monthly_model(scored.toPandas())
+
+
+def test_training_from_csv_compares_months_as_dates_and_columns_by_name(spark, tmp_path):
+    header = "future_close,volatility,moving_avg,timestamp,price_change,price_avg\n"
+    for month, body in {9: "9,0,1,2024-09-01 00:00:00,2,3\n", 10: "5,0,1,2024-10-01 00:00:00,2,3\n", 11: ""}.items():
+        (tmp_path / f"csv/A/2024/{month}").mkdir(parents=True)
+        (tmp_path / f"csv/A/2024/{month}/data_1.csv").write_text(header + body)
+    for month, label in (((), 5.0), ((2024, 9), 9.0)):
+        scored = training.retrain_from_csv(spark, f"{tmp_path}/csv", f"{tmp_path}/models", *month, boosting=QUICK)
+        assert scored.select("x", "split", "prediction", "rmse").collect() == [([3, 2, 1, 0], "train", label, None)]
+
+
+def test_catchup_refits_a_month_that_has_grown_and_no_other(spark, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path / "models"))
+    for count in (50, 300):
+        rows = [flat_bar("A", minute(n), float(n % 7)) for n in (*range(-20_000, -19_950), *range(count))]
+        training.retrain_missed_months(spark, write_table(tmp_path, "stored_bars", rows), registry.path, boosting=QUICK)
+    saved = {model.scope: model for model in registry.in_service().collect()}
+    assert saved["month:2023-12-01"].model_id == 1
+    assert saved["month:2024-01-01"].train_rows == saved[POOLED].train_rows > 200
 
 
 def test_catchup_fits_every_month(spark, tables):
@@ -168,7 +213,7 @@ def test_catchup_resumes_with_the_missing_months(spark, odd_tables, tmp_path, fa
         training.retrain_missed_months(spark, bars, registry.path, months_per_pass=2, boosting=QUICK)
         saved = registry.read().orderBy("scope").collect()
         assert [model.model_id for model in saved] == [1, 1, 2, 2, 3]
-    assert (saved[-1].scope, saved[-2].scope, saved[-1].nodes) == (POOLED, "2024-03-01", saved[-2].nodes)
+    assert (saved[-1].scope, saved[-2].scope, saved[-1].nodes) == (POOLED, "month:2024-03-01", saved[-2].nodes)
 
 
 def test_per_symbol_models_fit_their_own_price_range(spark, tables, tmp_path):
@@ -183,7 +228,7 @@ def test_per_symbol_models_fit_their_own_price_range(spark, tables, tmp_path):
             assert errors(test).median() < (test[LABEL] - train[LABEL].mean()).abs().median() / 2
     cheapest = rows.loc[rows.groupby("symbol")[LABEL].transform("median").idxmin(), "symbol"]
     own = rows[rows["symbol"] == cheapest].merge(examples, on=["symbol", "ts"])
-    alone = ModelRegistry(spark, str(tmp_path)).load(cheapest)
+    alone = ModelRegistry(spark, str(tmp_path)).load(f"symbol:{cheapest}", inputs=4)
     assert (alone.predict(own[list(FEATURES)].to_numpy()) == own["prediction"]).all()
 
 
@@ -252,8 +297,17 @@ def test_ticks_are_scored_by_last_months_model_on_the_last_finished_bar(spark, o
     saved = {model.scope: model for model in training.fit_monthly_models(spark, bars, registry.path, QUICK).collect()}
     expected = {}
     for tick in run_sql(sql_for(tick_feature_lookup), odd_tables).to_pylist():
-        model = saved.get(f"{pd.Period(tick['ts'], 'M') - 1}-01")
+        model = saved.get(f"month:{pd.Period(tick['ts'], 'M') - 1}-01")
         inputs = [tick[name] for name in FEATURES]
         expected[tick["seq"]] = walk_trees(model, inputs) if model and None not in inputs else None
     scored = score_ticks(spark, table_path(odd_tables, "tick_messages"), bars, registry.path, str(tmp_path / "out"))
     assert dict(scored.select("seq", "prediction").collect()) == pytest.approx(expected, abs=1e-9)
+
+
+def test_the_monthly_models_follow_the_live_feed(spark, tables):
+    rows = models.score_ticks_by_month(spark, tables).toPandas()
+    ticks = run_sql(sql_for(tick_feature_lookup), tables).to_pandas()
+    servable = ticks[(ticks["ts"] >= "2024-01-01") & ticks["volatility"].notna()]
+    scored = rows.dropna(subset="prediction")
+    assert (len(rows), sorted(scored["seq"])) == (len(ticks), sorted(servable["seq"]))
+    assert rms(scored["prediction"] - scored["close"]) < scored["close"].std() / 2

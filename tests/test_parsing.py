@@ -93,6 +93,26 @@ def test_each_rejected_tick_gets_the_first_reason_that_applies(spark):
     assert all((row.ts is None) == (row.close is None) == (row.reject_reason is not None) for row in decoded)
 
 
+def test_only_the_usual_spellings_of_infinity_are_json_and_no_size_of_an_extra_field_matters(spark):
+    def tick(extra: str, close: str = "2.5") -> str:
+        return f'{{{extra}, "timestamp": {T}, "close": {close}}}'
+
+    deep = '[{"close": "]", "k": ' * 550 + "[1, 2]" + "}, null]" * 550
+    long_number, long_name = "1" * 1200, "n" * 60_000
+    cases = [
+        *((tick(f'"x": {word}'), "bad_json") for word in ("+INF", "+Infinity", "-INF", "INF")),
+        (tick('"x": 1', close="-INF"), "bad_json"),
+        (tick(r'"x": "\" +INF", "y": -Infinity'), None),
+        *((tick(extra), None) for extra in (f'"x": {deep}', f'"x": {long_number}', f'"{long_name}": 1')),
+        (tick('"x": 1', close="2.5" + "0" * 1200), None),
+        (tick(f'"x": {deep}', close="[2.5]"), "bad_close"),
+        *((tick(f'"x": {deep.replace("[1, 2]", fault)}'), "bad_json") for fault in ("[1 2]", "[1, 2}", "+INF", "1[]")),
+        *((tick(f'"x": {long_number}') + rest, "bad_json") for rest in ("}", " {}")),
+    ]
+    decoded = decode_ticks(messages(spark, [payload for payload, _ in cases])).drop("payload").collect()
+    assert [(row.reject_reason, row.close) for row in decoded] == [(why, None if why else 2.5) for _, why in cases]
+
+
 @pytest.mark.parametrize("respell", [lambda payload: payload, lambda payload: F.concat(F.lit(" "), payload)])
 def test_any_finite_close_survives_a_message(spark, respell):
     draw = random.Random(1)
@@ -119,6 +139,13 @@ def test_envelope_values_are_matched_by_index(spark):
     ]
 
 
+def test_an_index_with_several_spellings_gives_one_bar(spark):
+    keys = ["007", "7", "07", "008", "08", "00", "0"]
+    payload = {"timestamp": dict.fromkeys(keys, str(START)), "close": {key: len(key) for key in keys}}
+    bars = envelope_bars(parse_envelopes(messages(spark, [json.dumps(payload)])))
+    assert bars.select("row_idx", "close").collect() == [(0, 1), (7, 1), (8, 2)]
+
+
 def test_manifest_orders_indices_as_numbers_and_trusts_no_broken_json(spark):
     whole = json.dumps({"timestamp": {"10": "2024-01-04 23:00:00", "9": str(START)}, "open": {"9": 1.0}})
     broken = [whole[:-1], whole + "x", whole.replace("1.0", "1.0,"), '{"timestamp": "2024-01-05 00:00:00"}']

@@ -54,7 +54,7 @@ class TestOddRowsWithEveryHotKeySplit:
 
 
 class TestEmptyTables:
-    @pytest.mark.parametrize("name", QUERIES)
+    @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"define_sql_tables"}))
     def test_finds_nothing(self, empty_results, name):
         expected = [(feature, 0, 0.0, None) for feature in FEATURES] if name == "feature_importance" else []
         assert [tuple(row.values()) for row in empty_results[name].result().to_pylist()] == expected

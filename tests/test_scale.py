@@ -11,7 +11,7 @@ from barflow.operators.cleaning import clean_bars
 from barflow.operators.features import feature_rows
 from barflow.operators.ticks import valid_ticks
 from barflow.queries.catalog import all_queries
-from barflow.sources.csv_lake import CsvLake
+from barflow.sources.csv_lake import CsvLake, LineArchive
 from barflow.sources.day_table import by_day
 from barflow.sources.feeds import FileFeed
 from barflow.sources.tables import load_table, table_path
@@ -96,3 +96,8 @@ def test_lake_files_of_other_days_stay_unopened(spark, tmp_path):
     lines = CsvLake(spark, str(tmp_path)).lines([START.date()])
     (tmp_path / "A/2024/1/data_6.csv").unlink()
     assert [row.file_path for row in lines.collect()] == ["A/2024/1/data_5.csv"]
+
+
+def test_the_archive_asks_parquet_for_the_days_in_use(spark, odd_tables):
+    plan = final_plan(LineArchive(spark, table_path(odd_tables, "lake_lines")).lines([START.date()]))
+    assert "StringEndsWith(file_path,/2024/1/data_5.csv)" in plan

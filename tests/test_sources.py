@@ -2,19 +2,27 @@
 
 import json
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from barflow import schemas
 from barflow.common.scratch import materialize, shared_folder
+from barflow.plans.definitions import EXACT_TEXT, TABLES, define_tables
 from barflow.plans.loading import append_bars, deliver_csv
+from barflow.queries.loading import define_sql_tables
+from barflow.sources import batch_log, feeds, paths
 from barflow.sources.batch_log import BatchLog
 from barflow.sources.csv_lake import CsvLake, write_day_files
 from barflow.sources.day_table import DayTable
 from barflow.sources.feeds import FileFeed, KafkaTopic, from_kafka_records, parse_feed, to_kafka_records
+from barflow.sources.keyed import open_keyed
 from tests.made_up import START, flat_bar, minute, write_rows, write_table
 
 KEYS = "symbol string, day date, ts timestamp_ntz"
@@ -40,24 +48,44 @@ def test_an_append_ignores_what_a_killed_writer_left(spark, tmp_path):
     assert table.read().count() == 1
 
 
-def test_a_log_counts_each_complete_batch_once(spark, tmp_path):
+def test_a_log_counts_each_complete_batch_once(spark, tmp_path, monkeypatch):
     def counts(count: int):
         return spark.createDataFrame([("A", count)], "symbol string, n bigint")
 
     def add_up(rows):
         return rows.groupBy("symbol").agg(F.sum("n").alias("n"))
 
-    log = BatchLog(spark, str(tmp_path), "symbol string, n bigint", add_up, compact_every=2)
+    monkeypatch.setattr(batch_log, "COMPACT_EVERY", 2)
+    log = BatchLog(spark, str(tmp_path), "symbol string, n bigint", add_up)
     for batch_id, count in ((0, 1), (1, 10), (1, 10), (2, 100)):
         log.write(counts(count), batch_id)
     write_rows(tmp_path / "batch=3/half-written.parquet", [("A", 5)], log.schema)
     assert log.read().collect() == [("A", 111)]
     assert not any("batch=0" in path for path in log.read().inputFiles())
-    assert log.superseded() == [f"{tmp_path}/batch=0"]
+    assert log.superseded() == [f"{tmp_path}/batch=0", f"{tmp_path}/batch=1"]
     log.write(counts(1000), 3)
     assert log.read().collect() == [("A", 1111)]
 
 
+def test_reading_a_day_costs_the_same_at_any_age_and_no_late_row_is_lost(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "COMPACT_EVERY", 4)
+    log, files = BatchLog(spark, str(tmp_path), "id bigint, day date", section="day"), {}
+    for batch_id in range(34):
+        day = date(2024, 1, 1 if batch_id % 3 == 0 else 1 + batch_id // 2)
+        log.write(spark.range(batch_id, batch_id + 1, numPartitions=1).withColumn("day", F.lit(day)), batch_id)
+        if batch_id in (5, 33):
+            with monkeypatch.context() as patch:
+                patch.delattr(paths, "child_names")
+                files[batch_id] = [log.read([date(2024, 1, day)]).inputFiles() for day in (1, 2)]
+    assert [len(read) for read in files[33]] == [len(read) for read in files[5]] == [3, 3]
+    assert len(set(files[33][1]) & set(files[5][1])) == 1
+    for folder in log.superseded():
+        for path in Path(folder).rglob("*.parquet"):
+            path.write_bytes(b"deliberately corrupted for the test")
+    assert sorted(row.id for row in log.read().collect()) == list(range(34))
+    assert sorted(row.id for row in log.read([date(2024, 1, 1)]).collect()) == sorted([1, *range(0, 34, 3)])
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
@@ -88,6 +116,51 @@ def test_kafka_records_keep_each_symbols_order_and_text(spark):
     assert from_kafka_records(records, schemas.PUT).collect() == [(7, "real", "Ω", START, 1.5, START)]
 
 
+def test_a_topic_is_opened_with_its_options_and_sent_bounded_ranges_in_order(spark, monkeypatch):
+    # The broker's address is made up.
+    topic, calls = KafkaTopic("broker:9092", "ticks", batch_limit=5), []
+    records = spark.createDataFrame([], "key binary, value binary, offset bigint, timestamp timestamp")
+    monkeypatch.setattr(DataStreamReader, "load", lambda _, **options: calls.append(options) or records)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: calls.append((options, writer._df.collect())))
+    monkeypatch.setattr(feeds, "SEND_MESSAGES", 2)
+    connection = {"format": "kafka", "kafka.bootstrap.servers": "broker:9092"}
+    assert topic.open(spark).columns == ["seq", "symbol", "payload", "arrived_at"]
+    assert calls.pop() == connection | {"subscribe": "ticks", "startingOffsets": "earliest", "maxOffsetsPerTrigger": 5}
+    topic.send(spark.createDataFrame([(seq, "A", str(seq), START) for seq in (9, 7, 5, 8, 6)], schemas.MESSAGE))
+    assert [options for options, _ in calls] == [connection | {"topic": "ticks"}] * 3
+    assert [[int(record.value) for record in sent] for _, sent in calls] == [[5, 6], [7, 8], [9]]
+
+
+def test_a_database_is_given_few_connections(spark, monkeypatch):
+    calls = []
+    for connector in (DataFrameReader, DataFrameWriter):
+        monkeypatch.setattr(connector, "jdbc", lambda *_, **options: calls.append(options))
+    # The address is made up.
+    table, days = open_keyed(spark, "jdbc:mysql://db.example/p#raw", KEYS), [date(2024, 1, n) for n in range(1, 31)]
+    table.read(days)
+    table.append(keys_on(spark, *days))
+    assert len(calls[0]["predicates"]) == 8 and " OR ".join(calls[0]["predicates"]).count("day = ") == 30
+    assert calls[1]["properties"]["numPartitions"] == "8"
+
+
+def test_the_sql_definitions_cover_what_the_loads_write_and_may_run_twice(spark, empty_tables, tmp_path):
+    bars = write_table(tmp_path, "stored_bars", [flat_bar("😀" * 40 + " ", START, 1.0)])
+    rows = define_tables(spark, [bars], str(tmp_path / "tables.sql")).collect()
+    assert [row[:7] for row in rows[:3]] == [
+        ("raw", 1, "symbol", "VARCHAR", False, 1, 41),
+        ("raw", 2, "ts", "DATETIME", False, 2, None),
+        ("raw", 3, "open", "DOUBLE", False, None, None),
+    ]
+    assert [row[:3] for row in rows if row.nullable] == [("features", 10, "moving_avg")]
+    script = (tmp_path / "tables.sql").read_text()
+    assert script.count(f"VARCHAR(41) {EXACT_TEXT} NOT NULL") == 2 and all(row.definition in script for row in rows)
+    with duckdb.connect() as connection:
+        connection.execute(2 * script.replace(EXACT_TEXT, "").replace("INDEX (day)", ""))
+        for name, schema in TABLES.items():
+            assert set(connection.table(name).columns) == set(StructType.fromDDL(schema).names)
+    assert [row.min_width for row in define_sql_tables(spark, empty_tables).collect()] == [1, *[None] * 6, 1, *[None] * 11]
+
+
 def test_a_database_gets_only_new_keys_and_is_asked_day_by_day(spark, tmp_path, monkeypatch):
     stored, calls = [("A", START.date(), START, *[9.0] * 5, None)], []
 
@@ -120,6 +193,6 @@ def test_a_lake_works_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
     for text, replace, expected in (("h\n1", False, "1"), ("h\n2", False, "1"), ("h\n3", True, "3")):
         files = spark.createDataFrame([("a/Ω", START.date(), text)], "symbol string, day date, text string")
         write_day_files(files, lake, replace)
-        lines = CsvLake(spark, lake).lines().select("symbol", "line_text")
+        lines = CsvLake(spark, lake).lines([START.date()]).orderBy("line_no").select("symbol", "line_text")
         assert lines.collect() == [("a/Ω", "h"), ("a/Ω", expected)]
-    assert [path.name for path in (tmp_path / "lake").iterdir()] == ["a%2FΩ"]
+    assert [path.name for path in (tmp_path / "lake").glob("*/*")] == ["symbol=a%2FΩ"]

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from barflow import schemas
 from barflow.functions.arrays import spread_out
-from barflow.ml.registry import ModelRegistry
+from barflow.ml.registry import ModelError, ModelRegistry
 from barflow.plans.backtest import fit_lookback_scaler
 from barflow.plans.flows import train_and_forecast
 from barflow.plans.maintenance import compact_output
@@ -22,16 +22,16 @@ from barflow.queries.plain_sql import sql_for
 from barflow.sources.feeds import FileFeed
 from barflow.sources.tables import INPUT_SCHEMAS, table_path
 from barflow.streaming import forecast, ingest, lookback, monitors, runner, serving
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, files_under, run_sql
 from tests.made_up import START, deliver, flat_bar, minute, table_of, tick_message, write_rows, write_table
 
 FEEDS = {
-    "bar_envelopes": ["ingest_envelopes", "daily_batch_run"],
+    "bar_envelopes": ["ingest_envelopes", "daily_batch_run", "land_envelopes_as_sent"],
     "series_puts": ["upsert_series", "stream_latest_points", "stream_recent_trails", "stream_forecast_errors"],
     "tick_messages": [
         *("live_forecast", "stream_lookback", "stream_drop_late_ticks", "stream_model_swap", "stream_warm_start"),
         *("stream_price_alerts", "stream_dedup_ticks", "stream_tick_candles", "stream_feed_sessions"),
-        *("stream_lag_percentiles", "approx_busiest_symbols"),
+        *("stream_lag_percentiles", "approx_busiest_symbols", "live_dashboard"),
     ],
 }
 
@@ -121,6 +121,38 @@ def test_a_restart_keeps_the_first_start_and_uses_history_once(spark, tmp_path):
     assert dict(table.read().select("seq", "prediction").collect()) == expected
 
 
+@pytest.mark.parametrize("job", [forecast.serve_forecasts, forecast.forecast_with_newest_model])
+def test_a_missing_or_misfitting_model_stops_the_job_before_it_reads_a_message(spark, tmp_path, job):
+    four_features = (1, START, [0.0] * 4, [1.0] * 4, *constant_model(1, START, 1.0)[4:])
+    for models in (str(tmp_path / "mistyped"), write_table(tmp_path, "forecast_models", [four_features])):
+        with pytest.raises(ModelError):
+            job(spark, send(tmp_path, range(40)), models, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_history_without_a_training_window_gives_null_forecasts(spark, tmp_path):
+    bars = write_table(tmp_path, "stored_bars", [flat_bar("A", minute(n), 1.0) for n in range(32)])
+    table = train_and_forecast(spark, bars, send(tmp_path, range(33)), f"{tmp_path}/models", f"{tmp_path}/out")
+    assert dict(table.read().select("seq", "prediction").collect()) == {31: None, 32: None}
+    with pytest.raises(ModelError, match="holds no model"):
+        ModelRegistry(spark, f"{tmp_path}/models").load()
+
+
+def test_a_micro_batch_touches_neither_idle_symbols_nor_the_served_history(spark, tmp_path):
+    models, output = write_table(tmp_path, "forecast_models", [constant_model(1, START, 7.0)]), tmp_path / "out"
+    idle = [tick_message(-n, f"idle {n}", START, 1.0) for n in range(1, 50)]
+    deliver(tmp_path / "feed", table_of(idle, schemas.MESSAGE))
+    forecast.serve_forecasts(spark, send(tmp_path, range(31)), models, str(output))
+    state = files_under(output / "last_ticks")
+    for path in output.glob("series/**/*.parquet"):
+        path.write_bytes(b"deliberately corrupted for the test")
+    forecast.serve_forecasts(spark, send(tmp_path, range(31, 32)), models, str(output))
+    assert state.items() <= files_under(output / "last_ticks").items()
+    assert lookback.open_state(spark, str(output)).read_batch(2).select("symbol", "close").collect() == [("A", 31)]
+    latest = serving.read_dashboard(spark, str(output), points=1).where("symbol = 'A'")
+    assert sorted(latest.collect()) == [("pred", "A", 1, minute(32), 7), ("real", "A", 1, minute(31), 31)]
+
+
 def test_a_restart_does_not_train_again(spark, tmp_path):
     bars = write_table(tmp_path, "stored_bars", [flat_bar("A", minute(n), float(n)) for n in range(80)])
     models, output = str(tmp_path / "models"), str(tmp_path / "out")
