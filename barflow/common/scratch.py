@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_steps_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a local session may do without the setting."""
@@ -29,9 +31,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
     This cuts their lineage, and tells the planner their true size, so that it broadcasts them only if they are small.
+    The files are removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "step")
+    folder = f"{_steps_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -44,3 +47,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _steps_folder(spark: SparkSession) -> str:
+    """A folder that this application makes for itself, and that Hadoop removes when the application's JVM exits."""
+    key = spark.sparkContext.applicationId, shared_folder(spark)
+    if key not in _steps_folders:
+        folder = new_folder(spark, "steps")
+        location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        files.mkdirs(location)
+        files.deleteOnExit(location)
+        _steps_folders[key] = folder
+    return _steps_folders[key]

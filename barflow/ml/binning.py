@@ -46,8 +46,8 @@ def bin_examples(
     inputs = [f"x{slot}" for slot in range(width)]
     centers, scales = zip(*map(center_and_scale, inputs))
     cuts = (bin_cuts(name, bins, CUT_ACCURACY) for name in (inputs[-1:] if shared_cuts else inputs))
-    grids = examples.select("scope", *spread_out("x", width)).groupBy("scope")
-    grids = grids.agg(F.array(*centers).alias("centers"), F.array(*scales).alias("scales"), F.array(*cuts).alias("cuts"))
+    described = F.array(*centers).alias("centers"), F.array(*scales).alias("scales"), F.array(*cuts).alias("cuts")
+    grids = examples.select("scope", *spread_out("x", width)).groupBy("scope").agg(*described)
     grids = materialize(grids if scopes is None else grids.join(scopes, "scope", "left_semi"))
     locator, grid_bytes = RecordFunction(_cell_finder, pa.binary()), F.size("cuts") * bins * 8
     located = apply_per_key(examples, grids, "scope", F.col("x"), locator, "cell", grid_bytes)

@@ -126,4 +126,5 @@ def match_forecasts(puts: DataFrame, within_seconds: int = 10 * MINUTE) -> DataF
 
 
 def _with_percentiles(hours: DataFrame) -> DataFrame:
-    return hours.withColumns({f"p{n}": F.kll_sketch_get_quantile_double("sketch", F.lit(n / 100)) for n in (50, 95, 99)})
+    estimates = {f"p{n}": F.kll_sketch_get_quantile_double("sketch", F.lit(n / 100)) for n in (50, 95, 99)}
+    return hours.withColumns(estimates)

@@ -55,7 +55,7 @@ def forecast_skill(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def forecast_trading_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether holding a symbol only when a rise is forecast would have paid: daily returns, their total and drawdown."""
+    """Whether holding a symbol only when a rise is forecast would have paid: returns by day, total and drawdown."""
     return evaluation.trading_backtest(load_table(spark, sf_dir, "series_puts"))
 
 

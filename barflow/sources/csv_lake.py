@@ -142,7 +142,7 @@ def write_day_files(files: DataFrame, lake: str, replace: bool) -> None:
     """Write each row's `text` as the file of its `symbol` and `day` or, if rows have a number `part`, as that part.
 
     Spark writes and commits one folder per symbol and day. It cannot choose their names, so on a mounted file system,
-    where a rename is cheap and atomic, tasks then give each file its usual one. In any other store they stay as written.
+    where a rename is cheap and atomic, tasks then give each file its usual one. Elsewhere they stay as written.
     """
     spark, root = files.sparkSession, paths.mounted_path(files.sparkSession, lake)
     layout = ["day", "symbol"]

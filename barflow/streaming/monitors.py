@@ -96,7 +96,7 @@ def track_sessions(spark: SparkSession, feed: Feed, output: str) -> BatchLog:
 
 
 def track_lags(spark: SparkSession, feed: Feed, output: str) -> BatchLog:
-    """Keep hourly percentiles of how long ticks take to arrive. The table holds each hour's sketch, so no state grows."""
+    """Keep hourly percentiles of how long ticks take to arrive. The sketches lie in the table, not in memory."""
     table = open_lags(spark, output)
 
     def add(messages: DataFrame, batch_id: int) -> None:

@@ -220,7 +220,8 @@ def test_the_raw_lake_keeps_the_first_envelope_of_a_day_as_it_was_sent(spark, tm
     assert (path, header) == ("UNKEYED/2024/1/data_5.csv", ["note, quoted", "timestamp", "close", "empty"])
     assert [line[:2] for line in lines] == [["NaN", "None"], ['say "hi",\nbye', str(START)], ["", "soon"]]
     rows = fields.orderBy("line_no", "column_no").collect()
-    assert [(row.seq, row.line_no, row.column_name) for row in rows] == [(2, n, name) for n in (2, 3, 4) for name in header]
+    assert [(row.line_no, row.column_name) for row in rows] == [(n, name) for n in (2, 3, 4) for name in header]
+    assert {row.seq for row in rows} == {2}
     assert [row.text_value or row.number_value for row in rows] == [
         *("NaN", "None", "nan", None),
         *('say "hi",\nbye', str(START), 1e-300, None),
@@ -229,7 +230,8 @@ def test_the_raw_lake_keeps_the_first_envelope_of_a_day_as_it_was_sent(spark, tm
 
 
 def test_the_raw_lake_holds_every_value_of_the_landed_envelopes(spark, tables):
-    landed = f"SELECT * FROM ({sql_for(messages.envelope_manifest)}) JOIN bar_envelopes USING (seq) WHERE status = 'landed'"
+    manifest = sql_for(messages.envelope_manifest)
+    landed = f"SELECT * FROM ({manifest}) JOIN bar_envelopes USING (seq) WHERE status = 'landed'"
     expected = {}
     for envelope in run_sql(landed, tables).select(["lake_path", "seq", "payload"]).to_pylist():
         maps = {name: found for name, found in json.loads(envelope["payload"]).items() if isinstance(found, dict)}

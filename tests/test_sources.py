@@ -121,7 +121,7 @@ def test_a_topic_is_opened_with_its_options_and_sent_bounded_ranges_in_order(spa
     topic, calls = KafkaTopic("broker:9092", "ticks", batch_limit=5), []
     records = spark.createDataFrame([], "key binary, value binary, offset bigint, timestamp timestamp")
     monkeypatch.setattr(DataStreamReader, "load", lambda _, **options: calls.append(options) or records)
-    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: calls.append((options, writer._df.collect())))
+    monkeypatch.setattr(DataFrameWriter, "save", lambda to, **options: calls.append((options, to._df.collect())))
     monkeypatch.setattr(feeds, "SEND_MESSAGES", 2)
     connection = {"format": "kafka", "kafka.bootstrap.servers": "broker:9092"}
     assert topic.open(spark).columns == ["seq", "symbol", "payload", "arrived_at"]
@@ -158,7 +158,8 @@ def test_the_sql_definitions_cover_what_the_loads_write_and_may_run_twice(spark,
         connection.execute(2 * script.replace(EXACT_TEXT, "").replace("INDEX (day)", ""))
         for name, schema in TABLES.items():
             assert set(connection.table(name).columns) == set(StructType.fromDDL(schema).names)
-    assert [row.min_width for row in define_sql_tables(spark, empty_tables).collect()] == [1, *[None] * 6, 1, *[None] * 11]
+    widths = [row.min_width for row in define_sql_tables(spark, empty_tables).collect()]
+    assert widths == [1, *[None] * 6, 1, *[None] * 11]
 
 
 def test_a_database_gets_only_new_keys_and_is_asked_day_by_day(spark, tmp_path, monkeypatch):
