@@ -7,7 +7,7 @@ from barflow.common.scratch import materialize
 
 
 def foremost(node: str) -> Column:
-    """The first of a group's nodes in a fixed random order. In the order of ids, a chain would shrink by one a round."""
+    """The first of a group's nodes in a fixed random order. By id, a chain would shrink by only one node a round."""
     return F.min_by(node, F.xxhash64(node))
 
 

@@ -4,12 +4,11 @@ Paragraphs are what line feeds separate. A section ends at an empty paragraph, a
 says so: cuts that depend on content stay where they are when text is inserted before them.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.common.scratch import materialize
+from barflow.functions.parsing import let
 from barflow.llm.documents import one_row_per_id, whole_text
 
 SECTION_END_BELOW = "2"  # one in eight hexadecimal hashes sorts before this
@@ -37,12 +36,12 @@ def merkle_tree(text: Column | str = "text") -> Column:
             starts = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
             return F.zip_with(starts, ends, lambda start, stop: F.slice(paragraphs, start + 1, stop - start))
 
-        return F.transform(_let(F.array_compact(F.transform(paragraphs, end)), cut), section)
+        return F.transform(let(F.array_compact(F.transform(paragraphs, end)), cut), section)
 
     def tree(branches: Column) -> Column:
         return F.struct(_node_hash("root", branches["hash"]).alias("root"), branches.alias("sections"))
 
-    return _let(_let(F.transform(F.split(whole_text(text), "\n"), paragraph), sections), tree)
+    return let(let(F.transform(F.split(whole_text(text), "\n"), paragraph), sections), tree)
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -64,7 +63,8 @@ def likeness(one: Column, other: Column) -> Column:
         # Sorting brings copies together, the other tree's first: they leave a debt that this tree's copies pay off.
         balance = F.when(so_far["hash"] == leaf["hash"], so_far["balance"]).otherwise(0.0)
         paid = F.when((leaf["size"] > 0) & (balance < 0), 2 * leaf["size"]).otherwise(0.0)
-        return tally(leaf["hash"], balance + leaf["size"], so_far["common"] + paid, so_far["total"] + F.abs(leaf["size"]))
+        total = so_far["total"] + F.abs(leaf["size"])
+        return tally(leaf["hash"], balance + leaf["size"], so_far["common"] + paid, total)
 
     leaves, zero = F.sort_array(F.concat(signed(one, 1), signed(other, -1))), F.lit(0.0)
     share = F.aggregate(leaves, tally(F.lit(""), zero, zero, zero), add, lambda end: end["common"] / end["total"])
@@ -83,7 +83,8 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
     old, new = (one_row_per_id(version.select("doc_id", "tree"), content="tree") for version in (old, new))
     both = old.toDF("doc_id", "old").join(new.toDF("doc_id", "new"), "doc_id", "full")
     edited = materialize(both.where(~F.col("old.root").eqNullSafe(F.col("new.root"))))
-    sides = edited.selectExpr("doc_id", "stack(2, 'removed', old.sections, 'added', new.sections) AS (change, sections)")
+    each_side = "stack(2, 'removed', old.sections, 'added', new.sections) AS (change, sections)"
+    sides = edited.selectExpr("doc_id", each_side)
 
     sections = sides.select("doc_id", "change", F.posexplode("sections").alias("section", "node"))
     characters = F.aggregate("node.paragraphs.length", F.lit(0), lambda total, length: total + length + 1)
@@ -96,7 +97,8 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
     in_section = Window.partitionBy("doc_id", "change", "section").orderBy("place")
     start = F.col("start") + _sum_before(F.col("node.length") + 1, in_section)
     paragraphs = paragraphs.withColumns({"paragraph": F.col("first") + F.col("place"), "start": start})
-    return _unmatched(paragraphs, "paragraph").select("doc_id", "change", "section", "paragraph", "start", "node.length")
+    edits = _unmatched(paragraphs, "paragraph")
+    return edits.select("doc_id", "change", "section", "paragraph", "start", "node.length")
 
 
 def _unmatched(nodes: DataFrame, order: str) -> DataFrame:
@@ -115,8 +117,3 @@ def _sum_before(value: Column, window: Window) -> Column:
 def _node_hash(level: str, content: Column) -> Column:
     """The level's name keeps a text from posing as the hashes of another."""
     return F.sha2(F.concat_ws(":", F.lit(level), content), 256)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` uses it inside other lambdas."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -64,7 +64,7 @@ RIGHTS_RESERVED = "All rights reserved."  # often the second line of a copyright
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue (licence, text): short licences in full, and the usual notices of these and longer ones."""
+    """The built-in catalogue (licence, text): short licences in full, and the usual notices of all."""
     catalogue = tomllib.loads(resources.files(__package__).joinpath("licences.toml").read_text(encoding="utf-8"))
     rows = []
     for licence, entry in catalogue["licences"].items():
@@ -100,7 +100,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     keys = digests.select("doc_id", "digest", F.explode_outer(F.array_append("parts", F.col("digest"))).alias("key"))
 
     is_whole = F.col("key") == F.col("digest")
-    found = keys.join(broadcast_if_few(materialize(known)), "key", "left").where(is_whole | F.col("licence").isNotNull())
+    found = keys.join(broadcast_if_few(materialize(known)), "key", "left")
+    found = found.where(is_whole | F.col("licence").isNotNull())
     return found.groupBy("doc_id", "digest").agg(
         F.min(F.when(is_whole, F.col("licence"))).alias("licence"),
         F.sort_array(F.collect_set("licence")).alias("licences"),

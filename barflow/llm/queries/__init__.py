@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barflow.common.hints import computed_once
 from barflow.llm.byte_bpe import ByteBpe, read_ranks
+from barflow.llm.fingerprints import merkle_tree
 from barflow.llm.language_id import LanguageIdentifier
 from barflow.llm.language_model import LanguageModel
 from barflow.llm.licences import scan_licences
@@ -78,6 +79,11 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens")
 
 
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's Merkle tree, to be kept and compared with a later version of the corpus."""
+    return read_table(spark, sf_dir, "documents").select("doc_id", merkle_tree().alias("tree"))
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of byte-level tokens, with digests of the ids and of what they decode to."""
     bpe = ByteBpe(spark, read_ranks(vocabulary_path("byte_bpe_50k.tiktoken")))

@@ -9,6 +9,7 @@ WITH tokens AS (
 )
 SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
     (SELECT sum(c) FROM counts)::BIGINT AS train_tokens,
-    sum(log10((coalesce(c, 0) + 0.1::DOUBLE) / (SELECT sum(c) + 0.1::DOUBLE * (count(*) + 1) FROM counts))) AS base_score
+    sum(log10((coalesce(c, 0) + 0.1::DOUBLE) / (SELECT sum(c) + 0.1::DOUBLE * (count(*) + 1) FROM counts)))
+        AS base_score
 FROM tokens LEFT JOIN counts USING (token)
 GROUP BY doc_id, held_out

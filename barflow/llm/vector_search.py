@@ -52,7 +52,8 @@ class ApproximationFile:
         return cls(ids, *(np.frombuffer(row[name], kind).reshape(-1, axes) for name, kind in kinds.items()))
 
     def to_row(self) -> dict:
-        return {"integral": self.vectors.dtype.kind == "i"} | {name: part.tobytes() for name, part in vars(self).items()}
+        arrays = {name: array.tobytes() for name, array in vars(self).items()}
+        return {"integral": self.vectors.dtype.kind == "i"} | arrays
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool) -> pa.Table:
         lows, highs = (np.take_along_axis(edges, self.cells, axis=0) for edges in (self.lows, self.highs))
@@ -139,7 +140,8 @@ def _in_blocks(vectors: DataFrame, name: str) -> tuple[DataFrame, int]:
     """The usable vectors, dealt by id into blocks of even size, so that copies of one vector spread out."""
     usable = F.forall("embedding", lambda component: F.abs(component.cast("double")) < float("inf"))
     embedding = F.col("embedding").cast("array<bigint>" if _is_integral(vectors) else "array<double>")
-    rows = one_row_per_id(vectors.where(usable).select(F.col("vec_id").cast("bigint"), embedding), "vec_id", "embedding")
+    rows = vectors.where(usable).select(F.col("vec_id").cast("bigint"), embedding)
+    rows = one_row_per_id(rows, "vec_id", "embedding")
     count, axes = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
     blocks = max(1, math.ceil(count * (axes or 1) / BLOCK_COMPONENTS))
     return rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(blocks))), blocks

@@ -67,5 +67,6 @@ def test_the_query_matches_tiktoken(spark, tables, library):
     expected = []
     for doc in read_frame(tables, "documents").itertuples():
         ids = np.array(library.encode_ordinary(doc.text), "<u4")
-        expected.append((doc.doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, doc.text.encode()))))
+        digests = (hashlib.sha256(data).hexdigest() for data in (ids, doc.text.encode()))
+        expected.append((doc.doc_id, len(ids), *digests))
     assert sorted(queries.bpe_round_trip(spark, tables).collect()) == sorted(expected)

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from barflow.llm.__main__ import main
 from barflow.llm.fingerprints import likeness, locate_edits, merkle_tree
 from tests.llm.made_up import ODD_TEXTS, documents, prose, values, with_clashing_columns
 
@@ -56,7 +57,8 @@ def test_differing_branches_locate_the_edited_paragraphs(spark):
     draw = random.Random(2)
     lines = [prose(draw, 9) + "😀" for _ in range(60)]
     old = {1: "\n".join(lines), 2: "unchanged", 3: "gone", 5: "twice", 6: "a\nb"}
-    new = {1: "\n".join(["first", *lines[:40], "other", *lines[41:]]), 2: "unchanged", 4: None, 5: "twice\ntwice", 6: "b\na"}
+    edited = "\n".join(["first", *lines[:40], "other", *lines[41:]])
+    new = {1: edited, 2: "unchanged", 4: None, 5: "twice\ntwice", 6: "b\na"}
     repeated = trees(spark, [*old.values(), "gone", "no id"], [*old, 3, None])
     found = set()
     for edit in locate_edits(repeated, trees(spark, list(new.values()), list(new))).collect():
@@ -67,3 +69,9 @@ def test_differing_branches_locate_the_edited_paragraphs(spark):
         *((3, "removed", 0, "gone"), (4, "added", 0, ""), (5, "added", 1, "twice")),
     }
     assert locate_edits(trees(spark, []), trees(spark, [])).collect() == []
+
+
+def test_the_command_stores_the_trees_of_a_corpus(spark, tmp_path):
+    documents(spark, ["one\ntwo"]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["document-fingerprints", "--tables", str(tmp_path), "--result", f"{tmp_path}/trees"])
+    assert values(spark.read.parquet(f"{tmp_path}/trees"), "tree.root") == [brute_force_root("one\ntwo")]

@@ -39,7 +39,8 @@ def test_entire_lines_and_paragraphs_are_notices(spark):
 
 
 def test_a_folder_of_licences_is_a_catalogue(spark, tmp_path):
-    for name, text in {"Own-1.0": "Our organisation's\nlicence.", "Alias": "OUR ORGANIZATIONS LICENSE", "Void": "-"}.items():
+    files = {"Own-1.0": "Our organisation's\nlicence.", "Alias": "OUR ORGANIZATIONS LICENSE", "Void": "-"}
+    for name, text in files.items():
         (tmp_path / f"{name}.txt").write_text(text)
     found = scanned(spark, ["our organization's license", "", "License: MIT"], read_licences(spark, str(tmp_path)))
     assert found == [("Alias", ["Alias", "Own-1.0"]), (None, []), (None, [])]

@@ -91,7 +91,7 @@ def test_dropping_keeps_one_whole_row_of_each_class(spark):
     docs = with_clashing_columns(documents(spark, texts, ids), "class_id", "node", "row", "place")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row[:3] for row in kept.collect()) == [(2, "A\tb", "clash"), (5, "same row", "clash"), (7, None, "clash")]
+    assert sorted(kept.collect()) == [(*row, *["clash"] * 4) for row in [(2, "A\tb"), (5, "same row"), (7, None)]]
 
 
 def test_an_empty_table_has_no_classes(spark):

@@ -90,10 +90,8 @@ def test_odd_documents_are_packed_once_each(spark, encode):
     joined = pieces.sort_values("start").groupby("doc_id")["ids"].agg(b"".join)
     assert list(map(as_ids, joined)) == [[*encode(text), 1] for text in ODD_TEXTS]
     assert pack_documents(documents(spark, []), tokeniser).collect() == []
-    bare = [(1, None, 0), (2, b"", 0), (3, bytes(8), None)]
-    assert [row[:4] for row in pack(spark.createDataFrame(bare, "doc_id int, ids binary, loss_from int")).collect()] == [
-        (3, 0, 2, 2)
-    ]
+    bare = spark.createDataFrame([(1, None, 0), (2, b"", 0), (3, bytes(8), None)], ["doc_id", "ids", "loss_from"])
+    assert [row[:4] for row in pack(bare).collect()] == [(3, 0, 2, 2)]
 
 
 def test_the_query_places_every_id_once_with_little_padding(spark, tables, encode):
