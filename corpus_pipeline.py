@@ -1,4 +1,9 @@
-"""From raw documents to packed training sequences: filter by quality and language, deduplicate, and pack."""
+"""From raw documents to packed training sequences: filter by quality and language, deduplicate, and pack.
+
+    spark-submit corpus_pipeline.py --tables <folder with documents and labels> --result <new folder>
+"""
+
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +11,10 @@ from pyspark.sql import functions as F
 from barflow.common.scratch import materialize
 from barflow.llm.language_id import LanguageIdentifier
 from barflow.llm.near_duplicates import drop_near_duplicates
-from barflow.llm.packing import pack_documents
+from barflow.llm.packing import assemble, pack_documents
 from barflow.llm.quality import QualityClassifier
 from barflow.llm.queries import GOOD_FROM, read_table, word_tokeniser
+from barflow.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,3 +52,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into padded training sequences of 2,048 tokens.")
+    parser.add_argument("--tables", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--result", required=True, help="new folder in which to save the sequences as Parquet")
+    parser.add_argument("--local-cores", type=int, help="run on this machine instead of the submitted cluster")
+    options = parser.parse_args()
+    assemble(run(build_session("corpus pipeline", options.local_cores), options.tables)).write.parquet(options.result)
+
+
+if __name__ == "__main__":
+    main()
