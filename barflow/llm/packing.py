@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.common.hints import shuffle_partitions
 from barflow.llm.documents import ids_and_texts, one_row_per_id
 from barflow.llm.ragged import offsets_of
 from barflow.llm.token_cache import TOKEN_ID
@@ -99,8 +100,9 @@ def _pack(examples: DataFrame, limits: Limits, count: int, tokens: int) -> DataF
         return pieces.append_column("sequence_id", [key[0].as_py() << 32 | bins]).append_column("offset", [offsets])
 
     pools = math.ceil(max(count / POOL_EXAMPLES, tokens / POOL_TOKENS, 1))
-    pooled = _cut(examples, limits).withColumn("pool", F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)))
-    return pooled.groupBy("pool").applyInArrow(fill_pool, f"{PIECE}, sequence_id bigint, offset bigint")
+    pooled = _cut(examples, limits).withColumn("pool", F.pmod(F.hash("doc_id", "start"), F.lit(pools)))
+    dealt = pooled.repartitionById(min(pools, shuffle_partitions(examples.sparkSession)), "pool")
+    return dealt.groupBy("pool").applyInArrow(fill_pool, f"{PIECE}, sequence_id bigint, offset bigint")
 
 
 def _cut(examples: DataFrame, limits: Limits) -> DataFrame:

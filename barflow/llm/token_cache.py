@@ -25,10 +25,14 @@ class TokenCache:
             self._newer, self._older, self._newer_bytes = {}, self._newer, 0
         newer, older = self._newer, self._older
         pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        added = {piece: older.pop(piece, None) for piece in pieces if piece not in newer}
+        found = list(map(newer.get, pieces))
+        places = [place for place, ids in enumerate(found) if ids is None]
+        added = {piece: older.pop(piece, None) for piece in map(pieces.__getitem__, places)}
         if unknown := [piece for piece, ids in added.items() if ids is None]:
             added.update(zip(unknown, self._encode(unknown), strict=True))
+        for place, ids in zip(places, added.values(), strict=True):
+            found[place] = ids
         newer.update(added)
         self._newer_bytes += ENTRY_BYTES * len(added) + sum(map(len, added)) + sum(map(len, added.values()))
-        data, offsets = bytes_of(pa.array(list(map(newer.get, pieces)), pa.large_binary()).take(codes))
+        data, offsets = bytes_of(pa.array(found, pa.large_binary()).take(codes))
         return data.view(TOKEN_ID), offsets // TOKEN_ID.itemsize

@@ -1,22 +1,26 @@
 """Training examples as token ids, by a vocabulary file of the `tokenizers` library."""
 
+import os
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barflow.llm.documents import whole_text
-from barflow.llm.ragged import binaries, offsets_of
+from barflow.llm.ragged import binaries, bytes_of, offsets_of
 from barflow.llm.tasks import Shared, sliced_udf
 from barflow.llm.token_cache import TOKEN_ID, TokenCache
 from barflow.llm.words import split_words
 
-SPACING_PROBE = " One two,  three\n4\tfive\r\n's\x0b6\x0c. "
+CLOSING_MARKS = ".,;:!?"
+PROBE = " One TWO,  three?!\n4\tfive;\r\nit's\x0b6\x0c. Déjà: end. "
+WORDS_PER_CALL = 64
 
 
 class Tokeniser:
@@ -44,20 +48,22 @@ class Tokeniser:
 
 
 class Encoder:
-    """Encodes a slice of texts within a task."""
+    """Encodes a slice of texts within a task.
+
+    A vocabulary that marks word ends and ignores case and white space encodes a word alike wherever it stands. Then
+    the library sees each word only once, which is many times faster and gives the same ids.
+    """
 
     def __init__(self, definition: str):
         self._definition = definition
+        self._cache = TokenCache(self._encode_pieces)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if self._word_cache is None:
-            return pa.array(self._encode_each(texts.to_pylist()), pa.binary())
-        words = split_words(texts, ascii_space_only=True)
-        ids, offsets = self._word_cache.ids(words.distinct, words.codes)
-        return binaries(ids, offsets[offsets_of(words.lengths)])
+        return self._word_by_word(texts) if self._is_wordwise else binaries(*self._encode(texts.to_pylist()))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already gives every core a task
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
@@ -65,12 +71,40 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _word_cache(self) -> TokenCache | None:
-        """A vocabulary that drops white space encodes a word alike wherever it stands, so once per word is enough."""
-        whole, *words = self._encode_each([SPACING_PROBE, *SPACING_PROBE.split()])
-        return TokenCache(self._encode_each) if whole == b"".join(words) else None
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        lists = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        ids = np.fromiter(chain.from_iterable(lists), TOKEN_ID)
-        return binaries(ids, offsets_of(list(map(len, lists)))).to_numpy(zero_copy_only=False).tolist()
+    def _ends_word(self) -> np.ndarray:
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        return ends
+
+    @cached_property
+    def _is_wordwise(self) -> bool:
+        return self._ends_word.any() and self._word_by_word(pa.array([PROBE])).equals(binaries(*self._encode([PROBE])))
+
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
+        words = split_words(pc.ascii_lower(texts), ascii_space_only=True)
+        data, offsets = bytes_of(words.distinct)
+        # Closing marks after a letter are a piece of their own, so that "word" and "word," share a cache entry.
+        cuts = offsets[:-1] + pc.binary_length(pc.ascii_rtrim(words.distinct, CLOSING_MARKS)).to_numpy()
+        bounds = np.repeat(offsets, 2)[1:]
+        np.copyto(bounds[1::2], cuts, where=(data[cuts - 1] >= ord("a")) & (data[cuts - 1] <= ord("z")))
+        pieces = binaries(data, bounds).view(pa.string()).dictionary_encode()
+        ids, bounds = self._cache.ids(pieces.dictionary, pieces.indices.to_numpy())
+        data, offsets = bytes_of(binaries(ids, bounds[::2]).take(words.codes))
+        return binaries(data, offsets[offsets_of(words.lengths)])
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """A call costs as much as a word does, so plain words share calls and are told apart by their end marks."""
+        plain = [piece for piece in pieces if piece.isalpha()]
+        starts = range(0, len(plain), WORDS_PER_CALL)
+        ids, _ = self._encode([" ".join(plain[start : start + WORDS_PER_CALL]) for start in starts])
+        bounds = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        if len(bounds) != len(plain) + 1:
+            ids, bounds = self._encode(plain)
+        others = binaries(*self._encode([piece for piece in pieces if not piece.isalpha()]))
+        encoded = [iter(each.to_numpy(zero_copy_only=False)) for each in (others, binaries(ids, bounds))]
+        return [next(encoded[piece.isalpha()]) for piece in pieces]
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lists = [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(lists), TOKEN_ID), offsets_of(np.fromiter(map(len, lists), int))
