@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import schemas
-from barflow.common.hints import on_every_core
 from barflow.common.scratch import cached
 from barflow.operators.sequences import in_arrival_blocks, max_before, top_per_group, trailing_closes
 from barflow.operators.ticks import valid_ticks
@@ -68,7 +67,7 @@ def run_windows(
             return  # The state is written last, so all of this micro-batch is stored.
         with ExitStack() as held:
             # Cutting blocks samples its input, so the ticks are parsed and kept first.
-            arrived = held.enter_context(cached(valid_ticks(on_every_core(batch))))
+            arrived = held.enter_context(cached(valid_ticks(batch)))
             ticks, is_new = in_arrival_blocks(arrived), F.col("block") != _STATE_BLOCK
             if versions:
                 active = state.read(state.sections_of(arrived)).join(arrived.select("symbol").distinct(), "symbol")

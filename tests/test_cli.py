@@ -42,5 +42,5 @@ def test_a_query_prints_its_first_rows(spark, odd_tables, capsys):
 
 def test_the_dashboard_shows_what_a_stream_job_stored(spark, odd_tables, tmp_path):
     main(["upsert-series", "--feed", table_path(odd_tables, "series_puts"), "--output", str(tmp_path)])
-    main(["read-dashboard", "--output", str(tmp_path), "--result", str(tmp_path / "trails")])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "trails")), run_sql(sql_for(stream_recent_trails), odd_tables))
+    main(["read-dashboard", "--output", str(tmp_path), "--result", str(tmp_path / "shown")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "shown")), run_sql(sql_for(stream_recent_trails), odd_tables))
