@@ -29,8 +29,11 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
 
 
 def sample_by_id(rows: DataFrame, size: int) -> DataFrame:
-    """Up to `size` narrow rows, chosen by a hash of `doc_id` so that every run picks the same, ready to be joined."""
-    return F.broadcast(rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(size))
+    """Up to `size` narrow rows, chosen by a hash of `doc_id` so that every run picks the same."""
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Only rows that stand any chance reach the task that picks the sample.
+    hopeful = rows.where(lot <= (2 * size + 100) / max(rows.count(), 1))
+    return hopeful.orderBy(lot, *rows.columns).limit(size)
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:

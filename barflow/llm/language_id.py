@@ -6,10 +6,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barflow.common.scratch import materialize
 from barflow.llm.documents import whole_text
+from barflow.llm.frequent import most_frequent
 from barflow.llm.ragged import find_sorted, matrix_of, offsets_of, owners_of, row_binaries
 from barflow.llm.tasks import Shared, in_slices, sliced_udf, summed
 from barflow.llm.words import GOLDEN_GAMMA, code_points, scramble, split_words
@@ -173,8 +175,7 @@ def _count_ngrams(labelled: DataFrame, order: int, max_ngrams: int) -> pa.Table:
     schema = "lang string, ngram binary, total bigint, seen bigint"
     counts = labelled.mapInArrow(lambda batches: summed(tables(batches), ["lang", "ngram"]), schema)
     counts = counts.groupBy("lang", "ngram").agg(F.sum("total").alias("total"), F.sum("seen").alias("seen"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("total"), "ngram"))
-    frequent = counts.withColumn("place", place).where(F.col("place") <= max_ngrams).drop("place")
+    frequent = most_frequent(materialize(counts), "ngram", "total", max_ngrams, group=F.col("lang"))
     table = frequent.limit(MAX_MODEL_NGRAMS + 1).toArrow()
     if len(table) > MAX_MODEL_NGRAMS:
         raise ValueError(f"The languages have more than {MAX_MODEL_NGRAMS} n-grams together; lower max_ngrams.")

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.llm.frequent import most_frequent
 from barflow.llm.ngram_trie import ANY, ngram, quantise
 from barflow.llm.ragged import find_sorted, offsets_of, owners_of
 from barflow.llm.tasks import in_slices, summed
@@ -60,7 +61,8 @@ class Lexicon:
         if not 0 <= size <= ANY - FIRST_WORD:
             raise ValueError(f"At most {ANY - FIRST_WORD} words can have an id of their own.")
         words = counts.where(F.col("word").isNotNull() & (F.col("count") > 1))
-        frequent = words.orderBy(F.desc("count"), "word").limit(size).toArrow()
+        frequent = most_frequent(words, "word", "count", size, group=F.lit("all")).toArrow()
+        frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
         hashes, times = frequent["word"].to_numpy(), frequent["count"].to_numpy()
         ends = F.sum(F.when(F.col("word").isNull(), F.col("count")))
         tokens, texts, distinct = (total or 0 for total in counts.agg(F.sum("count"), ends, F.count("word")).first())

@@ -76,7 +76,7 @@ class QualityClassifier:
         """
         known = labels.where(F.col("label").isNotNull()).groupBy("doc_id")
         known = known.agg(F.avg(F.col("label").cast("double")).alias("label"))
-        sample = sample_by_id(known.join(docs.select("doc_id"), "doc_id", "semi"), max_examples)
+        sample = F.broadcast(sample_by_id(known.join(docs.select("doc_id"), "doc_id", "semi"), max_examples))
         terms = sliced_udf(lambda texts: row_binaries(term_vectors(texts).astype(np.float16)), "binary")(whole_text())
         examples = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "label", terms.alias("terms"))
         table = examples.groupBy("doc_id", "label").agg(F.min("terms").alias("terms")).toArrow().sort_by("doc_id")

@@ -171,7 +171,7 @@ def _document_frequencies(batch: pa.RecordBatch) -> pa.Table:
 
 
 def _mark(docs: DataFrame, sample: DataFrame, name: str) -> DataFrame:
-    return docs.join(sample.withColumn(name, F.lit(True)), "doc_id", "left").fillna({name: False})
+    return docs.join(F.broadcast(sample.withColumn(name, F.lit(True))), "doc_id", "left").fillna({name: False})
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

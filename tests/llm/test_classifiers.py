@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from barflow.llm import language_id, queries, tasks
+from barflow.llm.frequent import most_frequent
 from barflow.llm.language_id import Language, LanguageIdentifier, cross_entropies
 from barflow.llm.quality import QualityClassifier, Voters
 from barflow.llm.toxicity import ToxicityClassifier
@@ -132,6 +133,13 @@ def test_languages_of_held_out_documents(spark, tables):
     assert (rows["lang_pred"] == rows["lang"]).mean() >= 0.98 and rows["accepted"].mean() >= 0.98
 
 
+def test_each_group_keeps_its_most_frequent_items_even_if_all_tie(spark):
+    counts = spark.range(4000).selectExpr("id", "string(id % 2) AS lang", "if(id < 20 AND id % 2 = 0, 50, 1) AS n")
+    kept = most_frequent(counts, "id", "n", 500, counts["lang"]).toPandas()
+    assert kept.groupby("lang").size().between(440, 500).tolist() == [True, True]
+    assert (kept["n"] == 50).sum() == 10
+
+
 def test_an_oversized_model_is_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(tasks, "MAX_SHARED_BYTES", 100)
     with pytest.raises(ValueError, match="too large"):
