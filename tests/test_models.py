@@ -211,7 +211,7 @@ def test_catchup_resumes_with_the_missing_months(spark, odd_tables, tmp_path, fa
         training.retrain_missed_months(spark, bars, registry.path, months_per_pass=2, boosting=QUICK)
     for _ in range(2):
         training.retrain_missed_months(spark, bars, registry.path, months_per_pass=2, boosting=QUICK)
-        saved = registry.read().orderBy("scope").collect()
+        saved = registry.read().orderBy("model_id", "scope").collect()
         assert [model.model_id for model in saved] == [1, 1, 2, 2, 3]
     assert (saved[-1].scope, saved[-2].scope, saved[-1].nodes) == (POOLED, "month:2024-03-01", saved[-2].nodes)
 
