@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from barflow.ml.boosting import Boosting
 from barflow.ml.registry import ModelRegistry
 from barflow.plans.training import train_lookback_model
 from barflow.plans.warehouse import process_waiting_days
@@ -26,14 +27,16 @@ def run_daily_batch(
     return process_waiting_days(open_landed_days(spark, output).read(), lake, warehouse, feature_table)
 
 
-def train_and_forecast(spark: SparkSession, bars: str, feed: Feed, models: str, output: str) -> BatchLog:
+def train_and_forecast(
+    spark: SparkSession, bars: str, feed: Feed, models: str, output: str, boosting: Boosting = Boosting()
+) -> BatchLog:
     """Train the lookback model on stored bars unless one is saved, then forecast the live feed with it.
 
     A history too short for a single training window gives no model, and then every prediction is null.
     """
     registry = ModelRegistry(spark, models)
     if registry.versions().isEmpty():
-        train_lookback_model(spark, bars, models)
+        train_lookback_model(spark, bars, models, boosting=boosting)
     if registry.versions().isEmpty():
         return forecast_full_windows(spark, feed, F.lit(None).cast("double"), output)
     return record_forecasts(spark, feed, models, output)

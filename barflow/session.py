@@ -23,4 +23,8 @@ def build_session(
                 "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
             }
         )
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    if local_cores:
+        # On a local disk Hadoop would write a checksum file beside every file. Parquet pages carry their own.
+        spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark._jsc.hadoopConfiguration()).setWriteChecksum(False)
+    return spark

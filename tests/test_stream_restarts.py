@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from barflow import schemas
 from barflow.functions.arrays import spread_out
+from barflow.ml.boosting import Boosting
 from barflow.ml.registry import ModelError, ModelRegistry
 from barflow.plans.backtest import fit_lookback_scaler
 from barflow.plans.flows import train_and_forecast
@@ -157,7 +158,7 @@ def test_a_restart_does_not_train_again(spark, tmp_path):
     bars = write_table(tmp_path, "stored_bars", [flat_bar("A", minute(n), float(n)) for n in range(80)])
     models, output = str(tmp_path / "models"), str(tmp_path / "out")
     for numbers in (range(20), range(20, 40)):
-        table = train_and_forecast(spark, bars, send(tmp_path, numbers), models, output)
+        table = train_and_forecast(spark, bars, send(tmp_path, numbers), models, output, Boosting(trees=10))
     assert ModelRegistry(spark, models).read().count() == 1
     forecasts = dict(table.read().select("seq", "prediction").collect())
     assert forecasts == pytest.approx({n: n + 1 for n in range(31, 40)}, abs=1)
