@@ -155,15 +155,15 @@ class LanguageModel:
         )
 
     def _class_costs(self, docs: DataFrame) -> DataFrame:
-        """Partial sums by document of what the shards charge. A busy shard is served in several lanes."""
+        """What the shards charge each document. A busy shard is served in several lanes."""
         shared, spark, folder = self._lexicon, self._spark, f"{self._folder}/tries"
-        tries = spark.read.format("binaryFile").load(folder)
+        tries, partitions = spark.read.format("binaryFile").load(folder), shuffle_partitions(spark)
         tries = tries.select(F.col("shard").cast("bigint"), "tokens", "_metadata.file_path", "content")
-        tries = tries.withColumn("lanes", F.ceil(F.col("tokens") / self.train_tokens * shuffle_partitions(spark)))
+        tries = tries.withColumn("lanes", F.ceil(F.col("tokens") / self.train_tokens * partitions))
         busy = tries.where(F.col("lanes") > 1).select("shard", "lanes").toArrow().sort_by("shard")
         busy_shards, lanes = busy["shard"].to_numpy(), np.append(busy["lanes"].to_numpy(), 1).view(np.uint64)
         # Tasks map the files of a mounted folder themselves. From any other store, Spark brings them the bytes.
-        mounted, stride = paths.qualified(spark, folder).startswith("file:"), shared.value.shard_count
+        mounted, stride = bool(paths.mounted_path(spark, folder)), shared.value.shard_count
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in in_slices(batches, SLICE_BYTES):
@@ -178,13 +178,18 @@ class LanguageModel:
             for trigrams, doc_ids in unpack(payloads):
                 distinct, place = np.unique_inverse(trigrams)
                 costs, starts = trie.costs(distinct, shared.value.unigram_codes)[place], runs(doc_ids)[0]
-                yield pa.record_batch({"doc_id": doc_ids[starts], "cost": np.add.reduceat(costs, starts, dtype=int)})
+                homes = scramble(doc_ids[starts].view(np.uint64)) % partitions
+                yield pack(homes.view(np.int64), doc_ids[starts], np.add.reduceat(costs, starts, dtype=np.int64))
+
+        def add_up(home: int, payloads: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch(list(tally(payloads)), ["doc_id", "cost"])
 
         address = F.explode(F.sequence(F.col("shard"), F.col("lanes") * stride - 1, F.lit(stride)))
         source = F.col("file_path").cast("binary") if mounted else F.col("content")
         served = tries.select(address.alias("address"), source.alias("payload"), F.lit(0).alias("turn"))
         asked = docs.mapInArrow(ask, PARCEL).withColumn("turn", F.lit(1))
-        return at_each_address(deliver(served.union(asked), "turn"), answer, "doc_id bigint, cost bigint")
+        answers = at_each_address(deliver(served.union(asked), "turn"), answer, PARCEL)
+        return at_each_address(deliver(answers), add_up, "doc_id bigint, cost bigint")
 
 
 def _mapped(uri: bytes) -> np.ndarray:

@@ -1,4 +1,7 @@
-"""Shuffling n-grams in compressed parcels, which take a fraction of the bytes and time of one row per n-gram."""
+"""Shuffling n-grams in compressed parcels, which take a fraction of the bytes and time of one row per n-gram.
+
+Any other 64-bit key, such as a document's id, may travel in place of an n-gram.
+"""
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
@@ -19,7 +22,7 @@ NGRAMS_AT_ONCE = 1 << 19
 
 
 def pack(addresses: np.ndarray, ngrams: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
-    """One parcel per address. Each byte of each field is compressed apart from the others, as it has its own entropy."""
+    """One parcel per address. Each byte of each field has its own statistics, and is compressed by itself."""
     order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), stable=True)
     addresses, numbers = addresses[order], numbers[order]
     starts, sizes = runs(addresses)
