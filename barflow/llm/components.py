@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction, in a number of rounds logarithmic in the size of a component."""
+"""Connected components by repeated contraction, in a number of passes logarithmic in the size of a component."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from barflow.common.scratch import materialize
 
 
 def foremost(node: str) -> Column:
-    """The first of a group's nodes in a fixed random order. By id, a chain would shrink by only one node a round."""
+    """The first of a group's nodes in a fixed random order. By id, a chain would shrink by only one node a pass."""
     return F.min_by(node, F.xxhash64(node))
 
 
