@@ -30,6 +30,7 @@ FILE_COLUMNS = ["file_path", "symbol", "day"]
 LINE_COLUMNS = [*FILE_COLUMNS, "line_no", "line_text", "header"]
 
 _PARTITION = r"day=([0-9-]+)/symbol=([^/]+)/"
+_PARTS = r"(?:/part=[0-9]+)?/part-[^/]*\z"
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -115,7 +116,7 @@ class CsvLake:
                 raise
             rows = reader.load([])
         if days:
-            by_name = F.regexp_extract(uri, r"/(\d+/\d+/data_\d+\.csv)(?:/[^/]+)?\z", 1).isin(*map(day_part, days))
+            by_name = F.regexp_extract(uri, r"/(\d+/\d+/data_\d+\.csv)(?:/.+)?\z", 1).isin(*map(day_part, days))
             rows = rows.where(by_name | F.regexp_extract(uri, _PARTITION, 1).isin(*map(str, days)))
         return rows.select("*", uri.alias("uri"), F.col("_metadata.file_block_start").alias("split"))
 
@@ -126,7 +127,7 @@ class CsvLake:
         date_text, value = (F.regexp_extract("location", rf"\A{_PARTITION}", group) for group in (1, 2))
         folder = F.when(value == "", path_symbol("location")).otherwise(value)
         symbol = F.when(folder.isin("%", _EMPTY_PARTITION_VALUE), "").otherwise(_unescaped(folder))
-        day = F.coalesce(path_day(F.regexp_replace("location", r"/part-[^/]*\z", "")), date_text.try_cast("date"))
+        day = F.coalesce(path_day(F.regexp_replace("location", _PARTS, "")), date_text.try_cast("date"))
         rows = computed_once(rows, symbol=symbol, day=day).where(F.col("day").isNotNull())
         return rows.withColumn("file_path", lake_path("symbol", "day")).drop("location")
 
@@ -151,14 +152,14 @@ def write_day_files(files: DataFrame, lake: str, replace: bool) -> None:
     files = files.select(*layout, "text")
     if root:
         drafts = f"_drafts-{uuid.uuid4().hex}"
-        # The drafts are private until they are moved, so tasks may commit them without the driver.
+        # The drafts are private until they are moved, so each task may commit its own.
         writer = files.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
         writer.partitionBy(*layout).text(f"{lake}/{drafts}")
         days = paths.child_names(spark, f"{lake}/{drafts}", "day=")
 
         def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for day in (days[number] for batch in batches for number in batch["id"].to_pylist()):
-                _name_files(root / drafts / f"day={day}", root, date.fromisoformat(day), replace)
+                _name_files(root / drafts / f"day={day}", root, date.fromisoformat(day), replace, "part" in layout)
             return iter(())
 
         spark.range(len(days)).mapInArrow(rename, "id bigint").collect()
@@ -175,14 +176,15 @@ def folder_name(symbol: str) -> str:
     return re.sub(r"\A[._]|[%/\\:\x00-\x1f]", lambda found: f"%{ord(found[0]):02X}", symbol) or "%"
 
 
-def _name_files(drafts: Path, root: Path, day: date, replace: bool) -> None:
-    for folder in drafts.iterdir():
+def _name_files(drafts: Path, root: Path, day: date, replace: bool, in_parts: bool) -> None:
+    """Each symbol's day appears by one rename, so a task that is lost midway can simply run again."""
+    for folder in list(drafts.iterdir()):
         value = folder.name.removeprefix("symbol=")
         target = root / folder_name("" if value == _EMPTY_PARTITION_VALUE else unquote(value)) / day_part(day)
-        for draft in list(folder.rglob("part-*")) if replace or not target.exists() else []:
-            final = target if draft.parent == folder else target / f"{draft.parent.name.replace('=', '-')}.csv"
-            final.parent.mkdir(parents=True, exist_ok=True)
-            draft.replace(final)
+        draft = folder if in_parts else next(folder.glob("part-*"), None)
+        if draft and (replace or not target.exists()):
+            target.parent.mkdir(parents=True, exist_ok=True)
+            draft.replace(target)
 
 
 def _unescaped(text: Column) -> Column:

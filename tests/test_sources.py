@@ -86,6 +86,20 @@ def test_reading_a_day_costs_the_same_at_any_age_and_no_late_row_is_lost(spark,
     assert sorted(row.id for row in log.read([date(2024, 1, 1)]).collect()) == sorted([1, *range(0, 34, 3)])
 
 
+def test_a_table_of_three_thousand_batches_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    log, probes, exists = BatchLog(spark, str(tmp_path), "id bigint"), [], paths.exists
+    for batch_id in range(10):
+        log.write(spark.range(1, numPartitions=1), batch_id)
+    young, note = log.read().inputFiles(), json.loads((tmp_path / "_contents/11").read_text())
+    # The history of the later batches is made up: all were empty, and have been compacted.
+    for number in range(12, 3301):
+        (tmp_path / f"_contents/{number}").write_text(json.dumps(note | {"number": number, "newest_batch": 2999}))
+    monkeypatch.delattr(paths, "child_names")
+    monkeypatch.setattr(paths, "exists", lambda *arguments: probes.append(arguments) or exists(*arguments))
+    assert log.read().inputFiles() == young and len(young) == 1 and len(probes) < 25
+    assert log.next_id() == 3000
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
