@@ -4,6 +4,8 @@
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,23 +18,43 @@ from barflow.llm.quality import QualityClassifier
 from barflow.llm.queries import GOOD_FROM, read_table, word_tokeniser
 from barflow.session import build_session
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def with_small_batches(stage: Stage) -> Stage:
+    """Texts are wide rows. Unless the session says otherwise, hand them to Python in batches that spare memory."""
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(BATCH_SETTING, None) is None:
+            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
+
+@with_small_batches
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that their nearest labelled neighbours vote down."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     return docs.where(QualityClassifier.fit(docs, labels).score() >= GOOD_FROM)
 
 
+@with_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fit none of the corpus's languages, and those without a letter."""
     return docs.where(LanguageIdentifier.fit(docs).identify()["accepted"])
 
 
+@with_small_batches
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near duplicates, keep the document with the least id."""
     return drop_near_duplicates(docs)
 
 
+@with_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every piece of every document, with its place in a sequence of 2,048 tokens."""
     return pack_documents(docs, word_tokeniser(spark))
