@@ -65,8 +65,7 @@ RIGHTS_RESERVED = "All rights reserved."  # often the second line of a copyright
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in catalogue (licence, text): short licences in full, and the usual notices of all."""
-    catalogue = tomllib.loads(resources.files(__package__).joinpath("licences.toml").read_text(encoding="utf-8"))
-    rows = []
+    catalogue, rows = _bundled("licences.toml"), []
     for licence, entry in catalogue["licences"].items():
         names = entry.get("names", [])
         notices = [form.format(name) for name in [licence, *names] for form in catalogue["notices"]]
@@ -75,6 +74,19 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
+def known_digests(spark: SparkSession) -> DataFrame:
+    """The `catalogue_digests` of the built-in catalogue, and those of long licences such as the GPL in full."""
+    stored = _bundled("licence_digests.toml")
+    rows = [{"licence": licence, "digest": digest} for licence, digests in stored.items() for digest in digests]
+    return catalogue_digests(known_licences(spark)).unionByName(spark.createDataFrame(pa.Table.from_pylist(rows)))
+
+
+def catalogue_digests(catalogue: DataFrame) -> DataFrame:
+    """The distinct (licence, digest) of a catalogue (licence, text). A text without letter or digit gives none."""
+    forms = _canonical_lines(catalogue, "licence").select("licence", _joined(F.col("lines")).alias("form"))
+    return forms.where(F.col("form") != "").select("licence", F.sha2("form", 256).alias("digest")).dropna().distinct()
+
+
 def read_licences(spark: SparkSession, folder: str) -> DataFrame:
     """A catalogue from a folder with one text file per licence, named after it, such as the SPDX licence list."""
     name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
@@ -87,11 +99,10 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     Returns one row per document: doc_id, `digest` (SHA-256 of its canonical form), `licence` (the one that the whole
     text is, else null) and `licences` (all that were found, sorted). A null or empty text matches nothing. Rows with
     the same id, null included, and the same digest give one row. If several licences share a text, `licence` is the
-    first by name.
+    first by name. Without a catalogue, the `known_digests` serve.
     """
-    catalogue = known_licences(docs.sparkSession) if catalogue is None else catalogue
-    known = _canonical_lines(catalogue, "licence").select("licence", _joined(F.col("lines")).alias("form"))
-    known = known.where(F.col("form") != "").select(F.sha2("form", 256).alias("key"), "licence").dropna().distinct()
+    known = known_digests(docs.sparkSession) if catalogue is None else catalogue_digests(catalogue)
+    known = known.withColumnRenamed("digest", "key")
 
     texts = computed_once(_canonical_lines(docs, "doc_id"), form=_joined(F.col("lines")))
     paragraphs = F.when(F.col("lines").contains("\n\n"), F.split("lines", "\n\n+")).otherwise(F.array())
@@ -108,6 +119,10 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     )
 
 
+def _bundled(name: str) -> dict:
+    return tomllib.loads(resources.files(__package__).joinpath(name).read_text(encoding="utf-8"))
+
+
 def _canonical_lines(rows: DataFrame, key: str) -> DataFrame:
     """`key` and `lines`: the text's lower-case letters, digits and line feeds."""
     lines = _replace(_replace(F.lower(whole_text()), "\r\n", "\n"), "\r", "\n")

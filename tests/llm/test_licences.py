@@ -2,11 +2,16 @@
 
 import hashlib
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from barflow.llm import queries
 from barflow.llm.licences import known_licences, read_licences, scan_licences
 from tests.llm.made_up import ODD_TEXTS, documents, read_frame, with_clashing_columns
 
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
+
 
 def scanned(spark, texts: list, catalogue=None) -> list[tuple]:
     rows = scan_licences(documents(spark, texts), catalogue).collect()
@@ -26,6 +31,17 @@ def test_a_licence_is_found_in_any_dress_but_not_with_other_terms(spark):
     assert scanned(spark, dressed + altered) == [("MIT", ["MIT"])] * 4 + [(None, [])] * 3
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="needs the licence texts that Debian installs")
+def test_long_licences_are_known_in_full_and_without_their_appendix(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2.0": "GPL-2", "GPL-3.0": "GPL-3", "MPL-2.0": "MPL-2.0"}
+    texts = [(SYSTEM_LICENCES / name).read_text() for name in files.values()]
+    commented = [textwrap.indent(text.replace("License", "Licence"), "# ") for text in texts]
+    terms_only = [text.split("END OF TERMS AND CONDITIONS")[0] for text in texts]
+    altered = [text.replace(" not ", " ") for text in texts]
+    found = [licence for licence, _ in scanned(spark, texts + commented + terms_only + altered)]
+    assert found == [*files] * 3 + [None] * len(files)
+
+
 def test_entire_lines_and_paragraphs_are_notices(spark):
     texts = [
         "filler\n" * 20_000 + "// SPDX-License-Identifier: Apache-2.0\nmore\nreleased under the MIT licence",
