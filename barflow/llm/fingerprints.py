@@ -1,7 +1,8 @@
 """Merkle trees over the paragraphs and sections of a text, in SQL functions only.
 
 Paragraphs are what line feeds separate. A section ends at an empty paragraph, and also after a paragraph whose hash
-says so: cuts that depend on content stay where they are when text is inserted before them.
+says so: cuts that depend on content stay where they are when text is inserted before them. The leaves below a
+paragraph are its sentences, so that a text of one long paragraph still resembles an edited copy.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,24 +13,33 @@ from barflow.functions.parsing import let
 from barflow.llm.documents import one_row_per_id, whole_text
 
 SECTION_END_BELOW = "2"  # one in eight hexadecimal hashes sorts before this
+SENTENCE_GAP = r" (?<=[.!?] )"
 
 
 def merkle_tree(text: Column | str = "text") -> Column:
-    """A struct of `root` and `sections`. A section has a `hash` and `paragraphs`, a paragraph a `hash` and `length`.
+    """A struct of `root` and `sections`. Sections hold `paragraphs`, and those `sentences`.
 
-    Hashes are SHA-256 in hexadecimal, so two roots are equal exactly if their texts are. A null text is an empty one,
-    which has one empty paragraph. Each row is handled by itself and no other column is touched.
+    Each has a `hash`, and paragraphs and sentences a `length`. Hashes are SHA-256 in hexadecimal, so two roots are
+    equal exactly if their texts are. A null text is an empty one, which has one paragraph of one empty sentence. Each
+    row is handled by itself and no other column is touched.
     """
 
+    def sentence(words: Column) -> Column:
+        return F.struct(_node_hash("sentence", words).alias("hash"), F.length(words).alias("length"))
+
     def paragraph(words: Column) -> Column:
-        return F.struct(_node_hash("paragraph", words).alias("hash"), F.length(words).alias("length"))
+        def node(sentences: Column) -> Column:
+            digest = _node_hash("paragraph", sentences["hash"])
+            return F.struct(digest.alias("hash"), F.length(words).alias("length"), sentences.alias("sentences"))
+
+        return let(F.transform(F.split(words, SENTENCE_GAP), sentence), node)
 
     def section(paragraphs: Column) -> Column:
         return F.struct(_node_hash("section", paragraphs["hash"]).alias("hash"), paragraphs.alias("paragraphs"))
 
     def sections(paragraphs: Column) -> Column:
-        def end(leaf: Column, place: Column) -> Column:
-            closes = (leaf["length"] == 0) | (leaf["hash"] < SECTION_END_BELOW) | (place + 1 == F.size(paragraphs))
+        def end(node: Column, place: Column) -> Column:
+            closes = (node["length"] == 0) | (node["hash"] < SECTION_END_BELOW) | (place + 1 == F.size(paragraphs))
             return F.when(closes, place + 1)
 
         def cut(ends: Column) -> Column:
@@ -45,16 +55,16 @@ def merkle_tree(text: Column | str = "text") -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of two trees' characters that lie in paragraphs common to both: 0 to 1, and 1 for equal roots.
+    """The share of two trees' characters that lie in sentences common to both: 0 to 1, and 1 for equal roots.
 
-    A repeated paragraph is common as often as the text with fewer copies has it. Null if either tree is null.
+    A repeated sentence is common as often as the text with fewer copies has it. Null if either tree is null.
     """
 
     def signed(tree: Column, sign: int) -> Column:
-        def leaf(paragraph: Column) -> Column:
-            return F.struct(paragraph["hash"].alias("hash"), (sign * (paragraph["length"] + 1.0)).alias("size"))
+        def leaf(sentence: Column) -> Column:
+            return F.struct(sentence["hash"].alias("hash"), (sign * (sentence["length"] + 1.0)).alias("size"))
 
-        return F.transform(F.flatten(tree["sections"]["paragraphs"]), leaf)
+        return F.transform(F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"]), leaf)
 
     def tally(digest: Column, balance: Column, common: Column, total: Column) -> Column:
         return F.struct(digest.alias("hash"), balance.alias("balance"), common.alias("common"), total.alias("total"))
@@ -92,8 +102,8 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
     placed = {"first": _sum_before(F.size("node.paragraphs"), in_text), "start": _sum_before(characters, in_text)}
     sections = _unmatched(sections.withColumns(placed), "section")
 
-    leaves = F.posexplode("node.paragraphs").alias("place", "node")
-    paragraphs = sections.select("doc_id", "change", "section", "first", "start", leaves)
+    children = F.posexplode("node.paragraphs").alias("place", "node")
+    paragraphs = sections.select("doc_id", "change", "section", "first", "start", children)
     in_section = Window.partitionBy("doc_id", "change", "section").orderBy("place")
     start = F.col("start") + _sum_before(F.col("node.length") + 1, in_section)
     paragraphs = paragraphs.withColumns({"paragraph": F.col("first") + F.col("place"), "start": start})

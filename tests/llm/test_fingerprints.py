@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -15,7 +16,8 @@ def brute_force_root(text: str | None) -> str:
 
     sections = [[]]
     for paragraph in (text or "").split("\n"):
-        sections[-1].append(node("paragraph", paragraph))
+        sentences = (node("sentence", sentence) for sentence in re.split(r"(?<=[.!?]) ", paragraph))
+        sections[-1].append(node("paragraph", *sentences))
         if not paragraph or sections[-1][-1][0] in "01":
             sections.append([])
     return node("root", *(node("section", *hashes) for hashes in sections if hashes))
@@ -27,6 +29,7 @@ def trees(spark, texts: list, ids: list | None = None):
 
 def test_roots_match_brute_force_and_differ_for_different_texts(spark):
     texts = [*ODD_TEXTS, "a\nb", "b\na", "a\n\nb", "a\nb\n", "ab", "\n".join(map(str, range(20_000)))]
+    texts += ["a. b", "a.\nb", "a.  b", "a! b", "a. ", "a.", "Again. " * 20_000]
     rows = trees(spark, texts)
     roots = values(rows, "tree.root")
     assert roots == list(map(brute_force_root, texts))
@@ -46,6 +49,11 @@ def test_likeness_is_the_share_of_characters_in_common_paragraphs(spark):
     assert shares == pytest.approx(expected) and shares[-3:] == [1, 0, 1]
 
 
+def test_an_edit_inside_the_only_paragraph_leaves_its_other_sentences_alike(spark):
+    docs = documents(spark, ["One. Two! Six? Ten."] * 3, other=["One. Two! Six? Not.", "Ten.\nOne.", "One Two"])
+    assert values(docs, likeness(merkle_tree("text"), merkle_tree("other"))) == pytest.approx([3 / 4, 2 / 3, 0])
+
+
 def test_an_insertion_leaves_the_other_sections_as_they_were(spark):
     draw = random.Random(1)
     lines = [prose(draw, 9) for _ in range(200)]
