@@ -4,13 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+PLANNING = {
+    # Recording a Python call site for every column expression slows the planning of every micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A flow generates more classes than the 100 that Spark keeps, and would compile them anew each time it runs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes of its own, so streams can share one class loader and with it the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(
     name: str = "barflow", local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Use the cluster that spark-submit names or, given `local_cores`, this machine."""
-    # Recording a Python call site for every column expression slows the planning of every micro-batch.
-    builder = SparkSession.builder.appName(name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    builder = SparkSession.builder.appName(name).config(map=PLANNING)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(
             map={
