@@ -1,7 +1,8 @@
 """A trigram language model of any size, held as shards of an Elias-Fano trie.
 
 No task holds the whole model. A shard has all that is needed to predict the word after certain contexts, so scoring
-sends each trigram to one shard and adds up what comes back.
+sends each trigram to one shard and adds up what comes back. A very frequent word is split over several shards; after
+such a word the trigram, its bigram and its context are each sent to their own.
 """
 
 import json
@@ -16,11 +17,24 @@ from pyspark.sql import functions as F
 from barflow.common.hints import shuffle_partitions
 from barflow.common.scratch import new_folder
 from barflow.llm.documents import ids_and_texts, one_row_per_id, whole_text
-from barflow.llm.lexicon import BOUNDARY, PSEUDO_COUNT, RARE, SLICE_BYTES, Lexicon, count_tokens, tokenise
-from barflow.llm.ngram_trie import ANY, COST_UNIT, Smoothing, Trie, as_bigram, build_image, fields
+from barflow.llm.lexicon import BOUNDARY, SLICE_BYTES, Lexicon, count_tokens, tokenise
+from barflow.llm.ngram_trie import (
+    ANY,
+    COST_UNIT,
+    Smoothing,
+    Trie,
+    bigrams_of,
+    build_image,
+    contexts_of,
+    distinct,
+    fields,
+    is_wide,
+    merged,
+    ngram,
+)
 from barflow.llm.parcels import PARCEL, at_each_address, deliver, pack, tally, unpack
 from barflow.llm.ragged import find_sorted, runs
-from barflow.llm.tasks import Shared, in_slices, shuffle_files_released
+from barflow.llm.tasks import Shared, in_slices, shuffle_files_released, summed
 from barflow.llm.words import scramble
 from barflow.sources import paths
 
@@ -45,9 +59,8 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Count every word and trigram of every row's `text`, and write the model to a new or a scratch folder.
 
-        Nothing is pruned. It is a class-based model: each of the `lexicon_size` most frequent words that occur more
-        than once is a class by itself, and the rest share one, within which each has the probability of its own count.
-        That bounds the successors of any context. `shard_tokens` sets the size of a shard and changes no score.
+        Nothing is pruned, and every word keeps its identity in n-grams. The counts of the `lexicon_size` most frequent
+        words are broadcast and the others are joined. `shard_tokens` sets the size of a shard. Neither changes a score.
         """
         spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
         folder = folder or new_folder(spark, "language-model")
@@ -75,52 +88,81 @@ class LanguageModel:
         docs = ids_and_texts(one_row_per_id(docs))
         parts = self._word_scores(docs)
         if self.train_tokens:
-            parts = parts.unionByName(self._class_costs(docs), allowMissingColumns=True)
+            parts = parts.unionByName(self._ngram_costs(docs), allowMissingColumns=True)
         sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "unigram_score")]
-        return parts.groupBy("doc_id").agg(*sums, (F.sum("in_class") - COST_UNIT * F.sum("cost")).alias("score"))
+        return parts.groupBy("doc_id").agg(*sums, (COST_UNIT * -F.sum("cost")).alias("score"))
 
     def _build(self, texts: DataFrame, smoothing: Smoothing) -> DataFrame:
-        """Most shards are built from one shuffle. The slices of a very frequent word take three small ones.
+        """Trigrams are shuffled once, to their shard. Two small shuffles bring it what it cannot count by itself.
 
-        Its trigrams are first summed wherever their hash sends them, so that not even a dominant pair of words
-        overloads a task. Its bigrams are summed next, by their last word, and then copied to each of its slices.
+        That is the counts of the rare words that it predicts and, for a slice of a very frequent word, the sums of its
+        root, bigrams and contexts over all slices. Each is added up at one address and returned to the shards that
+        asked, so no task holds all successors of a context or all predecessors of a bigram.
         """
-        shared = self._lexicon
+        shared, nobody = self._lexicon, -1
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in in_slices(batches, SLICE_BYTES):
-                trigrams, counts = np.unique_counts(shared.value.trigrams(batch["text"])[0])
-                yield pack(shared.value.shards(fields(trigrams)[1], trigrams), trigrams, counts)
+                trigrams, places = distinct(shared.value.trigrams(batch["text"])[0])
+                yield pack(shared.value.shards(trigrams), trigrams, np.bincount(places))
+
+        def about_words(words: np.ndarray, askers: np.ndarray | int, counts: np.ndarray | int) -> pa.RecordBatch:
+            numbers = (np.full_like(words, each) for each in (askers, counts, counts > 0))
+            return pack(shared.value.rare_shards(words), ngram(ANY, ANY, words), *numbers)
+
+        def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in summed((pa.table(batch) for batch in batches), ["word"]):
+                ids = shared.value.ids_of(batch["word"].to_numpy())
+                yield about_words(ids[is_wide(ids)], nobody, batch["count"].to_numpy()[is_wide(ids)])
 
-        def sum_trigrams(shard: int, payloads: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+        def ask(shard: int, payloads: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
             if shard < shared.value.split_shards:
-                trigrams, counts = tally(payloads)
-                for ngrams, counts in ((trigrams, counts), np.unique_counts(as_bigram(trigrams))):
-                    earlier, previous, word = fields(ngrams)
-                    yield pack(shared.value.shards(previous, np.where(earlier == ANY, word, earlier)), ngrams, counts)
-
-        def sum_bigrams(shard: int, payloads: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-            ngrams, counts = tally(payloads)
-            earlier, previous, _ = fields(ngrams)
-            all_slices = shared.value.first_shards[previous[0]] + np.arange(shared.value.slices[previous[0]])
-            for parcel in pack((earlier == ANY).astype(np.int64), ngrams, counts).to_pylist():
-                for address in all_slices.tolist() if parcel["address"] else [shard]:
-                    yield pa.RecordBatch.from_pylist([parcel | {"address": address}])
-
-        def build(parcels: DataFrame, first_shard: int) -> DataFrame:
-            def image(shard: int, payloads: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-                if shard >= first_shard:
-                    ngrams, counts = tally(payloads)
-                    built = build_image(ngrams, counts, shared.value.unigrams, smoothing)
-                    yield pa.record_batch({"shard": [shard], "tokens": [counts.sum()], "image": [built]})
-
-            return at_each_address(parcels, image, "shard bigint, tokens bigint, image binary")
-
-        counted, split_shards = deliver(texts.mapInArrow(count, PARCEL)), shared.value.split_shards
-        if not split_shards:
-            return build(counted, 0)
-        summed = deliver(at_each_address(counted, sum_trigrams, PARCEL))
-        return build(counted, split_shards).union(build(deliver(at_each_address(summed, sum_bigrams, PARCEL)), 0))
+                trigrams, (counts,) = tally(unpack(payloads))
+                for level in (bigrams_of, contexts_of):
+                    ngrams, sums = level(trigrams, counts)
+                    homes, words = shared.value.shards(ngrams), fields(ngrams)[2]
+                    yield pack(homes, ngrams, np.full_like(homes, shard), *sums)
+                    yield about_words(words[is_wide(words)], homes[is_wide(words)], 0)
+                predicted = [fields(trigrams)[2]]
+            else:
+                predicted = (fields(trigrams)[2] for trigrams, _ in unpack(payloads))
+            words = np.unique(np.concatenate([ids[is_wide(ids)] for ids in predicted]))
+            yield about_words(words, shard, 0)
+
+        def answer(shard: int, payloads: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
+            lexicon, (asked, numbers) = shared.value, map(np.hstack, zip(*unpack(payloads)))
+            (ngrams, sums), places = merged(asked, numbers[1:])
+            askers, is_slice = numbers[0], shard < lexicon.split_shards
+            others = askers != (shard if is_slice else nobody)
+            yield pack(askers[others], asked.compress(others, axis=1), *sums.take(places[others], axis=1))
+            if is_slice:
+                yield pack(np.full_like(sums[0], shard), ngrams, *sums)
+                earlier, previous, _ = fields(ngrams)
+                slices = lexicon.first_shards[previous[0]] + np.arange(int(lexicon.slices[previous[0]]))
+                continued = sums[1][earlier == ANY]
+                root, *part = (np.full_like(slices, each) for each in (previous[0], continued.sum(), len(continued)))
+                yield pack(slices, ngram(ANY, root, ANY), *part)
+
+        def image(key: tuple[pa.Scalar, ...], own: pa.Table, answers: pa.Table) -> pa.Table:
+            lexicon, shard = shared.value, key[0].as_py()
+            trigrams, (counts,) = tally(unpack(own["payload"].to_pylist()))
+            ngrams, sums = tally(unpack(answers["payload"].drop_null().to_pylist()), number_rows=2)
+            is_word, given, questions = fields(ngrams)[1] == ANY, None, counts.sum()
+            # A word's count comes once for each time that it was asked for; the second number says how often.
+            rare = fields(ngrams)[2][is_word], lexicon.chances(sums[0][is_word] // sums[1][is_word])
+            if shard < lexicon.split_shards:
+                given = ngrams, sums = ngrams.compress(~is_word, axis=1), sums.compress(~is_word, axis=1)
+                questions += sums[0][(lexicon.shards(ngrams) == shard) & ((ngrams == ANY).sum(axis=0) == 1)].sum()
+            built = build_image(trigrams, counts, lexicon.unigrams, smoothing, rare, given)
+            return pa.table({"shard": [shard], "tokens": [questions], "image": [built]})
+
+        counted = deliver(texts.mapInArrow(count, PARCEL))
+        asked = at_each_address(counted, ask, PARCEL).union(self._counts.dropna().mapInArrow(tell, PARCEL))
+        # A shard without trigrams gets an image too, as a new text may be sent there.
+        every_shard = self._spark.range(shared.value.shard_count).select("id", F.lit(None).cast("binary"))
+        answers = deliver(at_each_address(deliver(asked), answer, PARCEL).union(every_shard))
+        by_shard = counted.groupBy("address").cogroup(answers.groupBy("address"))
+        return by_shard.applyInArrow(image, "shard bigint, tokens bigint, image binary")
 
     def _word_scores(self, docs: DataFrame) -> DataFrame:
         """Partial sums by document: one row for its frequent words, and one for each rare word, from a join."""
@@ -131,9 +173,9 @@ class LanguageModel:
             for batch in in_slices(batches, SLICE_BYTES):
                 words, hashes = tokenise(batch["text"])
                 ids, doc_ids = lexicon.ids_of(hashes)[words.codes], batch["doc_id"].to_numpy()
-                rare = ids == RARE
+                rare = is_wide(ids)
                 times = 1 + np.bincount(words.rows[~rare], minlength=len(batch))
-                settled = logs[BOUNDARY] + np.bincount(words.rows, logs[ids] * ~rare, len(batch))
+                settled = logs[BOUNDARY] + np.bincount(words.rows[~rare], logs[ids[~rare]], len(batch))
                 yield pa.record_batch({"doc_id": doc_ids, "word": doc_ids, "times": times, "settled": settled})
                 pairs, times = np.unique_counts(words.rows[rare] << 32 | words.codes[rare])
                 columns = {"doc_id": doc_ids[pairs >> 32], "word": hashes[pairs & 0xFFFFFFFF], "times": times}
@@ -142,24 +184,24 @@ class LanguageModel:
         # A settled row needs no count. Its id stands in for a word only to spread such rows over the join.
         rows = docs.mapInArrow(split, "doc_id bigint, word bigint, times bigint, settled double")
         is_rare, times = F.col("settled").isNull(), F.col("times")
-        chance = (F.coalesce("count", F.lit(0)) + PSEUDO_COUNT) / shared.value.mass
+        log_chance = F.log10(shared.value.chances(F.coalesce("count", F.lit(0))))
         known = F.when(is_rare, F.col("count").isNotNull()).otherwise(self.train_tokens > 0)
-        in_class = F.when(is_rare, times * F.log10(chance / float(shared.value.unigrams[RARE]))).otherwise(0.0)
+        # The shards leave a rare word's cost as a unigram to this join, which rounds it as they do.
+        code = F.least(F.rint(F.sqrt(-log_chance / COST_UNIT)), F.lit(255)).cast("bigint")
         return rows.join(self._counts, "word", "left").select(
             "doc_id",
             times.alias("n_tokens"),
             (times * known.cast("int")).alias("n_known"),
-            F.coalesce("settled", times * F.log10(chance)).alias("unigram_score"),
-            in_class.alias("in_class"),
-            F.lit(0).alias("cost"),
+            F.coalesce("settled", times * log_chance).alias("unigram_score"),
+            F.when(is_rare, times * code * code).otherwise(0).alias("cost"),
         )
 
-    def _class_costs(self, docs: DataFrame) -> DataFrame:
+    def _ngram_costs(self, docs: DataFrame) -> DataFrame:
         """What the shards charge each document. A busy shard is served in several lanes."""
         shared, spark, folder = self._lexicon, self._spark, f"{self._folder}/tries"
         tries, partitions = spark.read.format("binaryFile").load(folder), shuffle_partitions(spark)
         tries = tries.select(F.col("shard").cast("bigint"), "tokens", "_metadata.file_path", "content")
-        tries = tries.withColumn("lanes", F.ceil(F.col("tokens") / self.train_tokens * partitions))
+        tries = tries.withColumn("lanes", F.ceil(F.greatest("tokens", F.lit(1)) / self.train_tokens * partitions))
         busy = tries.where(F.col("lanes") > 1).select("shard", "lanes").toArrow().sort_by("shard")
         busy_shards, lanes = busy["shard"].to_numpy(), np.append(busy["lanes"].to_numpy(), 1).view(np.uint64)
         # Tasks map the files of a mounted folder themselves. From any other store, Spark brings them the bytes.
@@ -168,21 +210,26 @@ class LanguageModel:
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in in_slices(batches, SLICE_BYTES):
                 trigrams, rows = shared.value.trigrams(batch["text"])
-                earlier, previous, _ = fields(trigrams)
-                shards, doc_ids = shared.value.shards(previous, earlier), batch["doc_id"].to_numpy()
-                lane = scramble(doc_ids.view(np.uint64))[rows] % lanes[find_sorted(busy_shards, shards)]
-                yield pack(lane.view(np.int64) * stride + shards, trigrams, doc_ids[rows])
+                split = shared.value.shards(trigrams) < shared.value.split_shards
+                earlier, previous, word = fields(trigrams.compress(split, axis=1))
+                ngrams = np.hstack([trigrams, ngram(ANY, previous, word), ngram(earlier, previous, ANY)])
+                doc_ids = batch["doc_id"].to_numpy()[np.concatenate([rows, rows[split], rows[split]])]
+                shards = shared.value.shards(ngrams)
+                lane = scramble(doc_ids.view(np.uint64)) % lanes[find_sorted(busy_shards, shards)]
+                yield pack(lane.view(np.int64) * stride + shards, ngrams, doc_ids)
 
         def answer(address: int, payloads: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
             trie = Trie(_mapped(next(payloads)) if mounted else np.frombuffer(next(payloads), np.uint8))
-            for trigrams, doc_ids in unpack(payloads):
-                distinct, place = np.unique_inverse(trigrams)
-                costs, starts = trie.costs(distinct, shared.value.unigram_codes)[place], runs(doc_ids)[0]
-                homes = scramble(doc_ids[starts].view(np.uint64)) % partitions
-                yield pack(homes.view(np.int64), doc_ids[starts], np.add.reduceat(costs, starts, dtype=np.int64))
+            for ngrams, doc_ids in unpack(payloads):
+                ngrams, places = distinct(ngrams)
+                costs = trie.costs(ngrams, shared.value.unigram_codes, address % stride < shared.value.split_shards)
+                (doc_ids,), (costs,) = merged(doc_ids, costs.astype(np.int64)[None, places])[0]
+                homes = scramble(doc_ids.view(np.uint64)) % partitions
+                yield pack(homes.view(np.int64), np.zeros((0, len(homes)), np.int64), doc_ids, costs)
 
         def add_up(home: int, payloads: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch(list(tally(payloads)), ["doc_id", "cost"])
+            (doc_ids,), (costs,) = tally((np.split(numbers, 2) for _, numbers in unpack(payloads)), id_rows=1)
+            yield pa.record_batch({"doc_id": doc_ids, "cost": costs})
 
         address = F.explode(F.sequence(F.col("shard"), F.col("lanes") * stride - 1, F.lit(stride)))
         source = F.col("file_path").cast("binary") if mounted else F.col("content")

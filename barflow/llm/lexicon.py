@@ -7,16 +7,16 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.frequent import most_frequent
-from barflow.llm.ngram_trie import ANY, ngram, quantise
+from barflow.llm.ngram_trie import ANY, fields, is_wide, ngram, quantise
 from barflow.llm.ragged import find_sorted, offsets_of, owners_of
 from barflow.llm.tasks import in_slices, summed
 from barflow.llm.words import Words, hash_strings, scramble, split_words
 
-BOUNDARY, RARE, FIRST_WORD = range(3)  # ids; a boundary ends each text and, twice, precedes it
+BOUNDARY, FIRST_WORD = range(2)  # ids; a boundary ends each text and, twice, precedes it
 PSEUDO_COUNT = 0.1
 SLICE_BYTES = 4 << 20
 
@@ -24,7 +24,8 @@ SLICE_BYTES = 4 << 20
 def tokenise(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words between ASCII white space, with A to Z in lower case, and a 64-bit hash of each distinct one."""
     words = split_words(pc.ascii_lower(texts), ascii_space_only=True)
-    return words, hash_strings(words.distinct).view(np.int64)
+    hashes = hash_strings(words.distinct).view(np.int64)
+    return words, np.where(is_wide(hashes), hashes, ~hashes)
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
@@ -46,20 +47,21 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 class Lexicon:
     """The bounded part of the token counts that every task holds.
 
-    Frequent words have ids of their own, in the order of their counts. All others form the class RARE within n-grams,
-    and are told apart inside that class by their exact counts, which stay in a table.
+    Frequent words have narrow ids, in the order of their counts. The id of any other word is its hash, and its count
+    stays in a table. So every word has an id of its own, however many words there are.
     """
 
     hashes: np.ndarray  # sorted
-    ids: np.ndarray  # of those hashes and, last, of any other
-    counts: np.ndarray  # by id
+    ids: np.ndarray  # of those hashes
+    counts: np.ndarray  # by narrow id
     rare_words: int
+    rare_tokens: int
     shard_tokens: int
 
     @classmethod
     def of(cls, counts: DataFrame, size: int, shard_tokens: int) -> "Lexicon":
         if not 0 <= size <= ANY - FIRST_WORD:
-            raise ValueError(f"At most {ANY - FIRST_WORD} words can have an id of their own.")
+            raise ValueError(f"At most {ANY - FIRST_WORD} words can have a narrow id.")
         words = counts.where(F.col("word").isNotNull() & (F.col("count") > 1))
         frequent = most_frequent(words, "word", "count", size, group=F.lit("all")).toArrow()
         frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
@@ -67,13 +69,12 @@ class Lexicon:
         ends = F.sum(F.when(F.col("word").isNull(), F.col("count")))
         tokens, texts, distinct = (total or 0 for total in counts.agg(F.sum("count"), ends, F.count("word")).first())
         order = np.argsort(hashes)
-        by_id = np.concatenate([[texts, tokens - texts - times.sum()], times])
-        ids = np.append(order + FIRST_WORD, RARE).astype(np.int32)
-        return cls(hashes[order], ids, by_id, distinct - len(hashes), shard_tokens)
+        ids, rare_tokens = (order + FIRST_WORD).astype(np.int32), tokens - texts - int(times.sum())
+        return cls(hashes[order], ids, np.append(texts, times), distinct - len(hashes), rare_tokens, shard_tokens)
 
     @cached_property
     def tokens(self) -> int:
-        return int(self.counts.sum())
+        return int(self.counts.sum()) + self.rare_tokens
 
     @cached_property
     def mass(self) -> float:
@@ -82,17 +83,19 @@ class Lexicon:
 
     @cached_property
     def unigrams(self) -> np.ndarray:
-        masses = self.counts + PSEUDO_COUNT
-        masses[RARE] += PSEUDO_COUNT * self.rare_words
-        return masses / self.mass
+        return self.chances(self.counts)
 
     @cached_property
     def unigram_codes(self) -> np.ndarray:
         return quantise(self.unigrams)
 
+    def chances(self, counts: np.ndarray | Column) -> np.ndarray | Column:
+        return (counts + PSEUDO_COUNT) / self.mass
+
     def ids_of(self, hashes: np.ndarray) -> np.ndarray:
-        order, ids = np.argsort(hashes), np.empty(len(hashes), np.int64)
-        ids[order] = self.ids[find_sorted(self.hashes, hashes[order])]
+        order, ids = np.argsort(hashes), hashes.copy()
+        places = find_sorted(self.hashes, hashes[order])
+        ids[order[places >= 0]] = self.ids[places[places >= 0]]
         return ids
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -110,23 +113,34 @@ class Lexicon:
 
     @cached_property
     def split_shards(self) -> int:
-        """The slices of split words are the first shards. Each later shard holds a range of ids whole."""
+        """The slices of split words are the first shards. Each of the next holds a range of narrow ids whole."""
         return int(self.slices[self.slices > 1].sum())
 
     @cached_property
     def first_shards(self) -> np.ndarray:
         split = self.slices > 1
         whole = self.split_shards + offsets_of(self.counts * ~split)[:-1] // self.shard_tokens
-        first = np.where(split, offsets_of(self.slices * split)[:-1], whole)
-        return np.where(self.counts > 0, first, 0).astype(np.int32)  # any shard can tell that a class was never seen
+        return np.where(split, offsets_of(self.slices * split)[:-1], whole).astype(np.int32)
 
     @cached_property
-    def shard_count(self) -> int:
+    def first_rare_shard(self) -> int:
         return int((self.first_shards + self.slices).max())
 
-    def shards(self, previous: np.ndarray, lots: np.ndarray) -> np.ndarray:
-        """The shard of each previous word. Where the word is split, equal `lots` go to the same slice."""
-        shards = self.first_shards[previous].astype(np.int64)
+    @cached_property
+    def shard_count(self) -> int:
+        return self.first_rare_shard + self.rare_tokens // self.shard_tokens + 1
+
+    def rare_shards(self, ids: np.ndarray) -> np.ndarray:
+        """Words with wide ids are dealt over the last shards."""
+        return self.first_rare_shard + ids % (self.shard_count - self.first_rare_shard)
+
+    def shards(self, ngrams: np.ndarray) -> np.ndarray:
+        """The shard of each n-gram's previous word. Where that word is split, the other two choose the slice."""
+        earlier, previous, word = fields(ngrams)
+        rare = is_wide(previous)
+        shards = self.first_shards[np.where(rare, 0, previous)].astype(np.int64)
+        shards[rare] = self.rare_shards(previous[rare])
         split = np.flatnonzero(shards < self.split_shards)
-        shards[split] += (scramble(lots[split].view(np.uint64)) % self.slices[previous[split]]).view(np.int64)
+        lots = scramble(scramble(earlier[split].view(np.uint64)) + word[split].view(np.uint64))
+        shards[split] += (lots % self.slices[previous[split]]).view(np.int64)
         return shards

@@ -5,33 +5,75 @@ before it, which make two-word contexts. A context's successors are stored as th
 which are far smaller numbers than word ids.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from barflow.llm.elias_fano import EliasFano, encode
-from barflow.llm.ragged import offsets_of, runs
+from barflow.llm.ragged import find_sorted, offsets_of, runs
 
-# An n-gram is one number of three fields: the previous word, the word before that, and the predicted word.
-ID_BITS = 21
-ANY = (1 << ID_BITS) - 1  # in the middle field, this makes a bigram
+# N-grams are three rows of 64-bit ids: the previous word, the word before that, and the predicted word. Frequent words
+# have narrow ids, below ANY. Every other word has a wide one, and wide ids sort after narrow ones.
+ANY = (1 << 21) - 1  # as the earlier word this makes a bigram, as the predicted word a context, and as both a root
+
+Counted = tuple[np.ndarray, np.ndarray]  # n-grams, and rows of numbers that go with them
 
 # A probability is stored as one byte c and read as 10 ** (-COST_UNIT * c * c), which is finest near 1.
 COST_UNIT = 16 / 255**2
-SECTIONS = 12
+SECTIONS = 14
 
 
 def ngram(earlier: np.ndarray, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return previous << 2 * ID_BITS | earlier << ID_BITS | word
+    return np.stack(np.broadcast_arrays(previous, earlier, word))
 
 
 def fields(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The inverse of `ngram`."""
-    return ngrams >> ID_BITS & ANY, ngrams >> 2 * ID_BITS, ngrams & ANY
+    return ngrams[1], ngrams[0], ngrams[2]
+
+
+def is_wide(ids: np.ndarray) -> np.ndarray:
+    return ids.view(np.uint64) > ANY
+
+
+def distinct(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams, sorted, and the place among them of each given one."""
+    keys = np.zeros(ngrams.shape[1], np.int64)
+    for ids in ngrams:
+        wide = is_wide(ids)
+        ranks = np.where(wide, 0, ids)
+        ranks[wide] = ranks.max(initial=0) + 1 + np.unique_inverse(ids[wide])[1]
+        span = int(ranks.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * span > 1 << 63:
+            keys = np.unique_inverse(keys)[1]
+        keys = keys * span + ranks
+    keys, places = np.unique_inverse(keys)
+    examples = np.empty_like(keys)
+    examples[places] = np.arange(len(places))
+    return ngrams.take(examples, axis=1), places
+
+
+def merged(ngrams: np.ndarray, numbers: np.ndarray) -> tuple[Counted, np.ndarray]:
+    """Like `distinct`, with the sums of the n-grams' numbers."""
+    ngrams, places = distinct(ngrams)
+    sums = np.zeros((len(numbers), ngrams.shape[1]), np.int64)
+    for total, row in zip(sums, numbers):
+        np.add.at(total, places, row)
+    return (ngrams, sums), places
+
 
+def contexts_of(ngrams: np.ndarray, counts: np.ndarray) -> Counted:
+    """The contexts of sorted distinct n-grams, each with the sum of its counts and its number of successors."""
+    earlier, previous, _ = fields(ngrams)
+    starts, sizes = runs(previous, earlier)
+    return ngram(earlier[starts], previous[starts], ANY), np.stack([np.add.reduceat(counts, starts), sizes])
 
-def as_bigram(ngrams: np.ndarray) -> np.ndarray:
-    return ngrams | ANY << ID_BITS
+
+def bigrams_of(trigrams: np.ndarray, counts: np.ndarray) -> Counted:
+    """The bigrams that distinct trigrams end in, each with the sum of their counts and their number."""
+    (pairs, sums), _ = merged(trigrams[::2], np.stack([counts, np.ones_like(counts)]))
+    return ngram(ANY, *pairs), sums
 
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
@@ -45,36 +87,57 @@ class Smoothing:
     discount: float = 0.9
     strength: float = 2.0
 
-    def interpolate(self, counts: np.ndarray, sizes: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probabilities of n-grams that are grouped by context, and the share that each context passes down."""
-        totals = np.add.reduceat(counts, offsets_of(sizes)[:-1]) + self.strength
-        backoffs = (self.strength + self.discount * sizes) / totals
-        return (counts - self.discount) / np.repeat(totals, sizes) + np.repeat(backoffs, sizes) * lower, backoffs
+    def backoffs(self, totals: np.ndarray, successors: np.ndarray) -> np.ndarray:
+        """The share that each context passes down."""
+        return (self.strength + self.discount * successors) / (totals + self.strength)
+
+    def kept(self, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """The share that each n-gram has before its context's back-off is added."""
+        return (counts - self.discount) / (totals + self.strength)
 
 
-def build_image(ngrams: np.ndarray, counts: np.ndarray, unigrams: np.ndarray, smoothing: Smoothing) -> bytes:
+def build_image(
+    trigrams: np.ndarray,
+    counts: np.ndarray,
+    unigrams: np.ndarray,
+    smoothing: Smoothing,
+    wide_unigrams: tuple[np.ndarray, np.ndarray] | None = None,
+    given: Counted | None = None,
+) -> bytes:
     """The bytes of a trie, from sorted distinct trigrams.
 
-    A bigram counts the distinct trigrams that end in it. A shard that has only some of a root's trigrams is given the
-    root's bigrams with them.
+    `unigrams` goes by narrow id, and `wide_unigrams` has the ids and probabilities of the other predicted words. A
+    bigram counts the distinct trigrams that end in it. A shard that has only some of a root's trigrams is `given` the
+    root and its own bigrams and contexts, sorted, with their numbers over all shards.
     """
-    given = ngrams == as_bigram(ngrams)
-    trigrams, trigram_counts = ngrams[~given], counts[~given]
-    bigrams, counts = (ngrams[given], counts[given]) if given.any() else np.unique_counts(as_bigram(trigrams))
-    root_starts, root_sizes = runs(bigrams >> ID_BITS)
-    _, roots, _ = fields(bigrams[root_starts])
-    bigram_chances, root_backoffs = smoothing.interpolate(counts, root_sizes, unigrams[bigrams & ANY])
-
-    context_starts, context_sizes = runs(trigrams >> ID_BITS)
-    earlier, previous, _ = fields(trigrams[context_starts])
-    root_of_context, bigram_of = np.searchsorted(roots, previous), np.searchsorted(bigrams, as_bigram(trigrams))
-    chances, context_backoffs = smoothing.interpolate(trigram_counts, context_sizes, bigram_chances[bigram_of])
+    wide = np.unique(np.concatenate([ids[is_wide(ids)] for ids in ([trigrams, given[0]] if given else [trigrams])]))
+    by_label = np.ones(ANY + 1 + len(wide))
+    by_label[: len(unigrams)] = unigrams
+    if wide_unigrams:
+        by_label[_labels(wide, wide_unigrams[0])] = wide_unigrams[1]
+    levels = ((_labels(wide, ngrams), numbers) for ngrams, numbers in _lower_levels(trigrams, counts, given))
+    (roots, root_sums), (bigrams, (_, continued)), (contexts, context_sums) = levels
+    trigrams, roots = _labels(wide, trigrams), roots[0]
+
+    root_of_bigram, root_of_context = np.searchsorted(roots, bigrams[0]), np.searchsorted(roots, contexts[0])
+    root_sizes = np.bincount(root_of_bigram, minlength=len(roots))
+    root_backoffs, context_backoffs = smoothing.backoffs(*root_sums), smoothing.backoffs(*context_sums)
+    bigram_chances = smoothing.kept(continued, root_sums[0][root_of_bigram])
+    bigram_chances += root_backoffs[root_of_bigram] * by_label[bigrams[2]]
+
+    bigram_of = np.searchsorted(_paired(*bigrams[::2]), _paired(*trigrams[::2]))
+    context_of = np.searchsorted(_paired(*contexts[:2]), _paired(*trigrams[:2]))
+    chances = smoothing.kept(counts, context_sums[0][context_of])
+    chances += context_backoffs[context_of] * bigram_chances[bigram_of]
+    places = bigram_of - offsets_of(root_sizes)[root_of_context][context_of]
+    stored = (by_label[ANY + 1 :], root_backoffs, bigram_chances, context_backoffs, chances)
     sections = [
+        wide.astype("<i8").tobytes(),
         *Level.encode([len(roots)], roots),
-        *Level.encode(root_sizes, bigrams & ANY),
-        *Level.encode(np.bincount(root_of_context, minlength=len(roots)), earlier),
-        *Level.encode(context_sizes, bigram_of - np.repeat(root_starts[root_of_context], context_sizes)),
-        *(quantise(values).tobytes() for values in (root_backoffs, bigram_chances, context_backoffs, chances)),
+        *Level.encode(root_sizes, bigrams[2]),
+        *Level.encode(np.bincount(root_of_context, minlength=len(roots)), contexts[1]),
+        *Level.encode(np.bincount(context_of, minlength=len(root_of_context)), places),
+        *(quantise(values).tobytes() for values in stored),
     ]
     return offsets_of(list(map(len, sections)))[1:].astype("<i8").tobytes() + b"".join(sections)
 
@@ -83,25 +146,36 @@ class Trie:
     """A view of an image, as a rule of a memory-mapped file. Nothing is copied or decoded up front."""
 
     def __init__(self, image: np.ndarray):
-        parts = np.split(image[8 * SECTIONS :], image[: 8 * SECTIONS].view("<i8"))
+        wide, *parts, _ = np.split(image[8 * SECTIONS :], image[: 8 * SECTIONS].view("<i8"))
+        self._wide, self._wide_codes = wide.view("<i8"), parts[8]
         self._roots, self._bigrams, self._contexts, self._trigrams = map(Level, parts[0:8:2], parts[1:8:2])
-        self._root_backoffs, self._bigram_codes, self._context_backoffs, self._trigram_codes = parts[8:SECTIONS]
-
-    def costs(self, trigrams: np.ndarray, unigram_codes: np.ndarray) -> np.ndarray:
-        """-log10 of the probability of each of the sorted trigrams' last word, in whole `COST_UNIT`s."""
-        starts, sizes = runs(trigrams >> 2 * ID_BITS)
-        root = np.repeat(self._roots.child(np.zeros_like(starts), trigrams[starts] >> 2 * ID_BITS), sizes)
-        starts, sizes = runs(trigrams >> ID_BITS)
-        context = np.repeat(self._contexts.child(root[starts], fields(trigrams[starts])[0]), sizes)
-        pairs, pair_of = np.unique_inverse(root << ID_BITS | trigrams & ANY)
-        bigram = self._bigrams.child(pairs >> ID_BITS, pairs & ANY)[pair_of]
+        self._root_backoffs, self._bigram_codes, self._context_backoffs, self._trigram_codes = parts[9:]
+
+    def costs(self, trigrams: np.ndarray, unigram_codes: np.ndarray, in_parts: bool = False) -> np.ndarray:
+        """-log10 of the probability of each of the sorted trigrams' last word, in whole `COST_UNIT`s.
+
+        For a word with a wide id, its cost as a unigram is still to be added. `in_parts`, the cost is the sum of the
+        answers for the trigram, its bigram and its context, which three different shards may give.
+        """
+        earlier, previous, word = fields(_labels(self._wide, trigrams))
+        starts, sizes = runs(previous)
+        root = np.repeat(self._roots.child(np.zeros_like(starts), previous[starts]), sizes)
+        starts, sizes = runs(previous, earlier)
+        context = np.repeat(self._contexts.child(root[starts], earlier[starts]), sizes)
+        pairs, pair_of = np.unique_inverse(_paired(root, word))
+        bigram = self._bigrams.child(pairs >> 32, pairs & 0xFFFFFFFF)[pair_of]
         both = np.flatnonzero((context >= 0) & (bigram >= 0))
-        trigram = np.full(len(trigrams), -1)
+        trigram = np.full(len(word), -1)
         trigram[both] = self._trigrams.child(context[both], bigram[both] - self._bigrams.first_child(root[both]))
 
-        costs = _cost(unigram_codes, trigrams & ANY) + _cost(self._root_backoffs, root)
-        costs = np.where(bigram >= 0, _cost(self._bigram_codes, bigram), costs) + _cost(self._context_backoffs, context)
-        return np.where(trigram >= 0, _cost(self._trigram_codes, trigram), costs)
+        owed = _cost(self._wide_codes, np.maximum(word - ANY - 1, -1))
+        unseen = _cost(unigram_codes, np.where(word < ANY, word, -1)) + _cost(self._root_backoffs, root)
+        lower = np.where(bigram >= 0, _cost(self._bigram_codes, bigram) - owed, unseen)
+        backoff = _cost(self._context_backoffs, context)
+        change = np.where(trigram >= 0, _cost(self._trigram_codes, trigram) - owed - lower - backoff, 0)
+        if in_parts:
+            return np.select([trigrams[1] == ANY, trigrams[2] == ANY], [lower, backoff], change)
+        return lower + backoff + change
 
 
 class Level:
@@ -136,6 +210,30 @@ class Level:
         return children
 
 
+def _lower_levels(trigrams: np.ndarray, counts: np.ndarray, given: Counted | None) -> Iterator[Counted]:
+    """A shard's roots, bigrams and contexts."""
+    if given:
+        no_earlier, _, no_word = fields(given[0] == ANY)
+        for level in (no_earlier & no_word, ~no_word, ~no_earlier):
+            yield given[0].compress(level, axis=1), given[1].compress(level, axis=1)
+    else:
+        bigrams, sums = bigrams_of(trigrams, counts)
+        yield contexts_of(bigrams, sums[1])
+        yield bigrams, sums
+        yield contexts_of(trigrams, counts)
+
+
+def _labels(wide: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Within a shard, its `wide` ids are numbered on from ANY. One that it lacks becomes ANY, which labels no node."""
+    labels, chosen = ids.astype(np.int32), is_wide(ids)
+    labels[chosen] = ANY + 1 + find_sorted(wide, ids[chosen])
+    return labels
+
+
+def _paired(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    return high.astype(np.int64) << 32 | low
+
+
 def _cost(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
     if not len(codes):
         return np.zeros(len(places), np.int32)

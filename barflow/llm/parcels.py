@@ -1,8 +1,9 @@
 """Shuffling n-grams in compressed parcels, which take a fraction of the bytes and time of one row per n-gram.
 
-Any other 64-bit key, such as a document's id, may travel in place of an n-gram.
+Numbers may also travel by themselves, with n-grams of no rows.
 """
 
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -13,54 +14,57 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from barflow.common.hints import spread_by
-from barflow.llm.ngram_trie import fields, ngram
-from barflow.llm.ragged import runs
+from barflow.llm.ngram_trie import ANY, Counted, is_wide, merged
+from barflow.llm.ragged import offsets_of, runs
 
 PARCEL = "address bigint, payload binary"
-FIELD_BYTES = (3, 3, 3, 8)  # of an n-gram's three fields and of the number that goes with it
+HEADER = "<IBBB"  # a parcel's n-grams, its planes of bytes, and its rows of ids and of numbers
+NARROW_BYTES, WIDE_MARK = 3, ANY + 1  # wide ids follow the planes, in which a mark stands for each
 NGRAMS_AT_ONCE = 1 << 19
 
 
-def pack(addresses: np.ndarray, ngrams: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+def pack(addresses: np.ndarray, ngrams: np.ndarray, *numbers: np.ndarray) -> pa.RecordBatch:
     """One parcel per address. Each byte of each field has its own statistics, and is compressed by itself."""
     order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), stable=True)
-    addresses, numbers = addresses[order], numbers[order]
+    addresses = addresses[order]
     starts, sizes = runs(addresses)
-    changes = np.diff(numbers, prepend=0)
-    changes[starts] = numbers[starts]
-    columns = zip((*fields(ngrams[order]), changes), FIELD_BYTES)
-    planes = [(column >> 8 * byte).astype(np.uint8) for column, width in columns for byte in range(width)]
+    wide = is_wide(ngrams).take(order, axis=1)
+    narrow = np.where(wide, WIDE_MARK, ngrams.astype(np.int32).take(order, axis=1))
+    places, rows = np.nonzero(wide.T)
+    wide_ids = np.split(ngrams[rows, order[places]].astype("<i8"), np.searchsorted(places, starts[1:]))
+    changes = [_changes(row[order], starts) for row in numbers]
+    width = (max(int(row.max(initial=0)) for row in changes).bit_length() + 7) // 8
+    planes = [(row >> 8 * byte).astype(np.uint8) for byte in range(NARROW_BYTES) for row in narrow]
+    planes += [(row >> 8 * byte).astype(np.uint8) for byte in range(width) for row in changes]
     compressor, payloads = zstandard.ZstdCompressor(level=1), []
-    for start, size in zip(starts.tolist(), sizes.tolist()):
-        stream = compressor.compressobj(size * len(planes))
+    for start, size, ids in zip(starts.tolist(), sizes.tolist(), wide_ids):
+        stream = compressor.compressobj(size * len(planes) + ids.nbytes)
         flush = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-        blocks = [stream.compress(plane[start : start + size]) + stream.flush(flush) for plane in planes[:-1]]
-        payloads.append(b"".join([*blocks, stream.compress(planes[-1][start : start + size]), stream.flush()]))
+        blocks = [stream.compress(plane[start : start + size]) + stream.flush(flush) for plane in planes]
+        header = struct.pack(HEADER, size, len(planes), len(ngrams), len(numbers))
+        payloads.append(b"".join([header, *blocks, stream.compress(ids.tobytes()), stream.flush()]))
     return pa.record_batch({"address": addresses[starts], "payload": pa.array(payloads, pa.binary())})
 
 
-def unpack(payloads: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def unpack(payloads: Iterable[bytes]) -> Iterator[Counted]:
     """The n-grams and numbers of many parcels, a bounded lot at a time."""
-    decompressor, waiting, size = zstandard.ZstdDecompressor(), [], 0
+    waiting, size = [], 0
     for payload in payloads:
-        waiting.append(np.frombuffer(decompressor.decompress(payload), np.uint8).reshape(sum(FIELD_BYTES), -1))
-        size += waiting[-1].shape[1]
+        waiting.append(payload)
+        size += struct.unpack_from(HEADER, payload)[0]
         if size >= NGRAMS_AT_ONCE:
-            yield _from_planes(waiting)
+            yield _opened(waiting)
             waiting, size = [], 0
     if waiting:
-        yield _from_planes(waiting)
-
-
-def tally(payloads: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of many parcels, sorted, with the sums of their numbers."""
-    ngrams = totals = np.zeros(0, np.int64)
-    for more, counts in unpack(payloads):
-        order = np.argsort(more)
-        ngrams, totals = np.append(ngrams, more[order]), np.append(totals, counts[order])
-        order = np.argsort(ngrams, stable=True)  # merges the two sorted runs
-        starts, _ = runs(ngrams[order])
-        ngrams, totals = ngrams[order[starts]], np.add.reduceat(totals[order], starts)
+        yield _opened(waiting)
+
+
+def tally(lots: Iterable[Counted], id_rows: int = 3, number_rows: int = 1) -> Counted:
+    """The distinct n-grams of many lots, sorted, with the sums of their numbers."""
+    ngrams, totals = np.zeros((id_rows, 0), np.int64), np.zeros((number_rows, 0), np.int64)
+    for more, numbers in lots:
+        ngrams, totals = np.hstack([ngrams, more]), np.hstack([totals, numbers])
+        ngrams, totals = merged(ngrams, totals)[0]
     return ngrams, totals
 
 
@@ -81,11 +85,28 @@ def at_each_address(
     return delivered.mapInArrow(work, schema)
 
 
-def _from_planes(parcels: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = [parcel.shape[1] for parcel in parcels]
-    columns = np.zeros((len(FIELD_BYTES), sum(sizes)), np.int64)
-    for column, planes in zip(columns, np.split(np.hstack(parcels), np.cumsum(FIELD_BYTES))):
-        for byte in np.flatnonzero(planes.any(axis=1)):
-            column |= planes[byte].astype(np.int64) << 8 * byte
-    numbers = np.concatenate([np.cumsum(changes) for changes in np.split(columns[-1], np.cumsum(sizes))])
-    return ngram(*columns[:-1]), numbers
+def _changes(numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each number less the one before it in its parcel, with the sign in the lowest bit."""
+    changes = np.diff(numbers, prepend=0)
+    changes[starts] = numbers[starts]
+    return (changes << 1 ^ changes >> 63).view(np.uint64)
+
+
+def _opened(payloads: list[bytes]) -> Counted:
+    headers = (struct.unpack_from(HEADER, payload) for payload in payloads)
+    sizes, heights, (id_rows, *_), (number_rows, *_) = zip(*headers)
+    decompressor, offsets, wide_ids = zstandard.ZstdDecompressor(), offsets_of(sizes), []
+    planes = np.zeros((NARROW_BYTES * id_rows + 8 * number_rows, offsets[-1]), np.uint8)
+    for payload, start, size, height in zip(payloads, offsets, sizes, heights):
+        data = decompressor.decompress(payload[struct.calcsize(HEADER) :])
+        planes[:height, start : start + size] = np.frombuffer(data, np.uint8, height * size).reshape(height, size)
+        wide_ids.append(data[height * size :])
+    ngrams, changes = np.zeros((id_rows, offsets[-1]), np.int64), np.zeros((number_rows, offsets[-1]), np.uint64)
+    for rows, own in zip((ngrams, changes), np.split(planes, [NARROW_BYTES * id_rows])):
+        for plane in np.flatnonzero(own.any(axis=1)).tolist():
+            rows[plane % len(rows)] |= own[plane].astype(rows.dtype) << 8 * (plane // len(rows))
+    ngrams.T[ngrams.T == WIDE_MARK] = np.frombuffer(b"".join(wide_ids), "<i8")
+    numbers = (changes >> 1 ^ -(changes & 1)).view(np.int64)
+    for part in np.split(numbers, offsets[1:-1], axis=1):
+        np.cumsum(part, axis=1, out=part)
+    return ngrams, numbers

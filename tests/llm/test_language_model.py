@@ -1,3 +1,4 @@
+import itertools
 import math
 import random
 import re
@@ -11,11 +12,11 @@ from hypothesis import strategies as st
 
 from barflow.llm import elias_fano, language_model, parcels, queries
 from barflow.llm.language_model import LanguageModel
-from barflow.llm.ngram_trie import ANY, COST_UNIT, Smoothing, Trie, build_image, ngram, quantise
+from barflow.llm.ngram_trie import ANY, COST_UNIT, Smoothing, Trie, build_image, distinct, ngram, quantise
 from tests.compare import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, documents, prose, run_sql, with_clashing_columns
 
-END, RARE = " end", " rare"
+END = " end"
 
 
 def tokens_of(text: str | None) -> list[str]:
@@ -26,12 +27,10 @@ def brute_force_scores(train: list, texts: list) -> list[float]:
     """The same model from dictionaries, rounded where the trie rounds."""
     smoothing, counts = Smoothing(), Counter(token for text in train for token in tokens_of(text))
     mass = counts.total() + 0.1 * (len(counts) + 1)
-    unigrams = {token: (count + 0.1) / mass for token, count in counts.items() if count > 1 or token == END}
-    rare_share = 1 - sum(unigrams.values())
 
     def trigrams(text):
-        classes = [END, END, *(token if token in unigrams else RARE for token in tokens_of(text))]
-        return zip(classes, classes[1:], classes[2:])
+        tokens = [END, END, *tokens_of(text)]
+        return zip(tokens, tokens[1:], tokens[2:])
 
     after = defaultdict(Counter)
     for (earlier, previous, word), count in Counter(each for text in train for each in trigrams(text)).items():
@@ -44,7 +43,7 @@ def brute_force_scores(train: list, texts: list) -> list[float]:
 
     def chance(context, word):
         if not context:
-            return unigrams.get(word, rare_share)
+            return (counts[word] + 0.1) / mass
         own = (after[context][word] - smoothing.discount) / (after[context].total() + smoothing.strength)
         return own + backoff(context) * chance(context[1:], word)
 
@@ -54,8 +53,7 @@ def brute_force_scores(train: list, texts: list) -> list[float]:
         return int(quantise(chance(context, word))) ** 2
 
     return [
-        sum(math.log10((counts[token] + 0.1) / mass / rare_share) for token in tokens_of(text) if token not in unigrams)
-        - COST_UNIT * sum(count * cost(each[:2], each[2]) for each, count in Counter(trigrams(text)).items())
+        -COST_UNIT * sum(count * cost(each[:2], each[2]) for each, count in Counter(trigrams(text)).items())
         for text in texts
     ]
 
@@ -75,17 +73,25 @@ def test_parcels_carry_any_numbers(monkeypatch):
     monkeypatch.setattr(parcels, "NGRAMS_AT_ONCE", 100)
     draw = np.random.default_rng(0)
     addresses, ngrams = draw.integers(0, 7, 500) * 100_000, ngram(*draw.integers(0, ANY + 1, (3, 500)))
-    numbers = draw.integers(-(2**63), 2**63 - 1, 500)
-    unpacked = np.hstack(list(parcels.unpack(parcels.pack(addresses, ngrams, numbers)["payload"].to_pylist())))
-    assert (unpacked == np.array([ngrams, numbers])[:, np.argsort(addresses, stable=True)]).all()
+    ngrams = np.where(draw.random((3, 500)) < 0.3, draw.integers(-(2**63), 2**63 - 1, (3, 500)), ngrams)
+    numbers = draw.integers(-(2**63), 2**63 - 1, (2, 500))
+    lots = parcels.unpack(parcels.pack(addresses, ngrams, *numbers)["payload"].to_pylist())
+    unpacked = np.hstack(list(map(np.vstack, lots)))
+    assert (unpacked == np.vstack([ngrams, numbers])[:, np.argsort(addresses, stable=True)]).all()
+
+
+def test_ngrams_are_sorted_even_if_their_ids_do_not_fit_one_number():
+    ids = [0, ANY - 1, -(2**63), -1, ANY + 1, 2**63 - 1]
+    ngrams = np.array(list(itertools.product(ids, repeat=3))).T
+    assert distinct(np.hstack([ngrams[:, ::-1], ngrams]))[0].tolist() == ngrams.tolist()
 
 
 def test_the_trie_is_compact_and_its_probabilities_sum_to_one():
     words = np.random.default_rng(0).zipf(1.3, 50_000) % 500
     unigrams = (np.bincount(words, minlength=510) + 0.1) / (len(words) + 51)
-    trigrams, counts = np.unique_counts(ngram(words[:-2], words[1:-1], words[2:]))
-    image = build_image(trigrams, counts, unigrams, Smoothing())
-    assert len(image) < 5 * len(trigrams)
+    trigrams, places = distinct(ngram(words[:-2], words[1:-1], words[2:]))
+    image = build_image(trigrams, np.bincount(places), unigrams, Smoothing())
+    assert len(image) < 5 * trigrams.shape[1]
     trie = Trie(np.frombuffer(image, np.uint8))
     for earlier, previous in [(1, 1), (2, 7), (505, 1), (1, 505), (505, 506)]:
         costs = trie.costs(ngram(earlier, previous, np.arange(510)), quantise(unigrams))
@@ -114,6 +120,22 @@ def test_words_beyond_the_lexicon_keep_their_exact_counts(spark):
     assert row.unigram_score == pytest.approx(sum(math.log10((count + 0.1) / 7.5) for count in (3, 2, 1, 0, 1)))
 
 
+@pytest.mark.parametrize("lexicon_size, shard_tokens", [(0, 1 << 20), (3, 40)])
+def test_words_beyond_the_lexicon_keep_their_own_ngrams(spark, lexicon_size, shard_tokens):
+    train = [f"before{n} of the after{n} last{n}" for n in range(60) for _ in range(1 + n % 3)]
+    texts = [f"before{n} of the after{n} last{n + shift}" for n in range(3) for shift in (0, 3)] + ["new of the new"]
+    model = LanguageModel.fit(documents(spark, train), lexicon_size=lexicon_size, shard_tokens=shard_tokens)
+    scores = [row.score for row in model.score(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert all(seen > swapped + 0.5 for seen, swapped in zip(scores[::2], scores[1::2]))
+    assert scores == pytest.approx(brute_force_scores(train, texts))
+
+
+def test_no_shard_holds_all_neighbours_of_a_very_frequent_pair(spark, tmp_path):
+    train = [f"before{n} of the after{n}" for n in range(4000)]
+    LanguageModel.fit(documents(spark, train), str(tmp_path / "model"), shard_tokens=250)
+    assert max(path.stat().st_size for path in tmp_path.glob("model/tries/*/*/part-*")) < 8 * len(train)
+
+
 def test_a_model_without_rare_words_scores_unknown_ones(spark):
     train, texts = ["a b a b"] * 2, ["a new b word", ""]
     rows = LanguageModel.fit(documents(spark, train), shard_tokens=2).score(documents(spark, texts)).orderBy("doc_id")
