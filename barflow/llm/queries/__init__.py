@@ -20,7 +20,7 @@ from barflow.llm.packing import pack_documents
 from barflow.llm.quality import QualityClassifier
 from barflow.llm.token_cache import TOKEN_ID
 from barflow.llm.tokenising import Tokeniser
-from barflow.llm.toxicity import ToxicityClassifier
+from barflow.llm.toxicity import ToxicityClassifier, text_digest
 from barflow.llm.vector_search import build_index, search
 from barflow.sources.tables import table_path
 
@@ -67,7 +67,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity. The labels of three quarters give the confirmed examples and their share the prior."""
     docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(2, of=4)
     labels = read_table(spark, sf_dir, "labels").where(~held_out)
-    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    texts = docs.select("doc_id", text_digest().alias("digest")).join(labels, "doc_id").groupBy("digest")
+    prior = texts.agg(F.max("toxic").alias("toxic")).agg(F.avg("toxic")).first()[0] or 0.0
     classifier = ToxicityClassifier.fit(docs, labels.where(F.col("toxic") == 1), prior)
     return _decisions(docs, held_out, classifier.score(), TOXIC_FROM)
 

@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.documents import ids_and_texts, one_row_per_id, sample_by_id, whole_text
+from barflow.common.scratch import materialize
+from barflow.llm.documents import broadcast_if_few, ids_and_texts, one_row_per_id, sample_by_id, whole_text
 from barflow.llm.ragged import binaries, bytes_of, find_sorted, offsets_of, owners_of, runs
 from barflow.llm.tasks import Shared, in_slices, sliced_udf, summed
 from barflow.llm.words import Words, hash_strings, scramble, split_words
@@ -47,22 +48,26 @@ class ToxicityClassifier:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, confirmed: DataFrame, prior: float, max_examples: int = 20_000, max_terms: int = 1024
+        cls, docs: DataFrame, confirmed: DataFrame, prior: float, max_examples: int = 20_000
     ) -> "ToxicityClassifier":
         """Learn from the documents that `confirmed` (doc_id) lists as toxic, and from all documents as unlabelled text.
 
-        `prior` is the share of toxic texts among all. The model weighs the `max_terms` terms that counts over the whole
-        corpus show to be most typical of the confirmed texts. It is fitted on repeatable samples of at most
-        `max_examples` confirmed and as many unlabelled documents. A repeated id counts once, with its least text, and
-        rows without id take no part. Without a confirmed document, every text scores `prior`.
+        Copies of a text count once, as confirmed if any of them is, and `prior` is the share of toxic texts among the
+        distinct ones. The model weighs every term that counts over the whole corpus show to be significantly typical of
+        the confirmed texts. It is fitted on repeatable samples of at most `max_examples` confirmed and as many
+        unlabelled texts. A repeated id counts once, with its least text, and rows without id take no part. Without a
+        confirmed document, every text scores `prior`.
         """
         if not 0 <= prior <= 1:
             raise ValueError("The prior must lie between 0 and 1.")
         docs = one_row_per_id(ids_and_texts(docs))
-        positives = sample_by_id(docs.select("doc_id").join(confirmed.select("doc_id"), "doc_id", "semi"), max_examples)
-        unlabelled = sample_by_id(docs.select("doc_id"), max_examples)
-        marked = _mark(docs, positives, "positive")
-        terms = _typical_terms(marked, positives.count() / max(docs.count(), 1), max_terms)
+        copies = _with_first_copy(docs)
+        firsts = copies.where("doc_id = first_id").select("doc_id")
+        repeats = materialize(copies.where("doc_id != first_id").select("doc_id"))
+        reported = copies.join(confirmed.select("doc_id"), "doc_id", "semi").select(F.col("first_id").alias("doc_id"))
+        positives, unlabelled = sample_by_id(reported.distinct(), max_examples), sample_by_id(firsts, max_examples)
+        marked = _mark(docs.join(broadcast_if_few(repeats), "doc_id", "anti"), positives, "positive")
+        terms = _typical_terms(marked, positives.count() / max(firsts.count(), 1))
 
         def packed_features(texts: pa.Array) -> pa.Array:
             features, lengths = term_features(texts, terms)
@@ -81,6 +86,11 @@ class ToxicityClassifier:
         return sliced_udf(lambda texts: pa.array(model.value.scores(texts)), "double")(whole_text(text))
 
 
+def text_digest() -> Column:
+    """What the copies of a `text` have in common."""
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
 def logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The loss of harmless texts with these margins, and its slope. A toxic text's is that of its negated margin."""
     return np.logaddexp(0, margins), _sigmoid(margins)
@@ -147,8 +157,17 @@ def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, np.stack([hash_strings(bare), scramble(hash_strings(stems))]).view(np.int64)
 
 
-def _typical_terms(marked: DataFrame, positive_share: float, count: int) -> np.ndarray:
-    """The terms whose number of positive documents most exceeds what their number of documents leads one to expect."""
+def _with_first_copy(docs: DataFrame) -> DataFrame:
+    """Every `doc_id` with `first_id`, the least id of its text. Only digests are shuffled."""
+    digests = materialize(docs.select("doc_id", text_digest().alias("digest")))
+    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    repeated = materialize(groups.where("copies > 1").drop("copies"))
+    first_id = F.coalesce("first_id", "doc_id").alias("first_id")
+    return materialize(digests.join(repeated, "digest", "left").select("doc_id", first_id))
+
+
+def _typical_terms(marked: DataFrame, positive_share: float) -> np.ndarray:
+    """All terms that are in significantly more positive documents than their number of documents would suggest."""
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return summed(map(_document_frequencies, in_slices(batches)), ["term"])
@@ -157,7 +176,7 @@ def _typical_terms(marked: DataFrame, positive_share: float, count: int) -> np.n
     seen, expected = F.sum("seen"), F.sum("documents") * positive_share
     evidence = F.when(seen > expected, seen * F.log(F.try_divide(seen, expected)) - seen + expected)
     typical = counted.groupBy("term").agg(evidence.alias("evidence")).where(F.col("evidence") >= MIN_EVIDENCE)
-    return np.sort(typical.orderBy(F.desc("evidence"), "term").limit(count).toArrow()["term"].to_numpy())
+    return np.sort(typical.select("term").toArrow()["term"].to_numpy())
 
 
 def _document_frequencies(batch: pa.RecordBatch) -> pa.Table:

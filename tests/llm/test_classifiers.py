@@ -10,7 +10,7 @@ from barflow.llm import language_id, queries, tasks
 from barflow.llm.frequent import most_frequent
 from barflow.llm.language_id import Language, LanguageIdentifier, cross_entropies
 from barflow.llm.quality import QualityClassifier, Voters
-from barflow.llm.toxicity import ToxicityClassifier
+from barflow.llm.toxicity import ToxicityClassifier, term_features
 from tests.llm.made_up import ODD_TEXTS, documents, prose, read_frame, values, with_clashing_columns
 
 JUNK = [
@@ -86,6 +86,28 @@ def test_toxicity_finds_the_unconfirmed_insults_that_it_was_given_as_unlabelled(
     assert min(values(documents(spark, disguised), classifier.score())) > 0.5
 
 
+def test_hundreds_of_copies_of_a_long_toxic_text_change_no_score(spark):
+    draw = random.Random(0)
+    texts = [insulting(draw, prose(draw, 40)) if n % 5 == 0 else prose(draw, 40) for n in range(500)]
+    long_text = insulting(draw, prose(draw, 5000, "br"))
+
+    def scores(copies: int, confirmed_copies: range) -> list[float]:
+        confirmed = labelled(spark, [(n, 1) for n in [*range(0, 100, 5), *confirmed_copies]])
+        classifier = ToxicityClassifier.fit(documents(spark, texts + [long_text] * copies), confirmed, prior=0.2)
+        return values(documents(spark, texts), classifier.score())
+
+    with_copies = scores(300, range(501, 800, 3))
+    assert [score >= 0.3 for score in with_copies] == [n % 5 == 0 for n in range(500)]
+    assert with_copies == pytest.approx(scores(1, range(500, 501)))
+
+
+def test_toxicity_weighs_every_significant_term(spark):
+    draw, insults = random.Random(0), [f"z{n:04}" for n in range(1500)]
+    texts = [" ".join(draw.sample(insults, 1200)) if n < 20 else prose(draw, 40) for n in range(200)]
+    classifier = ToxicityClassifier.fit(documents(spark, texts), labelled(spark, [(n, 1) for n in range(20)]), 0.1)
+    assert term_features(pa.array(insults), classifier.model.value.terms)[1].tolist() == [2] * len(insults)
+
+
 @pytest.mark.parametrize("texts", [[], ["nothing is confirmed"]])
 def test_toxicity_without_confirmed_examples_is_the_prior(spark, texts):
     classifier = ToxicityClassifier.fit(documents(spark, texts), labelled(spark, []), prior=0.1)
