@@ -1,12 +1,12 @@
 """Language identification by one interpolated Kneser-Ney character model per language."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barflow.common.scratch import materialize
@@ -19,7 +19,8 @@ from barflow.llm.words import GOLDEN_GAMMA, code_points, scramble, split_words
 UNDETERMINED = "und"
 ALPHABET = 1 << 16  # the lowest level backs off to an even choice among this many characters
 CALIBRATION_FOLDS = 10  # one in this many texts is held out to set the rejection limits
-MAX_MODEL_NGRAMS = 3_000_000  # of all languages together; bounds what the fit collects
+MAX_MODEL_NGRAMS = 3_000_000  # of one order and all languages together; bounds what the fit collects
+POINT_BYTES = 4  # of a character in a stored n-gram
 
 
 @dataclass(frozen=True)
@@ -52,8 +53,8 @@ class Language:
             hashes, first, of_row = np.unique(_hash(ngrams[:, :order]), return_index=True, return_inverse=True)
             ngrams, counts = ngrams[first], np.bincount(of_row, None if levels else counts)
             contexts, of_ngram = np.unique(_hash(ngrams[:, 1:order]), return_inverse=True)
-            once, twice = (1 + np.count_nonzero(counts == times) for times in (1, 2))
-            discount, totals = once / (once + 2 * twice), np.bincount(of_ngram, counts)
+            once, twice = (np.count_nonzero(counts == times) for times in (1, 2))
+            discount, totals = _discount(once, twice), np.bincount(of_ngram, counts)
             kept = HashArray.of(hashes, (counts - discount) / totals[of_ngram], default=0)
             levels.insert(0, (kept, HashArray.of(contexts, discount * np.bincount(of_ngram) / totals, default=1)))
         return cls(name, levels)
@@ -69,17 +70,20 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Learn from every row of `docs` (text, lang) that has a language and a letter. Repeated rows count each time.
 
-        Characters are counted over all those texts; a language's model is built from its `max_ngrams` most frequent
-        n-grams, which bounds the broadcast. Rejection is calibrated on held-out texts. A language's limit lies two
-        thirds of the way from the cross-entropy of its texts to what they would score if it were unknown, which admits
-        a mix of two known languages. It is raised if it would reject more than the share `false_rejections` of them.
+        Context totals, discounts and all lower orders are estimated from every n-gram of those texts. Only then is the
+        highest order pruned to each language's `max_ngrams` most frequent for the broadcast, and a context passes the
+        share of its pruned n-grams down to the lower orders.
+
+        Rejection is calibrated on held-out texts. A language's limit lies two thirds of the way from the cross-entropy
+        of its texts to what they would score if it were unknown, which admits a mix of two known languages. It is
+        raised if it would reject more than the share `false_rejections` of them.
         """
         held_out = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
         labelled = docs.select(whole_text().alias("text"), F.col("lang").cast("string")).dropna(subset="lang")
         counts = _count_ngrams(labelled.withColumn("held_out", held_out), order, max_ngrams)
-        trial = Shared(docs.sparkSession, _fit_languages(counts, "seen", order))
+        trial = Shared(docs.sparkSession, _fit_languages(*counts, "seen", order))
         limits = _calibrate(labelled.where(held_out), trial, false_rejections)
-        languages = [replace(each, **limits.get(each.name, {})) for each in _fit_languages(counts, "total", order)]
+        languages = [replace(each, **limits.get(each.name, {})) for each in _fit_languages(*counts, "total", order)]
         return cls(Shared(docs.sparkSession, languages))
 
     def identify(self, text: Column | str = "text") -> Column:
@@ -156,8 +160,17 @@ def _hash(ngrams: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _count_ngrams(labelled: DataFrame, order: int, max_ngrams: int) -> pa.Table:
-    """Each language's most frequent n-grams, with their counts in all texts and in those that are not held out."""
+def _discount(once: int, twice: int) -> float:
+    """From the numbers of n-grams that were seen once and twice."""
+    return (1 + once) / (1 + once + 2 * (1 + twice))
+
+
+def _count_ngrams(labelled: DataFrame, order: int, max_ngrams: int) -> tuple[pa.Table, pa.Table, dict[str, Row]]:
+    """What the models need of the whole table of n-grams, for all texts (`total`) and those not held out (`seen`).
+
+    That is each language's most frequent n-grams with their counts and their contexts' totals, all n-grams of the order
+    below with their continuation counts, and by language the numbers of n-grams that were seen once and twice.
+    """
 
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
@@ -174,19 +187,37 @@ def _count_ngrams(labelled: DataFrame, order: int, max_ngrams: int) -> pa.Table:
 
     schema = "lang string, ngram binary, total bigint, seen bigint"
     counts = labelled.mapInArrow(lambda batches: summed(tables(batches), ["lang", "ngram"]), schema)
-    counts = counts.groupBy("lang", "ngram").agg(F.sum("total").alias("total"), F.sum("seen").alias("seen"))
-    frequent = most_frequent(materialize(counts), "ngram", "total", max_ngrams, group=F.col("lang"))
-    table = frequent.limit(MAX_MODEL_NGRAMS + 1).toArrow()
-    if len(table) > MAX_MODEL_NGRAMS:
-        raise ValueError(f"The languages have more than {MAX_MODEL_NGRAMS} n-grams together; lower max_ngrams.")
-    return table
 
-
-def _fit_languages(counts: pa.Table, column: str, order: int) -> list[Language]:
-    counts, languages = counts.filter(pc.field(column) > 0), []
-    for name in sorted(counts["lang"].unique().to_pylist()):
-        own = counts.filter(pc.field("lang") == name)
-        languages.append(Language.fit(name, matrix_of(own["ngram"], np.uint32, order), own[column].to_numpy()))
+    def both(measure: Callable[[Column], Column], prefix: str = "") -> list[Column]:
+        return [measure(F.col(name)).alias(prefix + name) for name in ("total", "seen")]
+
+    counts = materialize(counts.groupBy("lang", "ngram").agg(*both(F.sum)))
+    newer, older = (F.substring("ngram", 1 + skipped * POINT_BYTES, (order - 1) * POINT_BYTES) for skipped in (0, 1))
+    contexts = counts.groupBy("lang", older.alias("context")).agg(*both(F.sum, "context_"))
+    frequent = most_frequent(counts, "ngram", "total", max_ngrams, group=F.col("lang"))
+    frequent = frequent.withColumn("context", older).join(contexts, ["lang", "context"]).drop("context")
+    continued = counts.groupBy("lang", newer.alias("ngram")).agg(*both(lambda count: F.count_if(count > 0)))
+    rare = counts.groupBy("lang").agg(*both(lambda count: F.array(F.count_if(count == 1), F.count_if(count == 2))))
+    highest = frequent.limit(MAX_MODEL_NGRAMS + 1).toArrow()
+    lower = continued.limit(MAX_MODEL_NGRAMS + 1).toArrow()
+    if len(highest) > MAX_MODEL_NGRAMS:
+        raise ValueError(f"The languages have more than {MAX_MODEL_NGRAMS} n-grams together; lower max_ngrams.")
+    if len(lower) > MAX_MODEL_NGRAMS:
+        raise ValueError(f"The languages have more than {MAX_MODEL_NGRAMS} {order - 1}-grams together; lower order.")
+    return highest, lower, {row["lang"]: row for row in rare.collect()}
+
+
+def _fit_languages(highest: pa.Table, lower: pa.Table, rare: dict[str, Row], column: str, order: int) -> list[Language]:
+    highest, lower, languages = highest.filter(pc.field(column) > 0), lower.filter(pc.field(column) > 0), []
+    for name in sorted(lower["lang"].unique().to_pylist()):
+        own, below = (table.filter(pc.field("lang") == name) for table in (highest, lower))
+        levels = Language.fit(name, matrix_of(below["ngram"], np.uint32, order - 1), below[column].to_numpy()).levels
+        ngrams = matrix_of(own["ngram"], np.uint32, order)
+        shares = (own[column].to_numpy() - _discount(*rare[name][column])) / own[f"context_{column}"].to_numpy()
+        hashes, first = np.unique(_hash(ngrams), return_index=True)
+        contexts, of_ngram = np.unique(_hash(ngrams[first, 1:]), return_inverse=True)
+        passed_down = HashArray.of(contexts, 1 - np.bincount(of_ngram, shares[first]), default=1)
+        languages.append(Language(name, [*levels, (HashArray.of(hashes, shares[first], default=0), passed_down)]))
     return languages
 
 

@@ -130,6 +130,23 @@ def test_kneser_ney_matches_a_model_worked_out_by_hand():
     assert (entropies.item(), lengths.item()) == (pytest.approx(-np.log2(b_first * end_after_b) / 2), 2)
 
 
+@pytest.mark.parametrize("order, max_ngrams", [(4, 100), (4, 100_000), (1, 5)])
+def test_kneser_ney_is_estimated_from_all_ngrams_before_any_is_pruned(spark, order, max_ngrams):
+    draw = random.Random(0)
+    texts = [prose(draw, 20) for _ in range(30)] + ["漢字"]
+    ngrams, codes, _ = language_id._character_ngrams(pa.array(" ".join(texts).split()), order)
+    whole = Language.fit("ka", ngrams, np.bincount(codes))
+    [fitted] = LanguageIdentifier.fit(documents(spark, texts, lang=["ka"] * 31), order, max_ngrams).languages.value
+    for level, expected_level in zip(fitted.levels[:-1], whole.levels[:-1], strict=True):
+        for table, expected in zip(level, expected_level):
+            assert table[expected.hashes] == pytest.approx(expected.values[:-1])
+    kept, passed_down = fitted.levels[-1]
+    assert 0.8 * min(max_ngrams, len(ngrams)) <= len(kept.hashes) <= max_ngrams
+    assert kept.values[:-1] == pytest.approx(whole.levels[-1][0][kept.hashes])
+    contexts, of_ngram = np.unique_inverse(language_id._hash(ngrams[:, 1:]))
+    assert np.bincount(of_ngram, kept[language_id._hash(ngrams)]) + passed_down[contexts] == pytest.approx(1)
+
+
 def test_languages_are_told_apart_and_unknown_ones_rejected(spark):
     draw, langs = random.Random(0), ["ka", "br", "el"] * 60
     train = documents(spark, [prose(draw, 60, lang) for lang in langs] + [None, "qux"], lang=langs + ["ka", None])
