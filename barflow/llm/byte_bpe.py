@@ -59,7 +59,8 @@ class Codec:
         self._tokens = pa.array([tokens.get(rank, b"") for rank in range(max(tokens) + 2)], pa.large_binary())
         self._token_bytes = np.diff(bytes_of(self._tokens)[1])
         self._pretokeniser = Pretokeniser()
-        self._cache = TokenCache(PairMerger(ranks).merge)
+        merge = PairMerger(ranks).merge
+        self._cache = TokenCache(lambda pieces: pa.array(merge(pieces.to_numpy(zero_copy_only=False).tolist())))
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         data, text_starts = bytes_of(texts)

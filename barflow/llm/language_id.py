@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -136,7 +137,8 @@ def _character_ngrams(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarr
 
     Returns the distinct n-grams, newest character first, and for each occurrence its n-gram and its word.
     """
-    words = pc.utf8_lower(words)
+    # Punctuation around a word predicts nothing, and without it few words need the slow pattern.
+    words = pc.utf8_lower(pc.ascii_trim(words, punctuation))
     mixed = pc.invert(pc.utf8_is_alpha(words))
     # A combining mark belongs to a word only if it follows a letter.
     letters = pc.replace_substring_regex(words.filter(mixed), r"^\P{L}+|[^\p{L}\p{M}]\P{L}*", "\0")
@@ -146,11 +148,15 @@ def _character_ngrams(words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarr
     while len(history) < order:
         history.append(np.roll(history[-1], 1) * (history[1] != 0))
     predicted = np.flatnonzero(history[0] | history[1])
-    ngrams = np.array([column[predicted] for column in history[:order]]).T
-    encoded = pa.array(_hash(ngrams)).dictionary_encode()
-    codes, example = encoded.indices.to_numpy(), np.zeros(len(encoded.dictionary), int)
-    example[codes] = np.arange(len(codes))
-    return ngrams[example], codes, owners_of(lengths + 1)[predicted]
+    keys = np.zeros(len(history[0]), np.uint64)
+    for place, column in enumerate(history[:order]):
+        # Three characters of 21 bits fit side by side before a key has to be mixed.
+        keys = scramble(keys) if place >= 3 else np.left_shift(keys, 21, out=keys)
+        keys += column
+    encoded = pa.array(keys[predicted]).dictionary_encode()
+    codes, example = encoded.indices.to_numpy().astype(np.intp), np.zeros(len(encoded.dictionary), int)
+    example[codes] = predicted
+    return np.array([column[example] for column in history[:order]]).T, codes, owners_of(lengths + 1)[predicted]
 
 
 def _hash(ngrams: np.ndarray) -> np.ndarray:

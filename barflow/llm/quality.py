@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.documents import sample_by_id, whole_text
-from barflow.llm.ragged import matrix_of, row_binaries
+from barflow.llm.ragged import binaries, bytes_of, matrix_of, row_binaries
 from barflow.llm.tasks import Shared, sliced_udf
 from barflow.llm.words import Words, hash_strings, scramble, split_words
 
@@ -100,7 +100,7 @@ class QualityClassifier:
 def term_vectors(texts: pa.Array) -> np.ndarray:
     """Damped counts of five equally weighted kinds of terms: words, shapes, lengths, and repeats of words and pairs."""
     words = split_words(texts)
-    shapes = words.distinct
+    shapes = _without_small_letters(words.distinct)
     for pattern, letter in SHAPE_RULES:
         spellings = shapes.dictionary_encode()
         shapes = pc.replace_substring_regex(spellings.dictionary, pattern, letter).take(spellings.indices)
@@ -117,6 +117,16 @@ def term_vectors(texts: pa.Array) -> np.ndarray:
     return np.hstack([_unit(np.sqrt(kind, dtype=np.float32)) for kind in counts])
 
 
+def _without_small_letters(words: pa.Array) -> pa.Array:
+    """Each run of a to z as one "a". That changes no shape, and leaves few distinct words for the slow patterns."""
+    data, offsets = bytes_of(words)
+    small = (data >= ord("a")) & (data <= ord("z"))
+    repeats = small & np.roll(small, 1)
+    repeats[offsets[:-1]] = False
+    kept = np.flatnonzero(~repeats)
+    return binaries(np.where(small[kept], ord("a"), data[kept]), np.searchsorted(kept, offsets)).view(pa.string())
+
+
 def _count(words: Words, rows: np.ndarray, terms: np.ndarray, bins: int, times: np.ndarray | None = None) -> np.ndarray:
     return np.bincount(rows * bins + terms.astype(np.int64), times, len(words.lengths) * bins).reshape(-1, bins)
 

@@ -4,35 +4,87 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from barflow.llm.ragged import bytes_of
+from barflow.llm.ragged import bytes_of, find_sorted
+from barflow.llm.words import hash_strings
 
 TOKEN_ID = np.dtype("<u4")  # how token ids and offsets are laid out in binary columns
 GENERATION_BYTES = 48 << 20
-ENTRY_BYTES = 128  # what a dictionary entry costs besides its key and value
+ENTRY_BYTES = 48  # what an entry costs besides its piece and ids, with room to copy the index
+
+
+class Shelf:
+    """Binaries that are appended to without copying the earlier ones."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), bytearray(8)
+
+    def append(self, values: pa.Array) -> None:
+        data, offsets = bytes_of(values)
+        self._offsets += (offsets[1:] + len(self._data)).data
+        self._data += data.data
+
+    def keep(self, places: np.ndarray) -> None:
+        kept = self.values.take(places)
+        self._data, self._offsets = bytearray(), bytearray(8)
+        self.append(kept)
+
+    @property
+    def values(self) -> pa.Array:
+        """A view, which must be let go before the next `append`."""
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self._offsets) // 8 - 1, buffers)
 
 
 class TokenCache:
-    """The ids of recently seen pieces, in two generations of bounded size. A piece in use moves to the newer one."""
+    """The ids of recently seen pieces. At the size of two generations, only the most recently used one is kept.
+
+    Pieces are looked up many at once by their hashes and then compared, so equal hashes never give wrong ids.
+    """
 
-    def __init__(self, encode: Callable[[list], list[bytes]]):
-        self._encode = encode
-        self._newer, self._older, self._newer_bytes = {}, {}, 0
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
+        self._encode, self._calls = encode, 0
+        self._pieces, self._ids, self._last_call = Shelf(), Shelf(), np.zeros(0, np.int32)
+        self._hashes, self._entry_of_hash = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def ids(self, distinct: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces `distinct[codes]` one after the other, and the offset of each piece among them."""
-        if self._newer_bytes > GENERATION_BYTES:
-            self._newer, self._older, self._newer_bytes = {}, self._newer, 0
-        newer, older = self._newer, self._older
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(newer.get, pieces))
-        places = [place for place, ids in enumerate(found) if ids is None]
-        added = {piece: older.pop(piece, None) for piece in map(pieces.__getitem__, places)}
-        if unknown := [piece for piece, ids in added.items() if ids is None]:
-            added.update(zip(unknown, self._encode(unknown), strict=True))
-        for place, ids in zip(places, added.values(), strict=True):
-            found[place] = ids
-        newer.update(added)
-        self._newer_bytes += ENTRY_BYTES * len(added) + sum(map(len, added)) + sum(map(len, added.values()))
-        data, offsets = bytes_of(pa.array(found, pa.large_binary()).take(codes))
+        size = self._pieces.values.nbytes + self._ids.values.nbytes + ENTRY_BYTES * len(self._hashes)
+        if size > 2 * GENERATION_BYTES:
+            self._forget_older()
+        entries = self._entries(distinct)
+        self._calls += 1
+        self._last_call[entries] = self._calls
+        data, offsets = bytes_of(self._ids.values.take(entries).take(codes))
         return data.view(TOKEN_ID), offsets // TOKEN_ID.itemsize
+
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each piece on the shelves. Unknown ones are encoded and put there."""
+        hashes, entries = hash_strings(distinct), np.full(len(distinct), -1)
+        order = np.argsort(hashes)
+        places = find_sorted(self._hashes, hashes[order])
+        asked, found = order[places >= 0], self._entry_of_hash[places[places >= 0]]
+        same = pc.equal(self._pieces.values.take(found), distinct.take(asked).cast(pa.large_binary()))
+        entries[asked] = np.where(same.to_numpy(zero_copy_only=False), found, -1)
+        if len(unknown := order[entries[order] < 0]):
+            pieces = distinct.take(unknown)
+            self._ids.append(self._encode(pieces))
+            self._pieces.append(pieces)
+            entries[unknown] = len(self._hashes) + np.arange(len(unknown))
+            gaps = np.searchsorted(self._hashes, hashes[unknown])
+            self._hashes = np.insert(self._hashes, gaps, hashes[unknown])
+            self._entry_of_hash = np.insert(self._entry_of_hash, gaps, entries[unknown])
+            self._last_call = np.pad(self._last_call, (0, len(unknown)))
+        return entries
+
+    def _forget_older(self) -> None:
+        kept = np.zeros(len(self._hashes), bool)
+        sizes = ENTRY_BYTES + sum(pc.binary_length(shelf.values).to_numpy() for shelf in (self._pieces, self._ids))
+        newest = np.argsort(-self._last_call)
+        kept[newest[np.cumsum(sizes[newest]) <= GENERATION_BYTES]] = True
+        for shelf in (self._pieces, self._ids):
+            shelf.keep(np.flatnonzero(kept))
+        indexed, renumbered = kept[self._entry_of_hash], np.cumsum(kept, dtype=np.int32) - 1
+        self._hashes, self._entry_of_hash = self._hashes[indexed], renumbered[self._entry_of_hash[indexed]]
+        self._last_call = self._last_call[kept]

@@ -93,17 +93,18 @@ class Encoder:
         data, offsets = bytes_of(binaries(ids, bounds[::2]).take(words.codes))
         return binaries(data, offsets[offsets_of(words.lengths)])
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """A call costs as much as a word does, so plain words share calls and are told apart by their end marks."""
-        plain = [piece for piece in pieces if piece.isalpha()]
-        starts = range(0, len(plain), WORDS_PER_CALL)
-        ids, _ = self._encode([" ".join(plain[start : start + WORDS_PER_CALL]) for start in starts])
+        is_plain = pc.utf8_is_alpha(pieces).to_numpy(zero_copy_only=False)
+        plain = pieces.filter(is_plain)
+        calls = pa.ListArray.from_arrays([*range(0, len(plain), WORDS_PER_CALL), len(plain)], plain)
+        ids, _ = self._encode(pc.binary_join(calls, " ").to_pylist())
         bounds = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
         if len(bounds) != len(plain) + 1:
-            ids, bounds = self._encode(plain)
-        others = binaries(*self._encode([piece for piece in pieces if not piece.isalpha()]))
-        encoded = [iter(each.to_numpy(zero_copy_only=False)) for each in (others, binaries(ids, bounds))]
-        return [next(encoded[piece.isalpha()]) for piece in pieces]
+            ids, bounds = self._encode(plain.to_pylist())
+        others = binaries(*self._encode(pieces.filter(~is_plain).to_pylist()))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([binaries(ids, bounds), others]).take(places)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lists = [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from barflow.llm.ragged import bytes_of, offsets_of, overlapping_words, ranges
+from barflow.llm.ragged import binaries, bytes_of, offsets_of, overlapping_words, owners_of, ranges
 
 GOLDEN_GAMMA = 0x9E3779B97F4A7C15  # SplitMix64's step between the seeds of successive random numbers
 
@@ -24,11 +24,12 @@ class Words:
 def split_words(texts: pa.Array, ascii_space_only: bool = False) -> Words:
     """Split at runs of white space."""
     lists = (pc.ascii_split_whitespace if ascii_space_only else pc.utf8_split_whitespace)(texts)
-    words = lists.flatten()
-    real = pc.not_equal(words, "")
-    encoded = words.filter(real).dictionary_encode()
-    rows = pc.list_parent_indices(lists).filter(real).to_numpy()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), rows, np.bincount(rows, minlength=len(texts)))
+    data, offsets = bytes_of(lists.flatten())
+    # Empty words take no bytes, so leaving out their offsets removes them without a copy of the others.
+    empty, bounds = np.flatnonzero(offsets[1:] == offsets[:-1]), lists.offsets.to_numpy()
+    encoded = binaries(data, np.delete(offsets, empty)).view(pa.string()).dictionary_encode()
+    lengths = np.diff(bounds - np.searchsorted(empty, bounds))
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), owners_of(lengths), lengths)
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:

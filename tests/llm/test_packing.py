@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from barflow.llm import packing, queries
+from barflow.llm import packing, queries, token_cache
 from barflow.llm.packing import Limits, assemble, fill_bins, pack, pack_documents
 from barflow.llm.tokenising import Encoder
 from tests.llm.made_up import ODD_TEXTS, documents, prose, read_frame, with_clashing_columns
@@ -52,6 +52,26 @@ def test_cached_words_give_the_ids_of_whole_texts(name):
     check()
 
 
+def test_words_that_fit_the_cache_are_encoded_only_once(monkeypatch):
+    monkeypatch.setattr(token_cache, "GENERATION_BYTES", 100_000)
+    (tokenizer, expected), draw = library_encoder("word_bpe_49k.json"), random.Random(0)
+    texts = [" ".join("".join(draw.choices("etaoinsr", k=6)) for _ in range(100)) for _ in range(22)]
+    encoder = Encoder(tokenizer.to_str())
+    for _ in range(2):
+        assert [as_ids(encoder.encode(pa.array([text]))[0].as_py()) for text in texts] == list(map(expected, texts))
+        monkeypatch.setattr(encoder, "_encode", lambda _: pytest.fail("A word was encoded again."))
+
+
+@pytest.mark.parametrize("generation_bytes", [150, 1 << 20])
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch, generation_bytes):
+    monkeypatch.setattr(token_cache, "GENERATION_BYTES", generation_bytes)
+    monkeypatch.setattr(token_cache, "hash_strings", lambda words: np.zeros(len(words), np.uint64))
+    tokenizer, expected = library_encoder("word_bpe_49k.json")
+    encoder = Encoder(tokenizer.to_str())
+    for text in ("one two three", "two three four", "", "five", "one five four"):
+        assert as_ids(encoder.encode(pa.array([text]))[0].as_py()) == expected(text)
+
+
 def test_the_dot_product_pairs_examples_that_need_different_resources():
     long_prompts, long_answers = [[60, 1, 10]] * 4, [[40, 1, 40]] * 4
     bins, offsets = fill_bins(np.array(long_prompts + long_answers), np.array([100, 8, 50]))
