@@ -14,7 +14,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow import schemas
@@ -142,15 +142,21 @@ def open_lake(spark: SparkSession, location: str) -> Lake:
 def write_day_files(files: DataFrame, lake: str, replace: bool) -> None:
     """Write each row's `text` as the file of its `symbol` and `day` or, if rows have a number `part`, as that part.
 
-    Spark writes and commits one folder per symbol and day. It cannot choose their names, so on a mounted file system,
-    where a rename is cheap and atomic, tasks then give each file its usual one. Elsewhere they stay as written.
+    On a mounted file system, where a rename is cheap and atomic, tasks write each file as a draft and give it its usual
+    name. Elsewhere Spark writes and commits one folder per symbol and day, which costs far more for each file.
     """
     spark, root = files.sparkSession, paths.mounted_path(files.sparkSession, lake)
     layout = ["day", "symbol"]
     if "part" in files.columns:
         files, layout = files.withColumn("part", F.format_string("%08d", "part")), [*layout, "part"]
     files = files.select(*layout, "text")
-    if root:
+    if root and "part" not in layout:
+        drafts = f"_drafts-{uuid.uuid4().hex}"
+        content = F.concat_ws("", "text", F.lit("\n")).cast("binary")
+        (root / drafts).mkdir(parents=True)
+        _write_whole(files.select(*layout, content.alias("content")), root / drafts, root, replace)
+        paths.remove_own_folder(spark, f"{lake}/{drafts}")
+    elif root:
         drafts = f"_drafts-{uuid.uuid4().hex}"
         # The drafts are private until they are moved, so each task may commit its own.
         writer = files.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
@@ -176,6 +182,15 @@ def folder_name(symbol: str) -> str:
     return re.sub(r"\A[._]|[%/\\:\x00-\x1f]", lambda found: f"%{ord(found[0]):02X}", symbol) or "%"
 
 
+def _write_whole(files: DataFrame, drafts: Path, root: Path, replace: bool) -> None:
+    def write(rows: Iterator[Row]) -> None:
+        wanted = (row for row in rows if replace or not _day_file(root, row).exists())
+        for row, draft in _drafted(wanted, drafts):
+            _publish(draft, _day_file(root, row), replace)
+
+    files.foreachPartition(write)
+
+
 def _name_files(drafts: Path, root: Path, day: date, replace: bool, in_parts: bool) -> None:
     """Each symbol's day appears by one rename, so a task that is lost midway can simply run again."""
     for folder in list(drafts.iterdir()):
@@ -187,6 +202,24 @@ def _name_files(drafts: Path, root: Path, day: date, replace: bool, in_parts: bo
             draft.replace(target)
 
 
+def _drafted(rows: Iterator[Row], drafts: Path) -> Iterator[tuple[Row, Path]]:
+    for row in rows:
+        draft = drafts / uuid.uuid4().hex
+        draft.write_bytes(row.content)
+        yield row, draft
+
+
+def _day_file(root: Path, row: Row) -> Path:
+    return root / folder_name(row.symbol or "") / day_part(row.day)
+
+
+def _publish(draft: Path, target: Path, replace: bool) -> None:
+    """Each symbol's day appears by one rename, so a task that is lost midway can simply run again."""
+    if replace or not target.exists():
+        target.parent.mkdir(parents=True, exist_ok=True)
+        draft.replace(target)
+
+
 def _unescaped(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
