@@ -10,9 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 from pathlib import Path
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -150,25 +148,12 @@ def write_day_files(files: DataFrame, lake: str, replace: bool) -> None:
     if "part" in files.columns:
         files, layout = files.withColumn("part", F.format_string("%08d", "part")), [*layout, "part"]
     files = files.select(*layout, "text")
-    if root and "part" not in layout:
+    if root:
         drafts = f"_drafts-{uuid.uuid4().hex}"
         content = F.concat_ws("", "text", F.lit("\n")).cast("binary")
+        write = _write_parts if "part" in layout else _write_whole
         (root / drafts).mkdir(parents=True)
-        _write_whole(files.select(*layout, content.alias("content")), root / drafts, root, replace)
-        paths.remove_own_folder(spark, f"{lake}/{drafts}")
-    elif root:
-        drafts = f"_drafts-{uuid.uuid4().hex}"
-        # The drafts are private until they are moved, so each task may commit its own.
-        writer = files.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
-        writer.partitionBy(*layout).text(f"{lake}/{drafts}")
-        days = paths.child_names(spark, f"{lake}/{drafts}", "day=")
-
-        def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for day in (days[number] for batch in batches for number in batch["id"].to_pylist()):
-                _name_files(root / drafts / f"day={day}", root, date.fromisoformat(day), replace, "part" in layout)
-            return iter(())
-
-        spark.range(len(days)).mapInArrow(rename, "id bigint").collect()
+        write(files.select(*layout, content.alias("content")), root / drafts, root, replace)
         paths.remove_own_folder(spark, f"{lake}/{drafts}")
     elif replace:
         files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*layout).text(lake)
@@ -191,15 +176,23 @@ def _write_whole(files: DataFrame, drafts: Path, root: Path, replace: bool) -> N
     files.foreachPartition(write)
 
 
-def _name_files(drafts: Path, root: Path, day: date, replace: bool, in_parts: bool) -> None:
-    """Each symbol's day appears by one rename, so a task that is lost midway can simply run again."""
-    for folder in list(drafts.iterdir()):
-        value = folder.name.removeprefix("symbol=")
-        target = root / folder_name("" if value == _EMPTY_PARTITION_VALUE else unquote(value)) / day_part(day)
-        draft = folder if in_parts else next(folder.glob("part-*"), None)
-        if draft and (replace or not target.exists()):
-            target.parent.mkdir(parents=True, exist_ok=True)
-            draft.replace(target)
+def _write_parts(parts: DataFrame, drafts: Path, root: Path, replace: bool) -> None:
+    """Any task may write any part. The shuffle holds back every day's folder until all parts are written."""
+
+    def folder(row: Row) -> Path:
+        return drafts / uuid.uuid5(uuid.NAMESPACE_URL, _day_file(root, row).as_uri()).hex
+
+    def write(rows: Iterator[Row]) -> Iterator[tuple[str, str]]:
+        for row, draft in _drafted(rows, drafts):
+            _publish(draft, folder(row) / f"part-{row.part}.csv", replace=True)
+            yield str(folder(row)), str(_day_file(root, row))
+
+    def publish(day: tuple[str, str]) -> None:
+        draft, target = map(Path, day)
+        if draft.exists():
+            _publish(draft, target, replace)
+
+    parts.rdd.mapPartitions(write).distinct().foreach(publish)
 
 
 def _drafted(rows: Iterator[Row], drafts: Path) -> Iterator[tuple[Row, Path]]:

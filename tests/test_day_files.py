@@ -1,6 +1,8 @@
 """Lakes of many small files: what each file may cost to write, list and read."""
 
+import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from barflow.sources import csv_lake
 from tests.compare import files_under
@@ -17,3 +19,18 @@ def test_mounted_day_files_need_no_committed_folder_each(spark, tmp_path, monkey
         written = {path: (tmp_path / path).read_bytes().decode() for path in files_under(tmp_path)}
         assert written == {f"{folder}/2024/1/data_5.csv": expected for folder in ("A", "%2E.%2Fb", "%")}
         assert len(list(tmp_path.iterdir())) == 3
+
+
+def test_a_day_in_parts_appears_whole_and_with_no_folder_for_each_part(spark, tmp_path):
+    def write(text):
+        parts = spark.range(3, numPartitions=3).toDF("part")
+        parts = parts.withColumns({"symbol": F.lit("A"), "day": F.lit(DAY), "text": text})
+        csv_lake.write_day_files(parts, str(tmp_path), replace=False)
+
+    with pytest.raises(Exception, match="made-up crash"):
+        write(F.when(F.col("part") < 2, "h\nlost").otherwise(F.raise_error("made-up crash")))
+    assert files_under(tmp_path) == {}
+    write(F.format_string("h\n%d", "part"))
+    write(F.lit("h\nlater"))
+    written = sorted(tmp_path.glob("A/2024/1/data_5.csv/*"))
+    assert [path.read_text() for path in written] == ["h\n0\n", "h\n1\n", "h\n2\n"]
