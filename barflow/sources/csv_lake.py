@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow import schemas
-from barflow.common.hints import computed_once
+from barflow.common.hints import computed_once, shuffle_partitions
 from barflow.common.scratch import materialize
 from barflow.common.skew import salted_join
 from barflow.functions.lake_paths import day_part, lake_path, names_one_of, path_day, path_symbol
@@ -67,7 +67,8 @@ class CsvLake:
 
     def files(self, days: list[date] | None = None) -> DataFrame:
         """The day files, found by listing alone."""
-        return self._named(self._scan("binaryFile", days)).select(FILE_COLUMNS).distinct()
+        listed = self._scan("binaryFile", days).select("uri").coalesce(shuffle_partitions(self.spark))
+        return self._named(listed).select(FILE_COLUMNS).distinct()
 
     def texts(self) -> DataFrame:
         """The whole `text` of each file, for lakes whose files are known to be small."""

@@ -1,5 +1,7 @@
 """Lakes of many small files: what each file may cost to write, list and read."""
 
+import uuid
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -34,3 +36,31 @@ def test_a_day_in_parts_appears_whole_and_with_no_folder_for_each_part(spark, tm
     write(F.lit("h\nlater"))
     written = sorted(tmp_path.glob("A/2024/1/data_5.csv/*"))
     assert [path.read_text() for path in written] == ["h\n0\n", "h\n1\n", "h\n2\n"]
+
+
+@pytest.fixture
+def wide_lake(spark, tmp_path):
+    for symbol in range(400):
+        (tmp_path / f"{symbol}/2024/1").mkdir(parents=True)
+        (tmp_path / f"{symbol}/2024/1/data_5.csv").write_text(f"close\n{symbol}\n")
+    return csv_lake.CsvLake(spark, str(tmp_path))
+
+
+def most_tasks(spark, action) -> int:
+    """The number of tasks in the widest stage that `action` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    return max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+
+def test_naming_the_files_takes_few_tasks(spark, wide_lake):
+    found = []
+    assert most_tasks(spark, lambda: found.extend(wide_lake.files().collect())) <= 4
+    assert sorted(found) == sorted((f"{symbol}/2024/1/data_5.csv", str(symbol), DAY) for symbol in range(400))
