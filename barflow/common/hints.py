@@ -1,7 +1,12 @@
 """Hints for places where the planner cannot see how much work a row is."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
+LISTING_TASKS_PER_CORE = 4
+
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later steps filter on or use many times.
@@ -28,3 +33,15 @@ def on_every_core(messages: DataFrame) -> DataFrame:
     """Deal out a scan whose splits would leave most cores idle: payloads compress well but are slow to parse."""
     cores = messages.sparkSession.sparkContext.defaultParallelism
     return messages.repartition(cores, "symbol", "seq") if 2 * messages.rdd.getNumPartitions() <= cores else messages
+
+
+@contextmanager
+def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Spark would start a task for each folder, which costs more than listing a small one does."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

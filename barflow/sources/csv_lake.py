@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow import schemas
-from barflow.common.hints import computed_once, shuffle_partitions
+from barflow.common.hints import computed_once, listing_in_few_tasks, shuffle_partitions
 from barflow.common.scratch import materialize
 from barflow.common.skew import salted_join
 from barflow.functions.lake_paths import day_part, lake_path, names_one_of, path_day, path_symbol
@@ -109,7 +109,8 @@ class CsvLake:
             pattern += f"/{{{','.join(sorted(folders))}}}"
         reader = self.spark.read.format(source).options(recursiveFileLookup=True, pathGlobFilter="{data_*.csv,part-*}")
         try:
-            rows = reader.load([] if days == [] else [pattern])
+            with listing_in_few_tasks(self.spark):
+                rows = reader.load([] if days == [] else [pattern])
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise

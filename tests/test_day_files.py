@@ -1,6 +1,7 @@
 """Lakes of many small files: what each file may cost to write, list and read."""
 
 import uuid
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -64,3 +65,20 @@ def test_naming_the_files_takes_few_tasks(spark, wide_lake):
     found = []
     assert most_tasks(spark, lambda: found.extend(wide_lake.files().collect())) <= 4
     assert sorted(found) == sorted((f"{symbol}/2024/1/data_5.csv", str(symbol), DAY) for symbol in range(400))
+
+
+@contextmanager
+def setting(spark, name: str, value: int):
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_listing_the_folders_of_a_day_takes_few_tasks(spark, wide_lake):
+    discovery = "spark.sql.sources.parallelPartitionDiscovery"
+    with setting(spark, f"{discovery}.threshold", 32):
+        assert most_tasks(spark, lambda: wide_lake.lines([DAY])) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(f"{discovery}.parallelism") == "10000"
