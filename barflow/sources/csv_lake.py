@@ -26,6 +26,7 @@ from barflow.sources.tables import appender, read_parquet
 
 FILE_COLUMNS = ["file_path", "symbol", "day"]
 LINE_COLUMNS = [*FILE_COLUMNS, "line_no", "line_text", "header"]
+MAX_BROADCAST_SPLITS = 100_000  # of about 500 bytes each
 
 _PARTITION = r"day=([0-9-]+)/symbol=([^/]+)/"
 _PARTS = r"(?:/part=[0-9]+)?/part-[^/]*\z"
@@ -91,6 +92,8 @@ class CsvLake:
         shift = F.sum(F.col("last") - F.col("first") + 1).over(in_day) - F.col("last")
         header = F.split(F.first("top_line").over(Window.partitionBy("file_path", "uri").orderBy("split")), ",")
         splits = materialize(splits.withColumns({"shift": shift, "header": header}).drop("top_line", "last"))
+        # Paths and headers compress so well that their stored size misleads the planner, and paths are slow to sort.
+        splits = splits.hint("broadcast" if splits.count() <= MAX_BROADCAST_SPLITS else "shuffle_hash")
         return (
             lines.join(splits, ["uri", "split"])
             .where(F.col("place") >= F.col("first"))

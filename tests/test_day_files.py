@@ -82,3 +82,13 @@ def test_listing_the_folders_of_a_day_takes_few_tasks(spark, wide_lake):
     with setting(spark, f"{discovery}.threshold", 32):
         assert most_tasks(spark, lambda: wide_lake.lines([DAY])) <= 4 * spark.sparkContext.defaultParallelism
     assert spark.conf.get(f"{discovery}.parallelism") == "10000"
+
+
+@pytest.mark.parametrize("limit, join", [(400, "BroadcastHashJoin"), (399, "ShuffledHashJoin")])
+def test_lines_meet_their_headers_without_being_sorted(spark, wide_lake, monkeypatch, limit, join):
+    monkeypatch.setattr(csv_lake, "MAX_BROADCAST_SPLITS", limit)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", 100):
+        lines = wide_lake.lines().select("symbol", "line_no", "line_text", "header").where("line_no > 1")
+        assert sorted(lines.collect()) == sorted((str(symbol), 2, str(symbol), ["close"]) for symbol in range(400))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert join in plan and "SortMergeJoin" not in plan
