@@ -124,7 +124,8 @@ def walk_forward(spark: SparkSession, bars: str, models: str, report: str, boost
     errors = scored.groupBy(month_of("ts").alias("month")).agg(_rmse(), naive_rmse)
     schema = "month date, rmse double, naive_rmse double, version bigint"
     reported = BatchLog(spark, report, schema, newest_version("month")).add_changes(errors)
-    _log_rows("Month %s: RMSE %s, against %s for assuming no change", reported.orderBy("month"))
+    by_month = reported.select("month", "rmse", "naive_rmse").orderBy("month")
+    _log_rows("Month %s: RMSE %s, against %s for assuming no change", by_month)
     return scored.withColumn("train_month", month_of_scope())
 
 
